@@ -1,0 +1,59 @@
+"""One Louvain search (Blondel et al., 2008) on a broadcast network, as run inside a Spark task.
+
+This module imports nothing from the package, so that it can be sent along with the tasks.
+Edges are given in both directions, as arrays of node indexes and weights.
+"""
+
+import numpy as np
+
+
+def search(sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, seed: int) -> np.ndarray:
+    """A group for each node, such that no move of a node and no merger raises modularity."""
+    random = np.random.default_rng(seed)
+    groups = np.arange(sources.max() + 1)
+    while True:
+        moved = _settle(sources, targets, weights, groups, random)
+        groups = np.unique(moved, return_inverse=True)[1]
+        apart = np.arange(groups.max() + 1)
+        merged = _settle(groups[sources], groups[targets], weights, apart, random)
+        if np.array_equal(merged, apart):
+            return groups
+        groups = merged[groups]
+
+
+def modularity(
+    sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, groups: np.ndarray
+) -> float:
+    shares = weights / weights.sum()
+    inside = shares[groups[sources] == groups[targets]].sum()
+    return float(inside - np.square(np.bincount(groups[sources], shares)).sum())
+
+
+def _settle(
+    sources: np.ndarray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    groups: np.ndarray,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """Move one node at a time to the group that suits it best, until none wants to move."""
+    groups, nodes = groups.copy(), len(groups)
+    shares = weights / weights.sum()
+    degrees = np.bincount(sources, shares, nodes)
+    group_degrees = np.bincount(groups, degrees, nodes)
+    outward = np.flatnonzero(sources != targets)
+    outward = outward[np.argsort(sources[outward], kind="stable")]
+    edges_of = np.split(outward, np.searchsorted(sources[outward], np.arange(1, nodes)))
+
+    settled = False
+    while not settled:
+        settled = True
+        for node in random.permutation(nodes):
+            edges, home = edges_of[node], groups[node]
+            group_degrees[home] -= degrees[node]
+            linked = np.bincount(groups[targets[edges]], shares[edges], nodes)
+            pull = linked - degrees[node] * group_degrees
+            if pull.max() > pull[home] + 1e-12:
+                groups[node], settled = pull.argmax(), False
+            group_degrees[groups[node]] += degrees[node]
+    return groups

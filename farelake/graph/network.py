@@ -1,0 +1,29 @@
+"""An edge table as arrays, for when a count shows that it is small."""
+
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+# Three 64-bit numbers per edge make 24 MB. A city of 1,000 locations cannot exceed this.
+MAX_ARRAY_EDGES = 1_000_000
+
+
+class Network(NamedTuple):
+    """The ascending location `ids`, and the edges in ascending order with ends as indexes of them."""
+
+    ids: np.ndarray
+    sources: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray
+
+
+def as_arrays(edges: DataFrame, max_edges: int) -> Network | None:
+    """A stored table of (source, target, weight) as arrays, or None if it has too many rows."""
+    if edges.count() > max_edges:
+        return None
+    source_ids, target_ids, weights = (column.to_numpy() for column in edges.toArrow().columns)
+    ids = np.union1d(source_ids, target_ids)
+    order = np.lexsort((target_ids, source_ids))
+    sources, targets = (np.searchsorted(ids, end[order]) for end in (source_ids, target_ids))
+    return Network(ids, sources, targets, weights[order])
