@@ -114,7 +114,8 @@ def measure_waits(trips: DataFrame, max_wait_minutes: int = 60) -> DataFrame:
     copied_back = (
         ends.where("departures > 0")
         .groupBy("location_id", (F.col("slot") - limit).alias("slot"))
-        .agg(F.expr("min(instant) AS instant"), F.expr("1L AS departures"), F.expr("0L AS arrivals"))
+        .agg(F.min("instant").alias("instant"))
+        .selectExpr("*", "1L AS departures", "0L AS arrivals")
     )
     later = (
         Window.partitionBy("location_id", "slot")

@@ -63,7 +63,7 @@ def time_routes(trips: DataFrame) -> DataFrame:
 def compare_fee_periods(trips: DataFrame, fee_start: date = FEE_START) -> DataFrame:
     """Trips, prices and pace before and from `fee_start`, on routes that run in both periods.
 
-    A route is charged if most of its later trips paid `cbd_congestion_fee`, which `trips` must carry.
+    A route is charged if most of its later trips paid the fee. `trips` needs `cbd_congestion_fee`.
     """
     timed = trips.where(has_route() & takes_time()).select(
         *ROUTE,

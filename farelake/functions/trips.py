@@ -40,6 +40,12 @@ def pickup_date() -> Column:
     return F.col("pickup_datetime").cast("date")
 
 
+def months_late() -> Column:
+    """Calendar months from the pickup to the stored month."""
+    years = F.col("data_year") - F.year("pickup_datetime")
+    return years * 12 + F.col("data_month") - F.month("pickup_datetime")
+
+
 def is_weekend() -> Column:
     return pickup_day_of_week().isin(0, 6)
 

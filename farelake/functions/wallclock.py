@@ -17,14 +17,12 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The signed, exact number of microseconds from `start` to `end`."""
-    span = as_column(end) - as_column(start)
-    seconds = span.cast("bigint")
-    fraction = span - seconds * F.expr("INTERVAL '1' SECOND")
-    return seconds * SECOND + (fraction * SECOND).cast("bigint")
+    return F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))
 
 
 def to_micros(time: Column | str) -> Column:
@@ -34,7 +32,7 @@ def to_micros(time: Column | str) -> Column:
 
 def from_micros(micros: Column | str) -> Column:
     """The inverse of `to_micros`."""
-    return F.expr(_EPOCH) + as_column(micros) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.expr(_EPOCH) + as_column(micros) * F.expr(_MICROSECOND)
 
 
 def floor_to(micros: Column | str, width: int) -> Column:
@@ -42,10 +40,6 @@ def floor_to(micros: Column | str, width: int) -> Column:
     return as_column(micros) - F.pmod(micros, F.lit(width))
 
 
-def hour_start(time: Column | str) -> Column:
-    return from_micros(floor_to(to_micros(time), HOUR))
-
-
 def month_key(time: Column | str) -> Column:
     """The calendar month as a number such as 202501, or 0 without a time; a partition key."""
     return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))

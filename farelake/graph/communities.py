@@ -66,9 +66,10 @@ def _best_of_searches(spark: SparkSession, network: Network) -> DataFrame:
             columns = [[seed], [louvain.modularity(*edges, labels)], [ids], [labels]]
             yield pa.record_batch(columns, ["seed", "modularity", "source", "label"])
 
+    schema = "seed bigint, modularity double, source array<bigint>, label array<bigint>"
     return (
         spark.range(SEARCHES if len(network.ids) else 0)
-        .mapInArrow(run, "seed bigint, modularity double, source array<bigint>, label array<bigint>")
+        .mapInArrow(run, schema)
         .orderBy(F.desc("modularity"), "seed")
         .limit(1)
         .selectExpr("inline(arrays_zip(source, label))")
@@ -107,7 +108,8 @@ def _between_groups(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 def _modularity(shares: DataFrame, members: DataFrame) -> float:
     part = F.expr("sum(if(source = target, weight, 0)) - pow(sum(weight), 2) AS part")
-    return _between_groups(shares, members).groupBy("source").agg(part).agg(F.sum("part")).first()[0]
+    parts = _between_groups(shares, members).groupBy("source").agg(part)
+    return parts.agg(F.sum("part")).first()[0]
 
 
 def _settle(shares: DataFrame, members: DataFrame) -> DataFrame:
@@ -126,7 +128,8 @@ def _settle(shares: DataFrame, members: DataFrame) -> DataFrame:
             lot = F.pmod(F.xxhash64("source", F.lit(sweep)), F.lit(2**halvings))
             chosen = moves.where((lot == 0) | (F.col("source") == best.source))
             trial = members.join(chosen, "source", "left")
-            trial = materialize(trial.selectExpr("source", "nvl(new_label, label) AS label"), "members")
+            trial = trial.selectExpr("source", "coalesce(new_label, label) AS label")
+            trial = materialize(trial, "members")
             if (modularity := _modularity(shares, trial)) > reached:
                 members, reached = trial, modularity
                 break

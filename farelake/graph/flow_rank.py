@@ -36,8 +36,9 @@ def rank_locations(
     """
     edges = trips.where(has_route()).groupBy(*ROUTE).count().toDF("source", "target", "trips")
     edges = materialize(edges, "edges")
+    both_ends = "stack(2, source, trips, 0L, target, 0L, trips) AS (location_id, sent, got)"
     locations = (
-        edges.selectExpr("stack(2, source, trips, 0L, target, 0L, trips) AS (location_id, sent, got)")
+        edges.selectExpr(both_ends)
         .groupBy("location_id")
         .agg(F.sum("sent").alias("trips_out"), F.sum("got").alias("trips_in"))
     )

@@ -10,7 +10,7 @@ MAX_ARRAY_EDGES = 1_000_000
 
 
 class Network(NamedTuple):
-    """The ascending location `ids`, and the edges in ascending order with ends as indexes of them."""
+    """The location `ids` and the edges, both sorted. An edge's ends are indexes into `ids`."""
 
     ids: np.ndarray
     sources: np.ndarray

@@ -1,14 +1,15 @@
 """How unusual each trip is, learned without labels.
 
 The model is a set of conditional histograms: how often a fare of this size goes with this distance,
-this distance with this route, and so on. Counting is unmoved by the very outliers it looks for, takes
-a missing value as one more category, and lets every score name its reason.
+this distance with this route, and so on. Counting is unmoved by the very outliers it looks for,
+takes a missing value as one more category, and lets every score name its reason.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import value_band
+from farelake.functions.trips import months_late
 from farelake.runtime.frames import broadcast_if_small
 from farelake.runtime.scratch import materialize
 from farelake.runtime.threads import side_by_side
@@ -44,14 +45,13 @@ BAND_RESOLUTION = 4
 
 
 def _with_traits(trips: DataFrame) -> DataFrame:
-    months_late = "(data_year - year(pickup_datetime)) * 12 + data_month - month(pickup_datetime)"
     return trips.withColumns(
         {
             "distance_band": value_band("trip_distance", BAND_RESOLUTION),
             "fare_band": value_band("fare_amount", BAND_RESOLUTION),
             "total_band": value_band("total_amount", BAND_RESOLUTION),
             "duration_band": value_band("trip_duration_minutes", BAND_RESOLUTION),
-            "months_late": F.expr(months_late),
+            "months_late": months_late(),
         }
     )
 
@@ -63,7 +63,7 @@ def _fingerprint(aspect: str, *traits: str) -> Column:
 
 
 def learn_surprises(trips: DataFrame) -> DataFrame:
-    """For each histogram cell, the log of how much rarer it is than the commonest in its context."""
+    """For each histogram cell, the log of how much rarer it is than its context's commonest."""
     cells = [
         F.struct(
             F.lit(aspect).alias("aspect"),
@@ -72,7 +72,8 @@ def learn_surprises(trips: DataFrame) -> DataFrame:
         )
         for aspect, (given, trait) in ASPECTS.items()
     ]
-    counts = _with_traits(trips).select(F.inline(F.array(*cells))).groupBy("aspect", "context", "cell").count()
+    met = _with_traits(trips).select(F.inline(F.array(*cells)))
+    counts = met.groupBy("aspect", "context", "cell").count()
     commonest = counts.groupBy("aspect", "context").agg(F.max("count").alias("commonest"))
     return counts.join(commonest, ["aspect", "context"]).selectExpr(
         "aspect", "cell", "ln(commonest / count) AS surprise"
@@ -82,7 +83,7 @@ def learn_surprises(trips: DataFrame) -> DataFrame:
 def score_anomalies(trips: DataFrame) -> DataFrame:
     """Every enriched trip with `anomaly_score`, 0 at best, and its most surprising aspect.
 
-    The score is the Euclidean norm of the surprises, so one gross fault outweighs several mild ones.
+    The score is the Euclidean norm of the surprises, so one gross fault outweighs many mild ones.
     """
     surprises = materialize(learn_surprises(trips), "surprises")
 

@@ -1,7 +1,6 @@
 """How long a trip takes, from its distance, its locations and its start.
 
-Traffic and place scale a trip's time, so this is a ridge regression on the logarithm. Its normal
-equations are summed in one pass over the trips, with nothing cached or shuffled.
+Traffic and place scale a trip's time, so this is a ridge regression on the logarithm.
 """
 
 import math
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.missing import is_finite
-from farelake.functions.numbers import clamp
+from farelake.functions.numbers import clamp, value_band
 from farelake.functions.trips import has_route, is_weekend, pickup_hour
 from farelake.ml.holdout import hold_out, latest_month, without_prediction
 from farelake.ml.linear import LOCATION_SLOTS, Category, Features, Weights
@@ -43,11 +42,9 @@ def _features() -> Features:
 
 def fit_duration_model(trips: DataFrame) -> Weights | None:
     """Learn from enriched trips with a positive duration; None if there are none."""
-    if trips.isEmpty():
-        return None
-    features = _features()
-    examples = trips.select(*features.columns(), F.log("trip_duration_minutes").alias("label"))
-    return features.fit(LinearRegression(solver="normal", regParam=RIDGE), examples)
+    solver = LinearRegression(solver="normal", regParam=RIDGE)
+    similar_distance = value_band("trip_distance", resolution=8)
+    return _features().fit(solver, trips, F.log("trip_duration_minutes"), similar_distance)
 
 
 def predict_minutes(model: Weights | None, trips: DataFrame) -> DataFrame:

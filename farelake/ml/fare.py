@@ -87,6 +87,8 @@ def quote_fares(model: FareModel | None, trips: DataFrame) -> DataFrame:
 
 def predict_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn fares from the earlier months and quote those of the latest."""
-    usable = read_trips(spark, data_dir).where(has_pickup() & has_route() & is_finite("fare_amount"))
+    is_usable = has_pickup() & has_route() & is_finite("fare_amount")
+    usable = read_trips(spark, data_dir).where(is_usable)
     training, test = hold_out(usable, latest_month(read_fact(spark, data_dir)))
-    return quote_fares(fit_fare_model(training), test.select("pickup_datetime", *ROUTE, "fare_amount"))
+    asked = test.select("pickup_datetime", *ROUTE, "fare_amount")
+    return quote_fares(fit_fare_model(training), asked)

@@ -12,6 +12,9 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.measures import trip_count
+from farelake.runtime.scratch import materialize
+
 # Enough for every location of the city to have a weight of its own.
 LOCATION_SLOTS = 271
 
@@ -45,21 +48,22 @@ class Features:
     categories: Mapping[str, Category]
     numbers: Mapping[str, Column] = field(default_factory=dict)
 
-    def columns(self) -> list[Column]:
-        """The features as named columns, which is the form that `fit` reads."""
-        slots = [category.slot().alias(name) for name, category in self.categories.items()]
-        return slots + [number.alias(name) for name, number in self.numbers.items()]
+    def fit(
+        self, estimator: Estimator, rows: DataFrame, label: Column, keep_apart: Column
+    ) -> Weights | None:
+        """Fit a linear estimator to `label`; None if there are no rows.
 
-    def fit(self, estimator: Estimator, examples: DataFrame) -> Weights:
-        """Fit on rows that have the feature `columns` and whatever else the estimator reads."""
-        # Declaring each category's width spares the encoder a pass over the data.
-        for name, category in self.categories.items():
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": category.width}}
-            examples = examples.withMetadata(name, nominal)
-        one_hot = [f"{name}_one_hot" for name in self.categories]
-        encoder = OneHotEncoder(inputCols=list(self.categories), outputCols=one_hot, dropLast=False)
-        assembler = VectorAssembler(inputCols=[*one_hot, *self.numbers], outputCol="features")
-        model = estimator.fit(assembler.transform(encoder.fit(examples).transform(examples)))
+        Rows that share all categories and the value of `keep_apart` are averaged into one weighted
+        example first. The solver's passes then stop growing with the number of trips.
+        """
+        slots = [category.slot().alias(name) for name, category in self.categories.items()]
+        averaged = {**self.numbers, "label": label}
+        means = [F.avg(value).alias(name) for name, value in averaged.items()]
+        examples = rows.groupBy(*slots, keep_apart.alias("apart")).agg(trip_count("weight"), *means)
+        examples = materialize(examples, "examples")
+        if examples.isEmpty():
+            return None
+        model = estimator.setWeightCol("weight").fit(self._with_vectors(examples))
         return Weights(model.intercept, model.coefficients.toArray().tolist())
 
     def score(self, weights: Weights) -> Column:
@@ -71,3 +75,13 @@ class Features:
         for number in self.numbers.values():
             total += number * next(remaining)
         return total
+
+    def _with_vectors(self, examples: DataFrame) -> DataFrame:
+        # Declaring each category's width fixes the order of the weights and spares a pass.
+        for name, category in self.categories.items():
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": category.width}}
+            examples = examples.withMetadata(name, nominal)
+        one_hot = [f"{name}_one_hot" for name in self.categories]
+        encoder = OneHotEncoder(inputCols=list(self.categories), outputCols=one_hot, dropLast=False)
+        assembler = VectorAssembler(inputCols=[*one_hot, *self.numbers], outputCol="features")
+        return assembler.transform(encoder.fit(examples).transform(examples))

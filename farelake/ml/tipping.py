@@ -1,7 +1,6 @@
-"""The chance that a card-paid trip is tipped. Cash tips go unrecorded, so other trips say nothing.
+"""The chance that a card-paid trip is tipped, by logistic regression on its categories.
 
-A logistic regression on categories. Trips that look alike to it are counted first, so the solver
-iterates over weighted cells rather than over all trips.
+Cash tips go unrecorded, so other trips say nothing about tipping.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,7 +11,6 @@ from farelake.functions.numbers import value_band
 from farelake.functions.trips import pickup_hour
 from farelake.ml.holdout import hold_out, latest_month, without_prediction
 from farelake.ml.linear import LOCATION_SLOTS, Category, Features, Weights
-from farelake.runtime.scratch import materialize
 from farelake.schemas import ROUTE
 from farelake.sources.tables import read_fact, read_trips
 
@@ -37,13 +35,9 @@ def _features() -> Features:
 
 def fit_tipping_model(trips: DataFrame) -> Weights | None:
     """Learn from enriched trips whose tip is known; None if there are none."""
-    features = _features()
-    label = F.col("tipped_amount").cast("double").alias("label")
-    cells = materialize(trips.groupBy(*features.columns(), label).count(), "tipping-cells")
-    if cells.isEmpty():
-        return None
-    solver = LogisticRegression(family="binomial", weightCol="count", regParam=RIDGE)
-    return features.fit(solver, cells)
+    solver = LogisticRegression(family="binomial", regParam=RIDGE)
+    tipped = F.col("tipped_amount").cast("double")
+    return _features().fit(solver, trips, tipped, keep_apart=tipped)
 
 
 def score_tipping(model: Weights | None, trips: DataFrame) -> DataFrame:
@@ -57,4 +51,5 @@ def predict_tipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn tipping from the earlier months and score the card-paid trips of the latest."""
     known = read_trips(spark, data_dir).where(f"payment_type = {CARD} AND tip_amount IS NOT NULL")
     training, test = hold_out(known, latest_month(read_fact(spark, data_dir)))
-    return score_tipping(fit_tipping_model(training), test.selectExpr(*INPUTS, "tipped_amount AS tipped"))
+    asked = test.selectExpr(*INPUTS, "tipped_amount AS tipped")
+    return score_tipping(fit_tipping_model(training), asked)

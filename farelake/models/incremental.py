@@ -1,95 +1,102 @@
-"""Keeping the marts current as months are added or reissued, without rereading other months.
+"""Building both marts in one pass, and keeping them current without rereading old months.
 
 A month's file changes mart rows outside that month: late trips belong to earlier dates, and every
-location spans all months. So each mart has a small side table of sums and counts per stored month
-and key. A merge swaps some months' subtotals and recomputes only the mart rows that they feed.
+location spans all months. So the marts are derived from a small side table of sums and counts per
+stored month, date and location. A merge swaps some months there and recomputes the rows they feed.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.trips import pickup_date
-from farelake.models.marts import DAILY_MART, LOCATION_MART
 from farelake.months import Month, distinct_months, stored_in
 from farelake.operators.joins import join_null_safe, replace_rows
 from farelake.operators.measures import TRIP_MEASURES, measures_from_subtotals, subtotals
 from farelake.operators.staging import enrich, stage
-from farelake.runtime import storage
 from farelake.runtime.scratch import materialize
+from farelake.runtime.threads import side_by_side
 from farelake.schemas import STORED_MONTH
 from farelake.warehouse.catalog import Warehouse
 from farelake.warehouse.partitions import overwrite_partitions
 
+SUBTOTALS_TABLE = "trip_subtotals"
 
-@dataclass(frozen=True)
-class IncrementalMart:
-    """A mart with one row per `key`, whose value for a trip is `key_of()`."""
+
+class Mart(NamedTuple):
+    """A stored table with one row of `measures` for each value of `key`."""
 
     name: str
     key: str
-    key_of: Callable[[], Column]
     measures: tuple[str, ...]
 
-    def is_built(self, warehouse: Warehouse) -> bool:
-        tables = (self._side_table, self.name)
-        return all(storage.exists(warehouse.spark, warehouse.path(name)) for name in tables)
+    def rows_from(self, parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy(self.key).agg(*measures_from_subtotals())
+        return totals.select(self.key, *self.measures)
 
-    def build(self, warehouse: Warehouse, fact: DataFrame) -> DataFrame:
-        """Store the mart and its subtotals from scratch, in one pass over `fact`."""
-        stored = warehouse.publish_table(self._side_table, self._subtotals(fact), STORED_MONTH)
-        return warehouse.publish_table(self.name, self._mart_rows(stored))
 
-    def merge(self, warehouse: Warehouse, fact: DataFrame, months: Sequence[Month]) -> DataFrame:
-        """Make `fact` the source of `months` in the stored mart, and return the mart.
+DAILY = Mart("daily_revenue", "pickup_date", (*TRIP_MEASURES, "total_tips"))
+BY_LOCATION = Mart("location_summary", "pickup_location_id", TRIP_MEASURES)
+MARTS = (DAILY, BY_LOCATION)
 
-        Whatever these months contributed before is taken out, so a repeated merge changes nothing.
-        The result has a further column `change`: inserted, updated or unchanged.
-        """
-        fresh = materialize(self._subtotals(fact.where(stored_in(months))), "subtotals")
-        side_path = warehouse.path(self._side_table)
-        stored = warehouse.spark.read.schema(fresh.schema).parquet(side_path)
 
-        touched = stored.where(stored_in(months)).unionByName(fresh).select(self.key)
-        current = stored.where(~stored_in(months)).unionByName(fresh)
-        rows = self._mart_rows(join_null_safe(current, touched, [self.key], "left_semi"))
-        merged = materialize(self._upsert(warehouse.table(self.name), touched, rows), "mart")
+def _subtotals(fact: DataFrame) -> DataFrame:
+    keys = [pickup_date().alias(DAILY.key), BY_LOCATION.key, *STORED_MONTH]
+    return subtotals(enrich(stage(fact, STORED_MONTH)), keys)
 
-        # The old subtotals go last: a rerun after a stop needs them to find the outdated rows.
-        warehouse.publish_table(self.name, merged.drop("change"))
-        _replace_months(side_path, fresh, months)
-        return merged
 
-    @property
-    def _side_table(self) -> str:
-        return f"{self.name}_subtotals"
+def rebuild_marts(warehouse: Warehouse, fact: DataFrame) -> None:
+    """Replace the subtotals and both marts with those of `fact`, which is read once."""
+    parts = warehouse.publish_table(SUBTOTALS_TABLE, _subtotals(fact), STORED_MONTH)
 
-    def _subtotals(self, fact: DataFrame) -> DataFrame:
-        trips = enrich(stage(fact, STORED_MONTH))
-        return subtotals(trips, [self.key_of().alias(self.key), *STORED_MONTH])
+    def publish(mart: Mart) -> None:
+        warehouse.publish_table(mart.name, mart.rows_from(parts))
 
-    def _mart_rows(self, parts: DataFrame) -> DataFrame:
-        totals = parts.groupBy(self.key).agg(*measures_from_subtotals())
-        return totals.select(self.key, *self.measures)
+    side_by_side(warehouse.spark, publish, MARTS)
 
-    def _upsert(self, mart: DataFrame, touched: DataFrame, rows: DataFrame) -> DataFrame:
-        known = mart.select(self.key, F.lit("updated").alias("change"))
-        marked = join_null_safe(rows, known, [self.key], "left").fillna({"change": "inserted"})
-        kept = mart.withColumn("change", F.lit("unchanged"))
-        return replace_rows(kept, touched, marked, [self.key])
 
+def ensure_marts(warehouse: Warehouse, fact: DataFrame) -> None:
+    """Build the marts from `fact` unless they and their subtotals are stored already."""
+    if not all(map(warehouse.has_files, (SUBTOTALS_TABLE, DAILY.name, BY_LOCATION.name))):
+        rebuild_marts(warehouse, fact)
 
-def _replace_months(path: str, rows: DataFrame, months: Sequence[Month]) -> None:
-    """Overwrite the partitions of `months`, also those for which `rows` has nothing."""
-    overwrite_partitions(rows, path, STORED_MONTH)
-    nothing = rows.drop(*STORED_MONTH).limit(0)
-    for year, month in set(months) - set(distinct_months(rows)):
-        nothing.write.parquet(f"{path}/data_year={year}/data_month={month}", mode="overwrite")
 
+def merge_months(
+    warehouse: Warehouse, fact: DataFrame, months: Sequence[Month]
+) -> dict[Mart, DataFrame]:
+    """Make the rows of `fact` the source of `months` in both stored marts.
 
-DAILY = IncrementalMart(DAILY_MART, "pickup_date", pickup_date, (*TRIP_MEASURES, "total_tips"))
-BY_LOCATION = IncrementalMart(
-    LOCATION_MART, "pickup_location_id", lambda: F.col("pickup_location_id"), TRIP_MEASURES
-)
+    Whatever these months contributed before is taken out, so a repeated merge changes nothing.
+    Returns each mart with a further column `change`: inserted, updated or unchanged.
+    """
+    fresh = materialize(_subtotals(fact.where(stored_in(months))), "subtotals")
+    stored = warehouse.table(SUBTOTALS_TABLE)
+    swapped = stored.where(stored_in(months)).unionByName(fresh)
+    current = stored.where(~stored_in(months)).unionByName(fresh)
+
+    def upsert(mart: Mart) -> DataFrame:
+        before, keys = warehouse.table(mart.name), [mart.key]
+        touched = swapped.select(*keys).distinct()
+        rows = mart.rows_from(join_null_safe(current, touched, keys, "left_semi"))
+        known = before.select(*keys, F.lit("updated").alias("change"))
+        rows = join_null_safe(rows, known, keys, "left").fillna({"change": "inserted"})
+        after = replace_rows(before.withColumn("change", F.lit("unchanged")), touched, rows, keys)
+        after = materialize(after, "mart")
+        warehouse.publish_table(mart.name, after.drop("change"))
+        return after
+
+    merged = dict(zip(MARTS, side_by_side(warehouse.spark, upsert, MARTS), strict=True))
+    # The old subtotals go last: a rerun after a stop needs them to find the outdated rows.
+    _replace_subtotals(warehouse, fresh, months)
+    return merged
+
+
+def _replace_subtotals(warehouse: Warehouse, fresh: DataFrame, months: Sequence[Month]) -> None:
+    path = warehouse.path(SUBTOTALS_TABLE)
+    overwrite_partitions(fresh, path, STORED_MONTH)
+    nothing = fresh.drop(*STORED_MONTH).limit(0)
+    for year, month in set(months) - set(distinct_months(fresh)):
+        nothing.write.parquet(f"{path}/data_year={year}/data_month={month}", mode="overwrite")
+    warehouse.recover_partitions(SUBTOTALS_TABLE)

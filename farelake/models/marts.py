@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.models.incremental import BY_LOCATION, DAILY, rebuild_marts
 from farelake.models.views import ENRICHED_VIEW, STAGED_VIEW, publish_enriched
 from farelake.operators.measures import (
     daily_revenue,
@@ -11,19 +12,14 @@ from farelake.operators.measures import (
     order_by_trips,
 )
 from farelake.runtime.frames import union_all
-from farelake.runtime.threads import side_by_side
 from farelake.sources.tables import read_fact, read_trips
 from farelake.warehouse.catalog import Warehouse
 
-DAILY_MART = "daily_revenue"
-LOCATION_MART = "location_summary"
-
 
 def publish_models(warehouse: Warehouse, fact: DataFrame) -> None:
     """Publish both views over `fact` and replace both marts."""
-    trips = publish_enriched(fact)
-    marts = {DAILY_MART: daily_revenue(trips), LOCATION_MART: location_summary(trips)}
-    side_by_side(warehouse.spark, lambda name: warehouse.publish_table(name, marts[name]), marts)
+    publish_enriched(fact)
+    rebuild_marts(warehouse, fact)
 
 
 def describe_models(warehouse: Warehouse) -> DataFrame:
@@ -34,7 +30,7 @@ def describe_models(warehouse: Warehouse) -> DataFrame:
     ]
     marts = [
         _describe(name, "table", warehouse.table(name), F.sum("total_trips"), "total_revenue")
-        for name in (DAILY_MART, LOCATION_MART)
+        for name in (DAILY.name, BY_LOCATION.name)
     ]
     return union_all(views + marts)
 
@@ -49,7 +45,9 @@ def _describe(name: str, kind: str, model: DataFrame, trips: Column, revenue: st
     )
 
 
-def build_marts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def build_marts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The whole transformation run: publish both views, rebuild both marts and measure all four."""
     warehouse = warehouse or Warehouse.scratch(spark)
     publish_models(warehouse, read_fact(spark, data_dir))
@@ -62,7 +60,7 @@ def daily_revenue_mart(
     """Store trips, revenue, averages and tips for each pickup date, and return them by date."""
     warehouse = warehouse or Warehouse.scratch(spark)
     mart = daily_revenue(read_trips(spark, data_dir))
-    return order_by_date(warehouse.publish_table(DAILY_MART, mart))
+    return order_by_date(warehouse.publish_table(DAILY.name, mart))
 
 
 def location_summary_mart(
@@ -71,4 +69,4 @@ def location_summary_mart(
     """Store trips, revenue and averages for each pickup location, and return the busiest first."""
     warehouse = warehouse or Warehouse.scratch(spark)
     mart = location_summary(read_trips(spark, data_dir))
-    return order_by_trips(warehouse.publish_table(LOCATION_MART, mart))
+    return order_by_trips(warehouse.publish_table(BY_LOCATION.name, mart))

@@ -1,6 +1,8 @@
 """The calendar month, which is the unit of publishing, loading and partitioning."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,8 +31,8 @@ class Month(NamedTuple):
     @classmethod
     def parse(cls, text: str) -> "Month":
         """Read a month written as YYYY-MM."""
-        year, month = text.split("-")
-        return cls(int(year), int(month))
+        first_day = datetime.strptime(text, "%Y-%m")
+        return cls(first_day.year, first_day.month)
 
 
 def distinct_months(rows: DataFrame, columns: Sequence[str] = STORED_MONTH) -> list[Month]:
@@ -40,7 +42,12 @@ def distinct_months(rows: DataFrame, columns: Sequence[str] = STORED_MONTH) -> l
 
 
 def stored_in(months: Iterable[Month]) -> Column:
-    """Whether a row's stored month is one of `months`. As a filter it prunes partitions."""
-    year, month = (F.col(name) for name in STORED_MONTH)
-    wanted = [each.year * 12 + each.month for each in months if each.is_valid]
-    return (year.cast("bigint") * 12 + month).isin(wanted)
+    """Whether a row's stored month is one of `months`, in a form that scans can skip data by."""
+    numbers = defaultdict(list)
+    for year, month in sorted(months):
+        numbers[year].append(f"{month:d}")
+    years = [
+        f"(data_year = {year:d} AND data_month IN ({', '.join(listed)}))"
+        for year, listed in numbers.items()
+    ]
+    return F.expr(" OR ".join(years) or "false")

@@ -27,13 +27,15 @@ def cluster_trips(trips: DataFrame, favour: Sequence[str] = BY_PICKUP_TIME) -> D
     One column is simply sorted. Several are interleaved on a Z-order curve, because a plain sort
     would serve the first alone.
     """
-    order = [F.col(name) for name in STORED_MONTH]
-    if len(favour) > 1:
-        order.append(_z_order(trips, favour))
-    order.append(F.col(favour[0]))
+    curve = {"_curve": _z_order(trips, favour)} if len(favour) > 1 else {}
+    order = [*STORED_MONTH, *curve, favour[0]]
     # The input split breaks ties, so that a very common value is written by many tasks.
-    spread = trips.withColumn("_split", F.spark_partition_id()).repartitionByRange(*order, "_split")
-    return spread.drop("_split").sortWithinPartitions(*order)
+    return (
+        trips.withColumns({**curve, "_split": F.spark_partition_id()})
+        .repartitionByRange(*order, "_split")
+        .sortWithinPartitions(*order)
+        .select(*trips.columns)
+    )
 
 
 def _z_order(trips: DataFrame, favour: Sequence[str]) -> Column:

@@ -32,7 +32,7 @@ def values_at(
     """For each group, the values at some positions of its ascending order.
 
     `positions` maps an output column to a function from the group's size to a position counted
-    from 1. Null and NaN values are left out. The result has `keys`, `value_count` and those columns.
+    from 1. Null and NaN values are left out. The result starts with `keys` and `value_count`.
     """
     banded = (
         rows.select(*keys, F.col(value).alias("value"))

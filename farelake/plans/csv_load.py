@@ -20,18 +20,12 @@ SALVAGED_TABLE = "salvaged_csv_trips"
 MALFORMED_LINES_TABLE = "malformed_csv_lines"
 
 
-def _parse_once(lines: DataFrame) -> DataFrame:
-    """Store the parsed lines, as parsing costs most. Only malformed lines keep their text."""
-    text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    return materialize(parse_lines(lines).withColumn("line_text", text), "csv-parsed")
-
-
 def read_trips_csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The typed trips of the sound files in `folder`, and a report on the files refused.
 
     One malformed line refuses its whole file.
     """
-    parsed = _parse_once(read_lines(spark, folder))
+    parsed = parse_lines(read_lines(spark, folder))
     first = F.min(F.struct("line_no", "reason", "bad_column"))
     refused = (
         parsed.where("reason IS NOT NULL")
@@ -60,7 +54,7 @@ def load_csv_files(warehouse: Warehouse, folder: str, table: str = CSV_TRIPS_TAB
 
 def salvage_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store the well-formed lines of all files as trips, and return the others as set aside."""
-    parsed = _parse_once(lines)
+    parsed = parse_lines(lines)
     warehouse.publish_table(SALVAGED_TABLE, parsed.where("reason IS NULL").select(*CSV_TRIP.names))
     malformed = parsed.where("reason IS NOT NULL").drop(*CSV_TRIP.names)
     return warehouse.publish_table(MALFORMED_LINES_TABLE, malformed)
@@ -70,4 +64,5 @@ def quarantine_csv_lines(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Salvage the stored CSV lines, and return each malformed one with its reason."""
-    return salvage_lines(warehouse or Warehouse.scratch(spark), read_csv_line_table(spark, data_dir))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return salvage_lines(warehouse, read_csv_line_table(spark, data_dir))

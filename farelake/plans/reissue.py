@@ -40,17 +40,17 @@ def changed_rows(stored: DataFrame, issued: DataFrame) -> DataFrame:
 def summarize_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """For each stored month, the rows that stay, come and go, and the amounts that come and go."""
     totals = changes.groupBy(*STORED_MONTH).agg(
-        *(
-            F.sum(F.when(F.col("change") == change, size)).alias(f"{change}_{name}")
-            for name, size in {"rows": F.col("copies"), "amount": F.expr("copies * total_amount")}.items()
-            for change in ("added", "removed")
-        )
+        F.expr("sum(copies) FILTER (WHERE change = 'added') AS added_rows"),
+        F.expr("sum(copies) FILTER (WHERE change = 'removed') AS removed_rows"),
+        F.expr("sum(copies * total_amount) FILTER (WHERE change = 'added') AS added_amount"),
+        F.expr("sum(copies * total_amount) FILTER (WHERE change = 'removed') AS removed_amount"),
     )
+    unchanged = "rows_stored - removed_rows AS unchanged_rows"
     return (
         month_totals(stored)
         .join(totals, list(STORED_MONTH), "left")
         .fillna(0)
-        .selectExpr(*STORED_MONTH, "rows_stored - removed_rows AS unchanged_rows", *totals.columns[2:])
+        .selectExpr(*STORED_MONTH, unchanged, *totals.drop(*STORED_MONTH).columns)
     )
 
 

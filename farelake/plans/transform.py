@@ -1,15 +1,22 @@
 """From monthly files all the way to the marts, in full or one month at a time."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from farelake.models.incremental import BY_LOCATION, DAILY, IncrementalMart
-from farelake.models.marts import DAILY_MART, publish_models
+from farelake.models.incremental import (
+    BY_LOCATION,
+    DAILY,
+    SUBTOTALS_TABLE,
+    Mart,
+    ensure_marts,
+    merge_months,
+)
+from farelake.models.marts import publish_models
 from farelake.models.views import STAGED_VIEW
-from farelake.months import Month
-from farelake.operators.measures import order_by_date
+from farelake.months import Month, distinct_months, stored_in
+from farelake.operators.measures import order_by_date, order_by_trips
 from farelake.plans.load import backfill, raise_failures
 from farelake.quality.data_tests import NOT_NULL_COLUMNS, check_not_null
 from farelake.quality.gate import passing_files
@@ -28,7 +35,7 @@ def run_data_tests(warehouse: Warehouse) -> DataFrame:
     results = check_not_null(warehouse.spark.table(STAGED_VIEW))
     stored = warehouse.publish_table(TEST_RESULTS_TABLE, results)
     for test in collect_bounded(stored.where("NOT passed"), len(NOT_NULL_COLUMNS)):
-        log.warning("%s is null in %d of %d trips", test.column_name, test.failures, test.rows_tested)
+        log.warning("%s is null in %d trips", test.column_name, test.failures)
     return stored
 
 
@@ -41,31 +48,35 @@ def files_to_marts(warehouse: Warehouse, source: MonthlyFiles) -> DataFrame:
     publish_models(warehouse, scan_trips(warehouse))
     run_data_tests(warehouse)
     raise_failures(outcomes)
-    return order_by_date(warehouse.table(DAILY_MART))
+    return order_by_date(warehouse.table(DAILY.name))
 
 
-def merge_new_months(
-    warehouse: Warehouse, source: MonthlyFiles, fact: DataFrame, mart: IncrementalMart = DAILY
-) -> DataFrame:
-    """Add the passing files of the months that `fact` lacks to the stored mart of `fact`."""
+def update_marts(warehouse: Warehouse, reloaded: Iterable[Month] = ()) -> DataFrame:
+    """Merge the stored months that the marts lack, and `reloaded` ones; return the daily mart."""
+    fact = scan_trips(warehouse)
+    ensure_marts(warehouse, fact)
+    counted = distinct_months(warehouse.table(SUBTOTALS_TABLE))
+    new = distinct_months(fact.where(~stored_in(counted)))
+    return order_by_date(merge_months(warehouse, fact, [*new, *reloaded])[DAILY])
+
+
+def merge_new_files(warehouse: Warehouse, source: MonthlyFiles, fact: DataFrame) -> DataFrame:
+    """Add the passing files of the months that `fact` lacks to its marts; return the daily mart."""
     offered = source.months()
     stored = months_with_rows(fact, offered)
-    new = [month for month in offered if month not in stored]
-    return _merge_files(warehouse, mart, fact, source.read_months(new))
+    new = source.read_months([month for month in offered if month not in stored])
+    return order_by_date(_merge_files(warehouse, fact, new)[DAILY])
 
 
-def merge_reissued_months(
-    warehouse: Warehouse, source: MonthlyFiles, fact: DataFrame, mart: IncrementalMart = BY_LOCATION
-) -> DataFrame:
-    """In the stored mart of `fact`, exchange each month that has a passing file for that file."""
-    reissued = months_with_rows(fact, source.months())
-    return _merge_files(warehouse, mart, fact, source.read_months(reissued))
+def merge_reissued_files(warehouse: Warehouse, source: MonthlyFiles, fact: DataFrame) -> DataFrame:
+    """In the marts of `fact`, exchange months for their passing files; return the location mart."""
+    _merge_files(warehouse, fact, source.read_months(months_with_rows(fact, source.months())))
+    return order_by_trips(warehouse.table(BY_LOCATION.name))
 
 
 def _merge_files(
-    warehouse: Warehouse, mart: IncrementalMart, fact: DataFrame, files: Mapping[Month, DataFrame]
-) -> DataFrame:
-    if not mart.is_built(warehouse):
-        mart.build(warehouse, fact)
+    warehouse: Warehouse, fact: DataFrame, files: Mapping[Month, DataFrame]
+) -> dict[Mart, DataFrame]:
+    ensure_marts(warehouse, fact)
     passing = passing_files(warehouse.spark, files)
-    return mart.merge(warehouse, as_fact_rows(warehouse.spark, passing), list(passing))
+    return merge_months(warehouse, as_fact_rows(warehouse.spark, passing), list(passing))

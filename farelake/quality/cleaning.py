@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.conform import conform_trips, null_out_nans
+from farelake.operators.measures import trip_count
 from farelake.runtime.threads import side_by_side
 from farelake.schemas import FACT, STORED_MONTH, TRIP_COLUMNS
 from farelake.sources.tables import read_fact
@@ -26,7 +27,7 @@ def collapse_copies(fact: DataFrame) -> DataFrame:
     return (
         conform_trips(fact, FACT)
         .groupBy(*TRIP_COLUMNS)
-        .agg(F.expr("min(data_year * 12 + data_month - 1) AS earliest"), F.expr("count(*) AS copies"))
+        .agg(F.expr("min(data_year * 12 + data_month - 1) AS earliest"), trip_count("copies"))
         .selectExpr(
             *TRIP_COLUMNS,
             "int(earliest div 12) AS data_year",

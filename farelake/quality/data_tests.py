@@ -1,12 +1,16 @@
 """Tests on the staged trips. They report failures, and neither remove rows nor stop a run."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.staging import stage
-from farelake.sources.tables import read_fact
+from farelake.operators.zones import mark_listed_locations
+from farelake.sources.tables import read_fact, read_zones
+from farelake.warehouse.catalog import Warehouse
+
+FAILURES_TABLE = "rule_failures"
 
 # The staged columns that are expected to have a value.
 NOT_NULL_COLUMNS = (
@@ -18,17 +22,55 @@ NOT_NULL_COLUMNS = (
     "dropoff_location_id",
 )
 
+# What should hold for every staged trip. A rule that meets a null is not broken by it.
+RULES = {
+    "known_payment_type": "payment_type BETWEEN 0 AND 5",
+    "known_pickup_location": "pickup_location_listed OR pickup_location_id IS NULL",
+    "known_dropoff_location": "dropoff_location_listed OR dropoff_location_id IS NULL",
+    "has_passengers": "passenger_count >= 1",
+    "dropoff_not_before_pickup": "dropoff_datetime >= pickup_datetime",
+    "tip_not_negative": "tip_amount >= 0",
+    "total_covers_fare": "total_amount >= fare_amount",
+}
 
-def check_not_null(staged: DataFrame, columns: Sequence[str] = NOT_NULL_COLUMNS) -> DataFrame:
-    """One row per column with its number of nulls, all counted in a single pass."""
-    failures = [F.count_if(F.isnull(name)).alias(name) for name in columns]
+
+def count_failures(rows: DataFrame, failing: Mapping[str, Column], label: str) -> DataFrame:
+    """One row per test, named in the column `label`. All tests share a single pass."""
+    counts = [F.count_if(fails).alias(name) for name, fails in failing.items()]
     return (
-        staged.agg(F.count("*").alias("rows_tested"), *failures)
-        .unpivot("rows_tested", list(columns), "column_name", "failures")
-        .selectExpr("column_name", "rows_tested", "failures", "failures = 0 AS passed")
+        rows.agg(F.count("*").alias("rows_tested"), *counts)
+        .unpivot("rows_tested", list(failing), label, "failures")
+        .selectExpr(label, "rows_tested", "failures", "failures = 0 AS passed")
     )
 
 
+def check_not_null(staged: DataFrame, columns: Sequence[str] = NOT_NULL_COLUMNS) -> DataFrame:
+    """One row per column with its number of nulls."""
+    return count_failures(staged, {name: F.isnull(name) for name in columns}, "column_name")
+
+
+def check_rules(rows: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
+    """One row per rule with the number of rows that break it."""
+    return count_failures(rows, {name: ~F.expr(rule) for name, rule in rules.items()}, "rule")
+
+
+def rule_breakers(rows: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
+    """The rows that break any rule, with the names of their `broken_rules`."""
+    names = F.array(*(F.when(~F.expr(rule), name) for name, rule in rules.items()))
+    any_broken = " OR ".join(f"NOT ({rule})" for rule in rules.values())
+    return rows.where(any_broken).withColumn("broken_rules", F.array_compact(names))
+
+
 def staging_not_null_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the six not-null tests on the staged trips."""
     return check_not_null(stage(read_fact(spark, data_dir)))
+
+
+def staging_rule_tests(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Test codes, lookups and ranges on the staged trips, and store the trips that fail."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    staged = mark_listed_locations(stage(read_fact(spark, data_dir)), read_zones(spark, data_dir))
+    warehouse.publish_table(FAILURES_TABLE, rule_breakers(staged))
+    return check_rules(staged)

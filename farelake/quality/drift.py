@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.functions.numbers import value_band
+from farelake.functions.numbers import clamp, value_band
 from farelake.functions.trips import duration_micros
 from farelake.operators.order_statistics import BAND_RESOLUTION
 from farelake.runtime.frames import broadcast_if_small
@@ -55,11 +55,13 @@ def measure_drift(trips: DataFrame) -> DataFrame:
             F.sum("previous").alias("previous"),
         )
     )
-    earlier = Window.partitionBy(*_COMPARISON).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*_COMPARISON).orderBy("band")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    widest = F.expr("max(greatest(abs(carried + lowest), abs(carried + highest)))")
     return (
         bands.withColumn("carried", F.coalesce(_share_gap(earlier), F.lit(0.0)))
         .groupBy(*_COMPARISON)
-        .agg(F.expr("least(max(greatest(abs(carried + lowest), abs(carried + highest))), 1) AS drift"))
+        .agg(clamp(widest, 0.0, 1.0).alias("drift"))
     )
 
 

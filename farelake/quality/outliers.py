@@ -19,7 +19,7 @@ MIN_BASELINE_DAYS = 3
 
 
 def find_fare_outliers(trips: DataFrame, min_route_trips: int = 10, fence: int = 3) -> DataFrame:
-    """Trips whose fare lies more than `fence` interquartile ranges outside their route's quartiles."""
+    """Trips whose fare is over `fence` interquartile ranges outside their route's quartiles."""
     fares = trips.where(has_route() & is_finite("fare_amount")).select(
         *ROUTE, "vendor_id", "pickup_datetime", cents("fare_amount").alias("fare_cents")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.conform import conform_trips
 from farelake.runtime.frames import union_all
-from farelake.schemas import FACT, STORED_MONTH, TRIP
+from farelake.schemas import FACT, STORED_MONTH, TRIP, names_by_type
 from farelake.sources.tables import read_fact
 
 _NUMERIC_TYPES = ("bigint", "double")
@@ -17,12 +17,10 @@ def profile_columns(fact: DataFrame) -> DataFrame:
     Columns of one type are profiled together. Each type reads only its own columns, so the table
     is read once in all.
     """
-    by_type: dict[str, list[str]] = {}
-    for field in TRIP:
-        by_type.setdefault(field.dataType.simpleString(), []).append(field.name)
     cleaned = conform_trips(fact, FACT)
     return union_all(
-        _profile(cleaned, names, kind in _NUMERIC_TYPES) for kind, names in by_type.items()
+        _profile(cleaned, names, kind in _NUMERIC_TYPES)
+        for kind, names in names_by_type(TRIP).items()
     )
 
 

@@ -10,8 +10,8 @@ from farelake.functions.numbers import cents
 from farelake.functions.trips import duration_micros, speed_mph
 from farelake.functions.wallclock import HOUR, floor_to, in_stored_month, micros_between, to_micros
 from farelake.operators.measures import trip_count
-from farelake.runtime.frames import broadcast_if_small
-from farelake.schemas import ROUTE, STORED_MONTH
+from farelake.operators.zones import mark_listed_locations
+from farelake.schemas import STORED_MONTH
 from farelake.sources.tables import read_fact, read_trips, read_zones
 
 # The amounts that a trip's total is made of.
@@ -33,7 +33,7 @@ MAX_SILENT_HOURS = 6
 
 
 def audit_totals(fact: DataFrame) -> DataFrame:
-    """By month and vendor: the rows whose total is above or below their charges, and by how much."""
+    """By month and vendor: the totals that lie above or below their charges, and by how much."""
     charged = reduce(add, (F.coalesce(cents(name), F.lit(0)) for name in CHARGES))
     return (
         fact.withColumn("gap", cents("total_amount") - charged)
@@ -51,18 +51,16 @@ def audit_totals(fact: DataFrame) -> DataFrame:
 
 def score_vendors(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """By month and vendor: the valid trips with each kind of fault, and those with none."""
-    listed = broadcast_if_small(zones.select("locationid", F.lit(True)))
-    for end in ROUTE:
-        trips = trips.join(listed.toDF(end, f"{end}_listed"), end, "left")
     faults = {
         "missing_time": F.isnull("pickup_datetime") | F.isnull("dropoff_datetime"),
         "bad_duration": ~duration_micros().between(1, MAX_TRIP_HOURS * HOUR),
         "too_fast": speed_mph() > MAX_SPEED_MPH,
-        "unknown_location": F.isnull(f"{ROUTE[0]}_listed") | F.isnull(f"{ROUTE[1]}_listed"),
+        "unknown_location": ~F.col("pickup_location_listed") | ~F.col("dropoff_location_listed"),
         "stray_pickup": ~in_stored_month("pickup_datetime"),
     }
     return (
-        trips.withColumns({name: fault.eqNullSafe(True) for name, fault in faults.items()})
+        mark_listed_locations(trips, zones)
+        .withColumns({name: fault.eqNullSafe(True) for name, fault in faults.items()})
         .groupBy(*STORED_MONTH, "vendor_id")
         .agg(
             trip_count(),
@@ -83,13 +81,13 @@ def find_reporting_gaps(fact: DataFrame, max_silent_hours: float = MAX_SILENT_HO
     pickup = F.col("tpep_pickup_datetime")
     slots = (
         fact.where(F.col("vendorid").isNotNull() & in_stored_month(pickup))
-        .groupBy(F.col("vendorid").alias("vendor_id"), floor_to(to_micros(pickup), limit).alias("slot"))
-        .agg(F.min(pickup).alias("first_pickup"), F.max(pickup).alias("last_pickup"))
+        .groupBy(F.col("vendorid").alias("vendor_id"), floor_to(to_micros(pickup), limit))
+        .agg(F.min(pickup).alias("gap_end"), F.max(pickup).alias("last_pickup"))
     )
-    previous = F.lag("last_pickup").over(Window.partitionBy("vendor_id").orderBy("slot"))
+    previous = F.lag("last_pickup").over(Window.partitionBy("vendor_id").orderBy("gap_end"))
     silence = micros_between("gap_start", "gap_end")
     return (
-        slots.select("vendor_id", previous.alias("gap_start"), F.col("first_pickup").alias("gap_end"))
+        slots.select("vendor_id", previous.alias("gap_start"), "gap_end")
         .where(silence > limit)
         .withColumn("gap_hours", silence / HOUR)
     )

@@ -16,6 +16,14 @@ def _struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def names_by_type(schema: StructType) -> dict[str, list[str]]:
+    """The column names of `schema`, grouped under the SQL names of their types."""
+    groups: dict[str, list[str]] = {}
+    for field in schema:
+        groups.setdefault(field.dataType.simpleString(), []).append(field.name)
+    return groups
+
+
 # One trip as the meters report it. Times are wall-clock times without a zone.
 TRIP = _struct(
     vendorid=LongType(),

@@ -61,7 +61,12 @@ def find_heavy_routes(trips: DataFrame, share: float = 0.002, error: float = 0.0
         )
         .groupBy("merge_group")
         .agg(trip_count("trips"), F.expr(f"approx_top_k_accumulate(route, {counters}) AS sketch"))
-        .selectExpr("sum(trips) AS all_trips", f"approx_top_k_combine(sketch, {counters}) AS sketch")
+        # Without a grouping key, Spark's merge fails in a task that has no sketch.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.sum("trips").alias("all_trips"),
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        )
         .selectExpr("all_trips", f"inline(approx_top_k_estimate(sketch, {counters}))")
         .where(F.col("count") >= F.col("all_trips") * (share - error / 2))
         .selectExpr(

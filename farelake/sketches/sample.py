@@ -40,23 +40,28 @@ def draw_stratified(
         .withColumn("start", F.pmod(_seeded_hash(seed, STRATUM), "size"))
     )
     strata = broadcast_if_small(materialize(strata, "strata"))
-    lots = (
-        join_null_safe(trips.groupBy(*STRATUM, *DETAILS).count(), strata, STRATUM)
-        .withColumn("place", _seeded_hash(seed, DETAILS))
-        .withColumn("slice", F.pmod("place", F.ceil(F.col("size") / slice_rows)))
-    )
 
-    earlier_slices = F.sum("rows").over(Window.partitionBy(*STRATUM).orderBy("slice")) - F.col("rows")
-    offsets = (
-        lots.groupBy(*STRATUM, "slice")
-        .agg(F.sum("count").alias("rows"))
-        .select(*STRATUM, "slice", earlier_slices.alias("ahead"))
+    def sliced(rows: DataFrame) -> DataFrame:
+        return (
+            join_null_safe(rows, strata, STRATUM)
+            .withColumn("place", _seeded_hash(seed, DETAILS))
+            .withColumn("slice", F.pmod("place", F.ceil(F.col("size") / slice_rows)))
+        )
+
+    through_slice = F.sum("count").over(Window.partitionBy(*STRATUM).orderBy("slice"))
+    slices = (
+        sliced(trips)
+        .groupBy(*STRATUM, "slice")
+        .count()
+        .select(*STRATUM, "slice", (through_slice - F.col("count")).alias("ahead"))
     )
-    offsets = broadcast_if_small(materialize(offsets, "slices"))
+    slices = broadcast_if_small(materialize(slices, "slices"))
 
-    in_line = Window.partitionBy(*STRATUM, "slice").orderBy("place", *DETAILS)
+    # Equal trips stand in line as one row. The most telling sort key comes first, for speed.
+    copies = trips.groupBy(*STRATUM, *DETAILS).count()
+    in_line = Window.partitionBy(*reversed(STRATUM), "slice").orderBy("place", *DETAILS)
     drawn = (
-        join_null_safe(lots, offsets, [*STRATUM, "slice"])
+        join_null_safe(sliced(copies), slices, [*STRATUM, "slice"])
         .withColumn("through", F.col("ahead") + F.sum("count").over(in_line))
         .withColumn("times", _draws_among("through") - _draws_among("through - count"))
         .where("times > 0")

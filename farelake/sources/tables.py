@@ -17,7 +17,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | str
+) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 

@@ -64,10 +64,10 @@ class Transfer:
         for batch in batches:
             pieces = batch.to_pylist()
             for piece in pieces:
-                if piece["error"] is None:
-                    rows, attempts, error = self.retry(self._copy, piece["file_name"], piece["part"])
-                    attempts = max(attempts, piece["attempts"])
-                    piece.update(attempts=attempts, row_count=rows, error=error)
+                if piece["error"] is not None:
+                    continue
+                rows, attempts, error = self.retry(self._copy, piece["file_name"], piece["part"])
+                piece.update(attempts=max(attempts, piece["attempts"]), row_count=rows, error=error)
             yield pa.RecordBatch.from_pylist(pieces, PIECE)
 
     def retry(self, step: Callable, *arguments: str) -> tuple[Any, int, str | None]:

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.months import distinct_months
-from farelake.plans.load import Outcome, Status, backfill, raise_failures
-from farelake.runtime.frames import small_frame
+from farelake.plans.load import Outcome, Status, backfill, file_report, raise_failures
+from farelake.runtime.frames import small_frame, union_all
 from farelake.schemas import STORED_MONTH
 from farelake.sources.monthly_files import FILE_NAME_PATTERN, MonthlyFiles
 from farelake.streaming.runner import start
 from farelake.warehouse.catalog import Warehouse
-from farelake.warehouse.fact import month_totals, scan_trips
-from farelake.warehouse.ledger import logged_months, scan_ledger
+from farelake.warehouse.fact import scan_trips
 from farelake.warehouse.partitions import overwrite_partitions, read_or_empty
 
 REJECTED_TABLE = "rejected_files"
@@ -71,17 +70,11 @@ def read_rejected_files(warehouse: Warehouse) -> DataFrame:
 
 def report_file_loads(warehouse: Warehouse) -> DataFrame:
     """One row for each file taken up so far: its fate, its stored rows and its ledger entries."""
-    month = list(STORED_MONTH)
-    return (
-        month_totals(scan_trips(warehouse))
-        .join(read_rejected_files(warehouse), month, "full")
-        .join(logged_months(scan_ledger(warehouse)), month, "left")
-        .selectExpr(
-            "data_year AS file_year",
-            "data_month AS file_month",
-            "if(rows_stored > 0, 'loaded', 'rejected') AS status",
-            "coalesce(rows_stored, 0) AS rows_stored",
-            "stored_amount",
-            "coalesce(success_entries, 0) AS success_entries",
-        )
+    tables = (scan_trips(warehouse), read_rejected_files(warehouse))
+    taken_up = distinct_months(union_all(table.select(*STORED_MONTH) for table in tables))
+    return file_report(warehouse, taken_up).selectExpr(
+        "file_year",
+        "file_month",
+        "if(rows_stored > 0, 'loaded', 'rejected') AS status",
+        "* EXCEPT (file_year, file_month)",
     )

@@ -46,7 +46,8 @@ def match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     months = partition_values(seen.where(F.col("batch_id") == batch_id), "pickup_month")
     matches = _matches(seen.where(F.col("pickup_month").isin(months)))
     by_month = ["pickup_month"]
-    overwrite_partitions(gather_partitions(matches, by_month), warehouse.path(MATCHES_TABLE), by_month)
+    gathered = gather_partitions(matches, by_month)
+    overwrite_partitions(gathered, warehouse.path(MATCHES_TABLE), by_month)
 
 
 def start_matching_refunds(

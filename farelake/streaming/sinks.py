@@ -12,12 +12,14 @@ from farelake.warehouse.partitions import read_or_empty, upsert_partitions
 
 
 def appending(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Spark's file sink. Its log names the files of finished batches, and readers see only those."""
+    """Spark's file sink. Readers see only the files that its log names for finished batches."""
     return rows.writeStream.format("parquet").option("path", path)
 
 
-def upserting(totals: DataFrame, path: str, keys: Sequence[str], partition: str) -> DataStreamWriter:
-    """A sink for an aggregation. Batches carry whole totals, not increments, so a replay is harmless."""
+def upserting(
+    totals: DataFrame, path: str, keys: Sequence[str], partition: str
+) -> DataStreamWriter:
+    """A sink for an aggregation. Batches carry totals, not increments, so a replay is harmless."""
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
         changes.persist()

@@ -51,7 +51,7 @@ def start_tracking_spells(
 
 
 def read_spells(warehouse: Warehouse) -> DataFrame:
-    """All spells as of the last finished run: the stored ones, and those still open in its state."""
+    """All spells as of the last finished run: the stored ones and those open in its state."""
     ended = read_output(warehouse, SPELLS_TABLE, _spells)
     progress = progress_folder(warehouse, SPELLS_TABLE)
     if not storage.list_names(warehouse.spark, f"{progress}/commits"):

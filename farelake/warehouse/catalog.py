@@ -22,7 +22,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
         self.root = storage.qualify(spark, str(root))
-        self.database = database or f"farelake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        fingerprint = hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        self.database = database or f"farelake_{fingerprint}"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_literal(self.root)}"
         )
@@ -43,7 +44,7 @@ class Warehouse:
         """Read a stored table by name."""
         if not self._is_registered(name):
             self.spark.catalog.createTable(self.full_name(name), self.path(name), "parquet")
-            self._recover_partitions(name)
+            self.recover_partitions(name)
         return self.spark.table(self.full_name(name))
 
     def ensure_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
@@ -56,7 +57,7 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.full_name(name)} ({schema.toDDL()}) USING parquet "
             f"{partitioning} LOCATION {_literal(self.path(name))}"
         )
-        self._recover_partitions(name)
+        self.recover_partitions(name)
 
     def publish_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
@@ -72,17 +73,21 @@ class Warehouse:
         """Add rows to a table, binding columns by name."""
         rows.select(*self.table(name).columns).write.insertInto(self.full_name(name))
 
+    def has_files(self, name: str) -> bool:
+        return bool(storage.list_names(self.spark, self.path(name)))
+
     def refresh(self, name: str) -> None:
-        """Let the catalog see files that were written straight to the table's folder."""
+        """Let the catalog see files that were written straight to folders it knows."""
         self.spark.catalog.refreshTable(self.full_name(name))
 
-    def _is_registered(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.full_name(name))
-
-    def _recover_partitions(self, name: str) -> None:
+    def recover_partitions(self, name: str) -> None:
+        """Let the catalog see all partitions in the table's folder, and their files."""
         if any("=" in entry for entry in storage.list_names(self.spark, self.path(name))):
             self.spark.catalog.recoverPartitions(self.full_name(name))
 
+    def _is_registered(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(name))
+
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Make `rows` available to the session's SQL under `name` without storing them."""

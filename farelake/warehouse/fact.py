@@ -26,6 +26,7 @@ def ensure_month_partitions(warehouse: Warehouse, months: Iterable[Month]) -> No
     """Add an empty partition for each of the months that has none."""
     specs = [f"PARTITION (data_year = {year:d}, data_month = {month:d})" for year, month in months]
     if specs:
+        ensure_trips_table(warehouse)
         table = warehouse.full_name(FACT_TABLE)
         warehouse.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs)}")
 
@@ -61,7 +62,7 @@ def adopt_trips(warehouse: Warehouse, fact: DataFrame) -> None:
     """Start the fact table from rows that were loaded elsewhere, unless it has rows already."""
     if scan_trips(warehouse).isEmpty():
         overwrite_partitions(fact.select(*FACT.names), warehouse.path(FACT_TABLE), STORED_MONTH)
-        warehouse.spark.catalog.recoverPartitions(warehouse.full_name(FACT_TABLE))
+        warehouse.recover_partitions(FACT_TABLE)
 
 
 def month_totals(fact: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def list_partitions(warehouse: Warehouse) -> DataFrame:
 def month_partition_catalog(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Set up the partitioned fact table, with a partition for every requested month, and list them."""
+    """Set up the fact table with a partition for every requested month, and list them all."""
     warehouse = warehouse or Warehouse.scratch(spark)
     adopt_trips(warehouse, read_fact(spark, data_dir))
     requested = requested_months(spark, data_dir)

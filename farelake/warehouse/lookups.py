@@ -20,7 +20,7 @@ MAX_LISTED_VALUES = 1_000
 
 
 def picked_up_between(fact: DataFrame, start: date, end: date) -> DataFrame:
-    """Pickups from `start` up to but excluding `end`. Late rows make this span all stored months."""
+    """Pickups from `start` up to but excluding `end`, in whichever month they are stored."""
     low, high = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in (start, end))
     pickup = F.col("tpep_pickup_datetime")
     return fact.where((pickup >= low) & (pickup < high))
@@ -35,7 +35,7 @@ def with_value_in(
     """
     listed = collect_if_small(values, max_listed)
     if listed is None:
-        return fact.join(values.toDF(column), column, "left_semi")
+        return fact.join(values.toDF(column), column, "left_semi").select(*fact.columns)
     return fact.where(F.col(column).isin([row[0] for row in listed]))
 
 
@@ -89,5 +89,6 @@ def clustered_trip_lookups(
 
 def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five earliest rows of each stored month, with their vendor and amount."""
-    first = preview(read_fact(spark, data_dir), ["tpep_pickup_datetime", "vendorid", "total_amount"])
+    order = ["tpep_pickup_datetime", "vendorid", "total_amount"]
+    first = preview(read_fact(spark, data_dir), order)
     return first.select(*STORED_MONTH, "row_no", "vendorid", "tpep_pickup_datetime", "total_amount")
