@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from farelake.functions.numbers import value_band
 from farelake.functions.trips import months_late
+from farelake.operators.staging import enrich, rename_trips
 from farelake.runtime.frames import broadcast_if_small
 from farelake.runtime.scratch import materialize
 from farelake.runtime.threads import side_by_side
 from farelake.schemas import ROUTE, STORED_MONTH
-from farelake.sources.tables import read_trips
+from farelake.sources.tables import read_fact
 
 # For each aspect of a trip: the traits that are taken as given, then the trait that is weighed.
 ASPECTS = {
@@ -43,6 +44,9 @@ SHOWN = (
 # Bands a quarter apart on the logarithmic scale are about 28% wide.
 BAND_RESOLUTION = 4
 
+# A histogram of so many two-number rows is still broadcast: 70,000 routes in 50 bands fit.
+MAX_CELLS = 4_000_000
+
 
 def _with_traits(trips: DataFrame) -> DataFrame:
     return trips.withColumns(
@@ -89,7 +93,7 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
 
     def table_of(aspect: str) -> DataFrame:
         own = surprises.where(F.col("aspect") == aspect)
-        return broadcast_if_small(own.selectExpr("cell", f"surprise AS {aspect}"))
+        return broadcast_if_small(own.selectExpr("cell", f"surprise AS {aspect}"), MAX_CELLS)
 
     scored = _with_traits(trips)
     tables = side_by_side(trips.sparkSession, table_of, ASPECTS)
@@ -105,5 +109,5 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every valid trip for review, by its fare, distance, duration, route and time."""
-    return score_anomalies(read_trips(spark, data_dir))
+    """Score every trip, valid or not, by its fare, distance, duration, route and time."""
+    return score_anomalies(enrich(rename_trips(read_fact(spark, data_dir), STORED_MONTH)))

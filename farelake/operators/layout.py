@@ -4,7 +4,8 @@ Parquet has no indexes, but it records the range of every column for each row gr
 When rows with similar values are stored together, a filter rules out most of those ranges.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 
@@ -20,19 +21,30 @@ BY_LOOKUP_COLUMNS = ("tpep_pickup_datetime", "pulocationid", "dolocationid", "pa
 # Each favoured column is cut into 2 ** RANK_BITS ranges of about equal size.
 RANK_BITS = 4
 
+# A full file has about 80 MB. Smaller inputs are still written by a few tasks.
+ROWS_PER_FILE = 4_000_000
+MIN_TASKS = 8
 
-def cluster_trips(trips: DataFrame, favour: Sequence[str] = BY_PICKUP_TIME) -> DataFrame:
-    """Distribute and sort `trips` for a month-partitioned write that favours some columns.
+# Arranges fact rows for writing, given their number.
+type Layout = Callable[[DataFrame, int], DataFrame]
+
+
+def cluster_trips(
+    trips: DataFrame, row_count: int, favour: Sequence[str] = BY_PICKUP_TIME
+) -> DataFrame:
+    """Distribute and sort `row_count` trips for a write by month that favours some columns.
 
     One column is simply sorted. Several are interleaved on a Z-order curve, because a plain sort
     would serve the first alone.
     """
     curve = {"_curve": _z_order(trips, favour)} if len(favour) > 1 else {}
     order = [*STORED_MONTH, *curve, favour[0]]
+    # Left to itself Spark sizes tasks by compressed bytes, which gives all copies of a row to one.
+    tasks = max(MIN_TASKS, math.ceil(row_count / ROWS_PER_FILE))
     # The input split breaks ties, so that a very common value is written by many tasks.
     return (
         trips.withColumns({**curve, "_split": F.spark_partition_id()})
-        .repartitionByRange(*order, "_split")
+        .repartitionByRange(tasks, *order, "_split")
         .sortWithinPartitions(*order)
         .select(*trips.columns)
     )

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.missing import nan_to_null
 from farelake.functions.numbers import value_band
 from farelake.operators.joins import join_null_safe
 from farelake.runtime.frames import broadcast_if_small
@@ -34,18 +35,16 @@ def values_at(
     `positions` maps an output column to a function from the group's size to a position counted
     from 1. Null and NaN values are left out. The result starts with `keys` and `value_count`.
     """
-    banded = (
-        rows.select(*keys, F.col(value).alias("value"))
-        .where("value IS NOT NULL AND NOT isnan(value)")
-        .withColumn("band", value_band("value", BAND_RESOLUTION))
-    )
+    is_double = dict(rows.dtypes)[value] == "double"
+    values = rows.select(*keys, (nan_to_null(value) if is_double else F.col(value)).alias("value"))
+    banded = values.withColumn("band", value_band("value", BAND_RESOLUTION))
     wanted = {name: position(F.col("value_count")) for name, position in positions.items()}
     holds = {name: at.between(F.col("first"), F.col("last")) for name, at in wanted.items()}
 
     group = Window.partitionBy(*keys)
     bands = (
         banded.groupBy(*keys, "band")
-        .count()
+        .agg(F.count("value").alias("count"))
         .withColumns(
             {
                 "last": F.sum("count").over(group.orderBy("band")),

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from farelake.months import MAX_MONTHS, Month, stored_in
 from farelake.operators.conform import conform_trips
-from farelake.operators.layout import cluster_trips
+from farelake.operators.layout import Layout, cluster_trips
 from farelake.plans.load import Status, write_months
 from farelake.runtime.frames import collect_bounded, small_frame
 from farelake.schemas import FACT, STORED_MONTH
 from farelake.sources.monthly_files import MonthlyFiles, as_fact_rows
 from farelake.warehouse.catalog import Warehouse
-from farelake.warehouse.fact import Layout, month_totals, months_with_rows, scan_trips
+from farelake.warehouse.fact import month_totals, months_with_rows, scan_trips
 
 CHANGE_TABLE = "reissue_changes"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.wallclock import in_stored_month
 from farelake.operators.conform import conform_trips, null_out_nans
 from farelake.operators.measures import trip_count
 from farelake.runtime.threads import side_by_side
@@ -57,6 +58,18 @@ def split_rejected(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where("reason IS NULL").drop("reason"), marked.where("reason IS NOT NULL")
 
 
+def file_by_pickup_month(fact: DataFrame) -> DataFrame:
+    """Add the pickup's year and month, arranged for a write that is partitioned by them.
+
+    Nearly all rows lie in their stored month and stay in the task that read them. Only the strays
+    are shuffled, so that they do not make a tiny file for every task and month.
+    """
+    pickup = "tpep_pickup_datetime"
+    dated = fact.withColumns({"pickup_year": F.year(pickup), "pickup_month": F.month(pickup)})
+    is_timely = in_stored_month(pickup).eqNullSafe(True)
+    return dated.where(is_timely).unionAll(gather_partitions(dated.where(~is_timely), PICKUP_MONTH))
+
+
 def count_late_rows(refiled: DataFrame) -> DataFrame:
     """How many rows of each pickup month came in each stored month, and how many months late."""
     months_late = F.expr("(data_year - pickup_year) * 12 + data_month - pickup_month")
@@ -93,10 +106,5 @@ def refile_stray_trips(
 ) -> DataFrame:
     """Store all rows by the month of their pickup, and count those that came in another month."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    dated = read_fact(spark, data_dir).selectExpr(
-        "*",
-        "year(tpep_pickup_datetime) AS pickup_year",
-        "month(tpep_pickup_datetime) AS pickup_month",
-    )
-    gathered = gather_partitions(dated, PICKUP_MONTH)
-    return count_late_rows(warehouse.publish_table(REFILED_TABLE, gathered, PICKUP_MONTH))
+    refiled = file_by_pickup_month(read_fact(spark, data_dir))
+    return count_late_rows(warehouse.publish_table(REFILED_TABLE, refiled, PICKUP_MONTH))

@@ -22,14 +22,12 @@ def measure_drift(trips: DataFrame) -> DataFrame:
     The distance is the widest gap between two running shares. They run within narrow bands of
     values first and across the bands second, so no task orders all values of a month.
     """
-    values = (
-        trips.withColumn("duration", duration_micros().cast("double"))
-        .unpivot(list(STORED_MONTH), list(MEASURES), "measure", "value")
-        .where("value IS NOT NULL")
-    )
-    sides = broadcast_if_small(materialize(_comparison_sides(values), "drift-sides"))
+    trips = trips.withColumn("duration", duration_micros().cast("double"))
+    sides = broadcast_if_small(materialize(_comparison_sides(trips), "drift-sides"))
     paired = (
-        values.groupBy("measure", *STORED_MONTH, "value")
+        trips.unpivot(list(STORED_MONTH), list(MEASURES), "measure", "value")
+        .dropna()
+        .groupBy("measure", *STORED_MONTH, "value")
         .count()
         .withColumnsRenamed({"data_year": "side_year", "data_month": "side_month"})
         .join(sides, ["measure", "side_year", "side_month"])
@@ -70,12 +68,14 @@ def _share_gap(frame: WindowSpec) -> Column:
     return own / F.col("value_count") - previous / F.col("previous_count")
 
 
-def _comparison_sides(values: DataFrame) -> DataFrame:
+def _comparison_sides(trips: DataFrame) -> DataFrame:
     """Two rows for each comparison, naming the month that supplies each of its sides."""
     in_order = Window.partitionBy("measure").orderBy(*STORED_MONTH)
     return (
-        values.groupBy("measure", *STORED_MONTH)
-        .agg(F.count("*").alias("value_count"))
+        trips.groupBy(*STORED_MONTH)
+        .agg(*(F.count(name).alias(name) for name in MEASURES))
+        .unpivot(list(STORED_MONTH), list(MEASURES), "measure", "value_count")
+        .where("value_count > 0")
         .withColumns(
             {
                 "previous_year": F.lag("data_year").over(in_order),

@@ -5,6 +5,8 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.months import Month
@@ -19,6 +21,17 @@ log = logging.getLogger(__name__)
 # The publisher's file names; the groups are the year and the month.
 FILE_NAME_PATTERN = r"yellow_tripdata_(\d{1,4})-(\d{2})\.parquet"
 
+# Spark's errors for a file that no further attempt will be able to read.
+_UNREADABLE = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "COLUMN_ALREADY_EXISTS")
+
+
+class FileRejected(ValueError):
+    """A file is not fit to be loaded. `check` names the first check that it failed."""
+
+    def __init__(self, check: str, message: str) -> None:
+        super().__init__(message)
+        self.check = check
+
 
 def file_name(month: Month) -> str:
     return f"yellow_tripdata_{month}.parquet"
@@ -42,7 +55,12 @@ class MonthlyFiles:
         path = f"{self.folder}/{file_name(month)}"
         if not storage.exists(self.spark, path):
             raise FileNotFoundError(path)
-        return self.spark.read.parquet(path)
+        try:
+            return self.spark.read.parquet(path)
+        except (Py4JJavaError, PySparkException) as error:
+            if any(condition in str(error) for condition in _UNREADABLE):
+                raise FileRejected("unreadable", f"{path} is no usable Parquet file") from error
+            raise
 
     def read_months(self, months: Sequence[Month] | None = None) -> dict[Month, DataFrame]:
         """The files of `months`, or all files."""

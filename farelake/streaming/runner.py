@@ -53,13 +53,18 @@ def start(
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If one fails, the others are stopped."""
+    """Wait for the queries to end. If one fails or loses trips as late, all are stopped."""
+    running = list(queries)
     try:
-        while any(query.isActive for query in queries):
-            for query in queries:
-                query.awaitTermination(1)
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+            if any(map(_has_dropped_rows, queries)):
+                raise RuntimeError("trips came after the watermark: deliver stored months in order")
     finally:
         for query in queries:
             query.stop()
+
+
+def _has_dropped_rows(query: StreamingQuery) -> bool:
+    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
+    return any(operator.numRowsDroppedByWatermark for operator in operators)

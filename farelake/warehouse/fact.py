@@ -1,22 +1,18 @@
 """The fact table: every loaded row, in one partition per stored month."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.missing import nan_to_null
 from farelake.months import Month, stored_in
-from farelake.operators.conform import conform_trips, stamp_period
-from farelake.operators.layout import cluster_trips
 from farelake.runtime.threads import side_by_side
 from farelake.schemas import FACT, FACT_TABLE, STORED_MONTH
 from farelake.sources.tables import read_fact, requested_months
 from farelake.warehouse.catalog import Warehouse
 from farelake.warehouse.partitions import overwrite_partitions
 
-type Layout = Callable[[DataFrame], DataFrame]
-
 
 def ensure_trips_table(warehouse: Warehouse) -> None:
     warehouse.ensure_table(FACT_TABLE, FACT, STORED_MONTH)
@@ -48,13 +44,10 @@ def months_with_rows(fact: DataFrame, months: Sequence[Month]) -> list[Month]:
     return [month for month, is_loaded in zip(months, answers, strict=True) if is_loaded]
 
 
-def write_month(
-    warehouse: Warehouse, file_rows: DataFrame, month: Month, layout: Layout = cluster_trips
-) -> None:
-    """Make a file's rows the contents of the month's partition: all of them, or none."""
+def write_month(warehouse: Warehouse, month: Month, rows: DataFrame) -> None:
+    """Make `rows`, stamped with `month`, the contents of its partition: all of them, or none."""
     ensure_month_partitions(warehouse, [month])
-    arranged = layout(stamp_period(conform_trips(file_rows), month))
-    overwrite_partitions(arranged, warehouse.path(FACT_TABLE), STORED_MONTH)
+    overwrite_partitions(rows, warehouse.path(FACT_TABLE), STORED_MONTH)
     warehouse.refresh(FACT_TABLE)
 
 

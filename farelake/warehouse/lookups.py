@@ -73,7 +73,8 @@ def clustered_trip_lookups(
 ) -> DataFrame:
     """Store the fact table arranged for selective reads and answer five typical lookups from it."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    arranged = cluster_trips(read_fact(spark, data_dir), favour)
+    fact = read_fact(spark, data_dir)
+    arranged = cluster_trips(fact, fact.count(), favour)
     stored = warehouse.publish_table("clustered_trips", arranged, STORED_MONTH)
     airports = read_zones(spark, data_dir).where("service_zone = 'Airports'").select("locationid")
     return summarize_lookups(

@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import pytest
 
-from farelake.quality.gate import FileRejected, gate_report, validate_month
+from farelake.quality.gate import gate_report, validate_month
 from farelake.schemas import FACT
-from farelake.sources.monthly_files import schema_drift
+from farelake.sources.monthly_files import FileRejected, schema_drift
 from tests.builders import DECEMBER, JANUARY, NAN, file_table, publish, trip, tuples
 
 GOOD = trip()

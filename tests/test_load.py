@@ -18,8 +18,8 @@ from farelake.plans.transform import (
     merge_reissued_files,
     update_marts,
 )
-from farelake.quality.gate import FileRejected
 from farelake.schemas import FACT_TABLE
+from farelake.sources.monthly_files import FileRejected
 from farelake.sources.tables import read_fact
 from farelake.warehouse.catalog import Warehouse
 from farelake.warehouse.fact import list_partitions, scan_trips, write_month
@@ -32,6 +32,7 @@ from tests.builders import (
     NAN,
     data_files,
     fact_frame,
+    file_table,
     publish,
     to_table,
     trip,
@@ -42,11 +43,11 @@ from tests.comparing import assert_same_rows
 POISON = 666.0
 
 
-def failing_layout(trips):
+def failing_layout(trips, row_count):
     """The usual layout, whose write fails on reaching a poisoned fare."""
     fare = F.col("fare_amount")
     failing = F.when(fare == POISON, F.raise_error("disk full")).otherwise(fare)
-    return cluster_trips(trips).withColumn("fare_amount", failing)
+    return cluster_trips(trips, row_count).withColumn("fare_amount", failing)
 
 
 def entries(warehouse):
@@ -115,14 +116,18 @@ def test_the_ledger_does_not_decide_what_is_loaded(warehouse, source):
 
 
 def test_one_months_failure_stops_no_other(warehouse, source):
+    november = Month(2024, 11)
+    untyped = file_table([trip("2024-11-01")]).set_column(0, "VendorID", [["not a number"]])
+    publish(source, november, untyped)
     publish(source, DECEMBER, []).write_text("not a Parquet file")
     publish(source, JANUARY, [trip(), trip()])
     publish(source, FEBRUARY, [])
-    requested = [MARCH, JANUARY, Month(2025, 13), FEBRUARY, JANUARY, DECEMBER]
+    requested = [MARCH, JANUARY, Month(2025, 13), FEBRUARY, JANUARY, DECEMBER, november]
 
     first = load_report(warehouse, load_pending_months(warehouse, source, requested))
     assert sorted(tuples(first)) == [
-        (2024, 12, "failed", 0, 0),
+        (2024, 11, "failed", 0, 0),
+        (2024, 12, "rejected", 0, 0),
         (2025, 1, "loaded", 2, 2),
         (2025, 2, "rejected", 0, 0),
         (2025, 3, "unavailable", 0, 0),
@@ -149,7 +154,7 @@ def test_a_backfill_resumes_from_stored_state_alone(spark, warehouse, source):
 
 def test_a_backfill_logs_a_month_that_was_written_just_before_a_stop(warehouse, source):
     publish(source, JANUARY, [trip()])
-    write_month(warehouse, source.read_month(JANUARY), JANUARY)
+    write_month(warehouse, JANUARY, fact_frame(warehouse.spark, [trip()]))
     for _ in range(2):
         backfill(warehouse, source)
         assert entries(warehouse) == [(1, 1, 1, "success")]
@@ -161,9 +166,10 @@ def test_repairing_the_ledger_twice_appends_once(spark, warehouse, small_data):
 
 
 def test_a_refresh_keeps_old_rows_unless_the_new_file_passes_and_is_written(warehouse, source):
-    files = [publish(source, month, [trip(f"{month}-01")]) for month in (JANUARY, FEBRUARY, MARCH)]
+    for month in (JANUARY, FEBRUARY, MARCH):
+        publish(source, month, [trip(f"{month}-01")])
     backfill(warehouse, source)
-    write_month(warehouse, warehouse.spark.read.parquet(str(files[0])), DECEMBER)
+    write_month(warehouse, DECEMBER, fact_frame(warehouse.spark, [trip("2024-12-01")]))
 
     publish(source, JANUARY, [trip(total_amount=1), trip(total_amount=NAN)])
     publish(source, FEBRUARY, [trip("2025-02-01", fare_amount=None)])

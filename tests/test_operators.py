@@ -12,10 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farelake.functions.wallclock import HOUR, floor_to, from_micros, to_micros
-from farelake.operators.layout import BY_LOOKUP_COLUMNS, cluster_trips
+from farelake.operators.layout import BY_LOOKUP_COLUMNS, ROWS_PER_FILE, cluster_trips
 from farelake.operators.order_statistics import at_share, percentiles, values_at
 from farelake.runtime.frames import small_frame
-from farelake.runtime.session import setting
 from tests.builders import NAN, fact_frame, trip, tuples
 
 VALUES = st.one_of(
@@ -69,14 +68,10 @@ def test_wall_clock_arithmetic_is_exact_in_any_year(spark, times):
     }
 
 
-def ranges_by_task(spark, arranged, *columns):
+def ranges_by_task(arranged, *columns):
     extremes = [extreme(name) for name in columns for extreme in (F.min, F.max)]
-    with (
-        setting(spark, "spark.sql.adaptive.enabled", "false"),
-        setting(spark, "spark.sql.shuffle.partitions", "64"),
-    ):
-        tasks = arranged.withColumn("task", F.spark_partition_id()).groupBy("task")
-        return [row[1:] for row in tasks.agg(F.count("*"), *extremes).collect()]
+    tasks = arranged.withColumn("task", F.spark_partition_id()).groupBy("task")
+    return [row[1:] for row in tasks.agg(F.count("*"), *extremes).collect()]
 
 
 def test_every_favoured_column_rules_out_many_files(spark):
@@ -90,8 +85,8 @@ def test_every_favoured_column_rules_out_many_files(spark):
         )
         for _ in range(20_000)
     ]
-    arranged = cluster_trips(fact_frame(spark, rows), BY_LOOKUP_COLUMNS)
-    files = ranges_by_task(spark, arranged, *BY_LOOKUP_COLUMNS)
+    arranged = cluster_trips(fact_frame(spark, rows), 64 * ROWS_PER_FILE, BY_LOOKUP_COLUMNS)
+    files = ranges_by_task(arranged, *BY_LOOKUP_COLUMNS)
     for index, wanted in enumerate([datetime(2025, 1, 3), 20, 240, 5]):
         hit = sum(file[1 + 2 * index] <= wanted <= file[2 + 2 * index] for file in files)
         assert hit <= 0.75 * len(files), BY_LOOKUP_COLUMNS[index]
@@ -101,5 +96,5 @@ def test_a_very_common_row_is_written_by_several_tasks(spark):
     copies = spark.range(0, 80_000, numPartitions=8).selectExpr(
         "2025 AS data_year", "1 AS data_month", "if(id < 0, localtimestamp(), NULL) AS pickup"
     )
-    sizes = ranges_by_task(spark, cluster_trips(copies, ["pickup"]))
+    sizes = ranges_by_task(cluster_trips(copies, 80_000, ["pickup"]))
     assert max(sizes) == (10_000,)

@@ -136,6 +136,13 @@ def test_spells_cross_batches_and_months_and_include_open_ones(spark, warehouse,
     assert sum(row[4] for row in found) == pytest.approx(sum(row.fare_amount for row in timely))
 
 
+@pytest.mark.parametrize("job", [demand.start_demand_windows, spells.start_tracking_spells])
+def test_a_month_out_of_order_is_an_error_and_not_a_silent_loss(deliver, job):
+    deliver([trip("2025-03-01")], job)
+    with pytest.raises(RuntimeError, match="in order"):
+        deliver([trip("2025-01-01")], job)
+
+
 def test_copies_are_recognised_after_restarts_and_a_replay(spark, warehouse, deliver, stop_after):
     first, second, _ = thirds(ROWS)
     deliver(first, dedupe.start_deduplicating)
