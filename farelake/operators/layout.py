@@ -2,6 +2,9 @@
 
 Parquet has no indexes, but it records the range of every column for each row group and page.
 When rows with similar values are stored together, a filter rules out most of those ranges.
+
+Spark does not use the ranges of zoneless times, although its plans list such filters as pushed.
+So the files get one more column, the date of the pickup, by which a search for times can skip.
 """
 
 import math
@@ -11,15 +14,19 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
+from farelake.functions.wallclock import in_stored_month
 from farelake.schemas import STORED_MONTH
 
+PICKUP_DATE = "pickup_date"
+
 BY_PICKUP_TIME = ("tpep_pickup_datetime",)
 BY_LOOKUP_COLUMNS = ("tpep_pickup_datetime", "pulocationid", "dolocationid", "payment_type")
 
-# Each favoured column is cut into 2 ** RANK_BITS ranges of about equal size.
+# Each favoured column is cut into 2 ** RANK_BITS ranges of about equal size. The cuts only steer
+# where a row is stored, so they are estimated from so many rows.
 RANK_BITS = 4
+ROWS_FOR_CUTS = 100_000
 
 # A full file has about 80 MB. Smaller inputs are still written by a few tasks.
 ROWS_PER_FILE = 4_000_000
@@ -37,7 +44,7 @@ def cluster_trips(
     One column is simply sorted. Several are interleaved on a Z-order curve, because a plain sort
     would serve the first alone.
     """
-    curve = {"_curve": _z_order(trips, favour)} if len(favour) > 1 else {}
+    curve = {"_curve": _z_order(trips, row_count, favour)} if len(favour) > 1 else {}
     order = [*STORED_MONTH, *curve, favour[0]]
     # Left to itself Spark sizes tasks by compressed bytes, which gives all copies of a row to one.
     tasks = max(MIN_TASKS, math.ceil(row_count / ROWS_PER_FILE))
@@ -46,26 +53,26 @@ def cluster_trips(
         trips.withColumns({**curve, "_split": F.spark_partition_id()})
         .repartitionByRange(tasks, *order, "_split")
         .sortWithinPartitions(*order)
-        .select(*trips.columns)
+        .select(*trips.columns, F.col("tpep_pickup_datetime").cast("date").alias(PICKUP_DATE))
     )
 
 
-def _z_order(trips: DataFrame, favour: Sequence[str]) -> Column:
-    ranges = 2**RANK_BITS
-    axes = [_axis(trips, name) for name in favour]
-    shares = [step / ranges for step in range(1, ranges)]
-    all_cuts = trips.select(*axes).toDF(*favour).approxQuantile(list(favour), shares, 0.01)
+def _z_order(trips: DataFrame, row_count: int, favour: Sequence[str]) -> Column:
+    """The position on the curve. A time counts by its day, as the partition fixes the month."""
+    times = [name for name, kind in trips.select(*favour).dtypes if kind == "timestamp_ntz"]
+    axes = [F.dayofmonth(name) if name in times else F.col(name) for name in favour]
+    shares = [step / 2**RANK_BITS for step in range(1, 2**RANK_BITS)]
+    some = trips.select(*axes).sample(ROWS_FOR_CUTS / max(row_count, ROWS_FOR_CUTS), seed=0)
+    all_cuts = some.toDF(*favour).approxQuantile(list(favour), shares, 0.01)
     parts = []
     for place, (axis, cuts) in enumerate(zip(reversed(axes), reversed(all_cuts), strict=True)):
         codes = [_spread_bits(rank, len(favour)) << place for rank in range(len(cuts) + 1)]
         parts.append(_range_code(axis, cuts, codes))
-    return reduce(add, parts)
 
-
-def _axis(trips: DataFrame, name: str) -> Column:
-    """The column as a number. A time counts by its day, as the partition fixes the month."""
-    is_time = isinstance(trips.schema[name].dataType, TimestampNTZType)
-    return F.dayofmonth(name) if is_time else F.col(name)
+    # Times of other months go behind all others; a single one would spoil the range of its page.
+    curve_length = 2 ** (RANK_BITS * len(favour))
+    parts += [F.when(in_stored_month(name), 0).otherwise(curve_length) for name in times]
+    return reduce(add, parts)
 
 
 def _spread_bits(rank: int, stride: int) -> int:

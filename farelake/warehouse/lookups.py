@@ -1,7 +1,7 @@
 """Selective reads of the fact table, and a quick look at what a load stored."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,21 +9,33 @@ from pyspark.sql import functions as F
 from farelake.functions.missing import nan_to_null
 from farelake.months import Month, stored_in
 from farelake.operators.conform import null_out_nans
-from farelake.operators.layout import BY_LOOKUP_COLUMNS, cluster_trips
+from farelake.operators.layout import BY_LOOKUP_COLUMNS, PICKUP_DATE, cluster_trips
 from farelake.runtime.frames import collect_if_small, union_all
-from farelake.schemas import STORED_MONTH
-from farelake.sources.tables import read_fact, read_zones
+from farelake.schemas import FACT, FACT_TABLE, STORED_MONTH
+from farelake.sources.tables import read_fact, read_table, read_zones
 from farelake.warehouse.catalog import Warehouse
 
+CLUSTERED_TABLE = "clustered_trips"
+
 NO_CHARGE = 3
 MAX_LISTED_VALUES = 1_000
 
 
-def picked_up_between(fact: DataFrame, start: date, end: date) -> DataFrame:
-    """Pickups from `start` up to but excluding `end`, in whichever month they are stored."""
-    low, high = (F.lit(day.isoformat()).cast("timestamp_ntz") for day in (start, end))
-    pickup = F.col("tpep_pickup_datetime")
-    return fact.where((pickup >= low) & (pickup < high))
+def open_for_lookups(warehouse: Warehouse, table: str = FACT_TABLE) -> DataFrame:
+    """The fact table or a copy of it, with the column that its layout adds for searching."""
+    schema = f"{FACT.toDDL()}, {PICKUP_DATE} date"
+    return read_table(warehouse.spark, warehouse.root, table, schema)
+
+
+def picked_up_between(opened: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Pickups from `start` up to but excluding `end`, in whichever month they are stored.
+
+    Files that were written without the pickup's date are searched in full.
+    """
+    low, high = (F.lit(time.isoformat()).cast("timestamp_ntz") for time in (start, end))
+    pickup, day = F.col("tpep_pickup_datetime"), F.col(PICKUP_DATE)
+    may_match = day.between(start.date(), end.date()) | day.isNull()
+    return opened.where(may_match & (pickup >= low) & (pickup < high))
 
 
 def with_value_in(
@@ -75,11 +87,13 @@ def clustered_trip_lookups(
     warehouse = warehouse or Warehouse.scratch(spark)
     fact = read_fact(spark, data_dir)
     arranged = cluster_trips(fact, fact.count(), favour)
-    stored = warehouse.publish_table("clustered_trips", arranged, STORED_MONTH)
+    warehouse.publish_table(CLUSTERED_TABLE, arranged, STORED_MONTH)
+
+    stored = open_for_lookups(warehouse, CLUSTERED_TABLE)
     airports = read_zones(spark, data_dir).where("service_zone = 'Airports'").select("locationid")
     return summarize_lookups(
         {
-            "pickup_time": picked_up_between(stored, date(2024, 12, 28), date(2025, 1, 1)),
+            "pickup_time": picked_up_between(stored, datetime(2024, 12, 28), datetime(2025, 1, 1)),
             "pickup_location": with_value_in(stored, "pulocationid", airports),
             "dropoff_location": with_value_in(stored, "dolocationid", airports),
             "payment_type": stored.where(F.col("payment_type") == NO_CHARGE),

@@ -24,6 +24,7 @@ from farelake.sources.tables import read_fact
 from farelake.warehouse.catalog import Warehouse
 from farelake.warehouse.fact import list_partitions, scan_trips, write_month
 from farelake.warehouse.ledger import Attempt, record_loads, repair_ledger, scan_ledger
+from farelake.warehouse.lookups import open_for_lookups, picked_up_between
 from tests.builders import (
     DECEMBER,
     FEBRUARY,
@@ -86,6 +87,19 @@ def test_stored_files_are_sorted_by_pickup(warehouse, source):
         assert pickups == sorted(pickups)
 
 
+def test_a_search_by_time_skips_most_loaded_rows_and_misses_none(spark, warehouse, source):
+    start = datetime(2025, 1, 1)
+    publish(source, JANUARY, [trip(start + timedelta(minutes=10 * n)) for n in range(4000)])
+    load_month(warehouse, source, *JANUARY)
+    write_month(warehouse, MARCH, fact_frame(spark, [trip("2025-01-09 13:00", data_month=3)]))
+
+    hours = datetime(2025, 1, 9, 12), datetime(2025, 1, 9, 14)
+    found = picked_up_between(open_for_lookups(warehouse), *hours)
+    assert len(found.collect()) == 13
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 1500
+
+
 @pytest.mark.parametrize("month", [0, 13])
 def test_an_impossible_month_is_refused_before_any_write(warehouse, source, month):
     with pytest.raises(ValueError, match="between 1 and 12"):

@@ -85,6 +85,8 @@ def test_every_favoured_column_rules_out_many_files(spark):
         )
         for _ in range(20_000)
     ]
+    for row in pick.sample(rows, 600):
+        row["tpep_pickup_datetime"] = datetime(pick.choice([2001, 2077]), 1, pick.randint(1, 31))
     arranged = cluster_trips(fact_frame(spark, rows), 64 * ROWS_PER_FILE, BY_LOOKUP_COLUMNS)
     files = ranges_by_task(arranged, *BY_LOOKUP_COLUMNS)
     for index, wanted in enumerate([datetime(2025, 1, 3), 20, 240, 5]):
@@ -94,7 +96,9 @@ def test_every_favoured_column_rules_out_many_files(spark):
 
 def test_a_very_common_row_is_written_by_several_tasks(spark):
     copies = spark.range(0, 80_000, numPartitions=8).selectExpr(
-        "2025 AS data_year", "1 AS data_month", "if(id < 0, localtimestamp(), NULL) AS pickup"
+        "2025 AS data_year",
+        "1 AS data_month",
+        "if(id < 0, localtimestamp(), NULL) AS tpep_pickup_datetime",
     )
-    sizes = ranges_by_task(cluster_trips(copies, 80_000, ["pickup"]))
+    sizes = ranges_by_task(cluster_trips(copies, 80_000))
     assert max(sizes) == (10_000,)
