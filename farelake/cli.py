@@ -9,19 +9,30 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.months import Month
+from farelake.operators.conform import null_out_nans
 from farelake.plans import csv_load, load, reissue, transform
 from farelake.quality.gate import gate_report
 from farelake.reports import REPORTS
 from farelake.runtime.session import build_session
+from farelake.schemas import FACT_TABLE
 from farelake.sources import bulk_csv, fetch, jdbc
 from farelake.sources.monthly_files import MonthlyFiles, schema_drift
-from farelake.streaming import file_loads
-from farelake.streaming.runner import finish
+from farelake.streaming import dedupe, demand, file_loads, models, refunds, spells
+from farelake.streaming.runner import finish, trip_stream
 from farelake.warehouse.catalog import Warehouse
 from farelake.warehouse.fact import scan_trips
 
 SHOWN_ROWS = 50
 
+STREAMS = {
+    "enriched-trips": [models.start_enriching],
+    "daily-revenue": [models.start_daily_revenue],
+    "demand": [demand.start_demand_windows, demand.start_setting_strays_aside],
+    "spells": [spells.start_tracking_spells],
+    "first-arrivals": [dedupe.start_deduplicating],
+    "refunds": [refunds.start_matching_refunds],
+}
+
 type Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
@@ -37,8 +48,16 @@ def _validate(spark: SparkSession, given: Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Validate and load the months that are not stored yet."""
-    outcomes = load.backfill(given.warehouse, given.source, given.months or None)
+    """Validate and load the files of the source folder whose months are not stored yet."""
+    return _conclude(given, load.backfill(given.warehouse, given.source, given.months or None))
+
+
+def _ingest(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Download, validate and load those of the months that are not stored yet."""
+    return _conclude(given, load.fetch_and_load(given.warehouse, given.publisher, given.months))
+
+
+def _conclude(given: Namespace, outcomes: Sequence[load.Outcome]) -> DataFrame:
     load.raise_failures(outcomes, given.strict)
     return load.load_report(given.warehouse, outcomes).sort("load_year", "load_month")
 
@@ -79,13 +98,19 @@ def _export_csv(spark: SparkSession, given: Namespace) -> None:
     bulk_csv.write_bulk_csv(scan_trips(given.warehouse), given.folder, given.chunk_rows)
 
 
-def _export_database(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Replace a table of a relational database with the fact table."""
+def _export_database(spark: SparkSession, given: Namespace) -> None:
+    """Replace a table of a relational database with a stored table."""
     lines = given.properties.read_text().splitlines() if given.properties else []
     database = jdbc.Database(given.url, dict(line.split("=", 1) for line in lines if "=" in line))
-    return jdbc.append_trips_to_database(
-        spark, given.warehouse.root, database, given.table, given.chunk_rows
-    )
+    warehouse = given.warehouse
+    rows = scan_trips(warehouse) if given.table == FACT_TABLE else warehouse.table(given.table)
+    jdbc.export_table(null_out_nans(rows), database, given.target, given.chunk_rows)
+
+
+def _stream(spark: SparkSession, given: Namespace) -> None:
+    """Keep a table current from the files of fact rows that appear in a folder."""
+    starts = STREAMS[given.job]
+    finish(*(job(given.warehouse, trip_stream(spark, given.folder), given.every) for job in starts))
 
 
 def _report(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -100,16 +125,18 @@ OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--source": {"required": True, "help": "folder of the monthly Parquet files"},
     "--publisher": {"required": True, "help": "web address or folder that offers the files"},
-    "--folder": {"required": True, "help": "folder of the CSV files"},
+    "--folder": {"required": True, "help": "folder of the files"},
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--properties": {"type": Path, "help": "file of key=value lines, such as user and password"},
-    "--table": {"default": jdbc.EXPORT_TABLE, "help": "table in the database"},
+    "--table": {"default": FACT_TABLE, "help": "table in the warehouse"},
+    "--target": {"default": jdbc.EXPORT_TABLE, "help": "table in the database"},
     "--chunk-rows": {"type": int, "default": bulk_csv.CHUNK_ROWS, "help": "rows per file or batch"},
     "--every": {"help": "keep running and look this often, such as '10 minutes'"},
     "--strict": {"action": "store_true", "help": "also fail on a missing or rejected file"},
     "--data": {"help": "folder of the input tables, if they are not in the warehouse"},
     "--output": {"help": "new folder to write the whole result to, instead of showing its start"},
     "months": {"nargs": "*", "type": Month.parse, "metavar": "YYYY-MM"},
+    "job": {"choices": STREAMS},
     "name": {"choices": REPORTS, "metavar": "NAME"},
 }
 
@@ -117,6 +144,7 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "fetch": (_fetch, "--publisher --source months"),
     "validate": (_validate, "--source months"),
     "load": (_load, "--source --warehouse --strict months"),
+    "ingest": (_ingest, "--publisher --warehouse --strict months"),
     "run": (_run, "--source --warehouse"),
     "watch": (_watch, "--source --warehouse --every"),
     "diff": (_diff, "--source --warehouse"),
@@ -124,7 +152,11 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "update-marts": (_update_marts, "--warehouse months"),
     "load-csv": (_load_csv, "--folder --warehouse"),
     "export-csv": (_export_csv, "--warehouse --folder --chunk-rows"),
-    "export-database": (_export_database, "--warehouse --url --properties --table --chunk-rows"),
+    "export-database": (
+        _export_database,
+        "--warehouse --table --url --properties --target --chunk-rows",
+    ),
+    "stream": (_stream, "job --folder --warehouse --every"),
     "report": (_report, "name --warehouse --data"),
 }
 

@@ -15,7 +15,7 @@ from farelake.plans.load import Outcome, Status, backfill, file_report, raise_fa
 from farelake.runtime.frames import small_frame, union_all
 from farelake.schemas import STORED_MONTH
 from farelake.sources.monthly_files import FILE_NAME_PATTERN, MonthlyFiles
-from farelake.streaming.runner import start
+from farelake.streaming.runner import EVERY_FILE, start
 from farelake.warehouse.catalog import Warehouse
 from farelake.warehouse.fact import scan_trips
 from farelake.warehouse.partitions import overwrite_partitions, read_or_empty
@@ -41,9 +41,7 @@ def start_loading_files(
         _record_rejections(warehouse, outcomes)
         raise_failures(outcomes)
 
-    listing = warehouse.spark.readStream.load(
-        landing, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True, maxFileAge="36500d"
-    )
+    listing = warehouse.spark.readStream.load(landing, "binaryFile", _LISTING_SCHEMA, **EVERY_FILE)
     in_path = f"/{FILE_NAME_PATTERN}(?:/[^/]+)?$"
     months = listing.where(F.col("path").rlike(in_path)).select(
         F.regexp_extract("path", in_path, 1).cast("int").alias("data_year"),

@@ -12,10 +12,13 @@ from farelake.warehouse.catalog import Warehouse
 # A month's rows come in any order, so its first pickup may arrive after its last.
 MONTH_OF_DISORDER = "32 days"
 
+# By default a file stream passes over files that are a week older than the newest one it has seen.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def trip_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Fact rows from the Parquet files that appear anywhere below `folder`, oldest file first."""
-    reader = spark.readStream.schema(FACT).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(FACT).options(**EVERY_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

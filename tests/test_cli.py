@@ -5,7 +5,8 @@ import pytest
 from farelake.cli import main
 from farelake.reports import REPORTS
 from farelake.sources import jdbc
-from tests.builders import FEBRUARY, JANUARY, publish, trip, tuples
+from farelake.streaming.models import read_enriched
+from tests.builders import FEBRUARY, JANUARY, fact_frame, publish, trip, tuples
 
 
 @pytest.fixture
@@ -24,7 +25,7 @@ def test_from_the_publisher_to_reports_and_exports(spark, run, source, tmp_path)
 
     assert "fetched" in run(f"fetch --publisher {source.folder} {landing} 2025-01 2025-02")
     assert "empty" in run(f"validate {landing}")
-    assert "loaded" in run(f"load {landing} {warehouse} --strict 2025-01")
+    assert "|loaded|" in run(f"load {landing} {warehouse} --strict 2025-01")
     assert "2025-01-10" in run(f"run {landing} {warehouse}")
 
     publish(source, JANUARY, [trip()] * 3)
@@ -37,7 +38,26 @@ def test_from_the_publisher_to_reports_and_exports(spark, run, source, tmp_path)
     assert sorted(verdicts) == [(0, "never_loaded"), (3, "ok")]
     run(f"export-csv {warehouse} --folder {tmp_path}/csv --chunk-rows 2")
     assert len(list(tmp_path.glob("csv/*/*.csv"))) == 2
-    assert "36.0" in run(f"export-database {warehouse} --url {jdbc.Database.in_process(spark).url}")
+    database = jdbc.Database.in_process(spark)
+    for table, shape in (("yellow_taxi", (3, 22)), ("daily_revenue", (1, 7))):
+        run(f"export-database {warehouse} --table {table} --url {database.url} --target copied")
+        assert jdbc.read_query(spark, database, "SELECT * FROM copied").toArrow().shape == shape
+
+
+def test_ingesting_downloads_only_what_is_not_stored(run, source, tmp_path, caplog):
+    line = f"ingest --publisher {source.folder} --warehouse {tmp_path}/tables 2025-01"
+    publish(source, JANUARY, [])
+    assert "rejected" in run(line)
+    corrected = publish(source, JANUARY, [trip()])
+    assert "|loaded|" in run(line)
+    corrected.write_text("no longer readable, and not read")
+    assert "skipped" in run(line) and "could not fetch" not in caplog.text
+
+
+def test_a_stream_catches_up_and_ends(spark, run, warehouse, tmp_path):
+    fact_frame(spark, [trip()]).write.parquet(f"{tmp_path}/arrivals")
+    run(f"stream enriched-trips --folder {tmp_path}/arrivals --warehouse {warehouse.root}")
+    assert read_enriched(warehouse).count() == 1
 
 
 def test_a_strict_load_fails_on_a_missing_file(run, source, tmp_path):

@@ -145,13 +145,18 @@ def test_every_value_survives_the_database(spark, database, awkward_data):
     assert_same_rows(jdbc.read_query(spark, database, "SELECT * FROM trips"), fact)
 
 
-def test_an_export_starts_over_if_a_repeated_task_doubled_rows(spark, database, monkeypatch):
-    append, repeats = jdbc.append_jdbc, iter([2, 1])
-
-    def append_with_a_repeat(*arguments):
-        for _ in range(next(repeats)):
-            append(*arguments)
-
-    monkeypatch.setattr(jdbc, "append_jdbc", append_with_a_repeat)
-    jdbc.export_table(spark.range(5), database, "numbers")
-    assert jdbc.read_query(spark, database, "SELECT * FROM numbers").count() == 5
+@pytest.mark.parametrize(("dropped", "resent"), [((), 1), (("data_month",), 3)])
+def test_what_a_repeated_task_doubled_is_sent_again(spark, database, monkeypatch, dropped, resent):
+    rows = fact_frame(spark, [trip(), trip(), trip("2025-02-01", vendorid=2)]).drop(*dropped)
+    append, sent = jdbc.append_jdbc, []
+
+    def append_with_one_repeat(unsent, *target):
+        if not sent:
+            append(rows.where("vendorid = 2"), *target)
+        append(unsent, *target)
+        sent.append(unsent.count())
+
+    monkeypatch.setattr(jdbc, "append_jdbc", append_with_one_repeat)
+    jdbc.export_table(rows, database, "repeated")
+    assert sent == [3, resent]
+    assert_same_rows(jdbc.read_query(spark, database, "SELECT * FROM repeated"), rows)
