@@ -16,34 +16,40 @@ AMOUNTS = ("fare_amount", "total_amount")
 CHARGE = (*RIDE, *AMOUNTS)
 
 
-def count_charges(fact: DataFrame) -> DataFrame:
-    """For each charge, a ride with its amounts, the number of `refunds` and of valid `trips`.
+def as_charges(fact: DataFrame) -> DataFrame:
+    """Each valid trip and each refund as a charge, a ride with its amounts, and `is_refund`.
 
-    Turning a refund's signs back gives it the key of its trip. Matching is then a grouping, in
-    which null equals null and many equal rows never multiply as they would in a join.
+    Turning a refund's signs back gives it the charge of its trip.
     """
     # Subtracting from zero, unlike negating, keeps a zero amount from becoming minus zero.
     charged = (f"if(fare_amount < 0, 0 - {name}, {name}) AS {name}" for name in AMOUNTS)
+    relevant = rename_trips(fact.where(is_valid_trip() | (F.col("fare_amount") < 0)))
+    return relevant.selectExpr(*RIDE, "fare_amount < 0 AS is_refund", *charged)
+
+
+def match_refunds(charges: DataFrame) -> DataFrame:
+    """For each charge, its numbers of `refunds` and `trips`, and how many of them are `matched`.
+
+    This is a grouping: null equals null, and many equal rows never multiply as in a join.
+    """
     return (
-        rename_trips(fact.where(is_valid_trip() | (F.col("fare_amount") < 0)))
-        .selectExpr(*RIDE, "fare_amount < 0 AS is_refund", *charged)
-        .groupBy(*CHARGE)
+        charges.groupBy(*CHARGE)
         .agg(F.expr("count_if(is_refund) AS refunds"), F.expr("count_if(NOT is_refund) AS trips"))
+        .withColumn("matched", F.least("refunds", "trips"))
     )
 
 
 def net_daily_revenue(fact: DataFrame) -> DataFrame:
     """Trips and revenue by date, before and after each refund cancels at most one trip."""
     return (
-        count_charges(fact)
+        match_refunds(as_charges(fact))
         .where("trips > 0")
-        .withColumn("cancelled", F.least("trips", "refunds"))
         .groupBy(pickup_date().alias("pickup_date"))
         .agg(
             F.expr("sum(trips) AS total_trips"),
-            F.expr("sum(cancelled) AS cancelled_trips"),
+            F.expr("sum(matched) AS cancelled_trips"),
             F.expr("coalesce(sum(trips * total_amount), 0) AS gross_revenue"),
-            F.expr("coalesce(sum(nullif(trips - cancelled, 0) * total_amount), 0) AS net_revenue"),
+            F.expr("coalesce(sum(nullif(trips - matched, 0) * total_amount), 0) AS net_revenue"),
         )
     )
 

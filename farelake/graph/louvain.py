@@ -8,9 +8,12 @@ import numpy as np
 
 
 def search(sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, seed: int) -> np.ndarray:
-    """A group for each node, such that no move of a node and no merger raises modularity."""
-    random = np.random.default_rng(seed)
-    groups = np.arange(sources.max() + 1)
+    """A group for each node, such that no move of a node and no merger raises modularity.
+
+    Odd seeds start from two random halves instead of single nodes, which finds faint divisions.
+    """
+    random, nodes = np.random.default_rng(seed), sources.max() + 1
+    groups = random.integers(2, size=nodes) if seed % 2 else np.arange(nodes)
     while True:
         moved = _settle(sources, targets, weights, groups, random)
         groups = np.unique(moved, return_inverse=True)[1]

@@ -20,7 +20,7 @@ from farelake.runtime.scratch import materialize
 from farelake.runtime.threads import side_by_side
 from farelake.schemas import STORED_MONTH
 from farelake.warehouse.catalog import Warehouse
-from farelake.warehouse.partitions import overwrite_partitions
+from farelake.warehouse.partitions import gather_partitions, overwrite_partitions
 
 SUBTOTALS_TABLE = "trip_subtotals"
 
@@ -44,7 +44,7 @@ MARTS = (DAILY, BY_LOCATION)
 
 def _subtotals(fact: DataFrame) -> DataFrame:
     keys = [pickup_date().alias(DAILY.key), BY_LOCATION.key, *STORED_MONTH]
-    return subtotals(enrich(stage(fact, STORED_MONTH)), keys)
+    return gather_partitions(subtotals(enrich(stage(fact, STORED_MONTH)), keys), STORED_MONTH)
 
 
 def rebuild_marts(warehouse: Warehouse, fact: DataFrame) -> None:

@@ -15,7 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.wallclock import in_stored_month
+from farelake.functions.wallclock import in_stored_month, month_key
 from farelake.schemas import STORED_MONTH
 
 PICKUP_DATE = "pickup_date"
@@ -87,3 +87,14 @@ def _range_code(value: Column, cuts: Sequence[float], codes: Sequence[int]) -> C
     above = _range_code(value, cuts[middle + 1 :], codes[middle + 1 :])
     below = _range_code(value, cuts[:middle], codes[: middle + 1])
     return F.when(value > cuts[middle], above).otherwise(below)
+
+
+def gather_strays(fact: DataFrame) -> DataFrame:
+    """Prepare fact rows for a write that is partitioned by the month of their pickup.
+
+    Nearly all rows lie in their stored month and stay in the task that read them. Only the strays
+    are shuffled, so that they do not make a tiny file for every task and month.
+    """
+    is_timely = in_stored_month("tpep_pickup_datetime").eqNullSafe(True)
+    strays = fact.where(~is_timely).withColumn("_month", month_key("tpep_pickup_datetime"))
+    return fact.where(is_timely).unionAll(strays.hint("rebalance", "_month").drop("_month"))

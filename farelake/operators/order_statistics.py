@@ -2,10 +2,13 @@
 
 Spark's `percentile` holds a whole group in one task's memory, and a window sorts it in one task.
 Here a first pass counts each group's values in narrow bands, which shows the band that holds each
-wanted position. A second pass looks at those bands alone. Only counts are ever shuffled.
+wanted position. A second pass looks at those bands alone, and crowded ones are divided further.
+Only counts are ever shuffled.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +22,9 @@ from farelake.runtime.scratch import materialize
 # Neighbouring bands differ in magnitude by about one part in this many.
 BAND_RESOLUTION = 256
 
+# No task puts more different values of one group in order than this.
+MAX_SORTED_VALUES = 1_000_000
+
 type Position = Callable[[Column], Column]
 
 
@@ -28,7 +34,11 @@ def at_share(numerator: int, denominator: int) -> Position:
 
 
 def values_at(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    positions: Mapping[str, Position],
+    max_sorted: int = MAX_SORTED_VALUES,
 ) -> DataFrame:
     """For each group, the values at some positions of its ascending order.
 
@@ -38,37 +48,63 @@ def values_at(
     is_double = dict(rows.dtypes)[value] == "double"
     values = rows.select(*keys, (nan_to_null(value) if is_double else F.col(value)).alias("value"))
     banded = values.withColumn("band", value_band("value", BAND_RESOLUTION))
-    wanted = {name: position(F.col("value_count")) for name, position in positions.items()}
-    holds = {name: at.between(F.col("first"), F.col("last")) for name, at in wanted.items()}
+    holds = {
+        name: position(F.col("value_count")).between(F.col("first"), F.col("last"))
+        for name, position in positions.items()
+    }
+    is_wanted = reduce(or_, holds.values())
 
-    group = Window.partitionBy(*keys)
     bands = (
         banded.groupBy(*keys, "band")
-        .agg(F.count("value").alias("count"))
-        .withColumns(
-            {
-                "last": F.sum("count").over(group.orderBy("band")),
-                "value_count": F.sum("count").over(group),
-            }
-        )
-        .withColumn("first", F.expr("last - count + 1"))
-        .where(F.array_contains(F.array(*holds.values()), True))
-        .select(*keys, "band", "value_count", (F.col("first") - 1).alias("below"))
+        .agg(F.count("value").alias("count"), F.lit(0).alias("below"))
+        .transform(_number, keys, "band")
+        .withColumn("value_count", F.sum("count").over(Window.partitionBy(*keys)))
+        .where(is_wanted)
+        .selectExpr(*keys, "band", "value_count", "first - 1 AS below", "count AS band_rows")
     )
-    bands = broadcast_if_small(materialize(bands, "bands"))
-
-    within_band = Window.partitionBy(*keys, "band").orderBy("value")
+    bands = materialize(bands, "bands")
+
+    # From here on a band is known by the number of its group's values below it.
+    band = [*keys, "value_count", "below"]
+    in_bands = join_null_safe(banded, broadcast_if_small(bands), [*keys, "band"])
+    candidates = in_bands.groupBy(*band, "value").count()
+    if not bands.where(F.col("band_rows") > max_sorted).isEmpty():
+        candidates = _narrow(candidates, band, is_wanted, max_sorted)
     return (
-        join_null_safe(banded, bands, [*keys, "band"])
-        .groupBy(*keys, "band", "value_count", "below", "value")
-        .count()
-        .withColumn("last", F.col("below") + F.sum("count").over(within_band))
-        .withColumn("first", F.expr("last - count + 1"))
+        _number(candidates, band, "value")
         .groupBy(*keys, "value_count")
         .agg(*(F.max(F.when(held, F.col("value"))).alias(name) for name, held in holds.items()))
     )
 
 
+def _number(counts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+    """Add the `first` and `last` position of the `count` values that each row stands for."""
+    through = F.sum("count").over(Window.partitionBy(*within).orderBy(order))
+    numbered = counts.withColumn("last", F.col("below") + through)
+    return numbered.withColumn("first", F.expr("last - count + 1"))
+
+
+def _narrow(
+    candidates: DataFrame, band: Sequence[str], is_wanted: Column, max_sorted: int
+) -> DataFrame:
+    """Cut bands into even parts and keep the wanted ones, until each has few enough values."""
+    while True:
+        candidates = materialize(candidates, "candidates")
+        spans = candidates.groupBy(*band).agg(
+            F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
+        )
+        spans = materialize(spans, "spans")
+        if spans.where(F.col("size") > max_sorted).isEmpty():
+            return candidates
+
+        part = F.expr(f"floor(try_divide(value - low, high - low) * {BAND_RESOLUTION})")
+        cut = join_null_safe(candidates, broadcast_if_small(spans), band).withColumn("part", part)
+        parts = cut.groupBy(*band, "part").agg(F.sum("count").alias("count"))
+        parts = _number(parts, band, "part").where(is_wanted).select(*band, "part", "first")
+        kept = join_null_safe(cut, broadcast_if_small(materialize(parts, "parts")), [*band, "part"])
+        candidates = kept.withColumn("below", F.col("first") - 1).select(*candidates.columns)
+
+
 def percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from farelake.schemas import FACT, STORED_MONTH
 from farelake.sources.monthly_files import MonthlyFiles, as_fact_rows
 from farelake.warehouse.catalog import Warehouse
 from farelake.warehouse.fact import month_totals, months_with_rows, scan_trips
+from farelake.warehouse.partitions import gather_partitions
 
 CHANGE_TABLE = "reissue_changes"
 
@@ -59,8 +60,8 @@ def diff_reissued_months(warehouse: Warehouse, source: MonthlyFiles, fact: DataF
     months = months_with_rows(fact, source.months())
     stored = fact.where(stored_in(months))
     issued = as_fact_rows(warehouse.spark, source.read_months(months))
-    changes = warehouse.publish_table(CHANGE_TABLE, changed_rows(stored, issued), STORED_MONTH)
-    return summarize_changes(stored, changes)
+    changes = gather_partitions(changed_rows(stored, issued), STORED_MONTH)
+    return summarize_changes(stored, warehouse.publish_table(CHANGE_TABLE, changes, STORED_MONTH))
 
 
 def refresh_reissued_months(

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.wallclock import in_stored_month
 from farelake.operators.conform import conform_trips, null_out_nans
+from farelake.operators.layout import gather_strays
 from farelake.operators.measures import trip_count
 from farelake.runtime.threads import side_by_side
 from farelake.schemas import FACT, STORED_MONTH, TRIP_COLUMNS
@@ -59,15 +59,11 @@ def split_rejected(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def file_by_pickup_month(fact: DataFrame) -> DataFrame:
-    """Add the pickup's year and month, arranged for a write that is partitioned by them.
-
-    Nearly all rows lie in their stored month and stay in the task that read them. Only the strays
-    are shuffled, so that they do not make a tiny file for every task and month.
-    """
+    """Add the pickup's year and month, arranged for a write that is partitioned by them."""
     pickup = "tpep_pickup_datetime"
-    dated = fact.withColumns({"pickup_year": F.year(pickup), "pickup_month": F.month(pickup)})
-    is_timely = in_stored_month(pickup).eqNullSafe(True)
-    return dated.where(is_timely).unionAll(gather_partitions(dated.where(~is_timely), PICKUP_MONTH))
+    return gather_strays(fact).withColumns(
+        {"pickup_year": F.year(pickup), "pickup_month": F.month(pickup)}
+    )
 
 
 def count_late_rows(refiled: DataFrame) -> DataFrame:

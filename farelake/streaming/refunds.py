@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.analytics.refunds import CHARGE, count_charges
+from farelake.analytics.refunds import as_charges, match_refunds
 from farelake.functions.wallclock import month_key
+from farelake.operators.layout import gather_strays
+from farelake.operators.staging import STAGED_COLUMNS
+from farelake.schemas import STORED_MONTH
 from farelake.streaming.runner import start
 from farelake.streaming.sinks import read_output
 from farelake.warehouse.catalog import Warehouse
@@ -23,23 +26,19 @@ _PARTITIONS = ("pickup_month", "batch_id")
 
 
 def _charges(fact: DataFrame, batch_id: int = 0) -> DataFrame:
-    return count_charges(fact).withColumns(
+    return as_charges(fact).withColumns(
         {"pickup_month": month_key("pickup_datetime"), "batch_id": F.lit(batch_id).cast("bigint")}
     )
 
 
 def _matches(charges: DataFrame) -> DataFrame:
-    return (
-        charges.groupBy(*CHARGE, "pickup_month")
-        .agg(F.sum("refunds").alias("refunds"), F.sum("trips").alias("trips"))
-        .where("refunds > 0")
-        .withColumn("matched", F.least("refunds", "trips"))
-    )
+    refunded = match_refunds(charges).where("refunds > 0")
+    return refunded.withColumn("pickup_month", month_key("pickup_datetime"))
 
 
 def match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Remember the batch's charges and renew the matches of their months. Safe to replay."""
-    charges = gather_partitions(_charges(batch, batch_id), _PARTITIONS)
+    charges = _charges(gather_strays(batch), batch_id)
     overwrite_partitions(charges, warehouse.path(CHARGES_TABLE), _PARTITIONS)
 
     seen = read_output(warehouse, CHARGES_TABLE, _charges)
@@ -54,7 +53,9 @@ def start_matching_refunds(
     warehouse: Warehouse, stream: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of the refunded charges, with their numbers of refunds, trips and matches."""
-    writer = stream.writeStream.foreachBatch(lambda *batch: match_batch(warehouse, *batch))
+    # A batch is read with all of the stream's columns, so the unused ones are dropped before.
+    narrow = stream.select(*STAGED_COLUMNS.values(), *STORED_MONTH)
+    writer = narrow.writeStream.foreachBatch(lambda *batch: match_batch(warehouse, *batch))
     return start(writer, warehouse, MATCHES_TABLE, every)
 
 

@@ -48,8 +48,9 @@ class Warehouse:
         return self.spark.table(self.full_name(name))
 
     def ensure_table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        """Create an empty table unless there is one. Stored rows are never touched."""
+        """Create an empty table, or catch up with what other sessions wrote to an existing one."""
         if self._is_registered(name):
+            self.refresh(name)
             return
         storage.make_folder(self.spark, self.path(name))
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.missing import nan_to_null
 from farelake.months import Month, stored_in
+from farelake.operators.conform import stamp_period
 from farelake.runtime.threads import side_by_side
 from farelake.schemas import FACT, FACT_TABLE, STORED_MONTH
 from farelake.sources.tables import read_fact, requested_months
@@ -45,9 +46,9 @@ def months_with_rows(fact: DataFrame, months: Sequence[Month]) -> list[Month]:
 
 
 def write_month(warehouse: Warehouse, month: Month, rows: DataFrame) -> None:
-    """Make `rows`, stamped with `month`, the contents of its partition: all of them, or none."""
+    """Make `rows` the contents of the month's partition: all of them, or none."""
     ensure_month_partitions(warehouse, [month])
-    overwrite_partitions(rows, warehouse.path(FACT_TABLE), STORED_MONTH)
+    overwrite_partitions(stamp_period(rows, month), warehouse.path(FACT_TABLE), STORED_MONTH)
     warehouse.refresh(FACT_TABLE)
 
 

@@ -166,6 +166,16 @@ def test_a_backfill_resumes_from_stored_state_alone(spark, warehouse, source):
     assert entries(restarted) == [(1, 1, 1, "success"), (2, 2, 0, "failed"), (3, 2, 51, "success")]
 
 
+def test_a_load_sees_what_another_session_loaded_meanwhile(spark, warehouse, source):
+    elsewhere = Warehouse(spark, warehouse.root, f"{warehouse.database}_elsewhere")
+    for month, loader in ((JANUARY, warehouse), (FEBRUARY, elsewhere)):
+        assert len(entries(warehouse)) == scan_trips(warehouse).count()
+        publish(source, month, [trip(f"{month}-01")])
+        load_month(loader, source, *month)
+    assert load_month(warehouse, source, *FEBRUARY).status == "skipped"
+    assert entries(warehouse) == [(1, 1, 1, "success"), (2, 2, 1, "success")]
+
+
 def test_a_backfill_logs_a_month_that_was_written_just_before_a_stop(warehouse, source):
     publish(source, JANUARY, [trip()])
     write_month(warehouse, JANUARY, fact_frame(warehouse.spark, [trip()]))

@@ -41,6 +41,20 @@ def test_values_at_equal_those_of_a_sorted_list(spark, rows):
     }
 
 
+def test_a_crowded_band_is_divided_until_it_is_small(spark):
+    crowded = [5 + step * 1e-12 for step in range(900)] + [5.0] * 99 + [5.001]
+    rows = [(None, value) for value in crowded] + [(1, math.inf), (1, -2.0)]
+    positions = {f"at_{step}": at_share(step, 20) for step in (1, 10, 20)}
+
+    frame = small_frame(spark, rows, "key int, x double")
+    found = values_at(frame, ["key"], "x", positions, max_sorted=10)
+    assert tuples(found.orderBy("key")) == [
+        (None, 1000, 5.0, sorted(crowded)[499], 5.001),
+        (1, 2, -2, -2, math.inf),
+    ]
+    assert spark.read.parquet(*found.inputFiles()).count() <= 3 * 10 + 2
+
+
 def test_percentiles_interpolate_like_numpy(spark):
     pick = random.Random(0)
     groups = {size: [pick.gauss(0, 50) for _ in range(size)] for size in (1, 2, 3, 11, 5000)}

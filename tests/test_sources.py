@@ -112,11 +112,17 @@ def test_salvaging_keeps_the_sound_lines_of_a_damaged_file(spark, warehouse, awk
     assert Counter(salvaged) == Counter([*SOUND_ROWS, (1, datetime(2021, 1, 1), "N", 2.5, None)])
 
 
-def test_lines_are_numbered_across_the_splits_of_a_plain_file(spark, tmp_path):
-    (tmp_path / "plain.csv").write_text("".join(f"{number}\n" for number in range(1, 3001)))
+def test_lines_are_numbered_across_splits_and_pieces(spark, tmp_path):
+    numbers = [f"{number}\n" for number in range(1, 3001)]
+    (tmp_path / "plain").write_text("".join(numbers))
+    (tmp_path / "pieces").mkdir()
+    for name, piece in (("b.gz", numbers[10:]), ("a.gz", numbers[:10])):
+        (tmp_path / "pieces" / name).write_bytes(gzip.compress("".join(piece).encode()))
+
     with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
         lines = read_lines(spark, str(tmp_path))
-    assert sorted(tuples(lines, "line_no", "line_text")) == [(n, str(n)) for n in range(1, 3001)]
+    expected = [(name, n, str(n)) for name in ("pieces", "plain") for n in range(1, 3001)]
+    assert sorted(tuples(lines)) == expected
 
 
 def test_bulk_files_are_headerless_chunks_of_one_month(spark, tmp_path):
