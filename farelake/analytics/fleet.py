@@ -8,10 +8,9 @@ day is thereby spread over many tasks, and no pairs of trips are ever formed.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.analytics.refunds import RIDE
 from farelake.functions.trips import has_pickup, has_route, takes_time
 from farelake.functions.wallclock import DAY, HOUR, MINUTE, floor_to, from_micros, to_micros
-from farelake.schemas import ROUTE
+from farelake.schemas import RIDE, ROUTE
 from farelake.sources.tables import read_trips
 
 

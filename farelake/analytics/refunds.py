@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.trips import pickup_date
 from farelake.operators.staging import is_valid_trip, rename_trips
-from farelake.schemas import ROUTE
+from farelake.schemas import RIDE
 from farelake.sources.tables import read_fact
 
-RIDE = ("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
 AMOUNTS = ("fare_amount", "total_amount")
 CHARGE = (*RIDE, *AMOUNTS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.months import Month
 from farelake.operators.conform import null_out_nans
-from farelake.plans import csv_load, load, reissue, transform
+from farelake.plans import csv_load, load, migrate, reissue, transform
 from farelake.quality.gate import gate_report
 from farelake.reports import REPORTS
 from farelake.runtime.session import build_session
@@ -75,7 +75,8 @@ def _watch(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _diff(spark: SparkSession, given: Namespace) -> DataFrame:
     """Compare stored months with their newly issued files."""
-    return reissue.diff_reissued_months(given.warehouse, given.source, scan_trips(given.warehouse))
+    compare = reissue.explain_reissued_months if given.by_ride else reissue.diff_reissued_months
+    return compare(given.warehouse, given.source, scan_trips(given.warehouse))
 
 
 def _refresh(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -100,11 +101,19 @@ def _export_csv(spark: SparkSession, given: Namespace) -> None:
 
 def _export_database(spark: SparkSession, given: Namespace) -> None:
     """Replace a table of a relational database with a stored table."""
-    lines = given.properties.read_text().splitlines() if given.properties else []
-    database = jdbc.Database(given.url, dict(line.split("=", 1) for line in lines if "=" in line))
     warehouse = given.warehouse
     rows = scan_trips(warehouse) if given.table == FACT_TABLE else warehouse.table(given.table)
-    jdbc.export_table(null_out_nans(rows), database, given.target, given.chunk_rows)
+    jdbc.export_table(null_out_nans(rows), _database(given), given.target, given.chunk_rows)
+
+
+def _import_database(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Start an empty warehouse from the fact table and ledger of a relational database."""
+    return migrate.import_database(given.warehouse, _database(given))
+
+
+def _database(given: Namespace) -> jdbc.Database:
+    lines = given.properties.read_text().splitlines() if given.properties else []
+    return jdbc.Database(given.url, dict(line.split("=", 1) for line in lines if "=" in line))
 
 
 def _stream(spark: SparkSession, given: Namespace) -> None:
@@ -133,6 +142,7 @@ OPTIONS = {
     "--chunk-rows": {"type": int, "default": bulk_csv.CHUNK_ROWS, "help": "rows per file or batch"},
     "--every": {"help": "keep running and look this often, such as '10 minutes'"},
     "--strict": {"action": "store_true", "help": "also fail on a missing or rejected file"},
+    "--by-ride": {"action": "store_true", "help": "tell corrections from additions and removals"},
     "--data": {"help": "folder of the input tables, if they are not in the warehouse"},
     "--output": {"help": "new folder to write the whole result to, instead of showing its start"},
     "months": {"nargs": "*", "type": Month.parse, "metavar": "YYYY-MM"},
@@ -147,7 +157,7 @@ COMMANDS: dict[str, tuple[Command, str]] = {
     "ingest": (_ingest, "--publisher --warehouse --strict months"),
     "run": (_run, "--source --warehouse"),
     "watch": (_watch, "--source --warehouse --every"),
-    "diff": (_diff, "--source --warehouse"),
+    "diff": (_diff, "--source --warehouse --by-ride"),
     "refresh": (_refresh, "--source --warehouse"),
     "update-marts": (_update_marts, "--warehouse months"),
     "load-csv": (_load_csv, "--folder --warehouse"),
@@ -156,6 +166,7 @@ COMMANDS: dict[str, tuple[Command, str]] = {
         _export_database,
         "--warehouse --table --url --properties --target --chunk-rows",
     ),
+    "import-database": (_import_database, "--url --properties --warehouse"),
     "stream": (_stream, "job --folder --warehouse --every"),
     "report": (_report, "name --warehouse --data"),
 }

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from farelake.months import MAX_MONTHS, Month, stored_in
 from farelake.operators.conform import conform_trips
 from farelake.operators.layout import Layout, cluster_trips
+from farelake.operators.staging import STAGED_COLUMNS
 from farelake.plans.load import Status, write_months
 from farelake.runtime.frames import collect_bounded, small_frame
-from farelake.schemas import FACT, STORED_MONTH
+from farelake.schemas import FACT, RIDE, STORED_MONTH, TRIP_COLUMNS
 from farelake.sources.monthly_files import MonthlyFiles, as_fact_rows
 from farelake.warehouse.catalog import Warehouse
 from farelake.warehouse.fact import month_totals, months_with_rows, scan_trips
@@ -16,6 +17,8 @@ from farelake.warehouse.partitions import gather_partitions
 
 CHANGE_TABLE = "reissue_changes"
 
+_RIDE = [STAGED_COLUMNS[name] for name in RIDE]
+
 
 def changed_rows(stored: DataFrame, issued: DataFrame) -> DataFrame:
     """The fact rows that differ, each marked added or removed, with its number of `copies`.
@@ -55,6 +58,30 @@ def summarize_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def explain_changes(changes: DataFrame) -> DataFrame:
+    """For each month: the rides that were added, withdrawn or corrected, and in which columns.
+
+    A ride that has both removed and added rows counts as corrected.
+    """
+    differing = ", ".join(
+        f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
+        for name in TRIP_COLUMNS
+        if name not in _RIDE
+    )
+    kind = "CASE WHEN min(copies) > 0 THEN 'added' WHEN max(copies) < 0 THEN 'withdrawn' END"
+    return (
+        changes.withColumn("copies", F.expr("if(change = 'added', copies, -copies)"))
+        .groupBy(*STORED_MONTH, *_RIDE)
+        .agg(
+            F.expr(f"coalesce({kind}, 'corrected') AS kind"),
+            F.expr(f"nvl2({kind}, NULL, concat_ws(',', {differing})) AS changed_columns"),
+            F.expr("sum(copies * total_amount) AS amount"),
+        )
+        .groupBy(*STORED_MONTH, "kind", "changed_columns")
+        .agg(F.expr("count(*) AS rides"), F.expr("coalesce(sum(amount), 0) AS amount_change"))
+    )
+
+
 def diff_reissued_months(warehouse: Warehouse, source: MonthlyFiles, fact: DataFrame) -> DataFrame:
     """Compare every stored month with its file, valid or not, and keep the changes for review."""
     months = months_with_rows(fact, source.months())
@@ -64,6 +91,14 @@ def diff_reissued_months(warehouse: Warehouse, source: MonthlyFiles, fact: DataF
     return summarize_changes(stored, warehouse.publish_table(CHANGE_TABLE, changes, STORED_MONTH))
 
 
+def explain_reissued_months(
+    warehouse: Warehouse, source: MonthlyFiles, fact: DataFrame
+) -> DataFrame:
+    """Compare the stored months with their files, and say what the publisher changed in them."""
+    diff_reissued_months(warehouse, source, fact)
+    return explain_changes(warehouse.table(CHANGE_TABLE))
+
+
 def refresh_reissued_months(
     warehouse: Warehouse, source: MonthlyFiles, layout: Layout = cluster_trips
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.runtime import storage
+from farelake.runtime.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -13,12 +14,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    A temporary folder stands in only when none is named and Spark runs on this machine alone.
+    A temporary folder stands in only when none is named and Spark runs in local mode.
     """
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
     return spark.sparkContext.getCheckpointDir()

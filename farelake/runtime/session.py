@@ -22,6 +22,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether Spark runs in local mode, where all tasks are threads of one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a `with` block."""

@@ -53,8 +53,10 @@ TRIP_COLUMNS = tuple(TRIP.names)
 STORED_MONTH = ("data_year", "data_month")
 FACT = StructType(TRIP.fields + [StructField(name, IntegerType()) for name in STORED_MONTH])
 
-# A route is an ordered pair of locations, under their staged names.
+# Under their staged names: a route is an ordered pair of locations, and the rows of a ride are
+# those that agree in vendor, times and route.
 ROUTE = ("pickup_location_id", "dropoff_location_id")
+RIDE = ("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
 
 # The older CSV files predate the last two fees and hold passengers and rate codes as whole numbers.
 CSV_TRIP = _struct(

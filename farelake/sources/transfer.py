@@ -3,6 +3,7 @@
 This module imports nothing from the package, so that it can be sent along with the tasks.
 """
 
+import re
 import shutil
 import time
 import uuid
@@ -32,7 +33,8 @@ PIECE = pa.schema(
 
 
 def _resolve(url: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(url, safe="/:@"))
+    """Arrow's file system for a URL. It knows Hadoop's s3a under the name s3."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", url), safe="/:@"))
 
 
 def open_url(url: str) -> BinaryIO:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.functions.trips import has_pickup_location
 from farelake.functions.wallclock import from_micros, in_stored_month, to_micros
+from farelake.runtime.session import is_single_process, setting
 from farelake.schemas import FACT
 from farelake.warehouse.catalog import Warehouse
 
@@ -15,6 +16,8 @@ MONTH_OF_DISORDER = "32 days"
 # By default a file stream passes over files that are a week older than the newest one it has seen.
 EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def trip_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Fact rows from the Parquet files that appear anywhere below `folder`, oldest file first."""
@@ -52,7 +55,16 @@ def start(
 ) -> StreamingQuery:
     """Start or resume a job. It stops once it has caught up, unless `every` gives an interval."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=progress_folder(warehouse, job))
+    with setting(warehouse.spark, _PARTITIONS_SETTING, _state_partitions(warehouse.spark)):
+        return writer.trigger(**trigger).start(checkpointLocation=progress_folder(warehouse, job))
+
+
+def _state_partitions(spark: SparkSession) -> str:
+    """Each partition of the state writes files in every batch, so one machine gets one per core."""
+    configured = spark.conf.get(_PARTITIONS_SETTING)
+    if is_single_process(spark):
+        return str(min(int(configured), spark.sparkContext.defaultParallelism))
+    return configured
 
 
 def finish(*queries: StreamingQuery) -> None:

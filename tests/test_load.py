@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from farelake.months import Month
 from farelake.operators.layout import cluster_trips
 from farelake.plans.load import backfill, load_month, load_pending_months, load_report
-from farelake.plans.reissue import CHANGE_TABLE, diff_reissued_months, refresh_reissued_months
+from farelake.plans.reissue import (
+    CHANGE_TABLE,
+    diff_reissued_months,
+    explain_reissued_months,
+    refresh_reissued_months,
+)
 from farelake.plans.transform import (
     TEST_RESULTS_TABLE,
     files_to_marts,
@@ -130,6 +135,7 @@ def test_the_ledger_does_not_decide_what_is_loaded(warehouse, source):
 
 
 def test_one_months_failure_stops_no_other(warehouse, source):
+    # The damage to these files is made up for the test.
     november = Month(2024, 11)
     untyped = file_table([trip("2024-11-01")]).set_column(0, "VendorID", [["not a number"]])
     publish(source, november, untyped)
@@ -228,6 +234,20 @@ def test_a_diff_counts_repeats_and_keeps_the_changed_rows(spark, warehouse, sour
     ]
 
 
+def test_a_ride_on_both_sides_of_a_diff_is_a_correction(spark, warehouse, source):
+    stored = [trip(), trip(None), trip(vendorid=2), trip(vendorid=3, extra=1.0)]
+    tipped = trip(None, tip_amount=5.0, total_amount=15.0)
+    publish(source, JANUARY, [trip(), tipped, trip(vendorid=3), trip(vendorid=4), trip(vendorid=4)])
+
+    explained = explain_reissued_months(warehouse, source, fact_frame(spark, stored))
+    assert sorted(tuples(explained.drop("data_year", "data_month"))) == [
+        ("added", None, 1, 24),
+        ("corrected", "extra", 1, 0),
+        ("corrected", "tip_amount,total_amount", 1, 3),
+        ("withdrawn", None, 1, -12),
+    ]
+
+
 def test_from_files_to_marts_and_on_by_one_month(warehouse, source):
     publish(source, DECEMBER, [trip("2023-12-01")])
     publish(source, JANUARY, [trip(), trip(vendorid=None)])

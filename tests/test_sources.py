@@ -9,15 +9,19 @@ from pathlib import Path
 import pytest
 
 from farelake.months import Month
-from farelake.operators.conform import null_out_nans
+from farelake.operators.conform import conform_trips, null_out_nans
 from farelake.plans import csv_load
+from farelake.plans.migrate import import_database
 from farelake.runtime.session import setting
+from farelake.schemas import FACT
 from farelake.sources import jdbc, transfer
 from farelake.sources.bulk_csv import read_bulk_csv, write_bulk_csv
 from farelake.sources.csv_lines import read_lines
 from farelake.sources.fetch import MAX_ATTEMPTS, WAIT_SECONDS, fetch_months
 from farelake.sources.monthly_files import MonthlyFiles, file_name
-from farelake.sources.tables import read_fact
+from farelake.sources.tables import read_fact, read_ledger
+from farelake.warehouse.fact import scan_trips
+from farelake.warehouse.ledger import reconcile
 from tests.awkward import CSV_FILES
 from tests.builders import (
     DECEMBER,
@@ -166,3 +170,14 @@ def test_what_a_repeated_task_doubled_is_sent_again(spark, database, monkeypatch
     jdbc.export_table(rows, database, "repeated")
     assert sent == [3, resent]
     assert_same_rows(jdbc.read_query(spark, database, "SELECT * FROM repeated"), rows)
+
+
+def test_a_warehouse_takes_over_from_a_database(spark, database, warehouse, awkward_data):
+    fact, ledger = read_fact(spark, awkward_data), read_ledger(spark, awkward_data)
+    as_published = null_out_nans(fact).withColumnRenamed("vendorid", "VendorID")
+    jdbc.export_table(as_published, database, "yellow_taxi")
+    jdbc.export_table(ledger.withColumnRenamed("load_year", "year"), database, "ingestion_log")
+
+    for _ in range(2):
+        assert_same_rows(import_database(warehouse, database), reconcile(fact, ledger))
+    assert_same_rows(scan_trips(warehouse), conform_trips(fact, FACT))
