@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from farelake.functions.trips import pickup_date
 from farelake.months import Month, distinct_months, stored_in
 from farelake.operators.joins import join_null_safe, replace_rows
+from farelake.operators.layout import gather_partitions
 from farelake.operators.measures import TRIP_MEASURES, measures_from_subtotals, subtotals
 from farelake.operators.staging import enrich, stage
 from farelake.runtime.scratch import materialize
 from farelake.runtime.threads import side_by_side
 from farelake.schemas import STORED_MONTH
 from farelake.warehouse.catalog import Warehouse
-from farelake.warehouse.partitions import gather_partitions, overwrite_partitions
+from farelake.warehouse.partitions import overwrite_partitions
 
 SUBTOTALS_TABLE = "trip_subtotals"
 

@@ -89,6 +89,15 @@ def _range_code(value: Column, cuts: Sequence[float], codes: Sequence[int]) -> C
     return F.when(value > cuts[middle], above).otherwise(below)
 
 
+def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Prepare a partitioned write of few files, rather than one for every task and partition.
+
+    Each partition is salted over a few tasks, and Spark splits those that are still too large.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % MIN_TASKS)
+    return salted.hint("rebalance", *partition_by, "_salt").drop("_salt")
+
+
 def gather_strays(fact: DataFrame) -> DataFrame:
     """Prepare fact rows for a write that is partitioned by the month of their pickup.
 
@@ -97,4 +106,4 @@ def gather_strays(fact: DataFrame) -> DataFrame:
     """
     is_timely = in_stored_month("tpep_pickup_datetime").eqNullSafe(True)
     strays = fact.where(~is_timely).withColumn("_month", month_key("tpep_pickup_datetime"))
-    return fact.where(is_timely).unionAll(strays.hint("rebalance", "_month").drop("_month"))
+    return fact.where(is_timely).unionAll(gather_partitions(strays, ["_month"]).drop("_month"))

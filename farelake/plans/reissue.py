@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.months import MAX_MONTHS, Month, stored_in
 from farelake.operators.conform import conform_trips
-from farelake.operators.layout import Layout, cluster_trips
+from farelake.operators.layout import Layout, cluster_trips, gather_partitions
 from farelake.operators.staging import STAGED_COLUMNS
 from farelake.plans.load import Status, write_months
 from farelake.runtime.frames import collect_bounded, small_frame
@@ -13,7 +13,6 @@ from farelake.schemas import FACT, RIDE, STORED_MONTH, TRIP_COLUMNS
 from farelake.sources.monthly_files import MonthlyFiles, as_fact_rows
 from farelake.warehouse.catalog import Warehouse
 from farelake.warehouse.fact import month_totals, months_with_rows, scan_trips
-from farelake.warehouse.partitions import gather_partitions
 
 CHANGE_TABLE = "reissue_changes"
 

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.conform import conform_trips, null_out_nans
-from farelake.operators.layout import gather_strays
+from farelake.operators.layout import gather_partitions, gather_strays
 from farelake.operators.measures import trip_count
 from farelake.runtime.threads import side_by_side
 from farelake.schemas import FACT, STORED_MONTH, TRIP_COLUMNS
 from farelake.sources.tables import read_fact
 from farelake.warehouse.catalog import Warehouse
-from farelake.warehouse.partitions import gather_partitions
 
 DISTINCT_TABLE = "distinct_trips"
 CLEAN_TABLE = "clean_trips"

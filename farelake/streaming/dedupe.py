@@ -11,16 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.functions.wallclock import month_key
 from farelake.operators.conform import conform_trips
+from farelake.operators.layout import gather_partitions
 from farelake.schemas import TRIP_COLUMNS
 from farelake.streaming.runner import start
 from farelake.streaming.sinks import read_output
 from farelake.warehouse.catalog import Warehouse
-from farelake.warehouse.partitions import (
-    gather_partitions,
-    overwrite_partitions,
-    partition_values,
-    read_or_empty,
-)
+from farelake.warehouse.partitions import overwrite_partitions, partition_values, read_or_empty
 
 FIRST_ARRIVALS_TABLE = "first_arrivals"
 

@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.analytics.refunds import as_charges, match_refunds
 from farelake.functions.wallclock import month_key
-from farelake.operators.layout import gather_strays
+from farelake.operators.layout import gather_partitions, gather_strays
 from farelake.operators.staging import STAGED_COLUMNS
 from farelake.schemas import STORED_MONTH
 from farelake.streaming.runner import start
 from farelake.streaming.sinks import read_output
 from farelake.warehouse.catalog import Warehouse
-from farelake.warehouse.partitions import gather_partitions, overwrite_partitions, partition_values
+from farelake.warehouse.partitions import overwrite_partitions, partition_values
 
 CHARGES_TABLE = "charges_seen"
 MATCHES_TABLE = "refund_matches"

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,6 +28,9 @@ class Warehouse:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_literal(self.root)}"
         )
+        location = spark.catalog.getDatabase(quoted(self.database)).locationUri
+        if self.root not in (location, unquote(location)):
+            raise ValueError(f"the database {self.database} belongs to {location}, not {self.root}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":

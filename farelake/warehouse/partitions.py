@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from farelake.months import MAX_MONTHS
 from farelake.operators.joins import replace_rows
+from farelake.operators.layout import MIN_TASKS
 from farelake.runtime import storage
 from farelake.runtime.frames import collect_bounded, small_frame
 
@@ -26,11 +27,6 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]
     ).parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
-def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Prepare a write of few, evenly sized files: small partitions merge and large ones split."""
-    return rows.hint("rebalance", *partition_by)
-
-
 def partition_values(rows: DataFrame, partition: str) -> list[int]:
     """The values in `rows` of a non-null partition column that numbers months or years."""
     return [row[0] for row in collect_bounded(rows.select(partition).distinct(), MAX_MONTHS)]
@@ -54,4 +50,4 @@ def upsert_partitions(changes: DataFrame, path: str, keys: Sequence[str], partit
         return
     stored = read_or_empty(changes.sparkSession, path, changes.schema)
     merged = replace_rows(stored.where(F.col(partition).isin(touched)), changes, changes, keys)
-    overwrite_partitions(merged.repartition(partition), path, [partition])
+    overwrite_partitions(merged.coalesce(MIN_TASKS * len(touched)), path, [partition])

@@ -13,6 +13,7 @@ from farelake.runtime.frames import broadcast_if_small, collect_bounded
 from farelake.runtime.scratch import materialize, shared_folder
 from farelake.runtime.session import setting
 from farelake.sources.tables import read_fact, read_trips
+from farelake.warehouse.catalog import Warehouse
 from farelake.warehouse.fact import adopt_trips, scan_trips
 from farelake.warehouse.lookups import preview_trips, with_value_in
 from tests.builders import JANUARY
@@ -39,6 +40,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_database_cannot_name_the_tables_of_two_folders(spark, tmp_path):
+    first = Warehouse(spark, str(tmp_path / "the team's 100% folder"), "shared_name")
+    assert first.publish_table("numbers", spark.range(3)).count() == 3
+    with pytest.raises(ValueError, match="belongs to"):
+        Warehouse(spark, str(tmp_path / "another"), "shared_name")
+
+
 def test_collecting_more_than_expected_is_an_error_not_a_cut(spark):
     assert len(collect_bounded(spark.range(3), 3)) == 3
     with pytest.raises(ValueError, match="at most 2"):
