@@ -72,25 +72,7 @@ def compare_fee_periods(trips: DataFrame, fee_start: date = FEE_START) -> DataFr
         F.expr("coalesce(cbd_congestion_fee, 0) AS fee"),
         F.expr("trip_duration_minutes / trip_distance AS pace"),
     )
-    route = Window.partitionBy(*ROUTE)
-    route_periods = (
-        timed.groupBy(*ROUTE, "is_after")
-        .agg(
-            trip_count("trips"),
-            F.expr("count_if(fee > 0) AS charged_trips"),
-            F.expr("sum(fee) AS fees"),
-            F.expr("sum(total_amount) AS amount"),
-            F.expr("count(total_amount) AS priced_trips"),
-        )
-        .withColumns(
-            {
-                "periods": F.count("*").over(route),
-                "charged": F.max(F.expr("is_after AND 2 * charged_trips > trips")).over(route),
-            }
-        )
-        .where("periods = 2")
-    )
-    route_periods = materialize(route_periods, "route-periods")
+    route_periods = materialize(_route_periods(timed), "route-periods")
 
     groups = ["charged", "is_after"]
     totals = route_periods.groupBy(*groups).agg(
@@ -110,6 +92,28 @@ def compare_fee_periods(trips: DataFrame, fee_start: date = FEE_START) -> DataFr
     )
 
 
+def _route_periods(timed: DataFrame) -> DataFrame:
+    """Sums for both periods of each route that runs in both, and whether it is `charged`."""
+    route = Window.partitionBy(*ROUTE)
+    return (
+        timed.groupBy(*ROUTE, "is_after")
+        .agg(
+            trip_count("trips"),
+            F.expr("count_if(fee > 0) AS charged_trips"),
+            F.expr("sum(fee) AS fees"),
+            F.expr("sum(total_amount) AS amount"),
+            F.expr("count(total_amount) AS priced_trips"),
+        )
+        .withColumns(
+            {
+                "periods": F.count("*").over(route),
+                "charged": F.max(F.expr("is_after AND 2 * charged_trips > trips")).over(route),
+            }
+        )
+        .where("periods = 2")
+    )
+
+
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin-destination matrix."""
     return summarize_routes(read_trips(spark, data_dir), read_zones(spark, data_dir))

@@ -27,6 +27,7 @@ def search(sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, seed:
 def modularity(
     sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, groups: np.ndarray
 ) -> float:
+    """The share of weight inside the groups, less what chance would put there."""
     shares = weights / weights.sum()
     inside = shares[groups[sources] == groups[targets]].sum()
     return float(inside - np.square(np.bincount(groups[sources], shares)).sum())

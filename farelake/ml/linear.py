@@ -37,6 +37,8 @@ class Category(NamedTuple):
 
 
 class Weights(NamedTuple):
+    """A fitted model, with its coefficients in the order of its `Features`."""
+
     intercept: float
     coefficients: Sequence[float]
 

@@ -34,6 +34,7 @@ class Mart(NamedTuple):
     measures: tuple[str, ...]
 
     def rows_from(self, parts: DataFrame) -> DataFrame:
+        """The mart's rows for some subtotals."""
         totals = parts.groupBy(self.key).agg(*measures_from_subtotals())
         return totals.select(self.key, *self.measures)
 

@@ -44,10 +44,12 @@ def location_summary(trips: DataFrame) -> DataFrame:
 
 
 def order_by_date(daily: DataFrame) -> DataFrame:
+    """Earliest first, and the null date last."""
     return daily.orderBy(F.asc_nulls_last("pickup_date"))
 
 
 def order_by_trips(locations: DataFrame) -> DataFrame:
+    """Busiest first; ties go to the smaller location."""
     return locations.orderBy(F.desc("total_trips"), F.asc_nulls_last("pickup_location_id"))
 
 

@@ -46,7 +46,7 @@ def load_csv_files(warehouse: Warehouse, folder: str, table: str = CSV_TRIPS_TAB
     trips, refused = read_trips_csv(warehouse.spark, folder)
     refusals = warehouse.publish_table(REFUSED_FILES_TABLE, refused).count()
     if refusals:
-        log.warning("%d files were refused; see the table %s", refusals, REFUSED_FILES_TABLE)
+        log.warning("files refused: %d; see the table %s", refusals, REFUSED_FILES_TABLE)
     warehouse.publish_table(table, small_frame(warehouse.spark, [], CSV_TRIP))
     warehouse.append(table, trips)
     return warehouse.table(table)

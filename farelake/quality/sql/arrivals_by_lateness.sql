@@ -1,7 +1,7 @@
 WITH arrivals AS (
     SELECT date_trunc('month', pickup_date)::DATE AS month_start,
-           greatest(date_diff('month', pickup_date, make_date(data_year, data_month, 1)), 0)::INTEGER
-               AS months_late,
+           greatest(date_diff('month', pickup_date, make_date(data_year, data_month, 1)), 0)
+               ::INTEGER AS months_late,
            count(*) AS added_trips,
            sum(coalesce(total_amount, 0)) AS added_revenue
     FROM valid_trips

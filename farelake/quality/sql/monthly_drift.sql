@@ -10,7 +10,8 @@ WITH samples AS (
 ),
 pairs AS (
     SELECT measure, stored_month AS own, count(*) AS value_count,
-           lag(stored_month) OVER in_order AS previous, lag(count(*)) OVER in_order AS previous_count
+           lag(stored_month) OVER in_order AS previous,
+           lag(count(*)) OVER in_order AS previous_count
     FROM samples
     GROUP BY measure, stored_month
     WINDOW in_order AS (PARTITION BY measure ORDER BY stored_month)

@@ -2,7 +2,8 @@ WITH faults AS (
     SELECT data_year, data_month, vendor_id,
            duration_micros IS NULL AS untimed,
            (duration_micros <= 0 OR duration_micros > 6 * 3.6e9) IS TRUE AS mistimed,
-           (duration_micros > 0 AND trip_distance / (duration_micros / 3.6e9) > 100) IS TRUE AS fast,
+           (duration_micros > 0 AND trip_distance / (duration_micros / 3.6e9) > 100) IS TRUE
+               AS fast,
            (pickup_location_id IN (SELECT locationid FROM taxi_zones)
                AND dropoff_location_id IN (SELECT locationid FROM taxi_zones)) IS NOT TRUE AS lost,
            in_stored_month IS FALSE AS stray

@@ -46,7 +46,8 @@ SELECT file_name, line_no,
        line_text,
        first(whole ORDER BY place) FILTER (name = 'vendorid') AS vendorid,
        first(moment ORDER BY place) FILTER (name = 'tpep_pickup_datetime') AS tpep_pickup_datetime,
-       first(moment ORDER BY place) FILTER (name = 'tpep_dropoff_datetime') AS tpep_dropoff_datetime,
+       first(moment ORDER BY place) FILTER (name = 'tpep_dropoff_datetime')
+           AS tpep_dropoff_datetime,
        first(whole ORDER BY place) FILTER (name = 'passenger_count') AS passenger_count,
        first(number ORDER BY place) FILTER (name = 'trip_distance') AS trip_distance,
        first(whole ORDER BY place) FILTER (name = 'ratecodeid') AS ratecodeid,
@@ -59,7 +60,8 @@ SELECT file_name, line_no,
        first(number ORDER BY place) FILTER (name = 'mta_tax') AS mta_tax,
        first(number ORDER BY place) FILTER (name = 'tip_amount') AS tip_amount,
        first(number ORDER BY place) FILTER (name = 'tolls_amount') AS tolls_amount,
-       first(number ORDER BY place) FILTER (name = 'improvement_surcharge') AS improvement_surcharge,
+       first(number ORDER BY place) FILTER (name = 'improvement_surcharge')
+           AS improvement_surcharge,
        first(number ORDER BY place) FILTER (name = 'total_amount') AS total_amount,
        first(number ORDER BY place) FILTER (name = 'congestion_surcharge') AS congestion_surcharge
 FROM typed

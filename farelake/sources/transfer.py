@@ -55,6 +55,7 @@ class Transfer:
     opener: Callable[[str], BinaryIO] = open_url
 
     def list_pieces(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn file names into their pieces. A file that cannot be listed gives one failed piece."""
         for batch in batches:
             for name in batch["file_name"].to_pylist():
                 parts, attempts, error = self.retry(self._list_parts, name)
@@ -63,6 +64,7 @@ class Transfer:
                 yield pa.RecordBatch.from_pylist(pieces, PIECE)
 
     def copy_pieces(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Copy each piece that has not failed, and record how that went."""
         for batch in batches:
             pieces = batch.to_pylist()
             for piece in pieces:

@@ -58,4 +58,5 @@ def start_deduplicating(
 
 
 def read_first_arrivals(warehouse: Warehouse) -> DataFrame:
+    """One row for each different trip that has arrived."""
     return read_output(warehouse, FIRST_ARRIVALS_TABLE, _arrivals).select(*TRIP_COLUMNS)

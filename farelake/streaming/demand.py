@@ -61,6 +61,7 @@ def start_setting_strays_aside(
 
 
 def read_demand_windows(warehouse: Warehouse) -> DataFrame:
+    """Trips and revenue for each location and window that has had a trip."""
     return read_output(warehouse, WINDOWS_TABLE, _windows).drop("window_month")
 
 

@@ -47,4 +47,5 @@ def start_daily_revenue(
 
 
 def read_daily_revenue(warehouse: Warehouse) -> DataFrame:
+    """The daily mart as of the last finished batch, by date."""
     return order_by_date(read_output(warehouse, DAILY_TABLE, _daily).drop("pickup_year"))

@@ -60,5 +60,6 @@ def start_matching_refunds(
 
 
 def read_refund_matches(warehouse: Warehouse) -> DataFrame:
+    """One row for each charge that has been refunded, whether or not its trip has come."""
     stored = read_output(warehouse, MATCHES_TABLE, lambda fact: _matches(_charges(fact)))
     return stored.drop("pickup_month")

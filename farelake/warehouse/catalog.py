@@ -29,7 +29,7 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_literal(self.root)}"
         )
         location = spark.catalog.getDatabase(quoted(self.database)).locationUri
-        if self.root not in (location, unquote(location)):
+        if self.root not in (storage.qualify(spark, at) for at in (location, unquote(location))):
             raise ValueError(f"the database {self.database} belongs to {location}, not {self.root}")
 
     @classmethod

@@ -16,6 +16,7 @@ from farelake.warehouse.partitions import overwrite_partitions
 
 
 def ensure_trips_table(warehouse: Warehouse) -> None:
+    """Create the month-partitioned fact table unless it exists."""
     warehouse.ensure_table(FACT_TABLE, FACT, STORED_MONTH)
 
 
