@@ -99,6 +99,6 @@ def _replace_subtotals(warehouse: Warehouse, fresh: DataFrame, months: Sequence[
     path = warehouse.path(SUBTOTALS_TABLE)
     overwrite_partitions(fresh, path, STORED_MONTH)
     nothing = fresh.drop(*STORED_MONTH).limit(0)
-    for year, month in set(months) - set(distinct_months(fresh)):
-        nothing.write.parquet(f"{path}/data_year={year}/data_month={month}", mode="overwrite")
+    for month in set(months) - set(distinct_months(fresh)):
+        nothing.write.parquet(f"{path}/{month.partition}", mode="overwrite")
     warehouse.recover_partitions(SUBTOTALS_TABLE)

@@ -25,6 +25,11 @@ class Month(NamedTuple):
     def is_valid(self) -> bool:
         return 1 <= self.month <= 12
 
+    @property
+    def partition(self) -> str:
+        """The month's folder within a table that is partitioned by stored month."""
+        return f"data_year={self.year}/data_month={self.month}"
+
     def __str__(self) -> str:
         return f"{self.year}-{self.month:02d}"
 

@@ -55,7 +55,7 @@ class Transfer:
     opener: Callable[[str], BinaryIO] = open_url
 
     def list_pieces(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn file names into their pieces. A file that cannot be listed gives one failed piece."""
+        """Turn file names into pieces. A file that cannot be listed gives one failed piece."""
         for batch in batches:
             for name in batch["file_name"].to_pylist():
                 parts, attempts, error = self.retry(self._list_parts, name)

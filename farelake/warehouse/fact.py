@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farelake.functions.missing import nan_to_null
 from farelake.months import Month, stored_in
 from farelake.operators.conform import stamp_period
+from farelake.runtime import storage
 from farelake.runtime.threads import side_by_side
 from farelake.schemas import FACT, FACT_TABLE, STORED_MONTH
 from farelake.sources.tables import read_fact, requested_months
@@ -46,6 +47,14 @@ def months_with_rows(fact: DataFrame, months: Sequence[Month]) -> list[Month]:
     return [month for month, is_loaded in zip(months, answers, strict=True) if is_loaded]
 
 
+def loaded_months(warehouse: Warehouse, months: Sequence[Month]) -> list[Month]:
+    """Those of `months` that the warehouse holds. A partition without files needs no Spark job."""
+    path = warehouse.path(FACT_TABLE)
+    filled = [m for m in months if storage.list_names(warehouse.spark, f"{path}/{m.partition}")]
+    ensure_month_partitions(warehouse, filled)
+    return months_with_rows(scan_trips(warehouse), filled)
+
+
 def write_month(warehouse: Warehouse, month: Month, rows: DataFrame) -> None:
     """Make `rows` the contents of the month's partition: all of them, or none."""
     ensure_month_partitions(warehouse, [month])
