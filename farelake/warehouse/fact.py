@@ -33,7 +33,7 @@ def ensure_month_partitions(warehouse: Warehouse, months: Iterable[Month]) -> No
 def scan_trips(warehouse: Warehouse) -> DataFrame:
     """All month partitions as one relation."""
     ensure_trips_table(warehouse)
-    return warehouse.table(FACT_TABLE)
+    return warehouse.table(FACT_TABLE).selectExpr(*FACT.names)
 
 
 def is_month_loaded(fact: DataFrame, month: Month) -> bool:

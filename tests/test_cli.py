@@ -30,6 +30,7 @@ def test_from_the_publisher_to_reports_and_exports(spark, run, source, tmp_path)
 
     publish(source, JANUARY, [trip()] * 3)
     assert "added_rows" in run(f"diff --source {source.folder} {warehouse}")
+    assert "amount_change" in run(f"diff --source {source.folder} {warehouse} --by-ride")
     assert "replaced" in run(f"refresh --source {source.folder} {warehouse}")
     assert "updated" in run(f"update-marts {warehouse} 2025-01")
 

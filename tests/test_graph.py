@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
@@ -12,6 +13,7 @@ from farelake.graph.flow_rank import location_flow_rank, rank_locations
 from farelake.graph.network import MAX_ARRAY_EDGES
 from farelake.graph.paths import fastest_location_paths, fastest_paths, observed_legs
 from farelake.runtime.frames import small_frame
+from farelake.schemas import ROUTE
 from farelake.sources.tables import read_trips
 from tests.builders import trip, trips_frame, tuples
 
@@ -23,18 +25,32 @@ def travelled(spark, routes):
     return trips_frame(spark, [trip(pulocationid=a, dolocationid=b) for a, b in routes])
 
 
-@BOTH_WAYS
-def test_ranks_solve_their_equations(spark, limit):
-    routes = [(1, 2), (1, 2), (1, 1), (2, 1), (2, -3), (4, 2), (1, -3)]
-    ids = [-3, 1, 2, 4]
-    counts = np.array([[routes.count((a, b)) for b in ids] for a in ids])
-    shares = np.array([row / row.sum() if row.any() else np.full(4, 1 / 4) for row in counts])
-    expected = np.linalg.solve(np.eye(4) - 0.85 * shares.T, np.full(4, 0.15 / 4))
-
-    trips = travelled(spark, [*routes, (None, 1), (5, None)])
-    found = sorted(tuples(rank_locations(trips, tolerance=1e-8, max_array_edges=limit)))
+def assert_ranks_solve_their_equations(trips, ranks, error):
+    routes = Counter(tuples(trips.select(*ROUTE).dropna()))
+    ids = sorted({end for route in routes for end in route})
+    counts = np.array([[routes[a, b] for b in ids] for a in ids])
+    even = np.full(len(ids), 1 / len(ids))
+    shares = np.array([row / row.sum() if row.any() else even for row in counts])
+    expected = np.linalg.solve(np.eye(len(ids)) - 0.85 * shares.T, 0.15 * even)
+
+    found = sorted(tuples(ranks))
     assert [row[:3] for row in found] == list(zip(ids, counts.sum(1), counts.sum(0), strict=True))
-    assert [row[3] for row in found] == pytest.approx(expected, abs=1e-7)
+    assert [row[3] for row in found] == pytest.approx(expected, abs=error)
+
+
+@BOTH_WAYS
+def test_ranks_with_loops_dead_ends_and_unvisited_locations(spark, limit):
+    routes = [(1, 2), (1, 2), (1, 1), (2, 1), (2, -3), (4, 2), (1, -3), (None, 1), (5, None)]
+    trips = travelled(spark, routes)
+    ranks = rank_locations(trips, tolerance=1e-8, max_array_edges=limit)
+    assert_ranks_solve_their_equations(trips, ranks, 1e-7)
+
+
+@pytest.mark.parametrize("data", ["usual_data", "awkward_data"])
+def test_ranks_of_whole_tables(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    ranks = location_flow_rank(spark, data_dir)
+    assert_ranks_solve_their_equations(read_trips(spark, data_dir), ranks, 1e-11)
 
 
 def test_a_leg_takes_the_lower_median_of_whole_seconds(spark):

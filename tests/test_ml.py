@@ -141,3 +141,9 @@ def test_planted_faults_get_high_scores_and_the_right_reasons(spark, usual_data)
     suspects = found[found.vendor_id >= 100].sort_values("vendor_id")
     assert list(suspects.main_reason) == list(faults)
     assert (suspects.anomaly_score > found.anomaly_score.quantile(0.98)).all()
+
+
+def test_every_odd_row_gets_a_score_and_the_commonest_the_lowest(spark, awkward_data):
+    found = to_pandas(trip_anomaly_scores(spark, awkward_data))
+    assert len(found) == len(awkward.fact_rows()) and found.anomaly_score.between(0, 100).all()
+    assert found.anomaly_score.mode()[0] == found.anomaly_score.min()

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farelake.functions.wallclock import HOUR, floor_to, from_micros, to_micros
-from farelake.operators.layout import BY_LOOKUP_COLUMNS, ROWS_PER_FILE, cluster_trips
+from farelake.operators.layout import BY_LOOKUP_COLUMNS, cluster_trips
 from farelake.operators.order_statistics import at_share, percentiles, values_at
 from farelake.runtime.frames import small_frame
 from tests.builders import NAN, fact_frame, trip, tuples
@@ -88,7 +88,8 @@ def ranges_by_task(arranged, *columns):
     return [row[1:] for row in tasks.agg(F.count("*"), *extremes).collect()]
 
 
-def test_every_favoured_column_rules_out_many_files(spark):
+def test_every_favoured_column_rules_out_many_files(spark, monkeypatch):
+    monkeypatch.setattr("farelake.operators.layout.MIN_TASKS", 64)
     pick = random.Random(0)
     rows = [
         trip(
@@ -101,7 +102,7 @@ def test_every_favoured_column_rules_out_many_files(spark):
     ]
     for row in pick.sample(rows, 600):
         row["tpep_pickup_datetime"] = datetime(pick.choice([2001, 2077]), 1, pick.randint(1, 31))
-    arranged = cluster_trips(fact_frame(spark, rows), 64 * ROWS_PER_FILE, BY_LOOKUP_COLUMNS)
+    arranged = cluster_trips(fact_frame(spark, rows), len(rows), BY_LOOKUP_COLUMNS)
     files = ranges_by_task(arranged, *BY_LOOKUP_COLUMNS)
     for index, wanted in enumerate([datetime(2025, 1, 3), 20, 240, 5]):
         hit = sum(file[1 + 2 * index] <= wanted <= file[2 + 2 * index] for file in files)

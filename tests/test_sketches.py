@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from farelake.runtime.frames import union_all
+from farelake.schemas import ROUTE
 from farelake.sketches.amounts import approx_fare_quantiles, estimate_quantiles, sketch_amounts
 from farelake.sketches.route_counts import (
     approx_distinct_routes,
@@ -17,8 +18,6 @@ from farelake.sketches.sample import DETAILS, STRATUM, draw_stratified, stratifi
 from farelake.sources.tables import read_trips
 from tests.builders import trip, trips_frame, tuples
 
-ROUTE = ("pickup_location_id", "dropoff_location_id")
-
 
 @pytest.fixture(params=["usual_data", "awkward_data", "empty_data"])
 def data_dir(request):
@@ -102,6 +101,14 @@ def test_each_stratum_gets_its_exact_share(spark, data_dir):
     assert all(row[-1] == sizes[row[:3]] / draws[row[:3]] for row in drawn)
 
 
+def test_weighted_shares_of_the_sample_are_close_to_the_true_ones(spark, usual_data):
+    conditions = ["day(pickup_datetime) < 16", "fare_amount > 17", "vendor_id = 2"]
+    shares = [f"sum(if({condition}, weight, 0)) / sum(weight)" for condition in conditions]
+    trips = read_trips(spark, usual_data).selectExpr("*", "1 AS weight")
+    estimated = stratified_trip_sample(spark, usual_data).selectExpr(*shares).first()
+    assert list(estimated) == pytest.approx(list(trips.selectExpr(*shares).first()), abs=0.06)
+
+
 def test_the_draw_depends_on_the_seed_and_not_on_the_partitioning(spark, awkward_data):
     def draw(partitions, seed):
         trips = read_trips(spark, awkward_data).repartition(partitions)

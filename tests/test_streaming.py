@@ -1,5 +1,7 @@
 """Streams give what the batch jobs give, across restarts and replayed batches."""
 
+import os
+import time
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import count
@@ -88,6 +90,24 @@ def test_enriched_trips_are_appended_once(spark, warehouse, deliver):
     assert_same_rows(models.read_enriched(warehouse), expected)
 
 
+def test_a_job_with_an_interval_keeps_taking_files_however_old(spark, warehouse, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    stream = trip_stream(spark, str(folder), files_per_batch=1)
+    query = models.start_enriching(warehouse, stream, every="100 milliseconds")
+    try:
+        for number, modified in enumerate([time.time(), 0], start=1):
+            pq.write_table(to_table([trip()]), tmp_path / "next")
+            os.utime(tmp_path / "next", (modified, modified))
+            (tmp_path / "next").rename(folder / f"{number}.parquet")
+            # The first wait may be ended by a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert query.isActive and models.read_enriched(warehouse).count() == number
+    finally:
+        query.stop()
+
+
 def test_the_daily_mart_takes_late_trips_and_a_replay(spark, warehouse, deliver, stop_after):
     first, second, third = thirds(ROWS)
     deliver(first, models.start_daily_revenue)
