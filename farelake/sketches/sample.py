@@ -20,18 +20,19 @@ DETAILS = (
     "total_amount",
 )
 
-# No task orders or emits many more rows of one stratum than this.
-SLICE_ROWS = 250_000
+# A task emits at most so many copies of one trip in a row.
+PIECE_ROWS = 250_000
 
 
 def draw_stratified(
-    trips: DataFrame, one_in: int = 100, seed: int = 0, slice_rows: int = SLICE_ROWS
+    trips: DataFrame, one_in: int = 100, seed: int = 0, piece_rows: int = PIECE_ROWS
 ) -> DataFrame:
     """Exactly ceil(n / one_in) of each stratum's n trips, each trip equally likely.
 
     The trips of a stratum are lined up by a seeded hash of their values, and drawn at even steps
     from a seeded start. The draw so depends on the rows alone, not on their order or their files,
-    and a trip with many copies is drawn in proportion. A large stratum is lined up in slices.
+    and a trip with many copies is drawn in proportion. The line is cut into sqrt(n) slices, so that
+    neither a slice nor the list of a stratum's slices is long.
     """
     strata = (
         trips.groupBy(*STRATUM)
@@ -45,7 +46,7 @@ def draw_stratified(
         return (
             join_null_safe(rows, strata, STRATUM)
             .withColumn("place", _seeded_hash(seed, DETAILS))
-            .withColumn("slice", F.pmod("place", F.ceil(F.col("size") / slice_rows)))
+            .withColumn("slice", F.pmod("place", F.ceil(F.sqrt("size"))))
         )
 
     through_slice = F.sum("count").over(Window.partitionBy(*STRATUM).orderBy("slice"))
@@ -67,7 +68,7 @@ def draw_stratified(
         .where("times > 0")
         .selectExpr(*STRATUM, "size / draws AS weight", *DETAILS, "times")
     )
-    return _repeat(drawn, slice_rows)
+    return _repeat(drawn, piece_rows)
 
 
 def _seeded_hash(seed: int, columns: tuple[str, ...]) -> Column:

@@ -112,7 +112,7 @@ def test_weighted_shares_of_the_sample_are_close_to_the_true_ones(spark, usual_d
 def test_the_draw_depends_on_the_seed_and_not_on_the_partitioning(spark, awkward_data):
     def draw(partitions, seed):
         trips = read_trips(spark, awkward_data).repartition(partitions)
-        return Counter(tuples(draw_stratified(trips, one_in=10, seed=seed, slice_rows=7)))
+        return Counter(tuples(draw_stratified(trips, one_in=10, seed=seed, piece_rows=7)))
 
     first, other_seed = draw(1, seed=1), draw(1, seed=2)
     assert first == draw(7, seed=1)
