@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not is_single_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_stand_in()
+
+
+@cache
+def _local_stand_in() -> str:
+    return tempfile.mkdtemp(prefix="farelake-")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -37,7 +44,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for a large table whose space is freed when the `with` block ends."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+    with storage.temporary_folder(spark, shared_folder(spark), f"farelake-{label}") as folder:
+        yield _write_and_read(rows, folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -32,7 +32,7 @@ PIECE = pa.schema(
 )
 
 
-def _resolve(url: str) -> tuple[fs.FileSystem, str]:
+def resolve(url: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a URL. It knows Hadoop's s3a under the name s3."""
     return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", url), safe="/:@"))
 
@@ -40,7 +40,7 @@ def _resolve(url: str) -> tuple[fs.FileSystem, str]:
 def open_url(url: str) -> BinaryIO:
     if url.startswith(WEB_SCHEMES):
         return urlopen(url, timeout=WEB_TIMEOUT_SECONDS)
-    system, path = _resolve(url)
+    system, path = resolve(url)
     return system.open_input_file(path)
 
 
@@ -88,7 +88,7 @@ class Transfer:
     def _list_parts(self, name: str) -> list[str]:
         if self.publisher.startswith(WEB_SCHEMES):
             return [""]
-        system, path = _resolve(f"{self.publisher}/{name}")
+        system, path = resolve(f"{self.publisher}/{name}")
         kind = system.get_file_info(path).type
         if kind == fs.FileType.NotFound:
             raise FileNotFoundError(path)
@@ -100,7 +100,7 @@ class Transfer:
     def _copy(self, name: str, part: str) -> int:
         """Copy one piece and count its rows. A cut-off copy has no footer and so is tried again."""
         piece = f"{name}/{part}" if part else name
-        system, incoming = _resolve(self.incoming)
+        system, incoming = resolve(self.incoming)
         unfinished = f"{incoming}/.{uuid.uuid4().hex}"
         with self.opener(f"{self.publisher}/{piece}") as reader:
             with system.open_output_stream(unfinished) as writer:
