@@ -1,5 +1,5 @@
 """The network that trips form between locations.
 
-One aggregation reduces the trips to a table of edges, whose size depends on the number of
-locations and not on the number of trips. All iteration happens on that table.
+One aggregation reduces the trips to a table of edges. All iteration is joins on that table; only
+a few sums leave the executors in each round.
 """

@@ -1,25 +1,33 @@
-"""Service districts: groups of locations within which trips tend to stay."""
+"""Service districts: groups of locations within which trips tend to stay.
+
+This is the Louvain method (Blondel et al., 2008) with many nodes moving at once. A *sweep* is one
+Spark plan that finds every node's best move and, from the same sums, the present modularity.
+"""
 
-from collections.abc import Iterable, Iterator
 from itertools import count
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.graph import louvain
-from farelake.graph.network import MAX_ARRAY_EDGES, Network, as_arrays
 from farelake.runtime.scratch import materialize
 from farelake.schemas import ROUTE
 from farelake.sources.tables import read_trips
 
-cloudpickle.register_pickle_by_value(louvain)
+# The search stops when no move and no merger raises modularity by more than this.
+MIN_GAIN = 1e-6
+
+# Where growing groups from single locations finds no division, so many random halves are tried.
+RANDOM_STARTS = 8
 
-SEARCHES = 16
 
-# The search by joins stops when no step raises modularity by more than this.
-MIN_GAIN = 1e-7
+class _Sweep(NamedTuple):
+    """`moves` has each node's `source`, `degree` and `label`, its best `new_label` and `gain`."""
+
+    moves: DataFrame
+    modularity: float
+    best_gain: float
+    best_node: int
 
 
 def undirected_edges(trips: DataFrame) -> DataFrame:
@@ -32,23 +40,23 @@ def undirected_edges(trips: DataFrame) -> DataFrame:
     )
 
 
-def find_communities(edges: DataFrame, max_array_edges: int = MAX_ARRAY_EDGES) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """Group the locations so that no single move and no merger raises modularity.
 
-    If the edges can be broadcast, tasks run differently seeded searches and the best one wins.
-    Otherwise one search runs as joins. A community is named after its smallest location.
+    A community is named after its smallest location.
     """
     edges = materialize(edges, "edges")
-    if network := as_arrays(edges, max_array_edges):
-        members = materialize(_best_of_searches(edges.sparkSession, network), "members")
-    else:
-        members = _search_by_joins(edges)
+    nodes = materialize(_degrees(edges), "nodes")
+    members = nodes.withColumn("label", F.col("source"))
+    if total := nodes.agg(F.sum("degree")).first()[0]:
+        members, modularity = _search(edges, members, total)
+        for seed in range(RANDOM_STARTS):
+            if modularity <= MIN_GAIN**2:
+                halves = nodes.withColumn("label", _lot(seed, 2))
+                members, modularity = _search(edges, halves, total)
     names = members.groupBy("label").agg(F.min("source").alias("community"))
-    return (
-        _degrees(edges)
-        .join(members, "source")
-        .join(names, "label")
-        .selectExpr("source AS location_id", "degree AS linked_trips", "community")
+    return members.join(names, "label").selectExpr(
+        "source AS location_id", "degree AS linked_trips", "community"
     )
 
 
@@ -56,108 +64,88 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source").agg(F.sum("weight").alias("degree"))
 
 
-def _best_of_searches(spark: SparkSession, network: Network) -> DataFrame:
-    shared = spark.sparkContext.broadcast(tuple(network))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, *edges = shared.value
-        for seed in (seed for batch in batches for seed in batch["id"].to_pylist()):
-            labels = louvain.search(*edges, seed)
-            columns = [[seed], [louvain.modularity(*edges, labels)], [ids], [labels]]
-            yield pa.record_batch(columns, ["seed", "modularity", "source", "label"])
-
-    schema = "seed bigint, modularity double, source array<bigint>, label array<bigint>"
-    return (
-        spark.range(SEARCHES if len(network.ids) else 0)
-        .mapInArrow(run, schema)
-        .orderBy(F.desc("modularity"), "seed")
-        .limit(1)
-        .selectExpr("inline(arrays_zip(source, label))")
-    )
+def _lot(seed: int, lots: int) -> Column:
+    return F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(lots))
 
 
-def _search_by_joins(edges: DataFrame) -> DataFrame:
-    """Louvain's two phases in turn: settle the locations, then settle whole groups as nodes."""
-    total = edges.agg(F.sum("weight")).first()[0]
-    shares = edges.withColumn("weight", F.col("weight") / total)
-    members = _each_alone(shares)
+def _search(edges: DataFrame, members: DataFrame, total: int) -> tuple[DataFrame, float]:
+    """Settle the locations, then whole groups as nodes, in turn until neither changes anything."""
     while True:
-        members = _settle(shares, members)
-        between_groups = materialize(_between_groups(shares, members), "groups")
-        apart = _each_alone(between_groups)
-        merged = _settle(between_groups, apart)
+        members, modularity = _settle(edges, members, total)
+        between_groups = materialize(_between_groups(edges, members), "groups")
+        apart = _degrees(between_groups).withColumn("label", F.col("source"))
+        merged, _ = _settle(between_groups, apart, total)
         if merged is apart:
-            return members
-        members = members.join(merged.toDF("label", "merged"), "label")
-        members = materialize(members.selectExpr("source", "merged AS label"), "members")
-
-
-def _each_alone(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("source", "source AS label").distinct()
+            return members, modularity
+        renamed = members.join(merged.selectExpr("source AS label", "label AS merged"), "label")
+        members = renamed.selectExpr("source", "degree", "merged AS label")
 
 
 def _between_groups(edges: DataFrame, members: DataFrame) -> DataFrame:
     """The network whose nodes are the groups. Weight inside a group becomes a loop."""
+    labels = members.select("source", "label")
     return (
-        edges.join(members.toDF("source", "source_label"), "source")
-        .join(members.toDF("target", "target_label"), "target")
+        edges.join(labels.toDF("source", "source_label"), "source")
+        .join(labels.toDF("target", "target_label"), "target")
         .groupBy(F.col("source_label").alias("source"), F.col("target_label").alias("target"))
         .agg(F.sum("weight").alias("weight"))
     )
 
 
-def _modularity(shares: DataFrame, members: DataFrame) -> float:
-    part = F.expr("sum(if(source = target, weight, 0)) - pow(sum(weight), 2) AS part")
-    parts = _between_groups(shares, members).groupBy("source").agg(part)
-    return parts.agg(F.sum("part")).first()[0]
-
-
-def _settle(shares: DataFrame, members: DataFrame) -> DataFrame:
+def _settle(edges: DataFrame, members: DataFrame, total: int) -> tuple[DataFrame, float]:
     """Move nodes until none gains by moving. Returns `members` itself if none did.
 
-    Moves made at the same time can undo each other. So only a share of them is tried, and a smaller
-    one whenever modularity fails to rise, down to the single best move, which always raises it.
+    Moves made at the same time can undo each other. Whenever modularity fails to rise, half as
+    many are tried, down to the single best move, which always raises it.
     """
-    reached = _modularity(shares, members)
-    for sweep in count():
-        moves = materialize(_best_moves(shares, members), "moves")
-        best = moves.orderBy(F.desc("gain"), "source").first()
-        if best is None:
-            return members
-        for halvings in count(1):
-            lot = F.pmod(F.xxhash64("source", F.lit(sweep)), F.lit(2**halvings))
-            chosen = moves.where((lot == 0) | (F.col("source") == best.source))
-            trial = members.join(chosen, "source", "left")
-            trial = trial.selectExpr("source", "coalesce(new_label, label) AS label")
-            trial = materialize(trial, "members")
-            if (modularity := _modularity(shares, trial)) > reached:
-                members, reached = trial, modularity
-                break
-
-
-def _best_moves(shares: DataFrame, members: DataFrame) -> DataFrame:
-    """For each node that would gain by changing its group alone, the best group and the gain."""
-    nodes = _degrees(shares).join(members, "source")
-    group_degrees = nodes.groupBy("label").agg(F.sum("degree")).toDF("new_label", "group_degree")
-    pull = "linked - degree * (group_degree - if(new_label = label, degree, 0))"
-    return (
-        shares.where("source != target")
-        .join(members.toDF("target", "new_label"), "target")
-        .select("source", "new_label", "weight")
-        .unionAll(members.selectExpr("source", "label", "0D"))
+    reached, lots = _sweep(edges, members, total), 1
+    for number in count():
+        if reached.best_gain <= MIN_GAIN:
+            return members, reached.modularity
+        drawn = (_lot(number, lots) == 0) & F.col("unopposed") & (F.col("gain") > MIN_GAIN)
+        moving = drawn | (F.col("source") == reached.best_node)
+        label = F.when(moving, F.col("new_label")).otherwise(F.col("label"))
+        trial = reached.moves.select("source", "degree", label.alias("label"))
+        tried = _sweep(edges, trial, total)
+        if tried.modularity > reached.modularity + MIN_GAIN / 2:
+            members, reached, lots = trial, tried, max(lots // 2, 1)
+        else:
+            lots *= 2
+
+
+def _sweep(edges: DataFrame, members: DataFrame, total: int) -> _Sweep:
+    """All sums are of whole numbers, so the order of adding never decides between two offers."""
+    groups = members.groupBy("label").agg(F.sum("degree")).toDF("new_label", "group_degree")
+    at_home = F.col("new_label") == F.col("label")
+    own_share = F.col("degree") / total
+    others = F.col("group_degree") - F.when(at_home, F.col("degree")).otherwise(0)
+    offers = (
+        edges.join(members.selectExpr("source AS target", "label AS new_label"), "target")
+        .selectExpr("source", "new_label", "weight", "source = target AS is_loop")
+        .unionAll(members.selectExpr("source", "label", "0L", "true"))
         .groupBy("source", "new_label")
-        .agg(F.sum("weight").alias("linked"))
-        .join(nodes, "source")
-        .join(group_degrees, "new_label")
-        # Rounding keeps the order of summation from deciding between equal offers.
-        .withColumn("pull", F.expr(f"round({pull}, 12)"))
-        .groupBy("source")
         .agg(
-            F.expr("max(struct(pull, new_label)).new_label AS new_label"),
-            F.expr("2 * (max(pull) - max(if(new_label = label, pull, NULL))) AS gain"),
+            F.expr("sum(if(is_loop, 0, weight)) AS linked"),
+            F.expr("sum(if(is_loop, weight, 0)) AS looped"),
         )
-        .where(F.col("gain") > MIN_GAIN)
+        .join(members, "source")
+        .join(groups, "new_label")
+        .withColumn("pull", (F.col("linked") - own_share * others) / total)
+    )
+    staying = F.max(F.when(at_home, F.col("pull")))
+    best = F.max(F.struct("pull", "group_degree", "new_label"))
+    # Two lone nodes that joined each other would only swap, so a lone node joins no lighter group.
+    is_alone = F.bool_or(at_home & (others == 0))
+    heavier = F.array(best["group_degree"], best["new_label"]) > F.array("degree", "label")
+    moves = offers.groupBy("source", "degree", "label").agg(
+        best["new_label"].alias("new_label"),
+        (2 * (best["pull"] - staying)).alias("gain"),
+        (heavier | ~is_alone).alias("unopposed"),
+        (staying + F.sum("looped") / total - own_share * own_share).alias("modularity"),
     )
+    moves = materialize(moves, "moves")
+    modularity, top = moves.agg(F.sum("modularity"), F.max(F.struct("gain", "source"))).first()
+    return _Sweep(moves, modularity, *top)
 
 
 def location_communities(spark: SparkSession, data_dir: str) -> DataFrame:

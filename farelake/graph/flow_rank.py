@@ -2,15 +2,19 @@
 
 What reaches a location without departures is spread evenly, just as restarts are. Dropping it and
 scaling the scores at the end gives the same result, without a global sum in every step.
+
+Plain steps can need some 170 joins. So after every few of them, the scores jump to the mixture of
+those steps that would move least in the next one (reduced rank extrapolation).
 """
 
+import math
+from itertools import product
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.trips import has_route
-from farelake.graph.network import MAX_ARRAY_EDGES, Network, as_arrays
-from farelake.runtime.frames import small_frame
 from farelake.runtime.scratch import materialize
 from farelake.schemas import ROUTE
 from farelake.sources.tables import read_trips
@@ -21,19 +25,13 @@ DAMPING = 0.85
 TOLERANCE = 1e-12
 
 # So many steps run as one Spark plan before the scores are stored and checked.
-STEPS_PER_CHECK = 4
+STEPS_PER_ROUND = 8
 
 
 def rank_locations(
-    trips: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = TOLERANCE,
-    max_array_edges: int = MAX_ARRAY_EDGES,
+    trips: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """Each location's trips out and in, and its PageRank with edges weighted by trips.
-
-    The steps are array operations if the network is small enough, and joins otherwise.
-    """
+    """Each location's trips out and in, and its PageRank with edges weighted by trips."""
     edges = trips.where(has_route()).groupBy(*ROUTE).count().toDF("source", "target", "trips")
     edges = materialize(edges, "edges")
     both_ends = "stack(2, source, trips, 0L, target, 0L, trips) AS (location_id, sent, got)"
@@ -42,50 +40,56 @@ def rank_locations(
         .groupBy("location_id")
         .agg(F.sum("sent").alias("trips_out"), F.sum("got").alias("trips_in"))
     )
-    if network := as_arrays(edges, max_array_edges):
-        found = zip(network.ids, _iterate_on_arrays(network, damping, tolerance), strict=True)
-        scores = small_frame(trips.sparkSession, found, "location_id bigint, score double")
-    else:
-        scores = _iterate_by_joins(edges, locations, damping, tolerance)
-    return locations.join(scores, "location_id")
-
-
-def _iterate_on_arrays(network: Network, damping: float, tolerance: float) -> np.ndarray:
-    ids, sources, targets, trips = network
-    shares = trips / np.bincount(sources, trips)[sources]
-    previous, scores = np.zeros(len(ids)), np.ones(len(ids))
-    while np.abs(scores - previous).sum() > tolerance * scores.sum():
-        received = np.bincount(targets, scores[sources] * shares, len(ids))
-        previous, scores = scores, received * damping + (1 - damping)
-    return scores / scores.sum()
-
-
-def _iterate_by_joins(
-    edges: DataFrame, locations: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
     # A link without weight from each location to itself keeps those that nobody travels to.
     links = (
         edges.join(locations.withColumnRenamed("location_id", "source"), "source")
         .selectExpr("source AS location_id", "target", "trips / trips_out AS share")
         .unionAll(locations.selectExpr("location_id", "location_id", "0D"))
     )
-    links = materialize(links, "links")
-    scores = locations.selectExpr("location_id", "1D AS score")
+    scores = _iterate(materialize(links, "links"), damping, tolerance)
+    return locations.join(scores, "location_id")
+
+
+def _iterate(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    changes = [f"(score_{step + 1} - score_{step})" for step in range(STEPS_PER_ROUND)]
+    products = [f"sum({left} * {right})" for left, right in product(changes, repeat=2)]
+    last = f"score_{STEPS_PER_ROUND}"
+    scores = links.where("share = 0").selectExpr("location_id", "1D AS score_0")
+    moved_before, jumps_help = math.inf, True
     while True:
-        for _ in range(STEPS_PER_CHECK):
-            scores = (
-                links.join(scores, "location_id")
-                .groupBy("target")
-                .agg(
-                    (F.expr("sum(score * share)") * damping + (1 - damping)).alias("score"),
-                    F.expr("max(if(location_id = target, score, NULL)) AS previous"),
-                )
-                .withColumnRenamed("target", "location_id")
-            )
-        scores = materialize(scores, "scores")
-        total, moved = scores.selectExpr("sum(score)", "sum(abs(score - previous))").first()
-        if moved <= tolerance * total:
-            return scores.select("location_id", (F.col("score") / total).alias("score"))
+        steps = materialize(_take_steps(links, scores, damping), "scores")
+        sums = steps.selectExpr(f"sum({last})", f"sum(abs({changes[-1]}))", *products).first()
+        total, moved, *gram = sums
+        if total is None or moved <= tolerance * total:
+            return steps.select("location_id", (F.col(last) / total).alias("score"))
+        # Plain steps are sure to converge at this rate. Jumps go on only while they keep up.
+        jumps_help &= moved <= moved_before * damping**STEPS_PER_ROUND
+        start = _best_mixture(np.reshape(gram, (STEPS_PER_ROUND, -1))) if jumps_help else last
+        scores, moved_before = steps.selectExpr("location_id", f"{start} AS score_0"), moved
+
+
+def _take_steps(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+    """Add a column of scores for each step. The links without weight carry the earlier ones."""
+    for step in range(STEPS_PER_ROUND):
+        earlier = (f"max(if(share = 0, {name}, NULL)) AS {name}" for name in scores.columns[1:])
+        received = F.expr(f"sum(score_{step} * share)") * damping + (1 - damping)
+        scores = (
+            links.join(scores, "location_id")
+            .groupBy(F.col("target").alias("location_id"))
+            .agg(*map(F.expr, earlier), received.alias(f"score_{step + 1}"))
+        )
+    return scores
+
+
+def _best_mixture(gram: np.ndarray) -> str:
+    """SQL for the mean of the steps whose weights make the same mean of their changes shortest."""
+    scales = 1 / np.sqrt(gram.diagonal())
+    balanced = gram * np.outer(scales, scales) + 1e-14 * np.eye(len(gram))
+    weights = scales * np.linalg.solve(balanced, scales)
+    weights /= weights.sum()
+    last = f"score_{len(weights)}"
+    terms = (f"{weight!r}D * (score_{n} - {last})" for n, weight in enumerate(weights.tolist(), 1))
+    return f"{last} + ({' + '.join(terms)})"
 
 
 def location_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

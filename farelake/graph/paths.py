@@ -1,15 +1,10 @@
 """The fastest chain of observed routes between any two locations."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.trips import duration_micros
 from farelake.functions.wallclock import SECOND
-from farelake.graph.network import MAX_ARRAY_EDGES, Network, as_arrays
 from farelake.operators.order_statistics import at_share, values_at
 from farelake.runtime.scratch import materialize
 from farelake.schemas import ROUTE
@@ -34,56 +29,36 @@ def observed_legs(trips: DataFrame, min_trips: int = MIN_LEG_TRIPS) -> DataFrame
     )
 
 
-def fastest_paths(legs: DataFrame, max_array_edges: int = MAX_ARRAY_EDGES) -> DataFrame:
+def fastest_paths(legs: DataFrame) -> DataFrame:
     """For each reachable pair: the least total time, the fewest legs at that time and its own leg.
 
-    If the legs can be broadcast, the origins are divided among tasks. Otherwise all paths are
-    extended together, by one join per leg.
+    This is Bellman-Ford from all origins at once. Each round is one join, which extends by one leg
+    only the paths that the round before improved.
     """
-    legs = materialize(legs, "legs")
-    network = as_arrays(legs, max_array_edges)
-    paths = _search_by_origin(legs.sparkSession, network) if network else _extend_by_joins(legs)
-    return paths.join(legs, PAIR, "left")
-
-
-def _search_by_origin(spark: SparkSession, network: Network) -> DataFrame:
-    """Bellman-Ford for each origin. The step that last improves a path is its number of legs."""
-    shared = spark.sparkContext.broadcast(tuple(network))
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sources, targets, leg_seconds = shared.value
-        for origin in (index for batch in batches for index in batch["id"].to_pylist()):
-            best = np.full(len(ids), np.iinfo(np.int64).max)
-            legs = np.zeros(len(ids), np.int32)
-            best[origin] = 0
-            improved, length = best == 0, 0
-            while improved.any():
-                onward, before = improved[sources], best.copy()
-                np.minimum.at(best, targets[onward], before[sources[onward]] + leg_seconds[onward])
-                improved, length = best < before, length + 1
-                legs[improved] = length
-            found = legs > 0
-            columns = [np.full(found.sum(), ids[origin]), ids[found], best[found], legs[found]]
-            yield pa.record_batch(columns, [*PAIR, "path_seconds", "legs"])
-
-    schema = "from_location_id bigint, to_location_id bigint, path_seconds bigint, legs int"
-    return spark.range(len(network.ids)).mapInArrow(search, schema)
-
-
-def _extend_by_joins(legs: DataFrame) -> DataFrame:
-    """Bellman-Ford from all origins at once. Only the paths that just improved are extended."""
-    paths = legs.selectExpr(*PAIR, "direct_seconds AS path_seconds", "1 AS legs")
-    onward = legs.toDF("to_location_id", "next_location_id", "direct_seconds")
+    paths = materialize(
+        legs.selectExpr(*PAIR, "direct_seconds AS path_seconds", "1 AS legs", "direct_seconds"),
+        "legs",
+    )
+    onward = paths.select(*PAIR, "path_seconds").toDF("to_location_id", "next_id", "leg_seconds")
     length = 1
     while not (improved := paths.where(F.col("legs") == length)).isEmpty():
+        length += 1
         longer = (
             improved.join(onward, "to_location_id")
-            .where("from_location_id != next_location_id")
-            .selectExpr(PAIR[0], "next_location_id", "path_seconds + direct_seconds", "legs + 1")
+            .where("from_location_id != next_id")
+            .selectExpr(PAIR[0], "next_id", "path_seconds + leg_seconds", "NULL", "NULL")
+        )
+        known_is_best = F.expr("min(path_seconds) = min(nvl2(legs, path_seconds, NULL))")
+        best = (
+            paths.unionAll(longer)
+            .groupBy(*PAIR)
+            .agg(
+                F.min("path_seconds").alias("path_seconds"),
+                F.when(known_is_best, F.min("legs")).otherwise(length).alias("legs"),
+                F.min("direct_seconds").alias("direct_seconds"),
+            )
         )
-        best = F.min(F.struct("path_seconds", "legs")).alias("best")
-        paths = paths.unionAll(longer).groupBy(*PAIR).agg(best).select(*PAIR, "best.*")
-        paths, length = materialize(paths, "paths"), length + 1
+        paths = materialize(best, "paths")
     return paths
 
 

@@ -1,4 +1,4 @@
-"""The network jobs against brute force, both on arrays and as joins."""
+"""The network jobs against brute force."""
 
 import math
 import random
@@ -10,14 +10,12 @@ import pytest
 
 from farelake.graph.communities import find_communities, location_communities, undirected_edges
 from farelake.graph.flow_rank import location_flow_rank, rank_locations
-from farelake.graph.network import MAX_ARRAY_EDGES
 from farelake.graph.paths import fastest_location_paths, fastest_paths, observed_legs
 from farelake.runtime.frames import small_frame
 from farelake.schemas import ROUTE
 from farelake.sources.tables import read_trips
 from tests.builders import trip, trips_frame, tuples
 
-BOTH_WAYS = pytest.mark.parametrize("limit", [MAX_ARRAY_EDGES, 0], ids=["arrays", "joins"])
 LEGS = "from_location_id bigint, to_location_id bigint, direct_seconds bigint"
 
 
@@ -38,12 +36,15 @@ def assert_ranks_solve_their_equations(trips, ranks, error):
     assert [row[3] for row in found] == pytest.approx(expected, abs=error)
 
 
-@BOTH_WAYS
-def test_ranks_with_loops_dead_ends_and_unvisited_locations(spark, limit):
+def test_ranks_with_loops_dead_ends_and_unvisited_locations(spark):
     routes = [(1, 2), (1, 2), (1, 1), (2, 1), (2, -3), (4, 2), (1, -3), (None, 1), (5, None)]
     trips = travelled(spark, routes)
-    ranks = rank_locations(trips, tolerance=1e-8, max_array_edges=limit)
-    assert_ranks_solve_their_equations(trips, ranks, 1e-7)
+    assert_ranks_solve_their_equations(trips, rank_locations(trips), 1e-11)
+
+
+def test_ranks_of_a_cycle_on_which_plain_steps_are_slowest(spark):
+    trips = travelled(spark, [(1, 2), (2, 3), (3, 1), (4, 1), (5, 4)])
+    assert_ranks_solve_their_equations(trips, rank_locations(trips), 1e-11)
 
 
 @pytest.mark.parametrize("data", ["usual_data", "awkward_data"])
@@ -63,8 +64,7 @@ def test_a_leg_takes_the_lower_median_of_whole_seconds(spark):
     assert tuples(observed_legs(trips_frame(spark, rows))) == [(1, 2, 9)]
 
 
-@BOTH_WAYS
-def test_paths_equal_floyd_warshall(spark, limit):
+def test_paths_equal_floyd_warshall(spark):
     pick = random.Random(1)
     legs = {tuple(pick.sample(range(-3, 12), 2)): pick.randint(1, 4) for _ in range(40)}
     legs |= {(50, 51): 1, (51, 52): 1, (50, 52): 2}
@@ -74,7 +74,7 @@ def test_paths_equal_floyd_warshall(spark, limit):
         best[a, b] = min(best[a, b], tuple(np.add(best[a, via], best[via, b])))
 
     frame = small_frame(spark, [(*leg, seconds) for leg, seconds in legs.items()], LEGS)
-    assert sorted(tuples(fastest_paths(frame, limit))) == sorted(
+    assert sorted(tuples(fastest_paths(frame))) == sorted(
         (a, b, *path, legs.get((a, b)))
         for (a, b), path in best.items()
         if a != b and path[0] < math.inf
@@ -100,12 +100,11 @@ def assert_local_optimum(edges, found):
     assert modularity(labels) > 0
 
 
-@BOTH_WAYS
-def test_loosely_linked_cliques_become_communities(spark, limit):
+def test_loosely_linked_cliques_become_communities(spark):
     cliques = [pair for first in (10, 20, 30) for pair in combinations(range(first, first + 4), 2)]
     routes = cliques * 2 + [(10, 20), (30, 21), (5, 33), (7, 7), (None, 10)]
     edges = undirected_edges(travelled(spark, routes))
-    found = sorted(tuples(find_communities(edges, limit)))
+    found = sorted(tuples(find_communities(edges)))
     assert [row[2] for row in found] == [5] + [10] * 4 + [20] * 4 + [5] * 4
     assert_local_optimum(tuples(edges), found)
 
