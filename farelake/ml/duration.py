@@ -14,7 +14,7 @@ from farelake.functions.missing import is_finite
 from farelake.functions.numbers import clamp, value_band
 from farelake.functions.trips import has_route, is_weekend, pickup_hour
 from farelake.ml.holdout import hold_out, latest_month, without_prediction
-from farelake.ml.linear import LOCATION_SLOTS, Category, Features, Weights
+from farelake.ml.linear import Features, Weights
 from farelake.schemas import ROUTE
 from farelake.sources.tables import read_fact, read_trips
 
@@ -33,16 +33,16 @@ def _features() -> Features:
         for index, (low, high) in enumerate(pairwise(DISTANCE_KNOTS))
     }
     categories = {
-        "origin": Category(F.col("pickup_location_id"), LOCATION_SLOTS),
-        "destination": Category(F.col("dropoff_location_id"), LOCATION_SLOTS),
-        "traffic_hour": Category(pickup_hour() + is_weekend().cast("int") * 24, 48),
+        "origin": F.col("pickup_location_id"),
+        "destination": F.col("dropoff_location_id"),
+        "traffic_hour": pickup_hour() + is_weekend().cast("int") * 24,
     }
     return Features(categories, stretches)
 
 
 def fit_duration_model(trips: DataFrame) -> Weights | None:
     """Learn from enriched trips with a positive duration; None if there are none."""
-    solver = LinearRegression(solver="normal", regParam=RIDGE)
+    solver = LinearRegression(regParam=RIDGE)
     similar_distance = value_band("trip_distance", resolution=8)
     return _features().fit(solver, trips, F.log("trip_duration_minutes"), similar_distance)
 
@@ -51,8 +51,9 @@ def predict_minutes(model: Weights | None, trips: DataFrame) -> DataFrame:
     """Add `predicted_minutes` to trips that have a pickup, a route and a distance."""
     if model is None:
         return without_prediction(trips, "predicted_minutes")
-    minutes = F.exp(_features().score(model))
-    return trips.withColumn("predicted_minutes", clamp(minutes, *PLAUSIBLE_MINUTES))
+    logarithms = _features().with_score(model, trips, "predicted_minutes")
+    minutes = clamp(F.exp("predicted_minutes"), *PLAUSIBLE_MINUTES)
+    return logarithms.withColumn("predicted_minutes", minutes)
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Each location's daily pickups, a week ahead.
 
 One location's daily count is noisy, but the city's total and the location's share of it are steady.
-The total is forecast by the median of the same weekday in recent weeks, which a holiday or a
-missing file does not move. The share is an average that favours recent days.
+The total is forecast by a weighted median of the same weekday, which a holiday or a missing file
+does not move, and the share by a weighted average. Both use all history and favour recent days.
 """
 
 import calendar
@@ -17,7 +17,7 @@ from farelake.months import Month
 from farelake.runtime.scratch import materialize
 from farelake.sources.tables import read_fact, read_trips
 
-LEVEL_WEEKS = 5
+LEVEL_HALF_LIFE_DAYS = 21
 SHARE_HALF_LIFE_DAYS = 90
 
 # A location's own weekday pattern is half believed once this many trips were expected on that day.
@@ -38,6 +38,8 @@ def forecast_week(trips: DataFrame, week_start: date) -> DataFrame:
         F.expr("sum(if(day = weekday - 7, trips, 0)) AS week_before_trips"),
     )
     history = daily.where("day < 0")
+    latest_day = history.agg(F.max("day")).first()[0] or 0
+    history = history.withColumn("age", latest_day - F.col("day"))
     return (
         _location_shares(history)
         .join(_city_levels(history), "weekday", "left")
@@ -54,18 +56,22 @@ def forecast_week(trips: DataFrame, week_start: date) -> DataFrame:
 
 
 def _city_levels(history: DataFrame) -> DataFrame:
+    """A day weighs as much as its trips, so the stray ones of a missing month hardly count."""
+    days = history.groupBy("weekday", "age").agg(F.sum("trips").alias("trips"))
+    weight = F.sum(F.col("trips") * F.pow(0.5, F.col("age") / LEVEL_HALF_LIFE_DAYS))
+    weekday = Window.partitionBy("weekday")
+    in_upper_half = 2 * weight.over(weekday.orderBy("trips")) >= weight.over(weekday)
     return (
-        history.where(F.col("day") >= -7 * LEVEL_WEEKS)
-        .groupBy("weekday", "day")
-        .agg(F.sum("trips").alias("trips"))
+        days.withColumn("in_upper_half", in_upper_half)
+        .where("in_upper_half")
         .groupBy("weekday")
-        .agg(F.median("trips").alias("level"))
+        .agg(F.min("trips").alias("level"))
     )
 
 
 def _location_shares(history: DataFrame) -> DataFrame:
     """Seven rows for each location, with its expected share of the city's trips on that weekday."""
-    faded = F.col("trips") * F.pow(2.0, F.col("day") / SHARE_HALF_LIFE_DAYS)
+    faded = F.col("trips") * F.pow(0.5, F.col("age") / SHARE_HALF_LIFE_DAYS)
     by_weekday = (F.sum(F.when(F.col("weekday") == day, faded).otherwise(0)) for day in range(7))
     weekday = Window.partitionBy("weekday")
     usual_share = F.try_divide("all_week", F.sum("all_week").over(weekday))

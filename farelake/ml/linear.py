@@ -1,10 +1,11 @@
-"""Linear models that MLlib fits and plain column expressions apply.
+"""Linear models that MLlib fits and plain joins and column expressions apply.
 
 A fitted model is just its weights. Scoring with them needs no vectors and stays in generated code.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
@@ -12,42 +13,35 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import join_null_safe
 from farelake.operators.measures import trip_count
+from farelake.runtime.frames import MAX_BROADCAST_ROWS, collect_bounded, small_frame
 from farelake.runtime.scratch import materialize
 
-# Enough for every location of the city to have a weight of its own.
-LOCATION_SLOTS = 271
 
+class Levels(NamedTuple):
+    """A weight for each value of a category that training saw, null included.
 
-class Category(NamedTuple):
-    """A whole-number feature with one weight per slot and one for null.
-
-    Values wrap around the slots, so the model's size is fixed and no value is ever unknown to it.
+    Any other value gets the `neutral` weight, which is that of the average training row.
     """
 
-    value: Column
-    slots: int
-
-    @property
-    def width(self) -> int:
-        return self.slots + 1
-
-    def slot(self) -> Column:
-        return F.coalesce(F.pmod(self.value, F.lit(self.slots)), F.lit(self.slots)).cast("int")
+    weights: Mapping[int | None, float]
+    neutral: float
 
 
 class Weights(NamedTuple):
-    """A fitted model, with its coefficients in the order of its `Features`."""
+    """A fitted model, with the coefficients of its numbers in the order of its `Features`."""
 
     intercept: float
+    categories: Mapping[str, Levels]
     coefficients: Sequence[float]
 
 
 @dataclass(frozen=True)
 class Features:
-    """The inputs of a linear model, by name."""
+    """The inputs of a linear model, by name. Categories are whole numbers."""
 
-    categories: Mapping[str, Category]
+    categories: Mapping[str, Column]
     numbers: Mapping[str, Column] = field(default_factory=dict)
 
     def fit(
@@ -58,32 +52,57 @@ class Features:
         Rows that share all categories and the value of `keep_apart` are averaged into one weighted
         example first. The solver's passes then stop growing with the number of trips.
         """
-        slots = [category.slot().alias(name) for name, category in self.categories.items()]
+        keys = [value.cast("bigint").alias(name) for name, value in self.categories.items()]
         averaged = {**self.numbers, "label": label}
         means = [F.avg(value).alias(name) for name, value in averaged.items()]
-        examples = rows.groupBy(*slots, keep_apart.alias("apart")).agg(trip_count("weight"), *means)
+        examples = rows.groupBy(*keys, keep_apart.alias("apart")).agg(trip_count("weight"), *means)
         examples = materialize(examples, "examples")
-        if examples.isEmpty():
+        seen = self._count_values(examples)
+        if not any(seen.values()):
             return None
-        model = estimator.setWeightCol("weight").fit(self._with_vectors(examples))
-        return Weights(model.intercept, model.coefficients.toArray().tolist())
-
-    def score(self, weights: Weights) -> Column:
-        """The weighted sum of the features."""
-        total, remaining = F.lit(weights.intercept), iter(weights.coefficients)
-        for category in self.categories.values():
-            own = ", ".join(f"{next(remaining)!r}D" for _ in range(category.width))
-            total += F.expr(f"array({own})")[category.slot()]
-        for number in self.numbers.values():
-            total += number * next(remaining)
-        return total
-
-    def _with_vectors(self, examples: DataFrame) -> DataFrame:
-        # Declaring each category's width fixes the order of the weights and spares a pass.
-        for name, category in self.categories.items():
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": category.width}}
-            examples = examples.withMetadata(name, nominal)
-        one_hot = [f"{name}_one_hot" for name in self.categories]
-        encoder = OneHotEncoder(inputCols=list(self.categories), outputCols=one_hot, dropLast=False)
+        model = estimator.setWeightCol("weight").fit(self._with_vectors(examples, seen))
+        remaining, categories = iter(model.coefficients.toArray().tolist()), {}
+        for name, counts in seen.items():
+            own = {value: next(remaining) for value in counts}
+            categories[name] = Levels(own, fmean(own.values(), counts.values()))
+        return Weights(model.intercept, categories, list(remaining))
+
+    def with_score(self, weights: Weights, rows: DataFrame, column: str) -> DataFrame:
+        """Add the weighted sum of the features as `column`."""
+        scored, total = rows, F.lit(weights.intercept)
+        for name, levels in weights.categories.items():
+            scored = _look_up(scored, self.categories[name], levels.weights, f"_{name}_weight")
+            total += F.coalesce(f"_{name}_weight", F.lit(levels.neutral))
+        for number, coefficient in zip(self.numbers.values(), weights.coefficients, strict=True):
+            total += number * coefficient
+        return scored.select(*rows.columns, total.alias(column))
+
+    def _count_values(self, examples: DataFrame) -> dict[str, dict[int | None, int]]:
+        """The rows with each value of each category. Too many values are an error, not a cut."""
+        values = examples.unpivot("weight", list(self.categories), "name", "value")
+        counts = values.groupBy("name", "value").agg(F.sum("weight"))
+        seen: dict[str, dict[int | None, int]] = {name: {} for name in self.categories}
+        for name, value, count in sorted(collect_bounded(counts, MAX_BROADCAST_ROWS), key=str):
+            seen[name][value] = count
+        return seen
+
+    def _with_vectors(self, examples: DataFrame, seen: Mapping[str, Mapping]) -> DataFrame:
+        # Declaring each category's width fixes the order of the weights and spares a pass. The
+        # encoder drops the last place, which no value has.
+        for name, values in seen.items():
+            places = {value: float(place) for place, value in enumerate(values)}
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(places) + 1}}
+            examples = _look_up(examples, F.col(name), places, f"{name}_place")
+            examples = examples.withMetadata(f"{name}_place", nominal)
+        one_hot = [f"{name}_one_hot" for name in seen]
+        encoder = OneHotEncoder(inputCols=[f"{name}_place" for name in seen], outputCols=one_hot)
         assembler = VectorAssembler(inputCols=[*one_hot, *self.numbers], outputCol="features")
         return assembler.transform(encoder.fit(examples).transform(examples))
+
+
+def _look_up(
+    rows: DataFrame, key: Column, table: Mapping[int | None, float], column: str
+) -> DataFrame:
+    listed = small_frame(rows.sparkSession, table.items(), f"_key bigint, {column} double")
+    keyed = rows.withColumn("_key", key.cast("bigint"))
+    return join_null_safe(keyed, F.broadcast(listed), ["_key"], "left").drop("_key")

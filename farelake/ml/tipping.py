@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelake.functions.numbers import value_band
 from farelake.functions.trips import pickup_hour
 from farelake.ml.holdout import hold_out, latest_month, without_prediction
-from farelake.ml.linear import LOCATION_SLOTS, Category, Features, Weights
+from farelake.ml.linear import Features, Weights
 from farelake.schemas import ROUTE
 from farelake.sources.tables import read_fact, read_trips
 
@@ -23,12 +23,12 @@ RIDGE = 0.02
 def _features() -> Features:
     return Features(
         {
-            "vendor": Category(F.col("vendor_id"), 16),
-            "hour": Category(pickup_hour(), 24),
-            "origin": Category(F.col("pickup_location_id"), LOCATION_SLOTS),
-            "destination": Category(F.col("dropoff_location_id"), LOCATION_SLOTS),
-            "distance_band": Category(value_band("trip_distance", resolution=3), 48),
-            "fare_band": Category(value_band("fare_amount", resolution=6), 72),
+            "vendor": F.col("vendor_id"),
+            "hour": pickup_hour(),
+            "origin": F.col("pickup_location_id"),
+            "destination": F.col("dropoff_location_id"),
+            "distance_band": value_band("trip_distance", resolution=3),
+            "fare_band": value_band("fare_amount", resolution=6),
         }
     )
 
@@ -44,7 +44,8 @@ def score_tipping(model: Weights | None, trips: DataFrame) -> DataFrame:
     """Add `tip_probability` to trips with the `INPUTS` columns, any of which may be null."""
     if model is None:
         return without_prediction(trips, "tip_probability")
-    return trips.withColumn("tip_probability", 1 / (1 + F.exp(-_features().score(model))))
+    log_odds = _features().with_score(model, trips, "tip_probability")
+    return log_odds.withColumn("tip_probability", 1 / (1 + F.exp(-F.col("tip_probability"))))
 
 
 def predict_tipping(spark: SparkSession, data_dir: str) -> DataFrame:

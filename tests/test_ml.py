@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake.ml.anomalies import score_anomalies, trip_anomaly_scores
-from farelake.ml.duration import predict_trip_duration
+from farelake.ml.duration import fit_duration_model, predict_minutes, predict_trip_duration
 from farelake.ml.fare import predict_fare
 from farelake.ml.forecast import forecast_location_demand, forecast_week
 from farelake.ml.profiles import cluster_location_profiles, cluster_profiles, hourly_profiles
@@ -79,6 +79,24 @@ def test_no_trips_give_no_rows(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []
 
 
+def test_every_seen_location_has_its_own_weight_and_unseen_ones_a_neutral_one(spark):
+    minutes = {10: 4, 11: 16, 10 + 271 * 2**40: 64}
+    seen = [trip(minutes=length, pulocationid=place) for place, length in minutes.items()]
+    asked = trips_frame(spark, [trip(pulocationid=place) for place in (*minutes, 281, 282)])
+    found = predict_minutes(fit_duration_model(trips_frame(spark, seen)), asked)
+    expected = minutes | {281: 16, 282: 16}
+    assert dict(tuples(found, "pickup_location_id", "predicted_minutes")) == pytest.approx(
+        expected, rel=0.01
+    )
+
+
+def test_a_missing_month_does_not_empty_the_forecast(spark):
+    january = [trip(datetime(2025, 1, day)) for day in range(1, 32) for _ in range(20)]
+    strays = [trip(datetime(2025, 2, day)) for day in range(1, 29)]
+    found = forecast_week(trips_frame(spark, january + strays), date(2025, 3, 25))
+    assert [row.forecast_trips for row in found.collect()] == pytest.approx([20] * 7)
+
+
 def test_the_forecast_beats_the_week_before(spark, usual_data):
     found = to_pandas(forecast_location_demand(spark, usual_data))
     assert set(found.groupby("pickup_location_id").size()) == {7}
