@@ -5,15 +5,29 @@ from pyspark.sql import functions as F
 
 from farelake.functions.missing import as_column, is_finite
 
+# Below this an amount times 100 is within a thousandth of a cent, and ten of them fit 64 bits.
+ORDINARY_AMOUNT = 1e10
+
+
+def exact_cents(amount: Column | str) -> Column:
+    """The nearest whole cent as a decimal; null unless the amount is finite and below 10 ** 31.
+
+    An amount counts as the number that it prints as, and halves go away from zero. So 10.075 is
+    1008 cents, although the double that stands for it is a little less.
+    """
+    return (as_column(amount).try_cast("decimal(33, 2)") * 100).cast("decimal(33, 0)")
+
 
 def cents(amount: Column | str) -> Column:
-    """The nearest whole cent, halves away from zero; null unless the amount is finite.
+    """`exact_cents` as a 64-bit number, which stops at its limits; null unless finite.
 
-    `round` gives the same, but builds a decimal object for every value.
+    Only an amount that is nearly half a cent pays for a decimal object.
     """
     amount = as_column(amount)
-    size = F.floor(F.abs(amount) * 100 + 0.5)
-    return F.when(is_finite(amount), size * F.signum(amount).cast("bigint"))
+    scaled = amount * 100
+    doubtful = (F.abs(scaled - F.rint(scaled)) > 0.49) & (F.abs(amount) < ORDINARY_AMOUNT)
+    nearest = F.when(doubtful, exact_cents(amount).cast("bigint")).otherwise(F.floor(scaled + 0.5))
+    return F.when(is_finite(amount), nearest)
 
 
 def value_band(value: Column | str, resolution: int) -> Column:

@@ -1,12 +1,13 @@
 """How well each meter vendor reports: totals that add up, plausible trips and no silences."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.numbers import cents
+from farelake.functions.numbers import ORDINARY_AMOUNT, cents, exact_cents
 from farelake.functions.trips import duration_micros, speed_mph
 from farelake.functions.wallclock import HOUR, floor_to, in_stored_month, micros_between, to_micros
 from farelake.operators.measures import trip_count
@@ -34,17 +35,22 @@ MAX_SILENT_HOURS = 6
 
 def audit_totals(fact: DataFrame) -> DataFrame:
     """By month and vendor: the totals that lie above or below their charges, and by how much."""
-    charged = reduce(add, (F.coalesce(cents(name), F.lit(0)) for name in CHARGES))
+
+    def gap(in_cents: Callable[[str], Column]) -> Column:
+        charges = (F.coalesce(in_cents(name), F.lit(0)) for name in CHARGES)
+        return in_cents("total_amount") - reduce(add, charges)
+
+    is_ordinary = F.greatest(*map(F.abs, ("total_amount", *CHARGES))) < ORDINARY_AMOUNT
     return (
-        fact.withColumn("gap", cents("total_amount") - charged)
+        fact.withColumn("gap", F.when(is_ordinary, gap(cents)).otherwise(gap(exact_cents)))
         .groupBy(*STORED_MONTH, F.col("vendorid").alias("vendor_id"))
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr("count_if(gap IS NULL) AS no_total_rows"),
             F.expr("count_if(gap > 0) AS over_rows"),
             F.expr("count_if(gap < 0) AS under_rows"),
-            F.expr("sum(greatest(gap, 0)) AS over_cents"),
-            F.expr("sum(greatest(-gap, 0)) AS under_cents"),
+            F.expr("try_cast(sum(greatest(gap, 0)) AS bigint) AS over_cents"),
+            F.expr("try_cast(sum(greatest(-gap, 0)) AS bigint) AS under_cents"),
         )
     )
 
