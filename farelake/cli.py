@@ -8,9 +8,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.models.marts import open_warehouse
 from farelake.months import Month
 from farelake.operators.conform import null_out_nans
-from farelake.plans import csv_load, load, migrate, reissue, transform
+from farelake.operators.layout import cluster_for_lookups, cluster_trips
+from farelake.plans import csv_backfill, csv_load, database_sync, load, migrate, reissue, transform
 from farelake.quality.gate import gate_report
 from farelake.reports import REPORTS
 from farelake.runtime.session import build_session
@@ -19,6 +21,7 @@ from farelake.sources import bulk_csv, fetch, jdbc
 from farelake.sources.monthly_files import MonthlyFiles, schema_drift
 from farelake.streaming import dedupe, demand, file_loads, models, refunds, spells
 from farelake.streaming.runner import finish, trip_stream
+from farelake.warehouse import compaction
 from farelake.warehouse.catalog import Warehouse
 from farelake.warehouse.fact import scan_trips
 
@@ -33,6 +36,8 @@ STREAMS = {
     "refunds": [refunds.start_matching_refunds],
 }
 
+LAYOUTS = {"pickup-time": cluster_trips, "lookups": cluster_for_lookups}
+
 type Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
@@ -49,12 +54,18 @@ def _validate(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, given: Namespace) -> DataFrame:
     """Validate and load the files of the source folder whose months are not stored yet."""
-    return _conclude(given, load.backfill(given.warehouse, given.source, given.months or None))
+    months = given.months or None
+    return _conclude(given, load.backfill(given.warehouse, given.source, months, **_layout(given)))
 
 
 def _ingest(spark: SparkSession, given: Namespace) -> DataFrame:
     """Download, validate and load those of the months that are not stored yet."""
-    return _conclude(given, load.fetch_and_load(given.warehouse, given.publisher, given.months))
+    outcomes = load.fetch_and_load(given.warehouse, given.publisher, given.months, **_layout(given))
+    return _conclude(given, outcomes)
+
+
+def _layout(given: Namespace) -> dict[str, Callable]:
+    return {"layout": LAYOUTS[given.layout]} if given.layout else {}
 
 
 def _conclude(given: Namespace, outcomes: Sequence[load.Outcome]) -> DataFrame:
@@ -64,7 +75,7 @@ def _conclude(given: Namespace, outcomes: Sequence[load.Outcome]) -> DataFrame:
 
 def _run(spark: SparkSession, given: Namespace) -> DataFrame:
     """Load all new files, rebuild the marts and run the data tests."""
-    return transform.files_to_marts(given.warehouse, given.source)
+    return transform.files_to_marts(given.warehouse, given.source, **_layout(given))
 
 
 def _watch(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -81,12 +92,27 @@ def _diff(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, given: Namespace) -> DataFrame:
     """Replace stored months with their newly issued files."""
-    return reissue.refresh_reissued_months(given.warehouse, given.source)
+    return reissue.refresh_reissued_months(given.warehouse, given.source, **_layout(given))
 
 
 def _update_marts(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Merge newly loaded months into the marts, and again those named as refreshed."""
-    return transform.update_marts(given.warehouse, given.months)
+    """Merge the months that were loaded or refreshed since the last build into the marts."""
+    return transform.update_marts(given.warehouse)
+
+
+def _compact(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Rewrite the months of the fact table that are stored in too many files."""
+    return compaction.compact_months(given.warehouse, given.file_rows)
+
+
+def _sql(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Run a query on the fact table, the ledger, the views and the marts of a warehouse."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(open_warehouse(spark, given.warehouse.root).database)
+    try:
+        return spark.sql(given.query)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
 
 
 def _load_csv(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -94,6 +120,19 @@ def _load_csv(spark: SparkSession, given: Namespace) -> DataFrame:
     return csv_load.load_csv_files(given.warehouse, given.folder)
 
 
+def _ingest_csv(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Download CSV files and replace the table of older trips with the sound ones."""
+    return csv_load.fetch_and_load_csv(given.warehouse, given.publisher, given.files)
+
+
+def _backfill_csv(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Download the CSV files of months that are not stored, and load them into the fact table."""
+    warehouse = given.warehouse
+    outcomes = csv_backfill.backfill_csv(warehouse, given.publisher, given.files, **_layout(given))
+    load.raise_failures(outcomes, given.strict)
+    return csv_backfill.backfill_report(warehouse, given.files, outcomes)
+
+
 def _export_csv(spark: SparkSession, given: Namespace) -> None:
     """Write the fact table to a folder as CSV chunks for a database's bulk loader."""
     bulk_csv.write_bulk_csv(scan_trips(given.warehouse), given.folder, given.chunk_rows)
@@ -106,6 +145,15 @@ def _export_database(spark: SparkSession, given: Namespace) -> None:
     jdbc.export_table(null_out_nans(rows), _database(given), given.target, given.chunk_rows)
 
 
+def _sync_database(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Add to a relational database the months of the fact table that it lacks."""
+    outcomes = database_sync.sync_months(
+        scan_trips(given.warehouse), _database(given), given.chunk_rows
+    )
+    load.raise_failures(outcomes)
+    return database_sync.sync_report(spark, _database(given), outcomes)
+
+
 def _import_database(spark: SparkSession, given: Namespace) -> DataFrame:
     """Start an empty warehouse from the fact table and ledger of a relational database."""
     return migrate.import_database(given.warehouse, _database(given))
@@ -140,12 +188,16 @@ OPTIONS = {
     "--table": {"default": FACT_TABLE, "help": "table in the warehouse"},
     "--target": {"default": jdbc.EXPORT_TABLE, "help": "table in the database"},
     "--chunk-rows": {"type": int, "default": bulk_csv.CHUNK_ROWS, "help": "rows per file or batch"},
+    "--file-rows": {"type": int, "default": compaction.TARGET_ROWS_PER_FILE, "help": "rows a file"},
+    "--layout": {"choices": LAYOUTS, "help": "favour pickup time, or also locations and payment"},
     "--every": {"help": "keep running and look this often, such as '10 minutes'"},
     "--strict": {"action": "store_true", "help": "also fail on a missing or rejected file"},
     "--by-ride": {"action": "store_true", "help": "tell corrections from additions and removals"},
     "--data": {"help": "folder of the input tables, if they are not in the warehouse"},
     "--output": {"help": "new folder to write the whole result to, instead of showing its start"},
     "months": {"nargs": "*", "type": Month.parse, "metavar": "YYYY-MM"},
+    "files": {"nargs": "+", "metavar": "FILE"},
+    "query": {"metavar": "QUERY"},
     "job": {"choices": STREAMS},
     "name": {"choices": REPORTS, "metavar": "NAME"},
 }
@@ -153,19 +205,24 @@ OPTIONS = {
 COMMANDS: dict[str, tuple[Command, str]] = {
     "fetch": (_fetch, "--publisher --source months"),
     "validate": (_validate, "--source months"),
-    "load": (_load, "--source --warehouse --strict months"),
-    "ingest": (_ingest, "--publisher --warehouse --strict months"),
-    "run": (_run, "--source --warehouse"),
+    "load": (_load, "--source --warehouse --layout --strict months"),
+    "ingest": (_ingest, "--publisher --warehouse --layout --strict months"),
+    "run": (_run, "--source --warehouse --layout"),
     "watch": (_watch, "--source --warehouse --every"),
     "diff": (_diff, "--source --warehouse --by-ride"),
-    "refresh": (_refresh, "--source --warehouse"),
-    "update-marts": (_update_marts, "--warehouse months"),
+    "refresh": (_refresh, "--source --warehouse --layout"),
+    "update-marts": (_update_marts, "--warehouse"),
+    "compact": (_compact, "--warehouse --file-rows"),
+    "sql": (_sql, "--warehouse query"),
     "load-csv": (_load_csv, "--folder --warehouse"),
+    "ingest-csv": (_ingest_csv, "--publisher --warehouse files"),
+    "backfill-csv": (_backfill_csv, "--publisher --warehouse --layout --strict files"),
     "export-csv": (_export_csv, "--warehouse --folder --chunk-rows"),
     "export-database": (
         _export_database,
         "--warehouse --table --url --properties --target --chunk-rows",
     ),
+    "sync-database": (_sync_database, "--warehouse --url --properties --chunk-rows"),
     "import-database": (_import_database, "--url --properties --warehouse"),
     "stream": (_stream, "job --folder --warehouse --every"),
     "report": (_report, "name --warehouse --data"),

@@ -3,8 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelake.functions.missing import is_positive
-from farelake.functions.wallclock import HOUR, MINUTE, micros_between
+from farelake.functions.wallclock import HOUR, MICROSECOND, MINUTE, micros_between
+
+# The columns that enriching adds. They are SQL so that a stored view can state them too.
+DERIVED_COLUMNS = {
+    "trip_duration_minutes": f"((dropoff_datetime - pickup_datetime) div {MICROSECOND}) / {MINUTE}",
+    "revenue_per_mile": (
+        "if(trip_distance > 0 AND NOT isnan(trip_distance), total_amount / trip_distance, 0)"
+    ),
+    "tipped_amount": "tip_amount > 0",
+    "pickup_hour": "hour(pickup_datetime)",
+    "pickup_day_of_week": "dayofweek(pickup_datetime) - 1",
+}
 
 
 def duration_micros() -> Column:
@@ -13,27 +23,26 @@ def duration_micros() -> Column:
 
 def trip_duration_minutes() -> Column:
     """Fractional wall-clock minutes; negative if the dropoff precedes the pickup."""
-    return duration_micros() / MINUTE
+    return F.expr(DERIVED_COLUMNS["trip_duration_minutes"])
 
 
 def revenue_per_mile() -> Column:
     """The total amount per mile, or 0 for a trip that covered no distance."""
-    rate = F.col("total_amount") / F.col("trip_distance")
-    return F.when(is_positive("trip_distance"), rate).otherwise(0.0)
+    return F.expr(DERIVED_COLUMNS["revenue_per_mile"])
 
 
 def tipped_amount() -> Column:
     """Whether the trip was tipped; null if the tip is unknown."""
-    return F.col("tip_amount") > 0
+    return F.expr(DERIVED_COLUMNS["tipped_amount"])
 
 
 def pickup_hour() -> Column:
-    return F.hour("pickup_datetime")
+    return F.expr(DERIVED_COLUMNS["pickup_hour"])
 
 
 def pickup_day_of_week() -> Column:
     """0 for Sunday to 6 for Saturday."""
-    return F.dayofweek("pickup_datetime") - 1
+    return F.expr(DERIVED_COLUMNS["pickup_day_of_week"])
 
 
 def pickup_date() -> Column:

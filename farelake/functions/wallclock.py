@@ -16,13 +16,15 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# The unit of those lengths, in SQL.
+MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The signed, exact number of microseconds from `start` to `end`."""
-    return F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))
+    return F.call_function("div", as_column(end) - as_column(start), F.expr(MICROSECOND))
 
 
 def to_micros(time: Column | str) -> Column:
@@ -32,7 +34,7 @@ def to_micros(time: Column | str) -> Column:
 
 def from_micros(micros: Column | str) -> Column:
     """The inverse of `to_micros`."""
-    return F.expr(_EPOCH) + as_column(micros) * F.expr(_MICROSECOND)
+    return F.expr(_EPOCH) + as_column(micros) * F.expr(MICROSECOND)
 
 
 def floor_to(micros: Column | str, width: int) -> Column:

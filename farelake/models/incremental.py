@@ -3,8 +3,12 @@
 A month's file changes mart rows outside that month: late trips belong to earlier dates, and every
 location spans all months. So the marts are derived from a small side table of sums and counts per
 stored month, date and location. A merge swaps some months there and recomputes the rows they feed.
+
+The side table also records the *edition* of each month that it was made from: a digest of the
+names of the month's files, which every load or refresh changes.
 """
 
+import hashlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,16 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.trips import pickup_date
-from farelake.months import Month, distinct_months, stored_in
+from farelake.months import MAX_MONTHS, Month, files_by_month, stored_in
 from farelake.operators.joins import join_null_safe, replace_rows
 from farelake.operators.layout import gather_partitions
 from farelake.operators.measures import TRIP_MEASURES, measures_from_subtotals, subtotals
 from farelake.operators.staging import enrich, stage
+from farelake.runtime.frames import collect_bounded
 from farelake.runtime.scratch import materialize
 from farelake.runtime.threads import side_by_side
 from farelake.schemas import STORED_MONTH
 from farelake.warehouse.catalog import Warehouse
-from farelake.warehouse.partitions import overwrite_partitions
+from farelake.warehouse.partitions import replace_months
 
 SUBTOTALS_TABLE = "trip_subtotals"
 
@@ -44,24 +49,49 @@ BY_LOCATION = Mart("location_summary", "pickup_location_id", TRIP_MEASURES)
 MARTS = (DAILY, BY_LOCATION)
 
 
+def _editions(fact: DataFrame) -> dict[Month, str]:
+    return {
+        month: hashlib.sha256("/".join(names).encode()).hexdigest()[:16]
+        for month, names in files_by_month(fact).items()
+    }
+
+
 def _subtotals(fact: DataFrame) -> DataFrame:
     keys = [pickup_date().alias(DAILY.key), BY_LOCATION.key, *STORED_MONTH]
-    return gather_partitions(subtotals(enrich(stage(fact, STORED_MONTH)), keys), STORED_MONTH)
+    parts = gather_partitions(subtotals(enrich(stage(fact, STORED_MONTH)), keys), STORED_MONTH)
+    editions = (F.when(stored_in([month]), digest) for month, digest in _editions(fact).items())
+    return parts.withColumn("edition", F.coalesce(*editions, F.lit("unknown")))
+
+
+def outdated_months(warehouse: Warehouse, fact: DataFrame) -> list[Month]:
+    """The months that the marts do not count as the stored table `fact` has them now.
+
+    No trip is read. A month without a valid trip leaves no record, and so is named every time.
+    """
+    recorded = warehouse.table(SUBTOTALS_TABLE).select(*STORED_MONTH, "edition").distinct()
+    counted = {(Month(*row[:2]), row.edition) for row in collect_bounded(recorded, MAX_MONTHS)}
+    return sorted({month for month, _ in counted ^ _editions(fact).items()})
 
 
 def rebuild_marts(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Replace the subtotals and both marts with those of `fact`, which is read once."""
-    parts = warehouse.publish_table(SUBTOTALS_TABLE, _subtotals(fact), STORED_MONTH)
+    """Replace both marts with those of `fact`, which is read once.
 
-    def publish(mart: Mart) -> None:
-        warehouse.publish_table(mart.name, mart.rows_from(parts))
+    The subtotals are published last, so that they never claim more than the marts have.
+    """
+    fresh = _subtotals(fact)
+    with warehouse.next_edition(SUBTOTALS_TABLE, fresh, STORED_MONTH) as folder:
+        parts = warehouse.spark.read.schema(fresh.schema).parquet(folder)
+
+        def publish(mart: Mart) -> None:
+            warehouse.publish_table(mart.name, mart.rows_from(parts))
 
-    side_by_side(warehouse.spark, publish, MARTS)
+        side_by_side(warehouse.spark, publish, MARTS)
 
 
 def ensure_marts(warehouse: Warehouse, fact: DataFrame) -> None:
     """Build the marts from `fact` unless they and their subtotals are stored already."""
-    if not all(map(warehouse.has_files, (SUBTOTALS_TABLE, DAILY.name, BY_LOCATION.name))):
+    stored = all(map(warehouse.has_files, (SUBTOTALS_TABLE, DAILY.name, BY_LOCATION.name)))
+    if not stored or "edition" not in warehouse.table(SUBTOTALS_TABLE).columns:
         rebuild_marts(warehouse, fact)
 
 
@@ -91,14 +121,6 @@ def merge_months(
 
     merged = dict(zip(MARTS, side_by_side(warehouse.spark, upsert, MARTS), strict=True))
     # The old subtotals go last: a rerun after a stop needs them to find the outdated rows.
-    _replace_subtotals(warehouse, fresh, months)
-    return merged
-
-
-def _replace_subtotals(warehouse: Warehouse, fresh: DataFrame, months: Sequence[Month]) -> None:
-    path = warehouse.path(SUBTOTALS_TABLE)
-    overwrite_partitions(fresh, path, STORED_MONTH)
-    nothing = fresh.drop(*STORED_MONTH).limit(0)
-    for month in set(months) - set(distinct_months(fresh)):
-        nothing.write.parquet(f"{path}/{month.partition}", mode="overwrite")
+    replace_months(fresh, warehouse.path(SUBTOTALS_TABLE), months)
     warehouse.recover_partitions(SUBTOTALS_TABLE)
+    return merged

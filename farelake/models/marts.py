@@ -4,28 +4,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.models.incremental import BY_LOCATION, DAILY, rebuild_marts
-from farelake.models.views import ENRICHED_VIEW, STAGED_VIEW, publish_enriched
+from farelake.models.views import ENRICHED_VIEW, STAGED_VIEW, fact_table_for, publish_views
 from farelake.operators.measures import (
     daily_revenue,
     location_summary,
     order_by_date,
     order_by_trips,
 )
+from farelake.runtime import storage
 from farelake.runtime.frames import union_all
-from farelake.sources.tables import read_fact, read_trips
+from farelake.schemas import FACT_TABLE, LEDGER_TABLE
+from farelake.sources.tables import read_trips
 from farelake.warehouse.catalog import Warehouse
+from farelake.warehouse.fact import scan_current_trips
 
 
-def publish_models(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Publish both views over `fact` and replace both marts."""
-    publish_enriched(fact)
-    rebuild_marts(warehouse, fact)
+def publish_models(warehouse: Warehouse, data_dir: str | None = None) -> None:
+    """Publish both views and replace both marts, from the own fact table or that in `data_dir`."""
+    fact_table = fact_table_for(warehouse, data_dir)
+    publish_views(warehouse, fact_table)
+    rebuild_marts(warehouse, warehouse.table(fact_table))
+
+
+def open_warehouse(spark: SparkSession, root: str, database: str | None = None) -> Warehouse:
+    """Open an existing warehouse, so that SQL finds its fact table, ledger and models by name."""
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(root)
+    warehouse = Warehouse(spark, root, database)
+    if storage.exists(spark, warehouse.path(FACT_TABLE)):
+        scan_current_trips(warehouse)
+    for name in filter(warehouse.has_files, (LEDGER_TABLE, DAILY.name, BY_LOCATION.name)):
+        warehouse.table(name)
+        warehouse.refresh(name)
+    warehouse.restore_definitions()
+    return warehouse
 
 
 def describe_models(warehouse: Warehouse) -> DataFrame:
     """Measure the four models as published. All of them must agree in trips and revenue."""
     views = [
-        _describe(name, "view", warehouse.spark.table(name), F.count("*"), "total_amount")
+        _describe(name, "view", warehouse.table(name), F.count("*"), "total_amount")
         for name in (STAGED_VIEW, ENRICHED_VIEW)
     ]
     marts = [
@@ -50,7 +68,7 @@ def build_marts(
 ) -> DataFrame:
     """The whole transformation run: publish both views, rebuild both marts and measure all four."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    publish_models(warehouse, read_fact(spark, data_dir))
+    publish_models(warehouse, data_dir)
     return describe_models(warehouse)
 
 

@@ -1,29 +1,66 @@
-"""The staged and the enriched trips, published by name and never stored."""
+"""The staged and the enriched trips: views that belong to a warehouse and store no rows."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelake.operators.staging import enrich, stage
-from farelake.sources.tables import read_fact
-from farelake.warehouse.catalog import publish_view
+from farelake.operators.staging import enriching_query, staging_query
+from farelake.runtime.frames import union_all
+from farelake.schemas import FACT, FACT_TABLE, STORED_MONTH
+from farelake.sources.tables import table_path
+from farelake.warehouse.catalog import THIS_DATABASE, Warehouse
+from farelake.warehouse.fact import ensure_trips_table
 
 STAGED_VIEW = "staged"
 ENRICHED_VIEW = "enriched"
+LINKED_FACT_TABLE = "linked_trips"
+
+
+def fact_table_for(warehouse: Warehouse, data_dir: str | None) -> str:
+    """The name in `warehouse` of its own fact table, or else of that in `data_dir`."""
+    if data_dir in (None, warehouse.root):
+        ensure_trips_table(warehouse)
+        return FACT_TABLE
+    warehouse.link_table(LINKED_FACT_TABLE, table_path(data_dir, FACT_TABLE), FACT, STORED_MONTH)
+    return LINKED_FACT_TABLE
 
 
-def publish_staged(fact: DataFrame) -> DataFrame:
-    return publish_view(STAGED_VIEW, stage(fact))
+def publish_views(warehouse: Warehouse, fact_table: str = FACT_TABLE) -> None:
+    """Publish both views. They show whatever the fact table holds when they are read."""
+    warehouse.publish_view(STAGED_VIEW, staging_query(f"{THIS_DATABASE}.{fact_table}"))
+    warehouse.publish_view(ENRICHED_VIEW, enriching_query(f"{THIS_DATABASE}.{STAGED_VIEW}"))
 
 
-def publish_enriched(fact: DataFrame) -> DataFrame:
-    """Publish the enriched view, and the staged view that it reads."""
-    return publish_view(ENRICHED_VIEW, enrich(publish_staged(fact)))
+def measure_views(warehouses: Mapping[str, Warehouse]) -> DataFrame:
+    """The trips, revenue and mean duration that each view of some named warehouses shows now."""
+    durations = {STAGED_VIEW: "double(NULL)", ENRICHED_VIEW: "avg(trip_duration_minutes)"}
+    return union_all(
+        warehouse.table(view).agg(
+            F.lit(name).alias("warehouse"),
+            F.lit(view).alias("model"),
+            F.count("*").alias("row_count"),
+            F.sum("total_amount").alias("total_revenue"),
+            F.expr(duration).alias("avg_trip_duration_minutes"),
+        )
+        for name, warehouse in warehouses.items()
+        for view, duration in durations.items()
+    )
 
 
-def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_trips(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Trips with a positive fare and distance, in twelve columns under clean names."""
-    return publish_staged(read_fact(spark, data_dir))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    publish_views(warehouse, fact_table_for(warehouse, data_dir))
+    return warehouse.table(STAGED_VIEW)
 
 
-def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_trips(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Staged trips with duration, revenue per mile, a tipped flag, pickup hour and weekday."""
-    return publish_enriched(read_fact(spark, data_dir))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    publish_views(warehouse, fact_table_for(warehouse, data_dir))
+    return warehouse.table(ENRICHED_VIEW)

@@ -1,5 +1,6 @@
 """The calendar month, which is the unit of publishing, loading and partitioning."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime
@@ -46,6 +47,15 @@ def distinct_months(rows: DataFrame, columns: Sequence[str] = STORED_MONTH) -> l
     return sorted(Month(*row) for row in found)
 
 
+def files_by_month(table: DataFrame) -> dict[Month, list[str]]:
+    """The names of the data files in each month's partition of a stored table, in order."""
+    files = defaultdict(list)
+    for path in sorted(table.inputFiles()):
+        if place := re.search(r"/data_year=(-?\d+)/data_month=(\d+)/([^/]+)$", path):
+            files[Month(int(place[1]), int(place[2]))].append(place[3])
+    return dict(files)
+
+
 def stored_in(months: Iterable[Month]) -> Column:
     """Whether a row's stored month is one of `months`, in a form that scans can skip data by."""
     numbers = defaultdict(list)

@@ -23,10 +23,9 @@ PICKUP_DATE = "pickup_date"
 BY_PICKUP_TIME = ("tpep_pickup_datetime",)
 BY_LOOKUP_COLUMNS = ("tpep_pickup_datetime", "pulocationid", "dolocationid", "payment_type")
 
-# Each favoured column is cut into 2 ** RANK_BITS ranges of about equal size. The cuts only steer
-# where a row is stored, so they are estimated from so many rows.
+# Each favoured column is cut into 2 ** RANK_BITS ranges, equal to within 1 / CUT_ACCURACY.
 RANK_BITS = 4
-ROWS_FOR_CUTS = 100_000
+CUT_ACCURACY = 100
 
 # A full file has about 80 MB. Smaller inputs are still written by a few tasks.
 ROWS_PER_FILE = 4_000_000
@@ -37,14 +36,18 @@ type Layout = Callable[[DataFrame, int], DataFrame]
 
 
 def cluster_trips(
-    trips: DataFrame, row_count: int, favour: Sequence[str] = BY_PICKUP_TIME
+    trips: DataFrame, row_count: int | None = None, favour: Sequence[str] = BY_PICKUP_TIME
 ) -> DataFrame:
-    """Distribute and sort `row_count` trips for a write by month that favours some columns.
+    """Distribute and sort trips for a write by month that favours some columns.
 
     One column is simply sorted. Several are interleaved on a Z-order curve, because a plain sort
-    would serve the first alone.
+    would serve the first alone. A `row_count` that is known already spares counting.
     """
-    curve = {"_curve": _z_order(trips, row_count, favour)} if len(favour) > 1 else {}
+    curve = {}
+    if len(favour) > 1:
+        row_count, curve["_curve"] = _z_order(trips, favour)
+    elif row_count is None:
+        row_count = trips.count()
     order = [*STORED_MONTH, *curve, favour[0]]
     # Left to itself Spark sizes tasks by compressed bytes, which gives all copies of a row to one.
     tasks = max(MIN_TASKS, math.ceil(row_count / ROWS_PER_FILE))
@@ -53,17 +56,31 @@ def cluster_trips(
         trips.withColumns({**curve, "_split": F.spark_partition_id()})
         .repartitionByRange(tasks, *order, "_split")
         .sortWithinPartitions(*order)
-        .select(*trips.columns, F.col("tpep_pickup_datetime").cast("date").alias(PICKUP_DATE))
+        .select(*trips.columns, date_of_pickup())
     )
 
 
-def _z_order(trips: DataFrame, row_count: int, favour: Sequence[str]) -> Column:
-    """The position on the curve. A time counts by its day, as the partition fixes the month."""
+def date_of_pickup() -> Column:
+    """The column that stored files carry besides those of the fact table."""
+    return F.col("tpep_pickup_datetime").cast("date").alias(PICKUP_DATE)
+
+
+def cluster_for_lookups(trips: DataFrame, row_count: int) -> DataFrame:
+    """The layout that serves reads by pickup time, either location and payment type alike."""
+    return cluster_trips(trips, row_count, BY_LOOKUP_COLUMNS)
+
+
+def _z_order(trips: DataFrame, favour: Sequence[str]) -> tuple[int, Column]:
+    """The number of rows and the position on the curve, from one pass over the favoured columns.
+
+    A time counts by its day, as the partition fixes the month.
+    """
     times = [name for name, kind in trips.select(*favour).dtypes if kind == "timestamp_ntz"]
     axes = [F.dayofmonth(name) if name in times else F.col(name) for name in favour]
     shares = [step / 2**RANK_BITS for step in range(1, 2**RANK_BITS)]
-    some = trips.select(*axes).sample(ROWS_FOR_CUTS / max(row_count, ROWS_FOR_CUTS), seed=0)
-    all_cuts = some.toDF(*favour).approxQuantile(list(favour), shares, 0.01)
+    quantiles = (F.percentile_approx(axis, shares, CUT_ACCURACY) for axis in axes)
+    row_count, *found = trips.agg(F.count("*"), *quantiles).first()
+    all_cuts = [cuts or [] for cuts in found]
     parts = []
     for place, (axis, cuts) in enumerate(zip(reversed(axes), reversed(all_cuts), strict=True)):
         codes = [_spread_bits(rank, len(favour)) << place for rank in range(len(cuts) + 1)]
@@ -72,7 +89,7 @@ def _z_order(trips: DataFrame, row_count: int, favour: Sequence[str]) -> Column:
     # Times of other months go behind all others; a single one would spoil the range of its page.
     curve_length = 2 ** (RANK_BITS * len(favour))
     parts += [F.when(in_stored_month(name), 0).otherwise(curve_length) for name in times]
-    return reduce(add, parts)
+    return row_count, reduce(add, parts)
 
 
 def _spread_bits(rank: int, stride: int) -> int:

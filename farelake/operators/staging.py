@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farelake.functions import trips as trip
-from farelake.functions.missing import is_positive
 from farelake.operators.conform import null_out_nans
+from farelake.schemas import TRIP
 
 # Staged columns, in order, and the fact columns that they come from.
 STAGED_COLUMNS = {
@@ -24,9 +25,12 @@ STAGED_COLUMNS = {
     "congestion_surcharge": "congestion_surcharge",
 }
 
+# Spark ranks NaN above everything, so it has to be ruled out by name.
+_IS_VALID = " AND ".join(f"{n} > 0 AND NOT isnan({n})" for n in ("fare_amount", "trip_distance"))
+
 
 def is_valid_trip() -> Column:
-    return is_positive("fare_amount") & is_positive("trip_distance")
+    return F.expr(_IS_VALID)
 
 
 def filter_valid_trips(fact: DataFrame) -> DataFrame:
@@ -56,3 +60,20 @@ def enrich(staged: DataFrame) -> DataFrame:
             "pickup_day_of_week": trip.pickup_day_of_week(),
         }
     )
+
+
+def staging_query(fact_table: str) -> str:
+    """`stage` as SQL."""
+    columns = (
+        f"nanvl({source}, NULL) AS {name}"
+        if TRIP[source].dataType.simpleString() == "double"
+        else f"{source} AS {name}"
+        for name, source in STAGED_COLUMNS.items()
+    )
+    return f"SELECT {', '.join(columns)} FROM {fact_table} WHERE {_IS_VALID}"
+
+
+def enriching_query(staged_view: str) -> str:
+    """`enrich` as SQL."""
+    columns = (f"{expression} AS {name}" for name, expression in trip.DERIVED_COLUMNS.items())
+    return f"SELECT *, {', '.join(columns)} FROM {staged_view}"

@@ -1,14 +1,20 @@
 """Loading the older trips, which come as CSV files: strictly, or salvaging what is sound."""
 
 import logging
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.runtime.frames import broadcast_if_small, small_frame
-from farelake.runtime.scratch import materialize
+from farelake.runtime import storage
+from farelake.runtime.frames import broadcast_if_small, collect_bounded, small_frame
+from farelake.runtime.scratch import materialize, shared_folder, stored
 from farelake.schemas import CSV_TRIP
-from farelake.sources.csv_lines import parse_lines, read_lines
+from farelake.sources import fetch
+from farelake.sources.csv_lines import numbered_lines, parse_files, parse_lines, parsing
 from farelake.sources.tables import read_csv_line_table
 from farelake.warehouse.catalog import Warehouse
 
@@ -19,45 +25,100 @@ REFUSED_FILES_TABLE = "refused_csv_files"
 SALVAGED_TABLE = "salvaged_csv_trips"
 MALFORMED_LINES_TABLE = "malformed_csv_lines"
 
+REFUSAL = "file_name string, malformed_lines long, line_no long, reason string, bad_column string"
 
-def read_trips_csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The typed trips of the sound files in `folder`, and a report on the files refused.
 
-    One malformed line refuses its whole file.
+@contextmanager
+def read_trips_csv(
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The typed trips of the sound files in `folder`, and a stored report on the files refused.
+
+    One malformed line refuses its whole file. The report names the first such line.
     """
-    parsed = parse_lines(read_lines(spark, folder))
-    first = F.min(F.struct("line_no", "reason", "bad_column"))
-    refused = (
-        parsed.where("reason IS NOT NULL")
-        .groupBy("file_name")
-        .agg(F.count("*").alias("malformed_lines"), first.alias("first"))
-        .select("file_name", "malformed_lines", "first.*")
-    )
-    refused = materialize(refused, "csv-refused")
-    trips = parsed.join(broadcast_if_small(refused.select("file_name")), "file_name", "left_anti")
-    return trips.select(*CSV_TRIP.names), refused
+    with numbered_lines(spark, folder, names) as lines, parsing(spark):
+        parsed = parse_lines(lines)
+        first = F.min(F.struct("line_no", "reason", "bad_column"))
+        refused = parsed.groupBy("file_name", F.isnull("reason").alias("is_sound")).agg(
+            F.count("reason").alias("malformed_lines"), first.alias("first")
+        )
+        refused = refused.where("malformed_lines > 0")
+        refused = materialize(refused.select("file_name", "malformed_lines", "first.*"), "refused")
+        sound = parsed.join(broadcast_if_small(refused.select("file_name")), "file_name", "anti")
+        yield sound.select(*CSV_TRIP.names), refused
 
 
 def load_csv_files(warehouse: Warehouse, folder: str, table: str = CSV_TRIPS_TABLE) -> DataFrame:
     """Replace `table` with the trips of the sound files in `folder`, and return it as stored.
 
-    The refused files go to a table of their own, each with its first malformed line.
+    The trips are written once, apart by file. Those of the sound files are then moved into an empty
+    new edition of the table. Only the other files are read again, to number their lines; they go
+    to a table of their own, each with its first malformed line.
     """
-    trips, refused = read_trips_csv(warehouse.spark, folder)
-    refusals = warehouse.publish_table(REFUSED_FILES_TABLE, refused).count()
-    if refusals:
-        log.warning("files refused: %d; see the table %s", refusals, REFUSED_FILES_TABLE)
-    warehouse.publish_table(table, small_frame(warehouse.spark, [], CSV_TRIP))
-    warehouse.append(table, trips)
+    spark = warehouse.spark
+    with (
+        warehouse.next_edition(table, small_frame(spark, [], CSV_TRIP)) as edition,
+        storage.temporary_folder(spark, warehouse.root, "_parsed") as parsed,
+    ):
+        suspects = _write_by_file(spark, folder, parsed)
+        for partition in storage.list_names(spark, f"{parsed}/kind=trip"):
+            if unquote(partition.removeprefix("file_name=")) not in suspects:
+                _move_files(spark, f"{parsed}/kind=trip/{partition}", edition)
+        refused = _load_suspects(spark, folder, suspects, edition)
+    warehouse.publish_table(REFUSED_FILES_TABLE, refused)
     return warehouse.table(table)
 
 
+def fetch_and_load_csv(
+    warehouse: Warehouse,
+    publisher: str,
+    names: Iterable[str],
+    table: str = CSV_TRIPS_TABLE,
+    wait_seconds: float = fetch.WAIT_SECONDS,
+) -> DataFrame:
+    """`load_csv_files` for files at an address. Unless all can be fetched, nothing changes."""
+    spark = warehouse.spark
+    with storage.temporary_folder(spark, shared_folder(spark), "farelake-landing") as landing:
+        copied = fetch.fetch_files(spark, names, publisher, landing, wait_seconds=wait_seconds)
+        if failed := [file.file_name for file in copied if file.error]:
+            raise FileNotFoundError(f"could not fetch {', '.join(failed)} from {publisher}")
+        return load_csv_files(warehouse, landing, table)
+
+
+def _write_by_file(spark: SparkSession, folder: str, parsed: str) -> set[str]:
+    """Write all lines apart by kind and file, and name the files that are not surely sound."""
+    lines = parse_files(spark, folder)
+    with parsing(spark):
+        lines.write.parquet(parsed, "append", ["kind", "file_name"])
+    others = spark.read.schema(lines.schema).parquet(parsed).where("kind != 'trip'")
+    suspects = others.groupBy("file_name").count().where("count > 1")
+    file_count = len(storage.list_names(spark, folder))
+    return {row.file_name for row in collect_bounded(suspects, file_count)}
+
+
+def _move_files(spark: SparkSession, source: str, target: str) -> None:
+    for name in storage.list_names(spark, source):
+        storage.rename(spark, f"{source}/{name}", f"{target}/part-{uuid.uuid4().hex}.parquet")
+
+
+def _load_suspects(spark: SparkSession, folder: str, suspects: set[str], edition: str) -> DataFrame:
+    """Judge some files line by line, add the sound ones to `edition`, and report on the others."""
+    if not suspects:
+        return small_frame(spark, [], REFUSAL)
+    with read_trips_csv(spark, folder, sorted(suspects)) as (trips, refused):
+        refusals = refused.count()
+        if refusals < len(suspects):
+            trips.write.parquet(edition, "append")
+    log.warning("files refused: %d; see the table %s", refusals, REFUSED_FILES_TABLE)
+    return refused
+
+
 def salvage_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store the well-formed lines of all files as trips, and return the others as set aside."""
-    parsed = parse_lines(lines)
-    warehouse.publish_table(SALVAGED_TABLE, parsed.where("reason IS NULL").select(*CSV_TRIP.names))
-    malformed = parsed.where("reason IS NOT NULL").drop(*CSV_TRIP.names)
-    return warehouse.publish_table(MALFORMED_LINES_TABLE, malformed)
+    with parsing(warehouse.spark), stored(parse_lines(lines), "csv-parsed") as parsed:
+        sound, malformed = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
+        warehouse.publish_table(SALVAGED_TABLE, sound.select(*CSV_TRIP.names))
+        return warehouse.publish_table(MALFORMED_LINES_TABLE, malformed.drop(*CSV_TRIP.names))
 
 
 def quarantine_csv_lines(

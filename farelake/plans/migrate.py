@@ -9,7 +9,7 @@ from farelake.months import MAX_MONTHS, Month
 from farelake.operators.conform import conform_trips
 from farelake.runtime.frames import collect_bounded
 from farelake.schemas import FACT, FACT_TABLE, LEDGER, LEDGER_TABLE
-from farelake.sources.jdbc import Database, read_query, read_slices
+from farelake.sources.jdbc import Database, read_query
 from farelake.warehouse.catalog import Warehouse
 from farelake.warehouse.fact import adopt_trips, scan_trips
 from farelake.warehouse.ledger import adopt_ledger, reconcile, scan_ledger
@@ -40,7 +40,7 @@ def import_database(
     months = collect_bounded(read_query(spark, database, stored), MAX_MONTHS)
     slices = [condition for month in months for condition in day_slices(Month(*month))]
     if slices:
-        trips = read_slices(spark, database, fact_table, slices)
+        trips = read_query(spark, database, f"SELECT * FROM {fact_table}", slices)
         adopt_trips(warehouse, conform_trips(trips, FACT))
 
     entries = read_query(spark, database, f"SELECT * FROM {ledger_table}")

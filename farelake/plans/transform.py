@@ -1,21 +1,24 @@
 """From monthly files all the way to the marts, in full or one month at a time."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.models.incremental import (
     BY_LOCATION,
     DAILY,
-    SUBTOTALS_TABLE,
+    MARTS,
     Mart,
     ensure_marts,
     merge_months,
+    outdated_months,
 )
 from farelake.models.marts import publish_models
 from farelake.models.views import STAGED_VIEW
-from farelake.months import Month, distinct_months, stored_in
+from farelake.months import Month
+from farelake.operators.layout import Layout, cluster_trips
 from farelake.operators.measures import order_by_date, order_by_trips
 from farelake.plans.load import backfill, raise_failures
 from farelake.quality.data_tests import NOT_NULL_COLUMNS, check_not_null
@@ -23,7 +26,7 @@ from farelake.quality.gate import passing_files
 from farelake.runtime.frames import collect_bounded
 from farelake.sources.monthly_files import MonthlyFiles, as_fact_rows
 from farelake.warehouse.catalog import Warehouse
-from farelake.warehouse.fact import months_with_rows, scan_trips
+from farelake.warehouse.fact import months_with_rows, scan_current_trips
 
 log = logging.getLogger(__name__)
 
@@ -32,32 +35,44 @@ TEST_RESULTS_TABLE = "data_test_results"
 
 def run_data_tests(warehouse: Warehouse) -> DataFrame:
     """Test the published staged view, store the results and log the tests that fail."""
-    results = check_not_null(warehouse.spark.table(STAGED_VIEW))
+    results = check_not_null(warehouse.table(STAGED_VIEW))
     stored = warehouse.publish_table(TEST_RESULTS_TABLE, results)
     for test in collect_bounded(stored.where("NOT passed"), len(NOT_NULL_COLUMNS)):
         log.warning("%s is null in %d trips", test.column_name, test.failures)
     return stored
 
 
-def files_to_marts(warehouse: Warehouse, source: MonthlyFiles) -> DataFrame:
+def files_to_marts(
+    warehouse: Warehouse, source: MonthlyFiles, layout: Layout = cluster_trips
+) -> DataFrame:
     """Load all new files, rebuild the models, run the data tests and return the daily mart.
 
     If a write failed, the marts are still built from the other months before the error is raised.
     """
-    outcomes = backfill(warehouse, source)
-    publish_models(warehouse, scan_trips(warehouse))
+    outcomes = backfill(warehouse, source, layout=layout)
+    publish_models(warehouse)
     run_data_tests(warehouse)
     raise_failures(outcomes)
     return order_by_date(warehouse.table(DAILY.name))
 
 
-def update_marts(warehouse: Warehouse, reloaded: Iterable[Month] = ()) -> DataFrame:
-    """Merge the stored months that the marts lack, and `reloaded` ones; return the daily mart."""
-    fact = scan_trips(warehouse)
+def update_marts(warehouse: Warehouse) -> DataFrame:
+    """Merge the months that were loaded or replaced since the last build into both marts.
+
+    The other months' trips are not read. Returns the daily mart with each row's `change`.
+    """
+    fact = scan_current_trips(warehouse)
     ensure_marts(warehouse, fact)
-    counted = distinct_months(warehouse.table(SUBTOTALS_TABLE))
-    new = distinct_months(fact.where(~stored_in(counted)))
-    return order_by_date(merge_months(warehouse, fact, [*new, *reloaded])[DAILY])
+    if outdated := outdated_months(warehouse, fact):
+        return order_by_date(merge_months(warehouse, fact, outdated)[DAILY])
+    return order_by_date(warehouse.table(DAILY.name).withColumn("change", F.lit("unchanged")))
+
+
+def read_marts(warehouse: Warehouse) -> DataFrame:
+    """Both marts as stored, one below the other, with null for the columns that one lacks."""
+    daily, locations = (warehouse.table(m.name).withColumn("mart", F.lit(m.name)) for m in MARTS)
+    both = daily.unionByName(locations, allowMissingColumns=True)
+    return both.select("mart", DAILY.key, BY_LOCATION.key, *DAILY.measures)
 
 
 def merge_new_files(warehouse: Warehouse, source: MonthlyFiles, fact: DataFrame) -> DataFrame:

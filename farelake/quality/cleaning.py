@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.conform import conform_trips, null_out_nans
-from farelake.operators.layout import gather_partitions, gather_strays
+from farelake.operators.layout import gather_strays
 from farelake.operators.measures import trip_count
 from farelake.runtime.threads import side_by_side
 from farelake.schemas import FACT, STORED_MONTH, TRIP_COLUMNS
@@ -78,9 +78,12 @@ def count_late_rows(refiled: DataFrame) -> DataFrame:
 def dedupe_trips(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the fact table without the trips that were sent again, and return it."""
+    """Store the fact table without the trips that were sent again, and return it.
+
+    The tasks of the aggregation write their own rows, so the table is shuffled only once.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    distinct = gather_partitions(collapse_copies(read_fact(spark, data_dir)), STORED_MONTH)
+    distinct = collapse_copies(read_fact(spark, data_dir))
     stored = warehouse.publish_table(DISTINCT_TABLE, distinct, STORED_MONTH)
     return stored.select(*distinct.columns)
 

@@ -3,7 +3,7 @@
 from farelake.analytics import demand, fleet, refunds, revenue, routes
 from farelake.graph import communities, flow_rank, paths
 from farelake.ml import anomalies, duration, fare, forecast, profiles, tipping
-from farelake.models import marts, views
+from farelake.models import marts, star, views
 from farelake.plans import csv_load
 from farelake.quality import cleaning, completeness, data_tests, drift, outliers, profile, vendors
 from farelake.sketches import amounts, route_counts, sample
@@ -17,6 +17,7 @@ REPORTS = {
         marts.build_marts,
         marts.daily_revenue_mart,
         marts.location_summary_mart,
+        star.build_star_schema,
         fact.month_partition_catalog,
         lookups.clustered_trip_lookups,
         lookups.preview_trips,

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farelake.functions.missing import quoted
+
 # For the narrow tables that are broadcast here this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+# Text, arrays and the like may add this much.
+MAX_BROADCAST_BYTES = 32 << 20
+
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
 def small_frame(
@@ -37,8 +43,12 @@ def collect_bounded(rows: DataFrame, max_rows: int) -> list[Row]:
 
 
 def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored, narrow table for broadcasting if it is small; a larger one is shuffled."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    """Mark a stored table for broadcasting if it has few rows and bytes; else it is shuffled."""
+    wide = (name for name, kind in stored.dtypes if kind.startswith(_VARIABLE_WIDTH))
+    lengths = (f"coalesce(sum(octet_length(string({quoted(name)}))), 0)" for name in wide)
+    rows, *sizes = stored.selectExpr("count(*)", *lengths).first()
+    is_small = rows <= max_rows and sum(sizes) <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

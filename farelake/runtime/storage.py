@@ -44,12 +44,26 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small, new file."""
+    """Make `content` that of a small file."""
     system, location = _locate(spark, path)
-    with closing(system.create(location, False)) as stream:
+    with closing(system.create(location)) as stream:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """The size and the time of a file or folder, which change when it is replaced."""
+    system, location = _locate(spark, path)
+    size = system.getContentSummary(location).getLength()
+    return f"{size}@{system.getFileStatus(location).getModificationTime()}"
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.mkdirs(location)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_null_safe
+from farelake.operators.repeats import PIECE_ROWS, repeat_rows
 from farelake.runtime.frames import broadcast_if_small
 from farelake.runtime.scratch import materialize
 from farelake.schemas import STORED_MONTH
@@ -20,8 +21,12 @@ DETAILS = (
     "total_amount",
 )
 
-# A task emits at most so many copies of one trip in a row.
-PIECE_ROWS = 250_000
+# The trips of a stratum are counted in so many cells, of which a draw of 1% touches three or four.
+CELLS = 256
+# A cell that exceeds the stratum's median one by so many standard deviations holds many copies.
+CROWDING_DEVIATIONS = 6
+
+_CELL = (*STRATUM, "cell")
 
 
 def draw_stratified(
@@ -29,66 +34,88 @@ def draw_stratified(
 ) -> DataFrame:
     """Exactly ceil(n / one_in) of each stratum's n trips, each trip equally likely.
 
-    The trips of a stratum are lined up by a seeded hash of their values, and drawn at even steps
-    from a seeded start. The draw so depends on the rows alone, not on their order or their files,
-    and a trip with many copies is drawn in proportion. The line is cut into sqrt(n) slices, so that
-    neither a slice nor the list of a stratum's slices is long.
+    The trips of a stratum are lined up by a seeded hash of their values, and a run of them is drawn
+    from a seeded start. The draw so depends on the rows alone, not on their order or their files.
+    One scan counts the trips in cells of the line; the second keeps only the cells that the run
+    touches, before anything is shuffled.
+
+    A run would take nearly all or none of a trip that has very many copies. Cells that such trips
+    crowd go to the front of the line, where trips are drawn at even steps instead.
     """
-    strata = (
-        trips.groupBy(*STRATUM)
-        .agg(F.count("*").alias("size"))
-        .withColumn("draws", F.expr(f"(size + {one_in - 1:d}) div {one_in:d}"))
-        .withColumn("start", F.pmod(_seeded_hash(seed, STRATUM), "size"))
+    placed = trips.withColumn("place", _seeded_hash(seed, DETAILS))
+    placed = placed.withColumn("cell", F.pmod("place", F.lit(CELLS)))
+    cells = broadcast_if_small(materialize(_drawn_cells(placed, one_in, seed), "cells"))
+
+    # Equal trips stand in line as one row. A cell of n trips is ordered in sqrt(n) slices.
+    slice_number = F.pmod(F.shiftright("place", 32), F.ceil(F.sqrt("cell_size")))
+    copies = (
+        join_null_safe(placed, cells, _CELL)
+        .groupBy(*cells.columns, slice_number.alias("slice"), "place", *DETAILS)
+        .count()
     )
-    strata = broadcast_if_small(materialize(strata, "strata"))
-
-    def sliced(rows: DataFrame) -> DataFrame:
-        return (
-            join_null_safe(rows, strata, STRATUM)
-            .withColumn("place", _seeded_hash(seed, DETAILS))
-            .withColumn("slice", F.pmod("place", F.ceil(F.sqrt("size"))))
-        )
-
-    through_slice = F.sum("count").over(Window.partitionBy(*STRATUM).orderBy("slice"))
+    copies = materialize(copies, "drawn-cells")
+    through_slice = F.sum("count").over(Window.partitionBy(*_CELL).orderBy("slice"))
     slices = (
-        sliced(trips)
-        .groupBy(*STRATUM, "slice")
-        .count()
-        .select(*STRATUM, "slice", (through_slice - F.col("count")).alias("ahead"))
+        copies.groupBy(*_CELL, "slice")
+        .agg(F.sum("count").alias("count"))
+        .select(*_CELL, "slice", (through_slice - F.col("count")).alias("ahead_in_cell"))
     )
-    slices = broadcast_if_small(materialize(slices, "slices"))
-
-    # Equal trips stand in line as one row. The most telling sort key comes first, for speed.
-    copies = trips.groupBy(*STRATUM, *DETAILS).count()
-    in_line = Window.partitionBy(*reversed(STRATUM), "slice").orderBy("place", *DETAILS)
+    in_line = Window.partitionBy(*_CELL, "slice").orderBy("place", *DETAILS)
     drawn = (
-        join_null_safe(sliced(copies), slices, [*STRATUM, "slice"])
-        .withColumn("through", F.col("ahead") + F.sum("count").over(in_line))
+        join_null_safe(copies, slices, [*_CELL, "slice"])
+        .withColumn("through", F.expr("ahead + ahead_in_cell") + F.sum("count").over(in_line))
         .withColumn("times", _draws_among("through") - _draws_among("through - count"))
         .where("times > 0")
         .selectExpr(*STRATUM, "size / draws AS weight", *DETAILS, "times")
     )
-    return _repeat(drawn, piece_rows)
+    return repeat_rows(drawn, "times", piece_rows).drop("copy")
+
+
+def _drawn_cells(placed: DataFrame, one_in: int, seed: int) -> DataFrame:
+    """The cells that get a draw, each with the trips `ahead` of it and its stratum's figures."""
+    stratum, own = Window.partitionBy(*STRATUM), F.col("cell_size")
+    usual = F.least(F.median(own).over(stratum), F.sum(own).over(stratum) / CELLS)
+    return (
+        placed.groupBy(*_CELL)
+        .agg(F.count("*").alias("cell_size"))
+        .withColumn("crowded", own > usual + CROWDING_DEVIATIONS * F.sqrt(usual + 1))
+        .withColumns(
+            {
+                "size": F.sum(own).over(stratum),
+                "front": F.sum(F.when(F.col("crowded"), own).otherwise(0)).over(stratum),
+                "ahead": F.sum(own).over(stratum.orderBy(F.desc("crowded"), "cell")) - own,
+            }
+        )
+        .withColumns(
+            {
+                "draws": F.expr(f"(size + {one_in - 1:d}) div {one_in:d}"),
+                "first_step": F.pmod(_seeded_hash(seed, STRATUM), "size"),
+                "ring": F.expr("greatest(size - front, 1)"),
+            }
+        )
+        .withColumn("turn", F.pmod(_seeded_hash(~seed, STRATUM), "ring"))
+        .withColumn("run", F.col("draws") - _steps_among("front"))
+        .where(_draws_among("ahead + cell_size") > _draws_among("ahead"))
+    )
 
 
 def _seeded_hash(seed: int, columns: tuple[str, ...]) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 
-def _draws_among(first_trips: str) -> Column:
-    """How many of a stratum's first trips are drawn. The product can exceed 64 bits."""
-    return F.expr(f"(CAST({first_trips} AS DECIMAL(19)) * draws + start) div size")
+def _steps_among(first_trips: str) -> Column:
+    """How many even steps fall among a stratum's first trips. The product can exceed 64 bits."""
+    return F.expr(f"(CAST({first_trips} AS DECIMAL(19)) * draws + first_step) div size")
 
 
-def _repeat(rows: DataFrame, piece_rows: int) -> DataFrame:
-    """Each row `times` times. A long run of copies is cut into pieces for different tasks."""
-    columns = [name for name in rows.columns if name != "times"]
-    return (
-        rows.withColumn("done", F.explode(F.expr(f"sequence(0, times - 1, {piece_rows:d})")))
-        .repartition(*columns, "done")
-        .withColumn("copy", F.explode(F.expr(f"sequence(1, least(times - done, {piece_rows:d}))")))
-        .select(*columns)
-    )
+def _draws_among(first_trips: str) -> Column:
+    """How many of a stratum's first trips are drawn, up to a constant for the stratum.
+
+    The trips behind the front form a ring. It is turned, and then its first `run` are drawn.
+    """
+    turned = f"(greatest({first_trips} - front, 0) + turn)"
+    in_run = F.expr(f"{turned} div ring * run + least({turned} % ring, run)")
+    return _steps_among(f"least({first_trips}, front)") + in_run
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

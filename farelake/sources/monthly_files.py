@@ -14,7 +14,7 @@ from farelake.operators.conform import column_changes, conform_trips, stamp_peri
 from farelake.runtime import storage
 from farelake.runtime.frames import small_frame, union_all
 from farelake.runtime.threads import side_by_side
-from farelake.schemas import FACT
+from farelake.schemas import FACT, TRIP
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,11 @@ class MonthlyFiles:
         matches = (re.fullmatch(FILE_NAME_PATTERN, name) for name in names)
         return sorted(Month(int(match[1]), int(match[2])) for match in matches if match)
 
+    def version(self, month: Month) -> str | None:
+        """Something that changes when the month's file is replaced; None without a file."""
+        path = f"{self.folder}/{file_name(month)}"
+        return storage.version(self.spark, path) if storage.exists(self.spark, path) else None
+
     def read_month(self, month: Month) -> DataFrame:
         """The month's file with its own schema, which may differ from any other month's."""
         path = f"{self.folder}/{file_name(month)}"
@@ -93,3 +98,24 @@ def schema_drift(spark: SparkSession, files: Mapping[Month, DataFrame]) -> DataF
         "file_name string, dropped_columns array<string>, null_filled_columns array<string>, "
         "retyped_columns array<string>",
     )
+
+
+def drifted_columns(spark: SparkSession, files: Mapping[Month, DataFrame]) -> DataFrame:
+    """`schema_drift` with a row for each column: the `action`, both types and the file's rows."""
+
+    def describe(month: Month) -> list[tuple]:
+        own = dict(files[month].dtypes)
+        wanted = {field.name: field.dataType.simpleString() for field in TRIP}
+        dropped, null_filled, retyped = column_changes(files[month].schema)
+        changes = [(name, "dropped", own[name], None) for name in dropped]
+        changes += [(name, "null_filled", None, wanted[name]) for name in null_filled]
+        changes += [(n.lower(), "converted", own[n], wanted[n.lower()]) for n in retyped]
+        row_count = files[month].count() if changes else None
+        return [(file_name(month), *change, row_count) for change in changes]
+
+    return small_frame(
+        spark,
+        [row for rows in side_by_side(spark, describe, files) for row in rows],
+        "file_name string, column_name string, action string, file_type string, "
+        "table_type string, row_count bigint",
+    )

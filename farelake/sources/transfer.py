@@ -44,6 +44,14 @@ def open_url(url: str) -> BinaryIO:
     return system.open_input_file(path)
 
 
+def _count_rows(system: fs.FileSystem, path: str, name: str) -> int:
+    """The rows of a Parquet file by its footer, or the lines of a plain or gzipped text."""
+    if name.endswith(".parquet"):
+        return parquet.read_metadata(path, filesystem=system).num_rows
+    with system.open_input_stream(path, "gzip" if name.endswith(".gz") else None) as text:
+        return sum(chunk.count(b"\n") for chunk in iter(lambda: text.read(BUFFER_BYTES), b""))
+
+
 @dataclass(frozen=True)
 class Transfer:
     """Copies pieces from the folder `publisher` to the folder `incoming`, both given as URLs."""
@@ -98,14 +106,14 @@ class Transfer:
         return [part for part in names if not part.startswith(("_", "."))]
 
     def _copy(self, name: str, part: str) -> int:
-        """Copy one piece and count its rows. A cut-off copy has no footer and so is tried again."""
+        """Copy one piece and count its rows. A cut-off copy fails at that, and is tried again."""
         piece = f"{name}/{part}" if part else name
         system, incoming = resolve(self.incoming)
         unfinished = f"{incoming}/.{uuid.uuid4().hex}"
         with self.opener(f"{self.publisher}/{piece}") as reader:
             with system.open_output_stream(unfinished) as writer:
                 shutil.copyfileobj(reader, writer, BUFFER_BYTES)
-        rows = parquet.read_metadata(unfinished, filesystem=system).num_rows
+        rows = _count_rows(system, unfinished, part if part.endswith(".gz") else name)
         if part:
             system.create_dir(f"{incoming}/{name}")
         system.move(unfinished, f"{incoming}/{piece}")

@@ -1,51 +1,47 @@
 """Passing each arriving trip on only once, however much later a copy of it comes.
 
-Without a bound on lateness, stream state would have to hold every trip ever seen. The output table
-holds them anyway, so it serves as the memory. Copies share their pickup time, and the table is
-partitioned by pickup month, so a batch is compared only with the months that it has trips of.
+The output table holds every trip seen, so it also serves as the stream's `history`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.functions.wallclock import month_key
 from farelake.operators.conform import conform_trips
-from farelake.operators.layout import gather_partitions
+from farelake.runtime.scratch import stored
 from farelake.schemas import TRIP_COLUMNS
+from farelake.streaming.history import ADDRESS, PARTITIONS, addressed, at_addresses
 from farelake.streaming.runner import start
 from farelake.streaming.sinks import read_output
 from farelake.warehouse.catalog import Warehouse
-from farelake.warehouse.partitions import overwrite_partitions, partition_values, read_or_empty
+from farelake.warehouse.partitions import overwrite_partitions, read_or_empty
 
 FIRST_ARRIVALS_TABLE = "first_arrivals"
 
-_PARTITIONS = ("pickup_month", "batch_id")
-
 
 def _arrivals(fact: DataFrame, batch_id: int = 0) -> DataFrame:
-    return conform_trips(fact).withColumns(
-        {
-            "pickup_month": month_key("tpep_pickup_datetime"),
-            "batch_id": F.lit(batch_id).cast("bigint"),
-        }
-    )
+    return addressed(conform_trips(fact), "tpep_pickup_datetime", TRIP_COLUMNS, batch_id)
 
 
 def store_first_arrivals(path: str, batch: DataFrame, batch_id: int) -> None:
-    """Add the batch's trips that no earlier batch had. A replay rewrites the same partitions."""
+    """Add the batch's trips that no earlier batch had. A replay rewrites the same partitions.
+
+    Only the batch, and the stored rows that have one of its hashes, are shuffled and compared.
+    """
     arrivals = _arrivals(batch, batch_id)
-    months = partition_values(arrivals, "pickup_month")
-    earlier = read_or_empty(batch.sparkSession, path, arrivals.schema).where(
-        F.col("pickup_month").isin(months) & (F.col("batch_id") < batch_id)
-    )
-    first_arrivals = (
-        arrivals.unionByName(earlier)
-        .groupBy(*TRIP_COLUMNS, "pickup_month")
-        .agg(F.min("batch_id").alias("batch_id"))
-        .where(F.col("batch_id") == batch_id)
-    )
-    overwrite_partitions(gather_partitions(first_arrivals, _PARTITIONS), path, _PARTITIONS)
+    history = read_or_empty(batch.sparkSession, path, arrivals.schema)
+    earlier = history.where(F.col("batch_id") < batch_id)
+    with (
+        stored(arrivals.select(*ADDRESS), "addresses") as addresses,
+        stored(at_addresses(earlier.select(*ADDRESS), addresses), "hits") as hits,
+    ):
+        first_arrivals = (
+            arrivals.unionByName(at_addresses(earlier, hits))
+            .groupBy(*TRIP_COLUMNS, *ADDRESS)
+            .agg(F.min("batch_id").alias("batch_id"))
+            .where(F.col("batch_id") == batch_id)
+        )
+        overwrite_partitions(first_arrivals, path, PARTITIONS)
 
 
 def start_deduplicating(

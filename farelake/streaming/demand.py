@@ -1,7 +1,6 @@
 """Demand at each location over the last hour, moving every quarter of an hour.
 
-Stored months must arrive in calendar order. The state then holds about one month of windows per
-location, whatever the number of trips.
+Each batch's windows are added to those in the table, so trips may arrive in any order.
 """
 
 from pyspark.sql import DataFrame
@@ -12,8 +11,8 @@ from farelake.functions.wallclock import in_stored_month, month_key
 from farelake.operators.measures import trip_count
 from farelake.operators.staging import stage
 from farelake.schemas import STORED_MONTH
-from farelake.streaming.runner import on_wall_clock, start, with_event_time
-from farelake.streaming.sinks import appending, read_output, upserting
+from farelake.streaming.runner import start, timely
+from farelake.streaming.sinks import MONTH, accumulating, appending, read_output
 from farelake.warehouse.catalog import Warehouse
 
 WINDOWS_TABLE = "demand_windows"
@@ -25,20 +24,25 @@ WINDOW_STEP = "15 minutes"
 
 def _windows(fact: DataFrame) -> DataFrame:
     return (
-        with_event_time(stage(fact, STORED_MONTH))
-        .groupBy("pickup_location_id", F.window("event_time", WINDOW_LENGTH, WINDOW_STEP))
+        timely(stage(fact, STORED_MONTH))
+        .groupBy("pickup_location_id", F.window("pickup_datetime", WINDOW_LENGTH, WINDOW_STEP))
         .agg(trip_count(), F.sum("total_amount").alias("total_revenue"))
         .select(
             "pickup_location_id",
-            on_wall_clock("window.start").alias("window_start"),
-            on_wall_clock("window.end").alias("window_end"),
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
             "total_trips",
             "total_revenue",
         )
-        .withColumn("window_month", month_key("window_start"))
+        .withColumn(MONTH, month_key("window_start"))
     )
 
 
+def _add_up(windows: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("total_trips", "total_revenue"))
+    return windows.groupBy(MONTH, "pickup_location_id", "window_start", "window_end").agg(*totals)
+
+
 def _strays(fact: DataFrame) -> DataFrame:
     return stage(fact, STORED_MONTH).where(~in_stored_month("pickup_datetime").eqNullSafe(True))
 
@@ -46,9 +50,8 @@ def _strays(fact: DataFrame) -> DataFrame:
 def start_demand_windows(
     warehouse: Warehouse, stream: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the windows that each batch changes, so that the table includes the open ones."""
-    keys = ["pickup_location_id", "window_start"]
-    writer = upserting(_windows(stream), warehouse.path(WINDOWS_TABLE), keys, "window_month")
+    """Keep a table of all windows so far, the open ones included."""
+    writer = accumulating(stream, warehouse.path(WINDOWS_TABLE), _windows, _add_up)
     return start(writer, warehouse, WINDOWS_TABLE, every)
 
 
@@ -62,7 +65,7 @@ def start_setting_strays_aside(
 
 def read_demand_windows(warehouse: Warehouse) -> DataFrame:
     """Trips and revenue for each location and window that has had a trip."""
-    return read_output(warehouse, WINDOWS_TABLE, _windows).drop("window_month")
+    return read_output(warehouse, WINDOWS_TABLE, _windows).drop(MONTH)
 
 
 def read_strays(warehouse: Warehouse) -> DataFrame:

@@ -4,25 +4,27 @@ The stream carries the names of new files, not their rows: every file has its ow
 gate looks at a file as a whole. Files must appear whole, as `fetch_months` makes them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.months import distinct_months
+from farelake.months import MAX_MONTHS, Month, distinct_months, stored_in
 from farelake.plans.load import Outcome, Status, backfill, file_report, raise_failures
-from farelake.runtime.frames import small_frame, union_all
+from farelake.runtime.frames import collect_bounded, small_frame, union_all
 from farelake.schemas import STORED_MONTH
 from farelake.sources.monthly_files import FILE_NAME_PATTERN, MonthlyFiles
 from farelake.streaming.runner import EVERY_FILE, start
 from farelake.warehouse.catalog import Warehouse
-from farelake.warehouse.fact import scan_trips
+from farelake.warehouse.fact import loaded_months, scan_trips
 from farelake.warehouse.partitions import overwrite_partitions, read_or_empty
 
 REJECTED_TABLE = "rejected_files"
 
-_REJECTED_SCHEMA = "failed_check string, message string, data_year int, data_month int"
+_REJECTED_SCHEMA = (
+    "failed_check string, message string, file_version string, data_year int, data_month int"
+)
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -31,28 +33,43 @@ def start_loading_files(
 ) -> StreamingQuery:
     """Watch `landing` and load the files that appear there.
 
-    A rejected file is recorded and passed over. A failed write ends the stream before the batch is
-    marked as done, so a restart tries again; the months that are stored by then are skipped.
+    A rejected file is recorded and passed over. The stream never announces its name again, so each
+    start and each batch looks whether it has been replaced. A failed write ends the stream before
+    the batch is marked as done, so a restart tries again and skips the months stored by then.
     """
     source = MonthlyFiles(warehouse.spark, landing)
 
-    def load(announced: DataFrame, batch_id: int) -> None:
-        outcomes = backfill(warehouse, source, distinct_months(announced))
-        _record_rejections(warehouse, outcomes)
-        raise_failures(outcomes)
+    def load(announced: Sequence[Month]) -> None:
+        versions = {month: source.version(month) for month in announced}
+        if versions := versions | _corrected_files(warehouse, source):
+            outcomes = backfill(warehouse, source, versions)
+            _record_rejections(warehouse, outcomes, versions)
+            raise_failures(outcomes)
 
+    load([])
     listing = warehouse.spark.readStream.load(landing, "binaryFile", _LISTING_SCHEMA, **EVERY_FILE)
     in_path = f"/{FILE_NAME_PATTERN}(?:/[^/]+)?$"
     months = listing.where(F.col("path").rlike(in_path)).select(
         F.regexp_extract("path", in_path, 1).cast("int").alias("data_year"),
         F.regexp_extract("path", in_path, 2).cast("int").alias("data_month"),
     )
-    return start(months.writeStream.foreachBatch(load), warehouse, "file_loads", every)
+    writer = months.writeStream.foreachBatch(lambda batch, _: load(distinct_months(batch)))
+    return start(writer, warehouse, "file_loads", every)
 
 
-def _record_rejections(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> None:
+def _corrected_files(warehouse: Warehouse, source: MonthlyFiles) -> dict[Month, str]:
+    """The present version of each rejected file that has been replaced."""
+    rejected = collect_bounded(read_rejected_files(warehouse), MAX_MONTHS)
+    refused = {Month(row.data_year, row.data_month): row.file_version for row in rejected}
+    present = {month: source.version(month) for month in refused}
+    return {month: new for month, new in present.items() if new not in (None, refused[month])}
+
+
+def _record_rejections(
+    warehouse: Warehouse, outcomes: Sequence[Outcome], versions: Mapping[Month, str | None]
+) -> None:
     rejected = [
-        (outcome.error.check, str(outcome.error), *outcome.month)
+        (outcome.error.check, str(outcome.error), versions[outcome.month], *outcome.month)
         for outcome in outcomes
         if outcome.status is Status.REJECTED
     ]
@@ -62,8 +79,9 @@ def _record_rejections(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> Non
 
 
 def read_rejected_files(warehouse: Warehouse) -> DataFrame:
-    """The months whose file was rejected, each with the check that it failed."""
-    return read_or_empty(warehouse.spark, warehouse.path(REJECTED_TABLE), _REJECTED_SCHEMA)
+    """The months that a rejected file still keeps out, each with the check that it failed."""
+    ever = read_or_empty(warehouse.spark, warehouse.path(REJECTED_TABLE), _REJECTED_SCHEMA)
+    return ever.where(~stored_in(loaded_months(warehouse, distinct_months(ever))))
 
 
 def report_file_loads(warehouse: Warehouse) -> DataFrame:

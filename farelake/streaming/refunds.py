@@ -1,65 +1,65 @@
 """Matching refunds with their trips as both arrive, in either order and any time apart.
 
-Any past trip may yet be refunded, which is too much to keep as stream state. Each batch's charges
-go to a narrow table by pickup month instead. A refund has the pickup time of its trip, so only the
-months that a batch touches are matched again.
+Any past trip may yet be refunded, so all charges go to a narrow `history`. A batch counts anew only
+the charges that it refunds, and those refunded earlier that it brings a trip for.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.analytics.refunds import as_charges, match_refunds
-from farelake.functions.wallclock import month_key
-from farelake.operators.layout import gather_partitions, gather_strays
-from farelake.operators.staging import STAGED_COLUMNS
-from farelake.schemas import STORED_MONTH
+from farelake.analytics.refunds import CHARGE, as_charges, match_refunds
+from farelake.operators.layout import gather_strays
+from farelake.runtime.scratch import stored
+from farelake.streaming.history import ADDRESS, PARTITIONS, addressed, at_addresses
 from farelake.streaming.runner import start
-from farelake.streaming.sinks import read_output
+from farelake.streaming.sinks import read_output, staged_columns
 from farelake.warehouse.catalog import Warehouse
-from farelake.warehouse.partitions import overwrite_partitions, partition_values
+from farelake.warehouse.partitions import overwrite_partitions
 
 CHARGES_TABLE = "charges_seen"
 MATCHES_TABLE = "refund_matches"
 
-_PARTITIONS = ("pickup_month", "batch_id")
-
 
 def _charges(fact: DataFrame, batch_id: int = 0) -> DataFrame:
-    return as_charges(fact).withColumns(
-        {"pickup_month": month_key("pickup_datetime"), "batch_id": F.lit(batch_id).cast("bigint")}
-    )
+    return addressed(as_charges(fact), "pickup_datetime", CHARGE, batch_id)
 
 
-def _matches(charges: DataFrame) -> DataFrame:
+def _matches(charges: DataFrame, batch_id: int = 0) -> DataFrame:
     refunded = match_refunds(charges).where("refunds > 0")
-    return refunded.withColumn("pickup_month", month_key("pickup_datetime"))
+    return addressed(refunded, "pickup_datetime", CHARGE, batch_id)
+
+
+def _stored_matches(warehouse: Warehouse) -> DataFrame:
+    return read_output(warehouse, MATCHES_TABLE, lambda fact: _matches(_charges(fact)))
 
 
 def match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Remember the batch's charges and renew the matches of their months. Safe to replay."""
+    """Remember the batch's charges and store the new counts of those it affects. Safe to replay."""
     charges = _charges(gather_strays(batch), batch_id)
-    overwrite_partitions(charges, warehouse.path(CHARGES_TABLE), _PARTITIONS)
+    overwrite_partitions(charges, warehouse.path(CHARGES_TABLE), PARTITIONS)
 
     seen = read_output(warehouse, CHARGES_TABLE, _charges)
-    months = partition_values(seen.where(F.col("batch_id") == batch_id), "pickup_month")
-    matches = _matches(seen.where(F.col("pickup_month").isin(months)))
-    by_month = ["pickup_month"]
-    gathered = gather_partitions(matches, by_month)
-    overwrite_partitions(gathered, warehouse.path(MATCHES_TABLE), by_month)
+    arrived = seen.where(F.col("batch_id") == batch_id)
+    refunded_before = _stored_matches(warehouse).where(F.col("batch_id") < batch_id)
+    met_again = at_addresses(refunded_before.select(*ADDRESS), arrived)
+    refunded_now = arrived.where("is_refund").select(*ADDRESS)
+    with stored(met_again.union(refunded_now), "addresses") as affected:
+        matches = _matches(at_addresses(seen, affected), batch_id)
+        overwrite_partitions(matches, warehouse.path(MATCHES_TABLE), PARTITIONS)
 
 
 def start_matching_refunds(
     warehouse: Warehouse, stream: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of the refunded charges, with their numbers of refunds, trips and matches."""
-    # A batch is read with all of the stream's columns, so the unused ones are dropped before.
-    narrow = stream.select(*STAGED_COLUMNS.values(), *STORED_MONTH)
+    narrow = staged_columns(stream)
     writer = narrow.writeStream.foreachBatch(lambda *batch: match_batch(warehouse, *batch))
     return start(writer, warehouse, MATCHES_TABLE, every)
 
 
 def read_refund_matches(warehouse: Warehouse) -> DataFrame:
     """One row for each charge that has been refunded, whether or not its trip has come."""
-    stored = read_output(warehouse, MATCHES_TABLE, lambda fact: _matches(_charges(fact)))
-    return stored.drop("pickup_month")
+    # Counts only grow, so the greatest are those of the last batch that affected the charge.
+    latest = (F.max(name).alias(name) for name in ("refunds", "trips", "matched"))
+    return _stored_matches(warehouse).groupBy(*CHARGE).agg(*latest)

@@ -1,18 +1,14 @@
 """Reading trips as a stream, and starting and finishing streaming jobs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.functions.trips import has_pickup_location
-from farelake.functions.wallclock import from_micros, in_stored_month, to_micros
+from farelake.functions.wallclock import in_stored_month
 from farelake.runtime.session import is_single_process, setting
 from farelake.schemas import FACT
 from farelake.warehouse.catalog import Warehouse
 
-# A month's rows come in any order, so its first pickup may arrive after its last.
-MONTH_OF_DISORDER = "32 days"
-
 # By default a file stream passes over files that are a week older than the newest one it has seen.
 EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
@@ -27,22 +23,9 @@ def trip_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.parquet(folder)
 
 
-def with_event_time(trips: DataFrame) -> DataFrame:
-    """The staged trips that have a place and lie in their stored month, under a watermark.
-
-    Leaving the others out first matters: one meter whose clock says 2077 would otherwise move the
-    watermark past every real trip. `event_time` is the wall clock read as if it were UTC.
-    """
-    return (
-        trips.where(has_pickup_location() & in_stored_month("pickup_datetime"))
-        .withColumn("event_time", F.timestamp_micros(to_micros("pickup_datetime")))
-        .withWatermark("event_time", MONTH_OF_DISORDER)
-    )
-
-
-def on_wall_clock(event_time: Column | str) -> Column:
-    """Turn an event time back into the wall-clock time that it stands for."""
-    return from_micros(F.unix_micros(event_time))
+def timely(trips: DataFrame) -> DataFrame:
+    """The staged trips that have a place and lie in their stored month."""
+    return trips.where(has_pickup_location() & in_stored_month("pickup_datetime"))
 
 
 def progress_folder(warehouse: Warehouse, job: str) -> str:
@@ -68,18 +51,11 @@ def _state_partitions(spark: SparkSession) -> str:
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If one fails or loses trips as late, all are stopped."""
+    """Wait for the queries to end. If one fails, all are stopped."""
     running = list(queries)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
-            if any(map(_has_dropped_rows, queries)):
-                raise RuntimeError("trips came after the watermark: deliver stored months in order")
     finally:
         for query in queries:
             query.stop()
-
-
-def _has_dropped_rows(query: StreamingQuery) -> bool:
-    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-    return any(operator.numRowsDroppedByWatermark for operator in operators)

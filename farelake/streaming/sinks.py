@@ -3,12 +3,25 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from farelake.operators.staging import STAGED_COLUMNS
 from farelake.runtime.frames import small_frame
-from farelake.schemas import FACT
+from farelake.runtime.scratch import stored
+from farelake.schemas import FACT, STORED_MONTH
 from farelake.warehouse.catalog import Warehouse
-from farelake.warehouse.partitions import read_or_empty, upsert_partitions
+from farelake.warehouse.partitions import (
+    overwrite_partitions,
+    partition_values,
+    read_or_empty,
+    upsert_partitions,
+)
+
+type Step = Callable[[DataFrame], DataFrame]
+
+# The partition column of an accumulated table.
+MONTH = "month"
 
 
 def appending(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -31,9 +44,32 @@ def upserting(
     return totals.writeStream.outputMode("update").foreachBatch(upsert)
 
 
-def read_output(
-    warehouse: Warehouse, table: str, made_by: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def accumulating(fact: DataFrame, path: str, summarize: Step, combine: Step) -> DataStreamWriter:
+    """A sink that summarizes each batch of trips and combines that with the months it touches.
+
+    The table takes the place of stream state, so no watermark is needed and no row is too late.
+    Each month is replaced whole and records the last batch in it, by which a replay skips it.
+    """
+
+    def accumulate(batch: DataFrame, batch_id: int) -> None:
+        summary = summarize(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        with stored(summary, "summary") as fresh:
+            touched = F.col(MONTH).isin(partition_values(fresh, MONTH))
+            before = read_or_empty(batch.sparkSession, path, fresh.schema).where(touched)
+            done = partition_values(before.where(F.col("batch_id") == batch_id), MONTH)
+            combined = combine(before.unionByName(fresh).where(~F.col(MONTH).isin(done)))
+            stamped = combined.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            overwrite_partitions(stamped, path, [MONTH])
+
+    return staged_columns(fact).writeStream.foreachBatch(accumulate)
+
+
+def staged_columns(fact: DataFrame) -> DataFrame:
+    """A batch is read with all of its stream's columns, so the unused ones are dropped before."""
+    return fact.select(*STAGED_COLUMNS.values(), *STORED_MONTH)
+
+
+def read_output(warehouse: Warehouse, table: str, made_by: Step) -> DataFrame:
     """A job's table so far. Its columns are those that `made_by` derives from fact rows."""
     schema = made_by(small_frame(warehouse.spark, [], FACT)).schema
     return read_or_empty(warehouse.spark, warehouse.path(table), schema)

@@ -1,60 +1,73 @@
 """Unbroken spells of pickups at each location.
 
-Stored months must arrive in calendar order. A spell is written to the table once the watermark
-shows that it can no longer grow; until then it is part of the stream's checkpointed state.
+Each batch's spells are joined up with those in the table, so trips may arrive in any order, and a
+late one may bridge two spells. Trips are summed by location and quarter of an hour before any
+shuffle, so the busiest location weighs no more than one that is never idle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.functions.wallclock import MINUTE, floor_to, micros_between, month_key, to_micros
 from farelake.operators.measures import trip_count
 from farelake.operators.staging import stage
-from farelake.runtime import storage
-from farelake.runtime.session import setting
 from farelake.schemas import STORED_MONTH
-from farelake.streaming.runner import progress_folder, start, with_event_time
-from farelake.streaming.sinks import appending, read_output
+from farelake.streaming.runner import start, timely
+from farelake.streaming.sinks import MONTH, accumulating, read_output
 from farelake.warehouse.catalog import Warehouse
 
 SPELLS_TABLE = "pickup_spells"
 
 # A pause of exactly this length still continues a spell.
-LONGEST_PAUSE = "15 minutes"
+LONGEST_PAUSE = 15 * MINUTE
 
-# Each task joins its own pickups into spells before the shuffle, so that the busier a location
-# is, the fewer rows it sends.
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
-
-def _spells(fact: DataFrame) -> DataFrame:
+def _fragments(fact: DataFrame) -> DataFrame:
+    """The pickups of a location in one time slot, which is too short to hold a longer pause."""
+    slot = floor_to(to_micros("pickup_datetime"), LONGEST_PAUSE).alias("slot")
     return (
-        with_event_time(stage(fact, STORED_MONTH))
-        .groupBy("pickup_location_id", F.session_window("event_time", LONGEST_PAUSE))
+        timely(stage(fact, STORED_MONTH))
+        .groupBy("pickup_location_id", slot)
         .agg(
             F.min("pickup_datetime").alias("first_pickup"),
             F.max("pickup_datetime").alias("last_pickup"),
             trip_count(),
             F.sum("fare_amount").alias("total_fares"),
         )
-        .drop("session_window")
+        .drop("slot")
+        .withColumn(MONTH, month_key("first_pickup"))
+    )
+
+
+def _join_up(parts: DataFrame, *apart_by: str) -> DataFrame:
+    """Merge the parts of spells that overlap or follow each other closely enough."""
+    keys = ["pickup_location_id", *apart_by]
+    in_order = Window.partitionBy(*keys).orderBy("first_pickup")
+    reached = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        parts.withColumn("is_new", micros_between(reached, "first_pickup") > LONGEST_PAUSE)
+        .withColumn("spell", F.count_if("is_new").over(in_order))
+        .groupBy(*keys, "spell")
+        .agg(
+            F.min("first_pickup").alias("first_pickup"),
+            F.max("last_pickup").alias("last_pickup"),
+            F.sum("total_trips").alias("total_trips"),
+            F.sum("total_fares").alias("total_fares"),
+        )
+        .drop("spell")
     )
 
 
 def start_tracking_spells(
     warehouse: Warehouse, stream: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append each spell to a table when it has ended for good."""
-    writer = appending(_spells(stream), warehouse.path(SPELLS_TABLE))
-    with setting(stream.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
-        return start(writer, warehouse, SPELLS_TABLE, every)
+    """Keep a table of all spells so far. One that crosses months has a row in each."""
+    path = warehouse.path(SPELLS_TABLE)
+    writer = accumulating(stream, path, _fragments, lambda parts: _join_up(parts, MONTH))
+    return start(writer, warehouse, SPELLS_TABLE, every)
 
 
 def read_spells(warehouse: Warehouse) -> DataFrame:
-    """All spells as of the last finished run: the stored ones and those open in its state."""
-    ended = read_output(warehouse, SPELLS_TABLE, _spells)
-    progress = progress_folder(warehouse, SPELLS_TABLE)
-    if not storage.list_names(warehouse.spark, f"{progress}/commits"):
-        return ended
-    state = warehouse.spark.read.format("statestore").load(progress).select("value.*")
-    return ended.unionByName(state.drop("session_window").toDF(*ended.columns))
+    """All spells as of the last finished batch, the open ones included."""
+    return _join_up(read_output(warehouse, SPELLS_TABLE, _fragments))

@@ -1,7 +1,9 @@
 """A folder of Parquet tables and the Spark database that names them."""
 
 import hashlib
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,11 @@ from farelake.runtime import storage
 from farelake.runtime.scratch import scratch_folder
 from farelake.sources.tables import table_path
 
+# Stands for the warehouse's database in a stored definition. Its name may differ by session.
+THIS_DATABASE = "<database>"
+
+_DEFINITIONS = "_definitions.json"
+
 
 class Warehouse:
     """Tables under `root`, registered as external tables of one database.
@@ -47,6 +54,7 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """Read a stored table by name."""
         if not self._is_registered(name):
+            self._undo_broken_swap(name)
             self.spark.catalog.createTable(self.full_name(name), self.path(name), "parquet")
             self.recover_partitions(name)
         return self.spark.table(self.full_name(name))
@@ -57,28 +65,62 @@ class Warehouse:
             self.refresh(name)
             return
         storage.make_folder(self.spark, self.path(name))
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.full_name(name)} ({schema.toDDL()}) USING parquet "
-            f"{partitioning} LOCATION {_literal(self.path(name))}"
-        )
-        self.recover_partitions(name)
+        self._register(name, _table_definition(schema, partition_by, self.path(name)))
 
     def publish_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Replace the table's definition and contents with `rows`, and return it as stored."""
-        writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
-        writer.saveAsTable(
-            self.full_name(name), path=self.path(name), partitionOverwriteMode="static"
-        )
+        """Replace the table's definition and contents with `rows`, and return it as stored.
+
+        A failed write leaves the table as it was, and `rows` may be read from it.
+        """
+        with self.next_edition(name, rows, partition_by):
+            pass
         return self.spark.table(self.full_name(name))
 
+    @contextmanager
+    def next_edition(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> Iterator[str]:
+        """Write `rows` to the table's spare folder, let the caller add files, and swap the two.
+
+        The spare folder then holds the previous edition until the next one overwrites it.
+        """
+        published, spare, passing = self._folders(name)
+        self._undo_broken_swap(name)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(spare, "overwrite", list(partition_by))
+        yield spare
+        replaces = storage.exists(self.spark, published)
+        moves = [(published, passing), (spare, published), (passing, spare)]
+        for source, target in moves if replaces else moves[1:2]:
+            storage.rename(self.spark, source, target)
+        self._register(name, _table_definition(rows.schema, partition_by, published))
+
+    def publish_view(self, name: str, query: str) -> DataFrame:
+        """Name a query in this session and, after `restore_definitions`, in any later one."""
+        self._define(name, f"AS {query}")
+        return self.table(name)
+
+    def link_table(
+        self, name: str, path: str, schema: StructType, partition_by: Sequence[str]
+    ) -> None:
+        """Name a table that is stored elsewhere, whether it is partitioned like this or not."""
+        location = storage.qualify(self.spark, path)
+        in_folders = any("=" in entry for entry in storage.list_names(self.spark, location))
+        self._define(name, _table_definition(schema, partition_by if in_folders else (), location))
+
+    def restore_definitions(self) -> None:
+        """Register the views and linked tables that earlier sessions defined."""
+        for name, definition in self._definitions().items():
+            self._register(name, definition)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, binding columns by name."""
         rows.select(*self.table(name).columns).write.insertInto(self.full_name(name))
 
     def has_files(self, name: str) -> bool:
+        self._undo_broken_swap(name)
         return bool(storage.list_names(self.spark, self.path(name)))
 
     def refresh(self, name: str) -> None:
@@ -93,11 +135,46 @@ class Warehouse:
     def _is_registered(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.full_name(name))
 
-
-def publish_view(name: str, rows: DataFrame) -> DataFrame:
-    """Make `rows` available to the session's SQL under `name` without storing them."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    def _register(self, name: str, definition: str) -> None:
+        full_name = self.full_name(name)
+        if definition.startswith("AS "):
+            query = definition.replace(THIS_DATABASE, quoted(self.database))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {full_name} {query}")
+            return
+        self.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+        self.spark.sql(f"CREATE TABLE {full_name} {definition}")
+        if " PARTITIONED BY " in definition:
+            self.spark.catalog.recoverPartitions(full_name)
+
+    def _define(self, name: str, definition: str) -> None:
+        """Register and store a definition. Tables are listed first, then views by their age."""
+        self._register(name, definition)
+        all_of_them = self._definitions() | {name: definition}
+        ordered = dict(sorted(all_of_them.items(), key=lambda item: item[1].startswith("AS ")))
+        content = json.dumps(ordered, indent=2).encode()
+        storage.write_bytes(self.spark, f"{self.root}/{_DEFINITIONS}", content)
+
+    def _definitions(self) -> dict[str, str]:
+        path = f"{self.root}/{_DEFINITIONS}"
+        if not storage.exists(self.spark, path):
+            return {}
+        return json.loads(storage.read_bytes(self.spark, path))
+
+    def _folders(self, name: str) -> tuple[str, str, str]:
+        return self.path(name), f"{self.root}/_spare/{name}", f"{self.root}/_passing/{name}"
+
+    def _undo_broken_swap(self, name: str) -> None:
+        """After a stop between the renames of a swap, put the old edition where there is room."""
+        published, spare, passing = self._folders(name)
+        if storage.exists(self.spark, passing):
+            swapped = storage.exists(self.spark, published)
+            storage.rename(self.spark, passing, spare if swapped else published)
+
+
+def _table_definition(schema: StructType, partition_by: Sequence[str], location: str) -> str:
+    partitioning = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    columns = schema.toNullable().toDDL()
+    return f"({columns}) USING parquet{partitioning} LOCATION {_literal(location)}"
 
 
 def _literal(text: str) -> str:

@@ -36,6 +36,13 @@ def scan_trips(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(FACT_TABLE).selectExpr(*FACT.names)
 
 
+def scan_current_trips(warehouse: Warehouse) -> DataFrame:
+    """`scan_trips`, including the months that other sessions have added since this one looked."""
+    ensure_trips_table(warehouse)
+    warehouse.recover_partitions(FACT_TABLE)
+    return scan_trips(warehouse)
+
+
 def is_month_loaded(fact: DataFrame, month: Month) -> bool:
     """Whether the month holds a row. An empty partition or a ledger entry does not count."""
     return not fact.where(stored_in([month])).isEmpty()
@@ -65,8 +72,14 @@ def write_month(warehouse: Warehouse, month: Month, rows: DataFrame) -> None:
 def adopt_trips(warehouse: Warehouse, fact: DataFrame) -> None:
     """Start the fact table from rows that were loaded elsewhere, unless it has rows already."""
     if scan_trips(warehouse).isEmpty():
-        overwrite_partitions(fact.select(*FACT.names), warehouse.path(FACT_TABLE), STORED_MONTH)
-        warehouse.recover_partitions(FACT_TABLE)
+        adopt_months(warehouse, fact)
+
+
+def adopt_months(warehouse: Warehouse, fact: DataFrame) -> None:
+    """Make the rows of `fact` the contents of their stored months."""
+    ensure_trips_table(warehouse)
+    overwrite_partitions(fact.select(*FACT.names), warehouse.path(FACT_TABLE), STORED_MONTH)
+    warehouse.recover_partitions(FACT_TABLE)
 
 
 def month_totals(fact: DataFrame) -> DataFrame:

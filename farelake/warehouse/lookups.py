@@ -85,8 +85,7 @@ def clustered_trip_lookups(
 ) -> DataFrame:
     """Store the fact table arranged for selective reads and answer five typical lookups from it."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    fact = read_fact(spark, data_dir)
-    arranged = cluster_trips(fact, fact.count(), favour)
+    arranged = cluster_trips(read_fact(spark, data_dir), favour=favour)
     warehouse.publish_table(CLUSTERED_TABLE, arranged, STORED_MONTH)
 
     stored = open_for_lookups(warehouse, CLUSTERED_TABLE)

@@ -6,25 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.months import MAX_MONTHS
+from farelake.months import MAX_MONTHS, Month, distinct_months
 from farelake.operators.joins import replace_rows
 from farelake.operators.layout import MIN_TASKS
 from farelake.runtime import storage
 from farelake.runtime.frames import collect_bounded, small_frame
+from farelake.schemas import STORED_MONTH
 
 # Keeps files of trips near 100 MB, however much one task writes.
 MAX_ROWS_PER_FILE = 5_000_000
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], rows_per_file: int = MAX_ROWS_PER_FILE
+) -> None:
     """Replace exactly the partitions that occur in `rows`.
 
     Tasks write to a hidden folder, and each partition is moved into place only after all of them
     have finished. A failed job therefore changes nothing, and `rows` may be read from `path`.
     """
-    rows.write.options(
-        partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE
-    ).parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+
+
+def replace_months(rows: DataFrame, path: str, months: Sequence[Month]) -> None:
+    """Make the stored `rows` the contents of `months`. Those that `rows` lacks become empty."""
+    overwrite_partitions(rows, path, STORED_MONTH)
+    nothing = rows.drop(*STORED_MONTH).limit(0)
+    for month in set(months) - set(distinct_months(rows)):
+        if storage.exists(rows.sparkSession, f"{path}/{month.partition}"):
+            nothing.write.parquet(f"{path}/{month.partition}", mode="overwrite")
 
 
 def partition_values(rows: DataFrame, partition: str) -> list[int]:

@@ -1,5 +1,7 @@
 """The commands, in the order in which a team would run them."""
 
+import shlex
+
 import pytest
 
 from farelake.cli import main
@@ -12,7 +14,7 @@ from tests.builders import FEBRUARY, JANUARY, fact_frame, publish, trip, tuples
 @pytest.fixture
 def run(spark, capsys):
     def command(line):
-        main(line.split())
+        main(shlex.split(line))
         return capsys.readouterr().out
 
     return command
@@ -25,24 +27,28 @@ def test_from_the_publisher_to_reports_and_exports(spark, run, source, tmp_path)
 
     assert "fetched" in run(f"fetch --publisher {source.folder} {landing} 2025-01 2025-02")
     assert "empty" in run(f"validate {landing}")
-    assert "|loaded|" in run(f"load {landing} {warehouse} --strict 2025-01")
+    assert "|loaded|" in run(f"load {landing} {warehouse} --layout lookups --strict 2025-01")
     assert "2025-01-10" in run(f"run {landing} {warehouse}")
 
     publish(source, JANUARY, [trip()] * 3)
     assert "added_rows" in run(f"diff --source {source.folder} {warehouse}")
     assert "amount_change" in run(f"diff --source {source.folder} {warehouse} --by-ride")
     assert "replaced" in run(f"refresh --source {source.folder} {warehouse}")
-    assert "updated" in run(f"update-marts {warehouse} 2025-01")
+    assert "updated" in run(f"update-marts {warehouse}")
+
+    assert "36.0" in run(f"sql {warehouse} 'SELECT sum(total_amount) FROM enriched'")
+    assert "files_after" in run(f"compact {warehouse}")
 
     run(f"report reconcile_ledger {warehouse} --output {tmp_path}/result")
     verdicts = tuples(spark.read.parquet(f"{tmp_path}/result"), "rows_stored", "verdict")
-    assert sorted(verdicts) == [(0, "never_loaded"), (3, "ok")]
+    assert sorted(verdicts) == [(3, "ok")]
     run(f"export-csv {warehouse} --folder {tmp_path}/csv --chunk-rows 2")
     assert len(list(tmp_path.glob("csv/*/*.csv"))) == 2
     database = jdbc.Database.in_process(spark)
     for table, shape in (("yellow_taxi", (3, 22)), ("daily_revenue", (1, 7))):
         run(f"export-database {warehouse} --table {table} --url {database.url} --target copied")
         assert jdbc.read_query(spark, database, "SELECT * FROM copied").toArrow().shape == shape
+    assert "loaded" in run(f"sync-database {warehouse} --url {database.url}")
 
 
 def test_ingesting_downloads_only_what_is_not_stored(run, source, tmp_path, caplog):
@@ -55,6 +61,13 @@ def test_ingesting_downloads_only_what_is_not_stored(run, source, tmp_path, capl
     assert "skipped" in run(line) and "could not fetch" not in caplog.text
 
 
+def test_a_rejected_month_loads_once_its_corrected_file_is_fetched(run, source, tmp_path):
+    for rows, status in (([], "rejected"), ([trip()], "|loaded|")):
+        publish(source, JANUARY, rows)
+        run(f"fetch --publisher {source.folder} --source {tmp_path}/landing 2025-01")
+        assert status in run(f"load --source {tmp_path}/landing --warehouse {tmp_path}/tables")
+
+
 def test_a_stream_catches_up_and_ends(spark, run, warehouse, tmp_path):
     fact_frame(spark, [trip()]).write.parquet(f"{tmp_path}/arrivals")
     run(f"stream enriched-trips --folder {tmp_path}/arrivals --warehouse {warehouse.root}")

@@ -1,6 +1,7 @@
 """Loading, reloading and refreshing months, also when files are bad and writes fail."""
 
 import random
+import time
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -23,7 +24,7 @@ from farelake.plans.transform import (
     merge_reissued_files,
     update_marts,
 )
-from farelake.schemas import FACT_TABLE
+from farelake.schemas import FACT_TABLE, LEDGER_TABLE
 from farelake.sources.monthly_files import FileRejected
 from farelake.sources.tables import read_fact
 from farelake.warehouse.catalog import Warehouse
@@ -124,7 +125,7 @@ def test_a_bad_or_absent_file_leaves_an_empty_partition_that_can_be_loaded_later
 
     publish(source, DECEMBER, [trip("2024-12-05")])
     load_month(warehouse, source, *DECEMBER)
-    assert entries(warehouse) == [(1, 12, 0, "failed"), (2, 12, 0, "failed"), (3, 12, 1, "success")]
+    assert entries(warehouse) == [(1, 12, 1, "success")]
 
 
 def test_the_ledger_does_not_decide_what_is_loaded(warehouse, source):
@@ -190,6 +191,20 @@ def test_a_backfill_logs_a_month_that_was_written_just_before_a_stop(warehouse,
         assert entries(warehouse) == [(1, 1, 1, "success")]
 
 
+def test_a_month_is_logged_while_another_is_still_being_written(spark, warehouse, source):
+    def slow_in_february(trips, row_count):
+        deadline = time.monotonic() + 60
+        while row_count == 2 and not data_files(warehouse.path(LEDGER_TABLE)):
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
+        return cluster_trips(trips, row_count)
+
+    publish(source, JANUARY, [trip()])
+    publish(source, FEBRUARY, [trip("2025-02-01")] * 2)
+    load_pending_months(warehouse, source, [JANUARY, FEBRUARY, MARCH], slow_in_february)
+    assert entries(warehouse) == [(1, 1, 1, "success"), (2, 2, 2, "success")]
+
+
 def test_repairing_the_ledger_twice_appends_once(spark, warehouse, small_data):
     once = repair_ledger(spark, small_data, warehouse).toArrow()
     assert_same_rows(repair_ledger(spark, small_data, warehouse), once)
@@ -212,7 +227,7 @@ def test_a_refresh_keeps_old_rows_unless_the_new_file_passes_and_is_written(ware
         (2025, 3, "failed", 1, 1, 12),
     ]
     logged = entries(warehouse)[3:]
-    assert logged == [(4, 1, 2, "success"), (5, 2, 0, "failed"), (6, 3, 0, "failed")]
+    assert logged == [(4, 1, 2, "success"), (6, 3, 0, "failed")]
 
 
 def test_a_diff_counts_repeats_and_keeps_the_changed_rows(spark, warehouse, source):

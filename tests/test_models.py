@@ -15,7 +15,16 @@ from farelake.operators.measures import (
 from farelake.operators.staging import enrich, rename_trips
 from farelake.quality.data_tests import check_not_null
 from farelake.warehouse.catalog import Warehouse
-from tests.builders import FEBRUARY, JANUARY, NAN, fact_frame, trip, trips_frame, tuples
+from tests.builders import (
+    FEBRUARY,
+    JANUARY,
+    NAN,
+    fact_frame,
+    trip,
+    trips_frame,
+    tuples,
+    write_tables,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -88,9 +97,9 @@ def test_not_null_tests_count_failures(spark):
     ]
 
 
-def test_a_rerun_replaces_the_models_and_sql_finds_them_by_name(spark, warehouse):
-    publish_models(warehouse, fact_frame(spark, [trip("2020-01-01", pulocationid=99)]))
-    publish_models(warehouse, fact_frame(spark, EDGE_CASES))
+def test_a_rerun_replaces_the_models_and_sql_finds_them_by_name(spark, warehouse, tmp_path):
+    for name, rows in (("old", [trip("2020-01-01", pulocationid=99)]), ("new", EDGE_CASES)):
+        publish_models(warehouse, write_tables(tmp_path / name, yellow_taxi=rows))
 
     assert tuples(describe_models(warehouse)) == [
         ("staged", "view", 6, 6, 77),
@@ -98,7 +107,7 @@ def test_a_rerun_replaces_the_models_and_sql_finds_them_by_name(spark, warehouse
         ("daily_revenue", "table", 4, 6, 77),
         ("location_summary", "table", 3, 6, 77),
     ]
-    assert spark.sql("SELECT max(pickup_hour) FROM enriched").first()[0] == 23
+    assert spark.sql(f"SELECT max(pickup_hour) FROM {warehouse.database}.enriched").first()[0] == 23
     assert spark.sql(f"SELECT * FROM {warehouse.database}.daily_revenue").count() == 4
 
 

@@ -4,20 +4,25 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.analytics import fleet, revenue, routes
+from farelake.graph import paths
 from farelake.months import stored_in
 from farelake.operators.measures import daily_revenue
-from farelake.quality import drift, outliers, vendors
+from farelake.quality import cleaning, drift, outliers, vendors
+from farelake.runtime import storage
 from farelake.runtime.frames import broadcast_if_small, collect_bounded
-from farelake.runtime.scratch import materialize, shared_folder
+from farelake.runtime.scratch import materialize, shared_folder, stored
 from farelake.runtime.session import setting
+from farelake.sketches import sample
 from farelake.sources.tables import read_fact, read_trips
 from farelake.warehouse.catalog import Warehouse
 from farelake.warehouse.fact import adopt_trips, scan_trips
 from farelake.warehouse.lookups import preview_trips, with_value_in
 from tests.builders import JANUARY
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 
 @pytest.fixture
@@ -94,11 +99,48 @@ def test_the_preview_keeps_few_rows_before_its_shuffle(spark, small_data, plan_o
         revenue.revenue_per_mile_deciles,
         routes.route_duration_percentiles,
         routes.route_summary,
+        paths.fastest_location_paths,
         drift.monthly_distribution_drift,
         outliers.route_fare_outliers,
         vendors.vendor_reporting_gaps,
     ],
 )
-def test_no_report_forms_pairs_gathers_groups_or_leaves_the_jvm(spark, small_data, plan_of, report):
+def test_no_report_forms_pairs_gathers_groups_or_leaves_the_jvm(spark, small_data, report):
     costly = r"Cartesian|NestedLoop|collect_list|collect_set|percentile\(|EvalPython|InArrow"
-    assert not re.search(costly, plan_of(report(spark, small_data)))
+    with measured(spark) as work:
+        report(spark, small_data).collect()
+    assert work.plans and not any(re.search(costly, plan) for plan in work.plans)
+
+
+def test_removing_copies_shuffles_and_writes_the_table_once(spark, usual_data):
+    rows = read_fact(spark, usual_data).count()
+    with measured(spark) as work:
+        cleaning.dedupe_trips(spark, usual_data)
+    assert 0.9 * rows < work.written_rows <= work.shuffled_rows <= rows
+
+
+def test_the_sample_scans_twice_and_shuffles_few_rows_even_of_a_crowded_stratum(spark):
+    size = 300_000
+    fare = F.expr("if(id % 3 = 0, 0.5D, id)")
+    constants = {name: F.lit(1) for name in (*sample.STRATUM, *sample.DETAILS)}
+    trips = materialize(spark.range(size).withColumns(constants | {"fare_amount": fare}), "trips")
+    with measured(spark) as work:
+        drawn = sample.draw_stratified(trips).collect()
+    assert work.read_rows < 2.1 * size and work.shuffled_rows < 0.1 * size
+    assert len(drawn) == 3000 and abs(sum(row.fare_amount == 0.5 for row in drawn) - 1000) <= 1
+
+
+def test_long_text_is_not_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr("farelake.runtime.frames.MAX_BROADCAST_BYTES", 100)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for length, expected in ((50, True), (51, False)):
+            texts = spark.range(2).withColumn("text", F.lit("x" * length))
+            joined = spark.range(99).join(broadcast_if_small(texts), "id")
+            assert ("BroadcastHashJoin" in plan_of(joined)) == expected
+
+
+def test_a_stored_table_is_freed_after_use(spark):
+    with stored(spark.range(3), "numbers") as numbers:
+        file = numbers.inputFiles()[0]
+        assert storage.exists(spark, file)
+    assert not storage.exists(spark, file)

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import math
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -11,12 +12,15 @@ import pytest
 from farelake.months import Month
 from farelake.operators.conform import conform_trips, null_out_nans
 from farelake.plans import csv_load
+from farelake.plans.csv_backfill import backfill_csv, backfill_report
+from farelake.plans.database_sync import sync_months
 from farelake.plans.migrate import import_database
+from farelake.quality.gate import REQUIRED_COLUMNS
 from farelake.runtime.session import setting
 from farelake.schemas import FACT
 from farelake.sources import jdbc, transfer
 from farelake.sources.bulk_csv import read_bulk_csv, write_bulk_csv
-from farelake.sources.csv_lines import read_lines
+from farelake.sources.csv_lines import numbered_lines
 from farelake.sources.fetch import MAX_ATTEMPTS, WAIT_SECONDS, fetch_months
 from farelake.sources.monthly_files import MonthlyFiles, file_name
 from farelake.sources.tables import read_fact, read_ledger
@@ -35,6 +39,7 @@ from tests.builders import (
     tuples,
 )
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 
 def test_fetching_copies_plain_files_and_folders_of_parts(spark, source, tmp_path):
@@ -55,8 +60,12 @@ def test_fetching_copies_plain_files_and_folders_of_parts(spark, source, tmp_pat
     assert (landing / original.name).read_bytes() == original.read_bytes()
     assert_same_rows(MonthlyFiles(spark, str(landing)).read_month(MARCH), in_parts)
 
+    first_issue = original.read_bytes()
+    publish(source, JANUARY, [trip()] * 5)
     again = fetch_months(spark, [JANUARY], source.folder, str(landing))
-    assert tuples(again, "status", "attempts") == [("present", 0)]
+    assert tuples(again, "status", "attempts", "row_count") == [("fetched", 1, 5)]
+    assert (landing / original.name).read_bytes() == original.read_bytes()
+    assert [old.read_bytes() for old in landing.glob("_superseded/*/*")] == [first_issue]
 
 
 @pytest.mark.parametrize(("broken", "status"), [(2, "fetched"), (3, "failed")])
@@ -123,10 +132,12 @@ def test_lines_are_numbered_across_splits_and_pieces(spark, tmp_path):
     for name, piece in (("b.gz", numbers[10:]), ("a.gz", numbers[:10])):
         (tmp_path / "pieces" / name).write_bytes(gzip.compress("".join(piece).encode()))
 
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
-        lines = read_lines(spark, str(tmp_path))
     expected = [(name, n, str(n)) for name in ("pieces", "plain") for n in range(1, 3001)]
-    assert sorted(tuples(lines)) == expected
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "2000"),
+        numbered_lines(spark, str(tmp_path)) as lines,
+    ):
+        assert sorted(tuples(lines)) == expected
 
 
 def test_bulk_files_are_headerless_chunks_of_one_month(spark, tmp_path):
@@ -155,20 +166,20 @@ def test_every_value_survives_the_database(spark, database, awkward_data):
     assert_same_rows(jdbc.read_query(spark, database, "SELECT * FROM trips"), fact)
 
 
-@pytest.mark.parametrize(("dropped", "resent"), [((), 1), (("data_month",), 3)])
-def test_what_a_repeated_task_doubled_is_sent_again(spark, database, monkeypatch, dropped, resent):
+@pytest.mark.parametrize(("dropped", "sizes"), [((), [2, 2, 1]), (("data_month",), [3, 3])])
+def test_what_a_repeated_task_doubled_is_sent_again(spark, database, monkeypatch, dropped, sizes):
     rows = fact_frame(spark, [trip(), trip(), trip("2025-02-01", vendorid=2)]).drop(*dropped)
-    append, sent = jdbc.append_jdbc, []
+    send, sent = jdbc.send_rows, []
 
-    def append_with_one_repeat(unsent, *target):
+    def send_with_one_repeat(unsent, *target):
         if not sent:
-            append(rows.where("vendorid = 2"), *target)
-        append(unsent, *target)
+            send(unsent.limit(1), *target)
+        send(unsent, *target)
         sent.append(unsent.count())
 
-    monkeypatch.setattr(jdbc, "append_jdbc", append_with_one_repeat)
+    monkeypatch.setattr(jdbc, "send_rows", send_with_one_repeat)
     jdbc.export_table(rows, database, "repeated")
-    assert sent == [3, resent]
+    assert sent == sizes
     assert_same_rows(jdbc.read_query(spark, database, "SELECT * FROM repeated"), rows)
 
 
@@ -181,3 +192,97 @@ def test_a_warehouse_takes_over_from_a_database(spark, database, warehouse, awkw
     for _ in range(2):
         assert_same_rows(import_database(warehouse, database), reconcile(fact, ledger))
     assert_same_rows(scan_trips(warehouse), conform_trips(fact, FACT))
+
+
+def test_times_around_clock_changes_survive_a_jvm_in_such_a_zone(spark, database):
+    zones = spark._jvm.java.util.TimeZone
+    times = ["2025-03-09 02:30:00.000001", *(f"2024-11-03 0{hour}:30" for hour in (1, 5, 6))]
+    rows, usual = fact_frame(spark, [*map(trip, times), trip(None)]), zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        jdbc.export_table(rows, database, "zoned")
+        assert_same_rows(jdbc.read_query(spark, database, "SELECT * FROM zoned"), rows)
+        hours = jdbc.read_query(spark, database, 'SELECT HOUR("tpep_pickup_datetime") h FROM zoned')
+        assert set(tuples(hours)) == {(2,), (1,), (5,), (6,), (None,)}
+    finally:
+        zones.setDefault(usual)
+
+
+def test_a_sync_adds_whole_missing_months_and_logs_them_there(spark):
+    database = jdbc.Database.in_process(spark)
+    january, march = [trip(store_and_fwd_flag="")], [trip("2025-03-01")] * 2
+    february = [trip("2025-02-01")] * 20
+    # The stand-in database cannot store infinity.
+    unfit = trip("2025-02-02", extra=math.inf)
+
+    def sync(rows):
+        return [outcome.status for outcome in sync_months(fact_frame(spark, rows), database, 3)]
+
+    assert sync([*january, *february, unfit, *march]) == ["loaded", "failed", "loaded"]
+    assert sync([trip(), trip(), *february, *march]) == ["skipped", "loaded", "skipped"]
+    stored = jdbc.read_query(spark, database, "SELECT * FROM yellow_taxi")
+    assert_same_rows(stored, conform_trips(fact_frame(spark, january + february + march), FACT))
+    ledger = jdbc.read_query(spark, database, "SELECT * FROM ingestion_log").orderBy("id")
+    assert tuples(ledger, "load_month", "rows_loaded", "status") == [
+        (1, 1, "success"),
+        (2, 0, "failed"),
+        (3, 2, "success"),
+        (2, 20, "success"),
+    ]
+
+
+def write_csv(folder, name, pickups, header=",".join(REQUIRED_COLUMNS)):
+    folder.mkdir(exist_ok=True)
+    lines = [header, *(f"{pickup} 10:00:00,,1,2.5,9,10,4,5" for pickup in pickups)]
+    (folder / name).write_bytes(gzip.compress("\n".join(lines).encode()))
+    return name
+
+
+def test_sound_csv_files_from_an_address_are_written_once(spark, warehouse, tmp_path):
+    publisher = tmp_path / "publisher"
+    names = [write_csv(publisher, name, ["2021-01-05"] * 2000) for name in ("a 1%.gz", "b+[2].gz")]
+    with measured(spark) as work:
+        loaded = csv_load.fetch_and_load_csv(warehouse, str(publisher), names)
+    assert loaded.count() == 4000 <= work.written_rows < 4020 and work.shuffled_rows < 50
+
+    with pytest.raises(FileNotFoundError, match="absent.gz"):
+        csv_load.fetch_and_load_csv(warehouse, str(publisher), ["absent.gz"], wait_seconds=0)
+    assert warehouse.table(csv_load.CSV_TRIPS_TABLE).count() == 4000
+
+
+def test_a_line_that_equals_the_header_is_a_trip_if_it_fits(warehouse, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "fits [1] 5%").write_text("store_and_fwd_flag\nN\nstore_and_fwd_flag")
+    (tmp_path / "csv" / "unfit").write_text("VendorID\n1\nVendorID")
+    loaded = csv_load.load_csv_files(warehouse, str(tmp_path / "csv"))
+    assert sorted(tuples(loaded, "store_and_fwd_flag")) == [("N",), ("store_and_fwd_flag",)]
+
+
+def test_csv_months_join_the_fact_table_without_their_malformed_lines(warehouse, tmp_path):
+    folder, start = tmp_path / "publisher", "yellow_tripdata_2021"
+    names = [
+        write_csv(folder, f"{start}-01_a.csv.gz", ["2021-01-05", "2021-01-32"]),
+        write_csv(folder, f"{start}-01_b.csv.gz", ["2020-12-31"]),
+        write_csv(folder, f"{start}-02_a.csv.gz", ["2021-02-05"]),
+        write_csv(folder, f"{start}-02_b.csv.gz", [], ",".join(REQUIRED_COLUMNS).lower()),
+        write_csv(folder, f"{start}-03.csv.gz", ["2021-02-05", "2021-03-00"]),
+        write_csv(folder, f"{start}-04_a.csv.gz", ["2021-04-05"]),
+        write_csv(folder, f"{start}-04_cut.csv.gz", ["2021-04-05"]),
+        write_csv(folder, f"{start}-13.csv.gz", ["2021-01-05"]),
+    ]
+    # The damage is made up for the test.
+    (folder / names[6]).write_bytes((folder / names[6]).read_bytes()[:-20])
+
+    def run():
+        outcomes = backfill_csv(warehouse, str(folder), names, wait_seconds=0)
+        return sorted(row[1:] for row in tuples(backfill_report(warehouse, names, outcomes)))
+
+    assert run() == [
+        (1, "loaded", 2, 1, 2, 20),
+        (2, "rejected", 2, 0, 0, None),
+        (3, "rejected", 1, 1, 0, None),
+        (4, "unavailable", 2, 0, 0, None),
+    ]
+    write_csv(folder, names[0], [])
+    write_csv(folder, names[4], ["2021-03-05"])
+    assert run()[::2] == [(1, "skipped", 2, 1, 2, 20), (3, "loaded", 1, 0, 1, 10)]

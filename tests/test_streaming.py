@@ -4,6 +4,7 @@ import os
 import time
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -29,6 +30,7 @@ from tests.builders import (
     tuples,
 )
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 ROWS = awkward.fact_rows(size=400)
 BY_MONTH = sorted(ROWS, key=lambda row: (row["data_year"], row["data_month"]))
@@ -156,11 +158,36 @@ def test_spells_cross_batches_and_months_and_include_open_ones(spark, warehouse,
     assert sum(row[4] for row in found) == pytest.approx(sum(row.fare_amount for row in timely))
 
 
-@pytest.mark.parametrize("job", [demand.start_demand_windows, spells.start_tracking_spells])
-def test_a_month_out_of_order_is_an_error_and_not_a_silent_loss(deliver, job):
-    deliver([trip("2025-03-01")], job)
-    with pytest.raises(RuntimeError, match="in order"):
-        deliver([trip("2025-01-01")], job)
+@pytest.mark.parametrize(
+    ("job", "read", "counts"),
+    [
+        (demand.start_demand_windows, demand.read_demand_windows, [1] * 10 + [2] * 2 + [3] * 2),
+        (spells.start_tracking_spells, spells.read_spells, [1, 1, 3]),
+    ],
+)
+def test_no_order_and_no_replay_loses_or_doubles_a_trip(
+    warehouse, deliver, stop_after, job, read, counts
+):
+    deliver([trip("2025-06-01"), trip("2025-01-31 23:45"), trip("2025-02-01 00:15")], job)
+    stop_after(sinks, "overwrite_partitions", lambda: deliver([trip("2024-01-05")], job))
+    deliver([trip("2025-02-01 00:00")], job)
+    assert sorted(row.total_trips for row in read(warehouse).collect()) == counts
+
+
+def test_a_late_row_does_not_shuffle_the_month_that_it_belongs_to(spark, warehouse):
+    month = [trip(minutes=number) for number in range(3000)]
+    month += map(refund_of, month[::3])
+    late = fact_frame(spark, [month[0], refund_of(month[1])])
+    for step in (
+        partial(dedupe.store_first_arrivals, warehouse.path(dedupe.FIRST_ARRIVALS_TABLE)),
+        partial(refunds.match_batch, warehouse),
+    ):
+        step(fact_frame(spark, month), 0)
+        with measured(spark) as work:
+            step(late, 1)
+        assert 0 < work.shuffled_rows < 20
+    assert dedupe.read_first_arrivals(warehouse).count() == 4001
+    assert refunds.read_refund_matches(warehouse).where("trips = 2").count() == 1
 
 
 def test_copies_are_recognised_after_restarts_and_a_replay(spark, warehouse, deliver, stop_after):
@@ -207,3 +234,8 @@ def test_landed_files_are_loaded_once(warehouse, source, stop_after):
         (2025, 2, "loaded", 1, 12, 1),
     ]
     assert tuples(file_loads.read_rejected_files(warehouse), "failed_check") == [("empty",)]
+
+    publish(source, DECEMBER, [trip("2024-12-01")])
+    catch_up()
+    assert min(tuples(file_loads.report_file_loads(warehouse))) == (2024, 12, "loaded", 1, 12, 1)
+    assert file_loads.read_rejected_files(warehouse).isEmpty()
