@@ -28,7 +28,8 @@ SHARD_BYTES = 2 << 20
 PENALTY = 0.1
 # Features are divided by the root of their mean plus this, which keeps rare ones from dominating.
 RARE_FEATURE_MEAN = 1e-3
-IMAGINED_OCCURRENCES = 2
+# Each feature counts as seen this much more often, in all classes alike, when they are compared.
+IMAGINED_OCCURRENCES = 5
 INTERCEPT = BUCKETS
 
 
@@ -161,7 +162,7 @@ class _Matrix:
             + IMAGINED_OCCURRENCES / len(members)
             for members in classes
         ]
-        return 1 + np.log(shares[0] / shares[1]) ** 2
+        return np.where(self.buckets == INTERCEPT, 1, np.log(shares[0] / shares[1]) ** 2)
 
 
 def _entries(view: View, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,8 +7,8 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 
-from farelake.llm.arrays import bounds_of
-from farelake.llm.text import TextBlock, Words
+from farelake.llm.arrays import bounds_of, run_heads
+from farelake.llm.text import ALPHANUMERIC, TextBlock, Words
 
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
@@ -16,6 +16,8 @@ BUCKETS = 1 << BUCKET_BITS
 GOLDEN_32 = np.uint32(0x9E3779B1)
 # Added to a text's number of n-grams, so that a very short text is weak evidence.
 LENGTH_DAMPING = 20
+# The value of a keyword, on the scale of the frequency of a common word.
+PRESENCE = 0.01
 
 
 class Bag(NamedTuple):
@@ -48,8 +50,8 @@ class Ngrams:
 
     word_orders: tuple[int, ...] = (1, 2)
     character_orders: tuple[int, ...] = (2, 3, 4)
-    keywords: bool = False
     columns = ("text",)
+    keywords = False
 
     def bags(self, rows: pa.RecordBatch) -> Iterator[Bag]:
         block = TextBlock(rows["text"])
@@ -80,5 +82,20 @@ class Ngrams:
                 yield _frequencies(rolled[in_text], bounds)
 
 
+@dataclass(frozen=True)
+class Keywords:
+    """Which words a text has, however often and however long it is."""
+
+    columns = ("text",)
+    keywords = True
+
+    def bags(self, rows: pa.RecordBatch) -> Iterator[Bag]:
+        words = Words(TextBlock(rows["text"], lower_case=True), ALPHANUMERIC)
+        cells = np.sort(words.owners << BUCKET_BITS | buckets_of(words.hashes))
+        cells = cells[run_heads(cells)]
+        bounds = np.searchsorted(cells, np.arange(rows.num_rows + 1) << BUCKET_BITS)
+        yield Bag(cells % BUCKETS, bounds, np.full(rows.num_rows, PRESENCE))
+
+
 def _frequencies(hashes: np.ndarray, bounds: np.ndarray) -> Bag:
     return Bag(buckets_of(hashes), bounds, 1 / (np.diff(bounds) + LENGTH_DAMPING))

@@ -19,13 +19,12 @@ from farelake.llm.classifier import (
     log_odds,
     train_classifiers,
 )
-from farelake.llm.features import Ngrams
+from farelake.llm.features import Keywords, Ngrams
 from farelake.llm.logistic import sigmoid
 from farelake.llm.tasks import Columns, blocks, map_blocks, ship_package
 from farelake.llm.text_measures import measure_texts
 
 QUALITY = "quality"
-KEYWORDS = Ngrams(word_orders=(1,), character_orders=(), keywords=True)
 VERDICT = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
     "n_repeat_words long, base_failed boolean, kept boolean"
@@ -52,7 +51,7 @@ def train_quality_model(
     The labels in `also`, such as toxicity, are learnt from single words. They are reported but
     reject nothing. Without any labels the base rules alone decide.
     """
-    views = {QUALITY: Ngrams()} | dict.fromkeys(also, KEYWORDS)
+    views = {QUALITY: Ngrams()} | dict.fromkeys(also, Keywords())
     examples = labelled_sample(docs.select("doc_id", "text"), labels, list(views), max_rows)
     return train_classifiers(examples, views)
 
