@@ -41,7 +41,7 @@ class BoostedTrees:
 def fit_trees(
     rows: np.ndarray,
     labels: np.ndarray,
-    trees: int = 60,
+    trees: int = 80,
     depth: int = 5,
     learning_rate: float = 0.3,
     feature_share: float = 0.6,

@@ -17,14 +17,15 @@ SEMANTIC_TAGS = {"top": "header", "navigation": "nav", "side": "aside", "bottom"
 def compose_page(paragraphs: list[str], random: Random) -> tuple[str, str]:
     """A page whose article is made of some of `paragraphs`, and that article's text."""
     layout = _Layout(paragraphs, random)
-    return layout.page(), "\n".join(layout.main_text)
+    page = layout.table_page() if layout.chance(0.06) else layout.page()
+    return page, "\n".join(layout.main_text)
 
 
 class _Layout:
     def __init__(self, paragraphs: list[str], random: Random) -> None:
         self.paragraphs, self.random = paragraphs, random
         self.words = [word for paragraph in paragraphs for word in paragraph.split()]
-        self.semantic, self.named = self.chance(0.6), self.chance(0.7)
+        self.semantic, self.named = self.chance(0.55), self.chance(0.55)
         self.main_text: list[str] = []
         self.phrases = 0
 
@@ -70,7 +71,7 @@ class _Layout:
     def part(self, family: str, hinted: bool = False) -> str:
         """Something that is not the article. If `hinted`, its tag or its name says so."""
         heading = self.filler(1, 3, self.random.choice(["h2", "h3", "h4"])) * self.chance(0.5)
-        tag = SEMANTIC_TAGS.get(family, "div") if self.semantic else "div"
+        tag = SEMANTIC_TAGS.get(family, "div") if self.semantic and self.chance(0.8) else "div"
         match family:
             case "top":
                 content = self.filler(1, 6, "h1" if self.chance(0.2) else None)
@@ -83,7 +84,7 @@ class _Layout:
             case "bottom":
                 content = self.filler(3, 40) + self.links() * self.chance(0.5)
             case "notice":
-                content = self.filler(6, 50) + self.link() * self.chance(0.4)
+                content = self.filler(6, 70) + self.link() * self.chance(0.4)
             case "advert":
                 content = self.link(12) if self.chance(0.3) else self.filler(2, 30)
             case "action" if self.chance(0.5):
@@ -154,13 +155,15 @@ class _Layout:
             blocks = [f"<{section}>{group}</{section}>" for group in groups]
         return self.box("prose", "".join(blocks)) if self.chance(0.3) else "".join(blocks)
 
+    def title(self) -> str:
+        if self.chance(0.1):
+            return ""
+        title = self.prose(self.phrase(1, 12), "h1" if self.chance(0.85) else "h2")
+        tag = "header" if self.semantic else "div"
+        return self.box("top", title, tag) if self.chance(0.15) else title
+
     def article(self) -> str:
-        title = ""
-        if self.chance(0.9):
-            title = self.prose(self.phrase(1, 12), "h1" if self.chance(0.85) else "h2")
-            if self.chance(0.15):
-                title = self.box("top", title, "header" if self.semantic else "div")
-        content = self.body()
+        title, content = self.title(), self.body()
         for family in ("action", "bottom", "side", "discussion"):
             if self.chance(0.12):
                 content += self.part(family, hinted=True)
@@ -169,19 +172,33 @@ class _Layout:
         tag = self.random.choice(["article"] * 4 + ["main"]) if self.semantic else "div"
         if self.chance(0.08):
             return self.box("layout", title + self.box("prose", content, tag))
+        if self.chance(0.08):
+            return self.misnamed(title + content, tag)
         return self.box("prose", title + content, tag)
 
+    def misnamed(self, content: str, tag: str = "div") -> str:
+        """Names such as "with-sidebar" or "tag-social" are often given to a box of the article."""
+        families = [["post", "page"], *self.random.sample([*NAMES.values()], 2)]
+        return f'<{tag} class="{" ".join(map(self.random.choice, families))}">{content}</{tag}>'
+
     def page(self) -> str:
         before = self.some((0.2, "notice"), (0.6, "top"), (0.6, "navigation"), (0.3, "advert"))
+        after = self.some((0.85, "bottom"), (0.15, "notice"))
+        if self.chance(0.12):
+            # The article has no box of its own, so whatever else is there has to be marked.
+            loose, marked = self.title() + self.body(), self.named and self.chance(0.9)
+            return before + loose + after if marked else loose
         middle = self.some((0.15, "navigation")) + self.wrap(self.article())
         middle += self.some((0.15, "advert"), (0.2, "side"), (0.35, "discussion"), (0.15, "action"))
         if self.chance(0.4):
             middle = self.box("prose", middle, "main" if self.semantic else "div")
         columns = [middle, self.some((0.5, "side"), (0.1, "advert"))]
         self.random.shuffle(columns)
-        if not self.semantic and self.chance(0.15):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
-        after = self.some((0.85, "bottom"), (0.15, "notice"))
         whole = before + self.wrap("".join(columns)) + after
-        # Names such as "with-sidebar" are often given to the box around everything.
-        return self.box("side", whole) if self.chance(0.05) else self.wrap(whole)
+        return self.misnamed(whole) if self.chance(0.08) else self.wrap(whole)
+
+    def table_page(self) -> str:
+        """The layout of the web's early years."""
+        middle = [self.links(), self.title() + self.body(), self.some((0.3, "side"))]
+        rows = ([self.filler(1, 8)], middle, [self.filler(3, 25)])
+        return f"<table>{''.join('<tr><td>' + '<td>'.join(cells) for cells in rows)}</table>"
