@@ -1,6 +1,7 @@
 """Running NumPy code in Spark tasks, on blocks of rows whose size in bytes is bounded."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
@@ -38,7 +39,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as modules:
             for module in sorted(root.rglob("*.py")):
                 modules.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/farelake-tasks.zip"
+        path = f"{scratch_folder(spark, 'code')}/farelake-{uuid.uuid4().hex}.zip"
         storage.write_bytes(spark, path, archive.getvalue())
         spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
