@@ -105,16 +105,20 @@ def measure_waits(trips: DataFrame, max_wait_minutes: int = 60) -> DataFrame:
     """By location and hour: how soon after a dropoff the next pickup there follows.
 
     A slot is as long as the longest wait that counts. The next pickup that matters therefore lies
-    in the dropoff's own slot or is the first of the following one, which is copied back.
+    in the dropoff's own slot or is the first of the following one, which is copied back: each
+    pickup is offered to the slot before its own, and the grouping keeps the earliest offer.
     """
     limit = max_wait_minutes * MINUTE
-    ends = _trip_ends(trips.where(_is_traceable())).withColumn("slot", floor_to("instant", limit))
-    events = ends.groupBy("location_id", "slot", "instant").agg(*_event_counts())
-    copied_back = (
-        ends.where("departures > 0")
-        .groupBy("location_id", (F.col("slot") - limit).alias("slot"))
-        .agg(F.min("instant").alias("instant"))
-        .selectExpr("*", "1L AS departures", "0L AS arrivals")
+    slots_back = F.explode(F.expr("sequence(0L, departures)"))
+    events = (
+        _trip_ends(trips.where(_is_traceable()))
+        .withColumn("back", slots_back)
+        .groupBy(
+            "location_id",
+            (floor_to("instant", limit) - F.col("back") * limit).alias("slot"),
+            F.expr("if(back = 0, instant, NULL) AS own_instant"),
+        )
+        .agg(F.min("instant").alias("instant"), *_event_counts())
     )
     later = (
         Window.partitionBy("location_id", "slot")
@@ -125,8 +129,7 @@ def measure_waits(trips: DataFrame, max_wait_minutes: int = 60) -> DataFrame:
     minutes = F.when(F.col("wait") <= limit, F.col("wait") / MINUTE)
     matched = F.sum(F.when(minutes.isNotNull(), F.col("arrivals")).otherwise(0))
     return (
-        events.unionByName(copied_back)
-        .withColumn("wait", next_pickup - F.col("instant"))
+        events.withColumn("wait", next_pickup - F.col("instant"))
         .where("arrivals > 0")
         .groupBy(
             F.col("location_id").alias("dropoff_location_id"),
@@ -144,7 +147,7 @@ def measure_waits(trips: DataFrame, max_wait_minutes: int = 60) -> DataFrame:
 def count_shareable_rides(trips: DataFrame, max_apart_minutes: int = 5) -> DataFrame:
     """By location: the rides that start close in time to another on their route, and the pairs.
 
-    A ride's partners are counted as the difference of two running totals. Starts near the edge of
+    A ride's partners are counted as the difference of two running counts. Starts near the edge of
     a slot are also shown to the neighbouring slot, as guests that are counted but not reported.
     """
     reach = max_apart_minutes * MINUTE
@@ -153,15 +156,13 @@ def count_shareable_rides(trips: DataFrame, max_apart_minutes: int = 5) -> DataF
         trips.where(has_pickup() & has_route())
         .select(*RIDE)
         .distinct()
-        .groupBy(*ROUTE, to_micros("pickup_datetime").alias("instant"))
-        .agg(F.count("*").alias("rides"))
+        .select(*ROUTE, to_micros("pickup_datetime").alias("instant"))
     )
     slots = F.array(*(floor_to(F.col("instant") + shift, width) for shift in (-reach, reach)))
     in_order = Window.partitionBy(*ROUTE, "slot").orderBy("instant")
 
     def rides_until(shift: int) -> Column:
-        total = F.sum("rides").over(in_order.rangeBetween(Window.unboundedPreceding, shift))
-        return F.coalesce(total, F.lit(0))
+        return F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, shift))
 
     return (
         starts.withColumn("slot", F.explode(F.array_distinct(slots)))
@@ -169,9 +170,9 @@ def count_shareable_rides(trips: DataFrame, max_apart_minutes: int = 5) -> DataF
         .where(F.col("slot") == floor_to("instant", width))
         .groupBy("pickup_location_id")
         .agg(
-            F.expr("sum(rides) AS rides"),
-            F.expr("sum(if(partners > 0, rides, 0)) AS shareable_rides"),
-            F.expr("sum(rides * partners) div 2 AS ride_pairs"),
+            F.expr("count(*) AS rides"),
+            F.expr("count_if(partners > 0) AS shareable_rides"),
+            F.expr("sum(partners) div 2 AS ride_pairs"),
         )
         .withColumn("shareable_share", F.expr("shareable_rides / rides"))
     )

@@ -119,6 +119,12 @@ def test_removing_copies_shuffles_and_writes_the_table_once(spark, usual_data):
     assert 0.9 * rows < work.written_rows <= work.shuffled_rows <= rows
 
 
+def test_waits_need_one_scan(spark, usual_data):
+    with measured(spark) as work:
+        fleet.next_pickup_wait(spark, usual_data).collect()
+    assert work.read_rows <= read_fact(spark, usual_data).count()
+
+
 def test_the_sample_scans_twice_and_shuffles_few_rows_even_of_a_crowded_stratum(spark):
     size = 300_000
     fare = F.expr("if(id % 3 = 0, 0.5D, id)")
