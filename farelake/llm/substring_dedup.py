@@ -5,8 +5,8 @@
 2. A document's matches with each source are chained (`chaining`).
 3. Only the words around each chain are fetched from both documents and aligned.
 4. Matching only first occurrences can miss a passage whose every seed was first seen somewhere
-   else. So in the stretches that are dense with shared seeds, all full-length windows that are
-   left are compared exactly. Afterwards no such window is intact in two documents.
+   else. So an exact check follows, of the full-length windows that still have a word left, in the
+   stretches that are dense with shared seeds. No word of an exact repeat escapes both steps.
 
 "Earlier" means a smaller id. Words are separated by ASCII white space, with A-Z in lower case.
 Repeats within one document stay. For document ids see `identity.one_row_per_id`.
@@ -31,6 +31,8 @@ from farelake.llm.text import TextBlock, Words
 from farelake.runtime.scratch import materialize, stored
 
 WORD_TYPE = np.dtype("<u4")
+# Stands for the edits of a span that is not a passage but a stretch to be searched.
+UNALIGNED = -1
 
 SEED = "seed long, doc_id long, start int, first_in_doc boolean"
 CHAIN = (
@@ -99,8 +101,8 @@ def drop_repeated_passages(
 
 def _find_passages(corpus: DataFrame, rule: PassageRule) -> DataFrame:
     with stored(map_blocks(corpus, partial(_seeds, rule), SEED), "seeds") as seeds:
-        chains = map_groups(_match_to_first(seeds), "doc_id", partial(_chains, rule), CHAIN)
-        chains = materialize(chains, "chains")
+        matches = _match_to_first(seeds, seeds)
+        chains = materialize(map_groups(matches, "doc_id", partial(_chains, rule), CHAIN), "chains")
     # Rows without a source are the stretches that are dense with shared seeds.
     stretches, chains = chains.where("source_id IS NULL"), chains.where("source_id IS NOT NULL")
     involved = stretches.select("doc_id").union(chains.select("source_id")).distinct()
@@ -143,8 +145,8 @@ def _seed_columns(
     }
 
 
-def _match_to_first(seeds: DataFrame) -> DataFrame:
-    """Each occurrence of a seed that several documents have, with the seed's first occurrence.
+def _match_to_first(asked: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Those `asked` among `seeds` that several documents have, each with its first occurrence.
 
     The first occurrences are stored before the join, which lets Spark split a frequent seed.
     """
@@ -158,7 +160,7 @@ def _match_to_first(seeds: DataFrame) -> DataFrame:
         )
     )
     shared = materialize(firsts.where("documents > 1").drop("documents"), "shared-seeds")
-    return seeds.join(shared, "seed").select("doc_id", "start", "source_id", "source_start")
+    return asked.join(shared, "seed").select("doc_id", "start", "source_id", "source_start")
 
 
 def _chains(rule: PassageRule, block: pa.RecordBatch) -> Columns:
@@ -241,33 +243,39 @@ def _align(rule: PassageRule, block: pa.RecordBatch) -> Columns:
 def _missed_passages(
     words: DataFrame, stretches: DataFrame, aligned: DataFrame, width: int
 ) -> DataFrame:
-    """Exact repeats among the windows in the stretches that no aligned passage touches."""
-    cut = aligned.select("doc_id", "start", F.col("start") + F.col("length"), F.lit(True))
-    spans = stretches.select("doc_id", "start", "stop", F.lit(False).alias("cut")).union(cut)
+    """The exact repeats in the stretches that the aligned passages do not wholly cover."""
+    cut = aligned.select("doc_id", "start", F.col("start") + F.col("length"), "edits")
+    spans = stretches.select("doc_id", "start", "stop", F.lit(UNALIGNED).alias("edits")).union(cut)
     spans = spans.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "stop", "cut")).alias("spans")
+        F.collect_list(F.struct("start", "stop", "edits")).alias("spans")
     )
-    windows = map_blocks(words.join(spans, "doc_id"), partial(_intact_windows, width), SEED)
+    schema = f"{SEED}, has_word_left boolean"
+    windows = map_blocks(words.join(spans, "doc_id"), partial(_windows, width), schema)
     with stored(windows, "windows") as seeds:
-        missed = map_groups(_match_to_first(seeds), "doc_id", partial(_fuse, width), PASSAGE)
-        return materialize(missed, "missed")
+        matches = _match_to_first(seeds.where("has_word_left"), seeds)
+        return materialize(map_groups(matches, "doc_id", partial(_fuse, width), PASSAGE), "missed")
 
 
-def _intact_windows(width: int, block: pa.RecordBatch) -> Columns:
+def _windows(width: int, block: pa.RecordBatch) -> Columns:
+    """The windows in stretches, but for those in an exact passage, which its source has too."""
     words = np.frombuffer(b"".join(block["words"].to_pylist()), WORD_TYPE)
     bounds = arrays.bounds_of(pc.binary_length(block["words"]).to_numpy() // WORD_TYPE.itemsize)
-    spans = block["spans"].flatten()
+    starts, stops, edits = (field.to_numpy() for field in block["spans"].flatten().flatten())
     rows = np.repeat(np.arange(block.num_rows), block["spans"].value_lengths())
-    starts = bounds[rows] + spans.field("start").to_numpy()
-    stops = np.minimum(bounds[rows] + spans.field("stop").to_numpy(), bounds[rows + 1])
-    cut = spans.field("cut").to_numpy(zero_copy_only=False)
-    suspect = arrays.covered(starts[~cut], stops[~cut], len(words))
-    intact = np.flatnonzero(suspect & ~arrays.covered(starts[cut], stops[cut], len(words)))
-    owners = arrays.owners_of(bounds)[intact]
-    unbroken = np.cumsum(arrays.run_heads(owners, intact - np.arange(len(intact))))
-    firsts, hashes = arrays.window_hashes(words[intact], unbroken, width)
-    owners = owners[firsts]
-    return _seed_columns(block["doc_id"], owners, intact[firsts] - bounds[owners], hashes)
+    starts, stops = bounds[rows] + starts, np.minimum(bounds[rows] + stops, bounds[rows + 1])
+
+    def within(chosen: np.ndarray, length: int) -> np.ndarray:
+        """Marks the first word of each run of that length in the chosen spans."""
+        chosen = chosen & (stops - starts >= length)
+        return arrays.covered(starts[chosen], stops[chosen] - length + 1, len(words))
+
+    owners = arrays.owners_of(bounds)
+    firsts, hashes = arrays.window_hashes(words, owners, width)
+    needed = (within(edits == UNALIGNED, width) & ~within(edits == 0, width))[firsts]
+    firsts, owners = firsts[needed], owners[firsts[needed]]
+    left_so_far = arrays.bounds_of(~within(edits != UNALIGNED, 1))
+    columns = _seed_columns(block["doc_id"], owners, firsts - bounds[owners], hashes[needed])
+    return {**columns, "has_word_left": left_so_far[firsts + width] > left_so_far[firsts]}
 
 
 def _fuse(width: int, block: pa.RecordBatch) -> Columns:

@@ -27,10 +27,10 @@ def levenshtein(left, right):
 
 
 def assert_sound_and_complete(texts, found):
-    """Only true repeats are cut, and no run of 50 words is left whole in two documents."""
+    """Only true repeats are cut, and so is every run of 50 words that an earlier text has."""
     assert set(found) == set(texts)
-    survivors = {}
-    for key, row in found.items():
+    first_seen = {}
+    for key, row in sorted(found.items()):
         words, removed = lower_words(texts[key]), set()
         for passage in row.passages:
             own = words[passage.start :][: passage.length]
@@ -43,8 +43,8 @@ def assert_sound_and_complete(texts, found):
         assert row.n_removed_words == len(removed) and (removed or row.text == texts[key])
         assert lower_words(row.text) == [word for at, word in enumerate(words) if at not in removed]
         for at, run in enumerate(corpora.runs_of(words, 50)):
-            if removed.isdisjoint(range(at, at + 50)):
-                assert survivors.setdefault(hash(run), key) == key
+            if first_seen.setdefault(hash(run), key) != key:
+                assert removed.issuperset(range(at, at + 50))
 
 
 @given(RUNS)
@@ -84,7 +84,7 @@ def test_exact_and_fuzzy_passages_are_cut_from_later_documents(spark):
         f"{prose(2, 30)} {passage} {prose(3, 30)}",
         f" Before.\n{fuzzy}\nAfter. ",
         f"Before. {fifty}",
-        f"Before. {forty_nine} after.",
+        f"Other. {forty_nine} after.",
         f"{fifty} {prose(4, 30)} {' '.join(passage.split()[60:])}",
         f"{prose(5, 60)} {prose(5, 60)}",
         f"{prose(6, 300_000)} {passage.replace('k', 'K')}",
