@@ -19,7 +19,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import bounds_of, mix, owners_of
+from farelake.llm.arrays import bounds_of, mix, owners_of, run_heads
 from farelake.llm.hilbert import hilbert_keys
 from farelake.llm.identity import one_row_per_id
 from farelake.llm.logistic import sigmoid
@@ -35,7 +35,8 @@ CURVE_BITS = 9
 # Documents in one cell are spread by a hash of their id, so that ranges can divide a crowded cell.
 # Together with the key these are 52 bits, which a double holds exactly.
 SPREAD_BITS = 16
-TOKENS_PER_RANGE = 32 << 20
+TOKENS_PER_RANGE = 128 << 20
+STEPS_PER_RANGE = 32
 # With this slope the logistic function is close to the normal distribution function.
 NORMAL_SLOPE = 1.7
 
@@ -66,14 +67,11 @@ def pack_documents(
     )
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(1 << SPREAD_BITS))
     place = (F.shiftleft("curve_key", SPREAD_BITS) + spread).cast("double")
-    ranged, range_count = _with_ranges(materialize(encoded.withColumn("place", place), "tokens"))
-
-    totals = np.zeros(range_count, np.int64)
-    for number, tokens in ranged.groupBy("range").agg(F.sum("doc_tokens")).collect():
-        totals[number] = tokens
-    ordered = ranged.repartitionById(range_count, "range")
+    encoded = materialize(encoded.withColumn("place", place), "tokens")
+    cuts, range_starts = _divide_curve(encoded)
+    ordered = _with_range(encoded, cuts).repartitionById(len(range_starts), "range")
     ordered = ordered.sortWithinPartitions("place", "doc_id").drop("place")
-    return map_partitions(ordered, partial(_cut, bounds_of(totals), sequence_length), PIECE)
+    return map_partitions(ordered, partial(_cut, range_starts, sequence_length), PIECE)
 
 
 def assemble_sequences(
@@ -115,15 +113,33 @@ def _encode(path: str, separator_id: int, block: pa.RecordBatch) -> Columns:
     }
 
 
-def _with_ranges(encoded: DataFrame) -> tuple[DataFrame, int]:
-    """Number the stretch of the curve that each document is in. They hold about equally many."""
-    tokens = encoded.agg(F.sum("doc_tokens")).first()[0] or 0
+def _divide_curve(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Where to cut the curve into ranges of about equally many tokens, and the tokens before each.
+
+    Long documents gather on some parts of the curve. So it is first cut into many steps of equally
+    many documents, and these are joined by their exact numbers of tokens.
+    """
+    tokens = encoded.agg(F.sum("doc_tokens")).first()[0] or 1
     partitions = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(2, partitions, math.ceil(tokens / TOKENS_PER_RANGE))
-    shares = [number / wanted for number in range(1, wanted)]
-    cuts = sorted(set(encoded.approxQuantile("place", shares, 0.25 / wanted))) or [0.0]
-    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="place", outputCol="range")
-    return ranges.transform(encoded).withColumn("range", F.col("range").cast("int")), len(cuts) + 1
+    wanted = max(partitions, math.ceil(tokens / TOKENS_PER_RANGE))
+    steps = wanted * STEPS_PER_RANGE
+    share = min(steps / max(encoded.count(), 1), 1.0)
+    drawn = encoded.where(F.xxhash64("doc_id", "place") / 2.0**64 + 0.5 <= share).select("place")
+    cuts = np.unique(drawn.toArrow()["place"])
+
+    sums = _with_range(encoded, cuts).groupBy("range").agg(F.sum("doc_tokens")).toArrow()
+    totals = np.zeros(len(cuts) + 1, np.int64)
+    totals[sums[0].to_numpy()] = sums[1].to_numpy()
+    starts = bounds_of(totals)[:-1]
+    firsts = run_heads(starts // math.ceil(tokens / wanted))
+    return cuts[firsts[1:]], starts[firsts]
+
+
+def _with_range(encoded: DataFrame, cuts: np.ndarray) -> DataFrame:
+    """Add how many of the cuts lie at or before each document's place, which is never negative."""
+    splits = [-math.inf, -1.0, *cuts.tolist(), math.inf]
+    numbered = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(encoded)
+    return numbered.withColumn("range", F.col("range").cast("int") - 1)
 
 
 def _cut(
