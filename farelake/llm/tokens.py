@@ -20,7 +20,7 @@ from farelake.llm.text import TextBlock, byte_class
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 CACHE_SLOT_BITS = 21
-CACHED_IDS = 4 << 20
+CACHED_IDS = 12 << 20
 
 SPACE = byte_class(rb"[\x20\x09-\x0D]")
 VISIBLE = byte_class(rb"[\x21-\xFF]")
@@ -98,11 +98,19 @@ class Encoder:
     def _forget(self) -> None:
         self._keys = np.zeros(1 << CACHE_SLOT_BITS, np.uint64)
         self._firsts, self._counts = np.zeros((2, 1 << CACHE_SLOT_BITS), np.int32)
-        self._ids = np.zeros(0, self.id_type)
+        self._ids, self._used = np.zeros(0, self.id_type), 0
+
+    def _store(self, ids: list[int]) -> int:
+        """Append to the cached ids, and return where."""
+        first, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._ids):
+            self._ids = np.pad(self._ids, (0, len(ids) + CACHED_IDS // 8))
+        self._ids[first : self._used] = ids
+        return first
 
     def _look_up(self, block: TextBlock, chunks: Chunks) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each chunk are in the cache, after encoding the chunks that it lacks."""
-        if len(self._ids) > CACHED_IDS:
+        if self._used > CACHED_IDS:
             self._forget()
         keys = block.hash_spans(chunks.starts, chunks.stops)
         slots = (keys >> (64 - CACHE_SLOT_BITS)).astype(np.intp)
@@ -115,9 +123,8 @@ class Encoder:
             spelled = [block.data[start:stop].decode(errors="replace") for start, stop in spans]
             found = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
             new_counts = np.bincount(found.word_ids, minlength=len(new))
-            new_firsts = len(self._ids) + bounds_of(new_counts)[:-1]
+            new_firsts = self._store(found.ids) + bounds_of(new_counts)[:-1]
             firsts[missed], counts[missed] = new_firsts[kinds], new_counts[kinds]
-            self._ids = np.append(self._ids, np.array(found.ids, self.id_type))
             taken, winners = np.unique(slots[new], return_index=True)
             self._keys[taken] = keys[new[winners]]
             self._firsts[taken], self._counts[taken] = new_firsts[winners], new_counts[winners]
