@@ -4,16 +4,20 @@ Each stage takes what the one before it kept. Its result is stored as Parquet in
 so a lost executor never costs more than a part of one stage.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.decontamination import remove_contaminated
 from farelake.llm.near_dedup import drop_near_duplicates
-from farelake.llm.packing import pack_documents
+from farelake.llm.packing import assemble_sequences, pack_documents
 from farelake.llm.quality_rules import drop_rejected, train_quality_model
 from farelake.llm.substring_dedup import drop_repeated_passages
 from farelake.llm.tables import read_benchmark, read_documents, read_labels
 from farelake.runtime.scratch import materialize
+from farelake.runtime.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the padded sequences of the data folder that the command line names."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder to write the sequences to")
+    given = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), given.data)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
