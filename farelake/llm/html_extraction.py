@@ -19,10 +19,11 @@ from farelake.llm.boosting import BoostedTrees, fit_trees
 from farelake.llm.dom import parse_pages
 from farelake.llm.dom_features import NodeTable
 from farelake.llm.page_layouts import compose_page
+from farelake.llm.sampling import bounded_sample
 from farelake.llm.tasks import Columns, blocks, columns_of, map_blocks, map_partitions
 from farelake.runtime.scratch import materialize
 
-TRAINING_PAGES = 1_200
+TRAINING_PAGES = 1_600
 
 
 def compose_labelled_pages(pages: DataFrame, count: int = TRAINING_PAGES) -> DataFrame:
@@ -30,11 +31,12 @@ def compose_labelled_pages(pages: DataFrame, count: int = TRAINING_PAGES) -> Dat
 
     See `page_layouts`. A page without any text outside links contributes nothing.
     """
-    draw = F.xxhash64("page_id", "url")
-    drawn = pages.where(F.length("html") > 0).select(draw.alias("draw"), "html")
-    sample = materialize(drawn.orderBy("draw", "html").limit(count), "sampled-pages")
+    drawn = pages.select(F.xxhash64("page_id", "url").alias("draw"), "html")
+    sample = bounded_sample(drawn, F.col("draw"), count).where("html != ''")
+    sample = materialize(sample, "sampled-pages")
     layouts_each = count // max(sample.count(), 1)
-    return map_blocks(sample, partial(_compose, layouts_each), "html string, main_text string")
+    composed = map_blocks(sample, partial(_compose, layouts_each), "html string, main_text string")
+    return materialize(composed, "composed-pages")
 
 
 def train_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES) -> BoostedTrees | None:
@@ -43,7 +45,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES) -> Boo
     A block of a page's `html` belongs to the article if it is a line of its `main_text`. Without
     any text to learn from there is no model.
     """
-    sample = labelled.select("html", "main_text").orderBy(F.xxhash64("html")).limit(max_pages)
+    sample = bounded_sample(labelled.select("html", "main_text"), F.xxhash64("html"), max_pages)
     fitted = map_partitions(sample.coalesce(1), _fit, "model binary").collect()
     return pickle.loads(fitted[0].model) if fitted else None
 
