@@ -11,10 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.runtime.frames import broadcast_if_small
 from farelake.runtime.scratch import materialize
 
 ORDER = 5
+COMMON_GRAMS = 20_000
 CLASSES = ("accepted", "rejected")
 START, END = "\x02", "\x03"
 # The probability of any character before anything is known.
@@ -32,7 +32,7 @@ class UrlModels:
 
 def count_grams(labelled: DataFrame, order: int = ORDER) -> UrlModels:
     """Count all n-grams of up to `order` characters in each `url`, by the boolean `accepted`."""
-    longest = labelled.select(_grams(order), "accepted").groupBy("gram")
+    longest = _spread(labelled).select(_grams(order), "accepted").groupBy("gram")
     longest = longest.agg(
         F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
     )
@@ -45,35 +45,42 @@ def count_grams(labelled: DataFrame, order: int = ORDER) -> UrlModels:
     return UrlModels(order, grams, materialize(contexts, "url-contexts"))
 
 
-def log_ratios(urls: DataFrame, models: UrlModels) -> DataFrame:
+def log_ratios(urls: DataFrame, models: UrlModels, common_grams: int = COMMON_GRAMS) -> DataFrame:
     """For each of some distinct values of `url`, its `log_ratio`.
 
     That is its log-likelihood as an accepted address less that as a rejected one, per character.
     The end of the address counts as a character, so an empty one has a ratio too.
     """
-    positions = urls.select(_key().alias("key"), _grams(models.order))
-    ratios = materialize(_gram_ratios(positions.select("gram").distinct(), models), "gram-ratios")
+    positions = _spread(urls).select(_key().alias("key"), _grams(models.order))
+    ratios = materialize(_gram_ratios(positions.groupBy("gram").count(), models), "gram-ratios")
+    # The commonest grams would crowd a shuffle, so they are looked up where they occur.
+    common = F.broadcast(ratios.orderBy(F.desc("count"), "gram").limit(common_grams))
+    rare = positions.join(common, "gram", "left_anti").join(ratios, "gram")
     # Decimals add up to the same in any order.
     mean = F.avg(F.col("ratio").cast("decimal(12, 8)")).cast("double").alias("log_ratio")
-    means = positions.join(broadcast_if_small(ratios), "gram").groupBy("key").agg(mean)
+    means = positions.join(common, "gram").union(rare).groupBy("key").agg(mean)
     return urls.join(means, _key() == F.col("key")).select("url", "log_ratio")
 
 
+def _spread(urls: DataFrame) -> DataFrame:
+    """Addresses are small beside their grams, so Spark must not size the tasks by them."""
+    return urls.repartition(int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions")), "url")
+
+
 def _gram_ratios(longest: DataFrame, models: UrlModels) -> DataFrame:
     """The log-ratio of the two smoothed probabilities of each gram's last character."""
-    suffixes = longest.select(
-        F.col("gram").alias("longest"), F.posexplode(_suffixes(models.order)).alias("level", "gram")
-    )
+    shorter = F.posexplode(_suffixes(models.order)).alias("level", "gram")
+    suffixes = longest.select(F.col("gram").alias("longest"), "count", shorter)
     counted = (
         suffixes.withColumn("context", _context(F.col("gram")))
-        .join(broadcast_if_small(models.grams), "gram", "left")
-        .join(broadcast_if_small(models.contexts), "context", "left")
+        .join(models.grams, "gram", "left")
+        .join(models.contexts, "context", "left")
         .fillna(0)
     )
     figures = [f"{name}{suffix}" for name in CLASSES for suffix in ("", "_total", "_kinds")]
     levels = F.sort_array(F.collect_list(F.struct("level", *figures)))
     ratio = F.log(_smoothed(levels, "accepted") / _smoothed(levels, "rejected"))
-    return counted.groupBy(F.col("longest").alias("gram")).agg(ratio.alias("ratio"))
+    return counted.groupBy(F.col("longest").alias("gram"), "count").agg(ratio.alias("ratio"))
 
 
 def _smoothed(levels: Column, name: str) -> Column:

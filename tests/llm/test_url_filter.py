@@ -58,7 +58,7 @@ def test_ratios_equal_brute_force(spark):
     labelled = [(url, url in good) for url in good + bad]
     models = count_grams(small_frame(spark, labelled, "url string, accepted boolean"), order=4)
     urls = ["", "a.org/news/1", "win.org/news", "🙂\n?"]
-    found = dict(log_ratios(pages(spark, urls), models).collect())
+    found = dict(log_ratios(pages(spark, urls), models, common_grams=5).collect())
     expected = {url: log_likelihood(url, good, 4) - log_likelihood(url, bad, 4) for url in urls}
     assert found == pytest.approx(expected, abs=1e-6)
 
