@@ -5,7 +5,7 @@ shard, and Spark averages the solutions, so neither features nor texts leave the
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,13 +18,15 @@ from farelake.llm.arrays import bounds_of, owners_of, row_sums
 from farelake.llm.features import BUCKET_BITS, BUCKETS, View
 from farelake.llm.identity import one_row_per_id
 from farelake.llm.logistic import Calibration, fit_calibration, log_loss, minimize, sigmoid
-from farelake.llm.tasks import Columns, blocks, columns_of, map_blocks, map_groups
+from farelake.llm.sampling import bounded_sample
+from farelake.llm.tasks import Columns, blocks, columns_of, map_blocks, map_partitions
 from farelake.runtime.scratch import materialize
 
 MAX_LABELLED_ROWS = 8_000
 # One labelled text in this many is kept out of training and used for calibration.
 HELD_OUT_ONE_IN = 4
 SHARD_BYTES = 2 << 20
+SHARD_ROWS = 1_000
 PENALTY = 0.1
 # Features are divided by the root of their mean plus this, which keeps rare ones from dominating.
 RARE_FEATURE_MEAN = 1e-3
@@ -58,10 +60,10 @@ def labelled_sample(
         )
     )
     usable = agreed.dropna(how="all", subset=list(names)).join(docs, "doc_id", "left_semi")
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    chosen = bounded_sample(materialize(usable, "labels"), F.xxhash64("doc_id"), max_rows)
     held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_ONE_IN)) == 0
-    sample = one_row_per_id(docs).join(F.broadcast(chosen), "doc_id")
-    return materialize(sample.withColumn("held_out", held_out), "labelled")
+    sample = docs.join(F.broadcast(chosen), "doc_id").withColumn("held_out", held_out)
+    return one_row_per_id(materialize(sample, "labelled"))
 
 
 def train_classifiers(examples: DataFrame, views: Mapping[str, View]) -> dict[str, Classifier]:
@@ -72,12 +74,12 @@ def train_classifiers(examples: DataFrame, views: Mapping[str, View]) -> dict[st
     """
     inputs = [*input_columns(views.values()), *views]
     training = examples.where(~F.col("held_out"))
-    size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    shard = F.pmod(F.hash("doc_id"), F.lit(math.ceil(size / SHARD_BYTES)))
-    solutions = map_groups(
-        training.select(shard.alias("shard"), "doc_id", *inputs),
-        "shard",
-        partial(_solve_shards, views),
+    size, rows = training.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    shards = math.ceil(max((size or 1) / SHARD_BYTES, rows / SHARD_ROWS))
+    dealt = training.repartitionById(shards, F.pmod(F.hash("doc_id"), F.lit(shards)))
+    solutions = map_partitions(
+        dealt.sortWithinPartitions("doc_id").select(*inputs),
+        partial(_solve_shard, views),
         "label string, rows long, buckets array<int>, weights array<double>",
     )
     entries = solutions.select("label", "rows", F.inline(F.arrays_zip("buckets", "weights")))
@@ -183,14 +185,14 @@ def _entries(view: View, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray,
     )
 
 
-def _solve_shards(views: Mapping[str, View], block: pa.RecordBatch) -> Columns:
-    solutions = []
-    for number in np.unique(block["shard"]):
-        shard = block.filter(block["shard"].to_numpy() == number).sort_by("doc_id")
-        for view in dict.fromkeys(views.values()):
-            matrix = _Matrix(view, shard)
-            for name in (name for name in views if views[name] == view):
-                known = shard[name].is_valid().to_numpy(zero_copy_only=False)
-                weights = matrix.solve(shard[name].fill_null(0).to_numpy(), known, view.keywords)
-                solutions.append((name, known.sum(), matrix.buckets.astype(np.int32), weights))
-    return columns_of(solutions, ("label", "rows", "buckets", "weights"))
+def _solve_shard(views: Mapping[str, View], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    if not (held := list(batches)):
+        return
+    shard = pa.concat_batches(held)
+    for view in dict.fromkeys(views.values()):
+        matrix = _Matrix(view, shard)
+        for name in (name for name in views if views[name] == view):
+            known = shard[name].is_valid().to_numpy(zero_copy_only=False)
+            weights = matrix.solve(shard[name].fill_null(0).to_numpy(), known, view.keywords)
+            solution = name, known.sum(), matrix.buckets.astype(np.int32), weights
+            yield columns_of([solution], ("label", "rows", "buckets", "weights"))
