@@ -18,10 +18,12 @@ GOLDEN_32 = np.uint32(0x9E3779B1)
 LENGTH_DAMPING = 20
 # The value of a keyword, on the scale of the frequency of a common word.
 PRESENCE = 0.01
+# The character n-grams of a very long text come as several bags.
+CHARACTERS_AT_ONCE = 1 << 20
 
 
 class Bag(NamedTuple):
-    """One family of features: each entry in a row of `buckets` adds the row's `value`."""
+    """Some features: each entry in a row of `buckets` adds the row's `value`."""
 
     buckets: np.ndarray
     bounds: np.ndarray
@@ -61,7 +63,8 @@ class Ngrams:
             if order > 1:
                 # Saying a word twice in a row is one habit, whichever word it is.
                 hashes[words.hashes[positions] == words.hashes[positions + 1]] = 0
-            yield _frequencies(hashes, np.searchsorted(positions, words.bounds))
+            bounds = np.searchsorted(positions, words.bounds)
+            yield Bag(buckets_of(hashes), bounds, 1 / (np.diff(bounds) + LENGTH_DAMPING))
         if self.character_orders:
             yield from self._character_bags(block)
 
@@ -70,16 +73,21 @@ class Ngrams:
         longest = max(self.character_orders)
         texts = [text.decode(errors="replace") for text in block.texts]
         joined = ("\n" * longest).join([*texts, ""])
-        characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        bounds = bounds_of([len(text) for text in texts])
-        lengths = np.column_stack([np.diff(bounds), np.full(len(texts), longest)]).ravel()
-        in_text = np.repeat(np.tile([True, False], len(texts)), lengths)
-        rolled = np.ones(len(characters), np.uint32)
-        for order in range(1, longest + 1):
-            rolled[: len(rolled) - order + 1] += characters[order - 1 :]
-            rolled *= GOLDEN_32
-            if order in self.character_orders:
-                yield _frequencies(rolled[in_text], bounds)
+        sizes = np.array([len(text) for text in texts])
+        edges = bounds_of(np.column_stack([sizes, np.full_like(sizes, longest)]).ravel())
+        for start in range(0, len(joined), CHARACTERS_AT_ONCE):
+            piece = joined[start : start + CHARACTERS_AT_ONCE + longest]
+            characters = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
+            lengths = np.diff(np.clip(edges - start, 0, CHARACTERS_AT_ONCE))
+            in_text = np.repeat(np.tile([True, False], len(texts)), lengths)
+            rolled = np.ones(len(in_text), np.uint32)
+            for order in range(1, longest + 1):
+                following = characters[order - 1 :][: len(rolled)]
+                rolled[: len(following)] += following
+                rolled *= GOLDEN_32
+                if order in self.character_orders:
+                    buckets = buckets_of(rolled[in_text])
+                    yield Bag(buckets, bounds_of(lengths[::2]), 1 / (sizes + LENGTH_DAMPING))
 
 
 @dataclass(frozen=True)
@@ -95,7 +103,3 @@ class Keywords:
         cells = cells[run_heads(cells)]
         bounds = np.searchsorted(cells, np.arange(rows.num_rows + 1) << BUCKET_BITS)
         yield Bag(cells % BUCKETS, bounds, np.full(rows.num_rows, PRESENCE))
-
-
-def _frequencies(hashes: np.ndarray, bounds: np.ndarray) -> Bag:
-    return Bag(buckets_of(hashes), bounds, 1 / (np.diff(bounds) + LENGTH_DAMPING))

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from farelake.llm.arrays import owners_of
 from farelake.llm.classifier import labelled_sample
 from farelake.llm.cotraining import Schedule, co_train, score_documents
 from farelake.llm.features import Ngrams
@@ -62,6 +64,17 @@ def test_features_do_not_depend_on_neighbouring_rows(texts):
     assert first_row(texts) == first_row(texts[:1])
 
 
+@given(TEXTS, st.integers(1, 9))
+def test_a_text_has_the_same_features_in_any_number_of_bags(texts, at_once):
+    def features():
+        bags = Ngrams().bags(pa.record_batch({"text": pa.array(texts, pa.string())}))
+        return sorted(cell for bag in bags for cell in zip(owners_of(bag.bounds), bag.buckets))
+
+    whole = features()
+    with patch("farelake.llm.features.CHARACTERS_AT_ONCE", at_once):
+        assert features() == whole
+
+
 def test_the_report_measures_every_document(spark, small_data):
     found = by_id(quality_verdicts(spark, small_data))
     texts = read_column(small_data, "documents", "text")
