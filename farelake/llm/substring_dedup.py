@@ -12,7 +12,7 @@
 Repeats within one document stay. For document ids see `identity.one_row_per_id`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -33,6 +33,8 @@ from farelake.runtime.scratch import materialize, stored
 WORD_TYPE = np.dtype("<u4")
 # Stands for the edits of a span that is not a passage but a stretch to be searched.
 UNALIGNED = -1
+# Chains are cut to this length, so that each needs just one page of a very long document.
+PAGE_WORDS = 4096
 
 SEED = "seed long, doc_id long, start int, first_in_doc boolean"
 CHAIN = (
@@ -67,7 +69,8 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     """One row for each passage that repeats an earlier document; they may overlap.
 
     Returns `doc_id`, `start` and `length` in words, the same for the source, and the `edits`
-    between the two. Null, empty and short texts have no passages.
+    between the two. A passage of thousands of words comes in several rows. Null, empty and short
+    texts have no passages.
     """
     return _find_passages(one_row_per_id(docs.select("doc_id", "text")), rule)
 
@@ -183,7 +186,7 @@ def _chains(rule: PassageRule, block: pa.RecordBatch) -> Columns:
     listed = runs.T.tolist()
     for low, high in pairwise(arrays.run_bounds(arrays.run_heads(runs[0], runs[1])).tolist()):
         doc, source = listed[low][:2]
-        for chain in find_chains([Run(*run[2:]) for run in listed[low:high]]):
+        for chain in _cut_to_pages(find_chains([Run(*run[2:]) for run in listed[low:high]])):
             first, last, packed = chain[0], chain[-1], np.array(chain, np.int32).tobytes()
             rows.append(
                 (doc, first.start, last.stop, source, first.source_start, last.source_stop, packed)
@@ -192,15 +195,26 @@ def _chains(rule: PassageRule, block: pa.RecordBatch) -> Columns:
     return columns_of(rows, names)
 
 
+def _cut_to_pages(chains: list[list[Run]]) -> Iterator[list[Run]]:
+    for chain in chains:
+        piece = chain[:1]
+        for run in chain[1:]:
+            if max(run.stop - piece[0].start, run.source_stop - piece[0].source_start) > PAGE_WORDS:
+                yield piece
+                piece = []
+            piece.append(run)
+        yield piece
+
+
 def _diagonal_runs(matches: np.ndarray, width: int, spacing: int) -> np.ndarray:
-    """Fuse matches that are at most `spacing` apart on one diagonal.
+    """Fuse matches that are at most `spacing` apart on one diagonal, up to half a page.
 
     Takes rows of document, start, source and source start. Returns rows of document, source,
     start, source start and length, sorted in that order.
     """
     order = np.lexsort((matches[1], matches[3] - matches[1], matches[2], matches[0]))
     docs, starts, sources, source_starts = matches[:, order]
-    heads = arrays.run_heads(docs, sources, source_starts - starts)
+    heads = arrays.run_heads(docs, sources, source_starts - starts, starts // (PAGE_WORDS // 2))
     bounds = arrays.run_bounds(heads | (np.diff(starts, prepend=0) > spacing))
     first = bounds[:-1]
     lengths = starts[bounds[1:] - 1] + width - starts[first]
@@ -216,11 +230,20 @@ def _hash_words(block: pa.RecordBatch) -> Columns:
 
 def _with_words(chains: DataFrame, words: DataFrame, key: str, side: str, margin: int) -> DataFrame:
     """Add one side's words around each chain; its `start` becomes that of those words."""
+    last_page = F.floor(F.length("words") / (WORD_TYPE.itemsize * PAGE_WORDS))
+    pages = words.withColumn("page", F.explode(F.sequence(F.lit(0), last_page))).select(
+        F.col("doc_id").alias(key),
+        "page",
+        _slice("words", F.col("page") * PAGE_WORDS, 2 * (PAGE_WORDS + margin)).alias("paged"),
+    )
     start = F.greatest(F.col(f"{side}start") - margin, F.lit(0))
-    count = F.col(f"{side}stop") + margin - start
-    near = F.substring("all_words", WORD_TYPE.itemsize * start + 1, WORD_TYPE.itemsize * count)
-    joined = chains.join(words.toDF(key, "all_words"), key)
-    return joined.withColumns({f"{side}words": near, f"{side}start": start}).drop("all_words")
+    near = _slice("paged", start % PAGE_WORDS, F.col(f"{side}stop") + margin - start)
+    joined = chains.withColumn("page", F.floor(start / PAGE_WORDS)).join(pages, [key, "page"])
+    return joined.withColumns({f"{side}words": near, f"{side}start": start}).drop("page", "paged")
+
+
+def _slice(words: str, first: Column, count: Column | int) -> Column:
+    return F.substring(words, WORD_TYPE.itemsize * first + 1, WORD_TYPE.itemsize * count)
 
 
 def _align(rule: PassageRule, block: pa.RecordBatch) -> Columns:

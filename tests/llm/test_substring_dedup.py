@@ -117,6 +117,13 @@ def test_collages_periodic_and_odd_texts(spark):
     assert_sound_and_complete(texts, by_id(cut_repeated_passages(documents(spark, texts))))
 
 
+def test_very_long_near_copies_and_very_long_stutters(spark):
+    long = prose(1, 50_000)
+    texts = [long, f"{with_changes(long, 25)} end", "ha " * 200_000, f"{'ha ' * 200_000}end"]
+    found = by_id(cut_repeated_passages(documents(spark, texts)).drop("passages"))
+    assert [found[key].text for key in range(4)] == [long, "end", texts[2], "end"]
+
+
 def test_dropping_keeps_columns_and_leaves_one_copy_of_a_common_passage(spark):
     texts = [None, prose(1, 80), prose(1, 80), *(f"{prose(1, 80)} own{n}" for n in range(3, 900))]
     docs = corpora.with_clashing_columns(documents(spark, texts)).withColumn("size", F.lit(-1))
