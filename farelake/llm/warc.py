@@ -42,7 +42,7 @@ GZIP_MAGIC = b"\x1f\x8b"
 GZIP_WINDOW_BITS = 16 + zlib.MAX_WBITS
 COMPRESSION_LEVEL = 3
 # Records that start within one such span of an archive are read together.
-SPAN_BYTES = 1 << 20
+SPAN_BYTES = 128 << 10
 
 OUTCOME = "source string, archive string, records long, bytes long, error string"
 ENTRY = "archive string, offset long, length long, record_type string, record_id string, url string"
@@ -59,8 +59,9 @@ def normalize_archives(sources: DataFrame, folder: str) -> DataFrame:
     """Rewrite the archive at each `path` into `folder`, in memory that no record's size affects.
 
     Returns for each `source` its new `archive`, its `records` and `bytes`, and an `error` if it
-    was damaged. The records before the damage are kept and indexed. A source may also have several
-    gzip members or none. Null paths are ignored and repeated ones count once.
+    was damaged. The records before the damage are kept and indexed; the start of a very large
+    cut-off record may follow them, beyond `bytes`. A source may also have several gzip members or
+    none. Null paths are ignored and repeated ones count once.
     """
     spark = sources.sparkSession
     storage.make_folder(spark, folder)
@@ -79,12 +80,10 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_records(index: DataFrame) -> DataFrame:
     """The header `fields` and the `block` of the records that some rows of an index name."""
+    # An index is tiny beside its records, so Spark must not size the tasks by it.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = index.select("archive", "offset", "length")
-    spans = entries.repartition(
-        index.sparkSession.sparkContext.defaultParallelism,
-        "archive",
-        F.floor(F.col("offset") / SPAN_BYTES),
-    )
+    spans = entries.repartition(tasks, "archive", F.floor(F.col("offset") / SPAN_BYTES))
     return map_partitions(spans.sortWithinPartitions("archive", "offset"), _fetch, RECORD)
 
 
