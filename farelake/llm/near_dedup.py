@@ -2,9 +2,9 @@
 
 1. Documents with equal shingle sets are one class, and only its smallest id goes on.
 2. Documents whose sketches agree on a band of registers share a bucket.
-3. Each member of a bucket is compared with its smallest member, the pivot: first by the likelihood
-   estimate from the sketches, then on the full sets. That joins up most groups, however large, with
-   linear work.
+3. Each member of a bucket is compared with its most central member, the pivot: first by the
+   likelihood estimate from the sketches, then on the full sets. That joins up most groups, however
+   large, with linear work.
 4. A bucket whose other members are still in several groups is finished exactly, in tiles of
    bounded size. Members of its largest group are not compared with each other, and a tile returns
    only the links that it takes to connect what it found.
@@ -21,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import bounds_of, run_bounds, run_heads
@@ -30,7 +30,7 @@ from farelake.llm.identity import one_row_per_id, with_ids, without_ids
 from farelake.llm.set_sketch import REGISTERS, estimate_similarity, sketch_sets
 from farelake.llm.shingles import shared_counts, shingle_sets
 from farelake.llm.tasks import Columns, columns_of, map_blocks, map_groups
-from farelake.runtime.scratch import materialize
+from farelake.runtime.scratch import materialize, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -121,15 +121,22 @@ def band_width(similarity: float) -> int:
 
 
 def _bucket_members(classes: DataFrame, width: int) -> DataFrame:
-    """`bucket`, `doc_id`, `n_shingles` and `pivot`, for the buckets with several members."""
+    """`bucket`, `doc_id`, `n_shingles` and `pivot`, for the buckets with several members.
+
+    The pivot is the member with the most company in all its buckets. Among variations of one
+    original that is the original, to which all are closer than they are to each other.
+    """
     bands = (
         F.xxhash64(F.lit(start), F.substring("registers", start + 1, width))
         for start in range(0, REGISTERS - width + 1, width)
     )
     banded = classes.select(F.explode(F.array(*bands)).alias("bucket"), "doc_id", "n_shingles")
-    sizes = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    shared = materialize(sizes.where("size > 1").drop("size"), "buckets")
-    return materialize(banded.join(shared, "bucket"), "members")
+    shared = materialize(banded.groupBy("bucket").count().where("count > 1"), "buckets")
+    company = F.sum("count").over(Window.partitionBy("doc_id"))
+    with stored(banded.join(shared, "bucket").withColumn("company", company), "ranked") as ranked:
+        central = F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"].alias("pivot")
+        pivots = materialize(ranked.groupBy("bucket").agg(central), "pivots")
+        return materialize(ranked.join(pivots, "bucket").drop("count", "company"), "members")
 
 
 def _pivot_links(
