@@ -9,7 +9,9 @@ names of the month's files, which every load or refresh changes.
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,7 +23,8 @@ from farelake.operators.joins import join_null_safe, replace_rows
 from farelake.operators.layout import gather_partitions
 from farelake.operators.measures import TRIP_MEASURES, measures_from_subtotals, subtotals
 from farelake.operators.staging import enrich, stage
-from farelake.runtime.frames import collect_bounded
+from farelake.runtime import storage
+from farelake.runtime.frames import collect_bounded, union_all
 from farelake.runtime.scratch import materialize
 from farelake.runtime.threads import side_by_side
 from farelake.schemas import STORED_MONTH
@@ -79,7 +82,10 @@ def rebuild_marts(warehouse: Warehouse, fact: DataFrame) -> None:
     The subtotals are published last, so that they never claim more than the marts have.
     """
     fresh = _subtotals(fact)
-    with warehouse.next_edition(SUBTOTALS_TABLE, fresh, STORED_MONTH) as folder:
+    with (
+        _changing_marts(warehouse),
+        warehouse.next_edition(SUBTOTALS_TABLE, fresh, STORED_MONTH) as folder,
+    ):
         parts = warehouse.spark.read.schema(fresh.schema).parquet(folder)
 
         def publish(mart: Mart) -> None:
@@ -108,9 +114,10 @@ def merge_months(
     swapped = stored.where(stored_in(months)).unionByName(fresh)
     current = stored.where(~stored_in(months)).unionByName(fresh)
 
-    def upsert(mart: Mart) -> DataFrame:
+    def upsert(interrupted: bool, mart: Mart) -> DataFrame:
         before, keys = warehouse.table(mart.name), [mart.key]
-        touched = swapped.select(*keys).distinct()
+        suspect = (swapped, before, current) if interrupted else (swapped,)
+        touched = union_all(rows.select(*keys) for rows in suspect).distinct()
         rows = mart.rows_from(join_null_safe(current, touched, keys, "left_semi"))
         known = before.select(*keys, F.lit("updated").alias("change"))
         rows = join_null_safe(rows, known, keys, "left").fillna({"change": "inserted"})
@@ -119,8 +126,19 @@ def merge_months(
         warehouse.publish_table(mart.name, after.drop("change"))
         return after
 
-    merged = dict(zip(MARTS, side_by_side(warehouse.spark, upsert, MARTS), strict=True))
-    # The old subtotals go last: a rerun after a stop needs them to find the outdated rows.
-    replace_months(fresh, warehouse.path(SUBTOTALS_TABLE), months)
-    warehouse.recover_partitions(SUBTOTALS_TABLE)
-    return merged
+    with _changing_marts(warehouse) as interrupted:
+        merged = side_by_side(warehouse.spark, partial(upsert, interrupted), MARTS)
+        # The old subtotals go last: a rerun after a stop needs them to find the outdated months.
+        replace_months(fresh, warehouse.path(SUBTOTALS_TABLE), months)
+        warehouse.recover_partitions(SUBTOTALS_TABLE)
+    return dict(zip(MARTS, merged, strict=True))
+
+
+@contextmanager
+def _changing_marts(warehouse: Warehouse) -> Iterator[bool]:
+    """Yields whether the change before this one stopped midway, so that any row may be off."""
+    spark, marker = warehouse.spark, f"{warehouse.root}/_marts_state"
+    interrupted = storage.exists(spark, marker) and storage.read_bytes(spark, marker) != b"whole"
+    storage.write_bytes(spark, marker, b"changing")
+    yield interrupted
+    storage.write_bytes(spark, marker, b"whole")

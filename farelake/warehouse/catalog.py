@@ -74,28 +74,17 @@ class Warehouse:
 
         A failed write leaves the table as it was, and `rows` may be read from it.
         """
-        with self.next_edition(name, rows, partition_by):
-            pass
+        self._write_spare(name, rows, partition_by)
+        self._swap_in(name, rows.schema, partition_by)
         return self.spark.table(self.full_name(name))
 
     @contextmanager
     def next_edition(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> Iterator[str]:
-        """Write `rows` to the table's spare folder, let the caller add files, and swap the two.
-
-        The spare folder then holds the previous edition until the next one overwrites it.
-        """
-        published, spare, passing = self._folders(name)
-        self._undo_broken_swap(name)
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(spare, "overwrite", list(partition_by))
-        yield spare
-        replaces = storage.exists(self.spark, published)
-        moves = [(published, passing), (spare, published), (passing, spare)]
-        for source, target in moves if replaces else moves[1:2]:
-            storage.rename(self.spark, source, target)
-        self._register(name, _table_definition(rows.schema, partition_by, published))
+        """`publish_table`, with a pause in which the caller may use the folder of the new rows."""
+        yield self._write_spare(name, rows, partition_by)
+        self._swap_in(name, rows.schema, partition_by)
 
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Name a query in this session and, after `restore_definitions`, in any later one."""
@@ -163,6 +152,21 @@ class Warehouse:
     def _folders(self, name: str) -> tuple[str, str, str]:
         return self.path(name), f"{self.root}/_spare/{name}", f"{self.root}/_passing/{name}"
 
+    def _write_spare(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        _, spare, _ = self._folders(name)
+        self._undo_broken_swap(name)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(spare, "overwrite", list(partition_by))
+        return spare
+
+    def _swap_in(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        """The spare folder then holds the previous edition, until the next one overwrites it."""
+        published, spare, passing = self._folders(name)
+        moves = [(published, passing), (spare, published), (passing, spare)]
+        for source, target in moves if storage.exists(self.spark, published) else moves[1:2]:
+            storage.rename(self.spark, source, target)
+        self._register(name, _table_definition(schema, partition_by, published))
+
     def _undo_broken_swap(self, name: str) -> None:
         """After a stop between the renames of a swap, put the old edition where there is room."""
         published, spare, passing = self._folders(name)

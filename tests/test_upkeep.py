@@ -57,7 +57,8 @@ def test_an_update_finds_new_and_replaced_months_and_reads_no_other(spark, wareh
     assert data_files(warehouse.root) == files
 
 
-def test_the_next_update_completes_a_failed_one(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("replaced_again", [False, True])
+def test_the_next_update_completes_a_failed_one(spark, warehouse, monkeypatch, replaced_again):
     old, new = [trip("2025-01-02")], [trip(pulocationid=7)] * 2
     adopt_months(warehouse, fact_frame(spark, old))
     publish_models(warehouse)
@@ -71,6 +72,8 @@ def test_the_next_update_completes_a_failed_one(spark, warehouse, monkeypatch):
         patched.setattr(warehouse, "publish_table", publish_only_daily)
         update_marts(warehouse)
     assert tuples(warehouse.table(BY_LOCATION.name), "pickup_location_id") == [(10,)]
+    if replaced_again:
+        adopt_months(warehouse, fact_frame(spark, new := [trip("2025-01-30")]))
     update_marts(warehouse)
     assert_marts_equal_a_rebuild(warehouse, new)
 
