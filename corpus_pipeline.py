@@ -22,7 +22,8 @@ from farelake.runtime.session import build_session
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base rules or the classifier reject, which includes null and empty texts."""
-    return drop_rejected(docs, train_quality_model(docs, read_labels(spark, sf_dir)))
+    model = train_quality_model(read_documents(spark, sf_dir), read_labels(spark, sf_dir))
+    return drop_rejected(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
