@@ -52,7 +52,9 @@ def labelled_sample(
     Labels other than 0 and 1, and labels that contradict each other, count as unknown. Adds
     `held_out`, which is the same for equal texts.
     """
-    known = {name: F.when(F.col(name).cast("double").isin(0, 1), F.col(name)) for name in names}
+    known = {
+        name: F.when(F.col(name).try_cast("double").isin(0, 1), F.col(name)) for name in names
+    }
     agreed = labels.groupBy("doc_id").agg(
         *(
             F.when(F.min(label) == F.max(label), F.min(label)).cast("int").alias(name)
