@@ -2,12 +2,12 @@
 
 1. Documents with equal shingle sets are one class, and only its smallest id goes on.
 2. Documents whose sketches agree on a band of registers share a bucket.
-3. Each member of a bucket is compared with its most central member, the pivot: first by the
-   likelihood estimate from the sketches, then on the full sets. That joins up most groups, however
-   large, with linear work.
-4. A bucket whose other members are still in several groups is finished exactly, in tiles of
-   bounded size. Members of its largest group are not compared with each other, and a tile returns
-   only the links that it takes to connect what it found.
+3. Each document is compared with its *leader*, the most central document that it meets in any
+   bucket: first by the likelihood estimate from the sketches, then on the full sets. That joins up
+   most groups, however large, with one comparison for each document.
+4. A bucket whose members are still in several groups is finished in tiles of bounded size, again
+   first by the sketches and then on the full sets. Members of its largest group need no tile
+   together, and a tile returns only the links that it takes to connect what it found.
 
 So any two similar documents that share a bucket end up in one group. A pair of similarity 0.8
 shares none with a chance of three in a million, and one of 0.85 with two in a billion.
@@ -29,7 +29,7 @@ from farelake.llm.components import connected_components
 from farelake.llm.identity import one_row_per_id, with_ids, without_ids
 from farelake.llm.set_sketch import REGISTERS, estimate_similarity, sketch_sets
 from farelake.llm.shingles import shared_counts, shingle_sets
-from farelake.llm.tasks import Columns, columns_of, map_blocks, map_groups
+from farelake.llm.tasks import Columns, blocks, columns_of, map_blocks, map_groups
 from farelake.runtime.scratch import materialize, stored
 
 SHINGLE_WORDS = 5
@@ -67,12 +67,13 @@ def near_duplicate_groups(
 
     threshold = Fraction(similarity).limit_denominator(10_000)
     members = _bucket_members(classes, band_width(similarity))
-    suspects = materialize(members.select("doc_id").distinct(), "suspects")
-    texts = materialize(with_ids(corpus, suspects), "suspect-texts")
-    roots = connected_components(_pivot_links(members, classes, texts, shingle_words, threshold))
-    tiles = _unsettled_tiles(members, roots, texts, part_documents)
-    late = map_groups(tiles, "tile", partial(_link_tiles, shingle_words, threshold), LINK)
-    late = materialize(late, "late-links")
+    leader = F.min("pivot")["doc_id"].alias("other_id")
+    leaders = materialize(members.groupBy("doc_id").agg(leader), "leaders")
+    texts = materialize(with_ids(corpus, leaders), "candidate-texts")
+    roots = connected_components(_leader_links(leaders, classes, texts, shingle_words, threshold))
+    united = _unite_overlapping(members, leaders, part_documents)
+    tiles = _unsettled_tiles(united, roots, classes, part_documents)
+    late = materialize(_tile_links(tiles, texts, shingle_words, threshold), "late-links")
     if not late.isEmpty():
         roots = connected_components(roots.union(late))
 
@@ -121,10 +122,10 @@ def band_width(similarity: float) -> int:
 
 
 def _bucket_members(classes: DataFrame, width: int) -> DataFrame:
-    """`bucket`, `doc_id`, `n_shingles` and `pivot`, for the buckets with several members.
+    """`bucket`, `doc_id`, `n_shingles`, `count` and `pivot` of the buckets with several members.
 
-    The pivot is the member with the most company in all its buckets. Among variations of one
-    original that is the original, to which all are closer than they are to each other.
+    The pivot is the `rank` and `doc_id` of the member with the most company in all its buckets.
+    Among variations of one original that is the original, to which all are closest.
     """
     bands = (
         F.xxhash64(F.lit(start), F.substring("registers", start + 1, width))
@@ -133,17 +134,17 @@ def _bucket_members(classes: DataFrame, width: int) -> DataFrame:
     banded = classes.select(F.explode(F.array(*bands)).alias("bucket"), "doc_id", "n_shingles")
     shared = materialize(banded.groupBy("bucket").count().where("count > 1"), "buckets")
     company = F.sum("count").over(Window.partitionBy("doc_id"))
-    with stored(banded.join(shared, "bucket").withColumn("company", company), "ranked") as ranked:
-        central = F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"].alias("pivot")
+    with stored(banded.join(shared, "bucket").withColumn("rank", -company), "ranked") as ranked:
+        central = F.min(F.struct("rank", "doc_id")).alias("pivot")
         pivots = materialize(ranked.groupBy("bucket").agg(central), "pivots")
-        return materialize(ranked.join(pivots, "bucket").drop("count", "company"), "members")
+        return materialize(ranked.join(pivots, "bucket").drop("rank"), "members")
 
 
-def _pivot_links(
-    members: DataFrame, classes: DataFrame, texts: DataFrame, width: int, threshold: Fraction
+def _leader_links(
+    leaders: DataFrame, classes: DataFrame, texts: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
-    pairs = members.where("doc_id != pivot").select("doc_id", F.col("pivot").alias("other_id"))
-    sketched = _with_both(pairs.distinct(), classes.select("doc_id", "n_shingles", "registers"))
+    pairs = leaders.where("doc_id != other_id")
+    sketched = _with_both(pairs, classes.select("doc_id", "n_shingles", "registers"))
     likely = map_blocks(sketched, partial(_likely_pairs, float(threshold)), LINK)
     return map_blocks(_with_both(likely, texts), partial(_confirmed_pairs, width, threshold), LINK)
 
@@ -155,16 +156,21 @@ def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def _likely_pairs(similarity: float, pairs: pa.RecordBatch) -> Columns:
-    left, right = (
-        np.frombuffer(b"".join(pairs[name].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-        for name in ("registers", "other_registers")
-    )
+    left, right = _as_matrix(pairs["registers"]), _as_matrix(pairs["other_registers"])
     sizes = pairs["n_shingles"].to_numpy(), pairs["other_n_shingles"].to_numpy()
-    error = math.sqrt(max(similarity * (1 - similarity), 1 / REGISTERS) / REGISTERS)
-    likely = estimate_similarity(left, right, *sizes) >= similarity - ESTIMATE_ERRORS * error
+    likely = estimate_similarity(left, right, *sizes) >= _least_estimate(similarity)
     return {name: pairs[name].filter(likely) for name in ("doc_id", "other_id")}
 
 
+def _as_matrix(registers: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(registers.to_pylist()), np.uint8).reshape(-1, REGISTERS)
+
+
+def _least_estimate(similarity: float) -> float:
+    error = math.sqrt(max(similarity * (1 - similarity), 1 / REGISTERS) / REGISTERS)
+    return similarity - ESTIMATE_ERRORS * error
+
+
 def _confirmed_pairs(width: int, threshold: Fraction, pairs: pa.RecordBatch) -> Columns:
     left, right = shingle_sets(pairs["text"], width), shingle_sets(pairs["other_text"], width)
     similar = [
@@ -179,13 +185,14 @@ def _reaches[Size: (int, np.ndarray)](shared: Size, both_sizes: Size, threshold:
 
 
 def _unsettled_tiles(
-    members: DataFrame, roots: DataFrame, texts: DataFrame, part_documents: int
+    members: DataFrame, roots: DataFrame, classes: DataFrame, part_documents: int
 ) -> DataFrame:
-    """`tile`, `group` and `text`, so that any two members of different groups share a tile."""
-    others = members.where("doc_id != pivot").join(roots, F.col("doc_id") == F.col("node"), "left")
-    others = others.withColumn("group", F.coalesce("root", "doc_id"))
-    others = materialize(others.select("bucket", "doc_id", "n_shingles", "group"), "grouped")
-    placed = others.join(_divide_buckets(others, part_documents), "bucket").join(texts, "doc_id")
+    """Members with their sketches, so that any two of different groups share a `tile`."""
+    grouped = members.join(roots, F.col("doc_id") == F.col("node"), "left")
+    grouped = grouped.select(*members.columns, F.coalesce("root", "doc_id").alias("group"))
+    grouped = materialize(grouped, "grouped")
+    placed = grouped.join(_divide_buckets(grouped, part_documents), "bucket")
+    placed = placed.join(classes.select("doc_id", "registers"), "doc_id")
 
     # The parts of the smaller groups are numbered first, then those of the largest group.
     minor, major = F.col("minor_parts"), F.col("major_parts")
@@ -194,24 +201,34 @@ def _unsettled_tiles(
     partners = F.sequence(F.lit(0), F.when(in_largest, minor).otherwise(minor + major) - 1)
     tile = F.xxhash64("bucket", F.least(part, "partner"), F.greatest(part, "partner"))
     paired = placed.withColumn("partner", F.explode(partners))
-    return paired.select(tile.alias("tile"), "group", "text")
+    return paired.select(tile.alias("tile"), "group", "doc_id", "n_shingles", "registers")
 
 
-def _divide_buckets(members: DataFrame, part_documents: int) -> DataFrame:
-    """The buckets that span groups, with their largest group and their numbers of parts.
+def _unite_overlapping(members: DataFrame, leaders: DataFrame, part_documents: int) -> DataFrame:
+    """Unite the buckets whose pivots have one leader, if that leaves fewer pairs or a single part.
 
-    Of buckets with the same members, one is enough.
+    Similar documents meet in many bands, and would otherwise be compared in each.
     """
+    led = members.withColumn("pivot", F.col("pivot.doc_id"))
+    led = led.join(leaders.toDF("pivot", "leader"), "pivot")
+    each = led.groupBy("leader", "doc_id").agg(F.sum("count").cast("double").alias("partners"))
+    size = F.count("*").cast("double")
+    is_cheaper = (size <= part_documents) | (size * size <= F.sum("partners"))
+    choices = materialize(each.groupBy("leader").agg(is_cheaper.alias("unite")), "united")
+    bucket = F.when(F.col("unite"), F.xxhash64("leader")).otherwise(F.col("bucket"))
+    renamed = led.join(choices, "leader").select(bucket.alias("bucket"), "doc_id", "n_shingles")
+    return renamed.distinct()
+
+
+def _divide_buckets(members: DataFrame, part_documents: int) -> DataFrame:
+    """The buckets that span groups, with their largest group and their numbers of parts."""
     groups = members.groupBy("bucket", "group").agg(
-        F.count("*").alias("documents"),
-        F.sum("n_shingles").alias("shingles"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
+        F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles")
     )
     buckets = groups.groupBy("bucket").agg(
         F.max(F.struct("documents", "shingles", "group")).alias("major"),
         F.sum("documents").alias("documents"),
         F.sum("shingles").alias("shingles"),
-        F.bit_xor("roster").alias("roster"),
     )
 
     def parts(documents: Column, shingles: Column) -> Column:
@@ -220,19 +237,40 @@ def _divide_buckets(members: DataFrame, part_documents: int) -> DataFrame:
 
     documents, shingles = F.col("major.documents"), F.col("major.shingles")
     divided = buckets.where(F.col("documents") > documents).select(
-        "roster",
         "bucket",
         F.col("major.group").alias("largest"),
         parts(documents, shingles).alias("major_parts"),
         parts(F.col("documents") - documents, F.col("shingles") - shingles).alias("minor_parts"),
     )
-    distinct = divided.groupBy("roster", "largest", "major_parts", "minor_parts")
-    return materialize(distinct.agg(F.min("bucket").alias("bucket")).drop("roster"), "unsettled")
+    return materialize(divided, "unsettled")
+
+
+def _tile_links(tiles: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    schema = "tile long, group long, doc_id long"
+    likely = map_groups(tiles, "tile", partial(_likely_members, threshold), schema)
+    link = partial(_link_tiles, width, threshold)
+    return map_groups(likely.join(texts, "doc_id"), "tile", link, LINK)
+
+
+def _likely_members(threshold: Fraction, block: pa.RecordBatch) -> Columns:
+    """The members whose size and sketch are close to those of one of another group in the tile."""
+    registers, sizes = _as_matrix(block["registers"]), block["n_shingles"].to_numpy()
+    groups, likely = block["group"].to_numpy(), np.zeros(block.num_rows, bool)
+    enough = REGISTERS * _least_estimate(float(threshold))
+    bounds = run_bounds(run_heads(block["tile"].to_numpy()))
+    followers = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(block.num_rows) - 1
+    for distance in range(1, followers.max() + 1):
+        left = np.flatnonzero(followers >= distance)
+        both = np.stack([left, left + distance])
+        possible = _reaches(sizes[both].min(axis=0), sizes[both].sum(axis=0), threshold)
+        both = both[:, possible & (groups[left] != groups[left + distance])]
+        likely[both[:, (registers[both[0]] == registers[both[1]]).sum(axis=1) >= enough]] = True
+    return {name: block[name].filter(likely) for name in ("tile", "group", "doc_id")}
 
 
 def _link_tiles(width: int, threshold: Fraction, block: pa.RecordBatch) -> Columns:
-    sets, groups = shingle_sets(block["text"], width), block["group"].to_numpy()
-    links = set()
+    sets = [own for part in blocks([block]) for own in shingle_sets(part["text"], width)]
+    groups, links = block["group"].to_numpy(), set()
     for start, stop in pairwise(run_bounds(run_heads(block["tile"].to_numpy()))):
         shared, own = shared_counts(sets[start:stop]), groups[start:stop]
         sizes = shared.diagonal()

@@ -69,7 +69,7 @@ def test_the_threshold_chains_and_odd_texts(spark):
 
 @pytest.mark.parametrize("part_documents", [9, 256])
 def test_no_link_is_lost_in_a_crowd_of_nearly_similar_texts(spark, part_documents):
-    """Most pairs share buckets, and most are just too different, the pivot's pairs among them."""
+    """Most pairs share buckets, and most are just too different, the leaders' pairs among them."""
     random, base, texts = Random(5), prose(3, 60).split(), []
     for family in range(50):
         words = list(base)
