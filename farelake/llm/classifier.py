@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import bounds_of, owners_of, row_sums
-from farelake.llm.features import BUCKET_BITS, BUCKETS, View
+from farelake.llm.arrays import row_sums
+from farelake.llm.feature_matrix import INTERCEPT, FeatureMatrix
+from farelake.llm.features import BUCKETS, View
 from farelake.llm.identity import one_row_per_id
-from farelake.llm.logistic import Calibration, fit_calibration, log_loss, minimize, sigmoid
+from farelake.llm.logistic import Calibration, fit_calibration
 from farelake.llm.sampling import bounded_sample
-from farelake.llm.tasks import Columns, blocks, columns_of, map_blocks, map_partitions
+from farelake.llm.tasks import Columns, columns_of, map_blocks, map_partitions
 from farelake.runtime.scratch import materialize
 
 MAX_LABELLED_ROWS = 8_000
@@ -27,12 +28,6 @@ MAX_LABELLED_ROWS = 8_000
 HELD_OUT_ONE_IN = 4
 SHARD_BYTES = 2 << 20
 SHARD_ROWS = 1_000
-PENALTY = 0.1
-# Features are divided by the root of their mean plus this, which keeps rare ones from dominating.
-RARE_FEATURE_MEAN = 1e-3
-# Each feature counts as seen this much more often, in all classes alike, when they are compared.
-IMAGINED_OCCURRENCES = 5
-INTERCEPT = BUCKETS
 
 
 @dataclass(frozen=True)
@@ -130,69 +125,12 @@ def _calibrate(models: Mapping[str, Classifier], held_out: DataFrame) -> dict[st
     return calibrated
 
 
-class _Matrix:
-    """The features of some rows as a sparse matrix, over the buckets in use and an intercept."""
-
-    def __init__(self, view: View, rows: pa.RecordBatch) -> None:
-        parts = [_entries(view, block) for block in blocks([rows])]
-        self.lengths, buckets, values = (np.concatenate(part) for part in zip(*parts, strict=True))
-        self.bounds = bounds_of(self.lengths)
-        means = np.bincount(buckets, values, BUCKETS + 1) / rows.num_rows
-        self.buckets = np.flatnonzero(means)
-        self.scales = 1 / np.sqrt(means[self.buckets] + RARE_FEATURE_MEAN)
-        self.columns = (np.cumsum(means > 0) - 1)[buckets]
-        self.values = values * self.scales[self.columns]
-
-    def solve(self, labels: np.ndarray, known: np.ndarray, keywords: bool) -> np.ndarray:
-        """The weights of `buckets` that best predict the known labels."""
-        emphasis = self._emphasis(known * labels, known * (1 - labels)) if keywords else 1.0
-
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            scores = row_sums((emphasis * point)[self.columns] * self.values, self.bounds, float)
-            errors = np.repeat(known * (sigmoid(scores) - labels), self.lengths)
-            gradient = emphasis * np.bincount(self.columns, errors * self.values) + PENALTY * point
-            return known @ log_loss(scores, labels) + PENALTY * (point @ point) / 2, gradient
-
-        best = minimize(objective, np.zeros(len(self.buckets)), tolerance=1e-3)
-        return self.scales * emphasis * best
-
-    def _emphasis(self, *classes: np.ndarray) -> np.ndarray:
-        """The penalty spares a feature as far as it occurs in one class rather than in the other.
-
-        This lets a few rare words decide (S. Wang and C. Manning, "Baselines and Bigrams", 2012).
-        """
-        shares = [
-            np.bincount(self.columns, np.repeat(members, self.lengths)) / max(members.sum(), 1)
-            + IMAGINED_OCCURRENCES / len(members)
-            for members in classes
-        ]
-        return np.where(self.buckets == INTERCEPT, 1, np.log(shares[0] / shares[1]) ** 2)
-
-
-def _entries(view: View, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of entries of each row, then the bucket and the value of each entry."""
-    owners = [np.arange(block.num_rows)]
-    buckets, values = [np.full(block.num_rows, INTERCEPT)], [np.ones(block.num_rows)]
-    for bag in view.bags(block):
-        cells, counts = np.unique_counts(owners_of(bag.bounds) << BUCKET_BITS | bag.buckets)
-        owners.append(cells >> BUCKET_BITS)
-        buckets.append(cells % BUCKETS)
-        values.append(counts * bag.value[owners[-1]])
-    rows = np.concatenate(owners)
-    by_row = np.argsort(rows, kind="stable")
-    return (
-        np.bincount(rows),
-        np.concatenate(buckets, dtype=np.int32)[by_row],
-        np.concatenate(values, dtype=np.float32)[by_row],
-    )
-
-
 def _solve_shard(views: Mapping[str, View], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     if not (held := list(batches)):
         return
     shard = pa.concat_batches(held)
     for view in dict.fromkeys(views.values()):
-        matrix = _Matrix(view, shard)
+        matrix = FeatureMatrix(view, shard)
         for name in (name for name in views if views[name] == view):
             known = shard[name].is_valid().to_numpy(zero_copy_only=False)
             weights = matrix.solve(shard[name].fill_null(0).to_numpy(), known, view.keywords)
