@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.runtime import storage
-from farelake.runtime.frames import broadcast_if_small, collect_bounded, small_frame
+from farelake.runtime.frames import collect_bounded, small_frame
 from farelake.runtime.scratch import materialize, shared_folder, stored
 from farelake.schemas import CSV_TRIP
 from farelake.sources import fetch
@@ -38,14 +38,15 @@ def read_trips_csv(
     """
     with numbered_lines(spark, folder, names) as lines, parsing(spark):
         parsed = parse_lines(lines)
-        first = F.min(F.struct("line_no", "reason", "bad_column"))
-        refused = parsed.groupBy("file_name", F.isnull("reason").alias("is_sound")).agg(
-            F.count("reason").alias("malformed_lines"), first.alias("first")
+        # Spark would copy a filter on `reason`, and with it all the parsing, down to the scan.
+        fault = F.expr("nvl2(reason, array(struct(line_no, reason, bad_column)), NULL)")
+        refused = (
+            parsed.select("file_name", F.explode(fault).alias("fault"))
+            .groupBy("file_name")
+            .agg(F.count("*").alias("malformed_lines"), F.min("fault").alias("first"))
         )
-        refused = refused.where("malformed_lines > 0")
         refused = materialize(refused.select("file_name", "malformed_lines", "first.*"), "refused")
-        sound = parsed.join(broadcast_if_small(refused.select("file_name")), "file_name", "anti")
-        yield sound.select(*CSV_TRIP.names), refused
+        yield parsed.join(refused, "file_name", "anti").select(*CSV_TRIP.names), refused
 
 
 def load_csv_files(warehouse: Warehouse, folder: str, table: str = CSV_TRIPS_TABLE) -> DataFrame:
