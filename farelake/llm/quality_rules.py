@@ -21,7 +21,7 @@ from farelake.llm.classifier import (
 )
 from farelake.llm.features import Keywords, Ngrams
 from farelake.llm.logistic import sigmoid
-from farelake.llm.tasks import Columns, blocks, map_blocks, ship_package
+from farelake.llm.tasks import Columns, blocks, map_blocks, prepare_session
 from farelake.llm.text_measures import measure_texts
 
 QUALITY = "quality"
@@ -78,7 +78,7 @@ def drop_rejected(
         parts = blocks([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([_judge(part, model, thresholds)["kept"] for part in parts]))
 
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     return docs.where(is_kept("text"))
 
 

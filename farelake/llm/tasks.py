@@ -26,11 +26,21 @@ type Columns = Mapping[str, Any]
 # Working arrays are some tens of times the size of a block. At this size they fit the CPU cache.
 BLOCK_BYTES = 512 << 10
 ROW_OVERHEAD_BYTES = 128
+# Each task holds several batches, on both sides and outside the JVM's heap.
+BATCH_BYTES = 6 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the code, and keep Arrow batches small unless the session has its own limit."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make farelake importable on all executors, present and future, once per application."""
     if spark.sparkContext in _supplied:
         return
@@ -49,7 +59,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run `work` on the batches of each partition. It yields the columns of `schema` by name."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
