@@ -92,14 +92,20 @@ class Ngrams:
 
 @dataclass(frozen=True)
 class Keywords:
-    """Which words a text has, however often and however long it is."""
+    """Which words and stems a text has, however often and however long it is.
 
+    A stem is the first few bytes of a word. It stands for endings that no labelled text has.
+    """
+
+    stem_bytes: tuple[int, ...] = (4, 5, 6)
     columns = ("text",)
     keywords = True
 
     def bags(self, rows: pa.RecordBatch) -> Iterator[Bag]:
         words = Words(TextBlock(rows["text"], lower_case=True), ALPHANUMERIC)
-        cells = np.sort(words.owners << BUCKET_BITS | buckets_of(words.hashes))
+        ends = (np.minimum(words.stops, words.starts + size) for size in self.stem_bytes)
+        forms = np.stack([words.hashes, *(words.block.hash_spans(words.starts, e) for e in ends)])
+        cells = np.sort(words.owners << BUCKET_BITS | buckets_of(forms), axis=None)
         cells = cells[run_heads(cells)]
         bounds = np.searchsorted(cells, np.arange(rows.num_rows + 1) << BUCKET_BITS)
         yield Bag(cells % BUCKETS, bounds, np.full(rows.num_rows, PRESENCE))

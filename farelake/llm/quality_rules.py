@@ -25,6 +25,8 @@ from farelake.llm.tasks import Columns, blocks, map_blocks, prepare_session
 from farelake.llm.text_measures import measure_texts
 
 QUALITY = "quality"
+# Labels that speak against a document, however well it is written.
+HARMS = ("toxic",)
 VERDICT = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
     "n_repeat_words long, base_failed boolean, kept boolean"
@@ -33,11 +35,21 @@ VERDICT = (
 
 @dataclass(frozen=True)
 class Thresholds:
-    """A document is kept if it reaches both minimums and does not exceed the maximum."""
+    """A document is kept if it reaches both minimums and does not exceed the maximum.
+
+    It is flagged for a harm from `flag_probability` on. That is well above one half, so that a
+    model with few labels or none flags nothing by chance.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     min_probability: float = 0.5
+    flag_probability: float = 0.8
+
+
+def labelled_harms(labels: DataFrame) -> list[str]:
+    """Those of `HARMS` that `labels` has a column for."""
+    return [name for name in HARMS if name in labels.columns]
 
 
 def train_quality_model(
@@ -48,8 +60,8 @@ def train_quality_model(
 ) -> dict[str, Classifier]:
     """Learn the label `quality` from a sample of at most `max_rows` labelled documents.
 
-    The labels in `also`, such as toxicity, are learnt from single words. They are reported but
-    reject nothing. Without any labels the base rules alone decide.
+    The harms in `also`, such as toxicity, are learnt from single words and their stems. Without
+    any labels the base rules alone decide.
     """
     views = {QUALITY: Ngrams()} | dict.fromkeys(also, Keywords())
     examples = labelled_sample(docs.select("doc_id", "text"), labels, list(views), max_rows)
@@ -59,8 +71,13 @@ def train_quality_model(
 def judge_quality(
     docs: DataFrame, model: Mapping[str, Classifier], thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """For each row its measures, `base_failed`, `kept` and a `<label>_probability` per label."""
-    schema = ", ".join([VERDICT, *(f"{name}_probability double" for name in model)])
+    """For each row its measures, `base_failed`, `kept` and a `<label>_probability` per label.
+
+    `kept` is the verdict on quality alone. Each harm has a verdict of its own, `is_<label>`.
+    """
+    probabilities = (f"{name}_probability double" for name in model)
+    flags = (f"is_{name} boolean" for name in model if name != QUALITY)
+    schema = ", ".join([VERDICT, *probabilities, *flags])
     return map_blocks(
         docs.select("doc_id", "text"),
         lambda block: {"doc_id": block["doc_id"], **_judge(block, model, thresholds)},
@@ -71,12 +88,17 @@ def judge_quality(
 def drop_rejected(
     docs: DataFrame, model: Mapping[str, Classifier], thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns."""
+    """The rows that `judge_quality` keeps and flags for no harm, with all their columns."""
+
+    def passes(block: pa.RecordBatch) -> np.ndarray:
+        found = _judge(block, model, thresholds)
+        harmless = (~found[f"is_{name}"] for name in model if name != QUALITY)
+        return np.all([found["kept"], *harmless], axis=0)
 
     @F.arrow_udf("boolean")
     def is_kept(texts: pa.Array) -> pa.Array:
         parts = blocks([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([_judge(part, model, thresholds)["kept"] for part in parts]))
+        return pa.array(np.concatenate([passes(part) for part in parts]))
 
     prepare_session(docs.sparkSession)
     return docs.where(is_kept("text"))
@@ -88,4 +110,6 @@ def _judge(block: pa.RecordBatch, model: Mapping[str, Classifier], limits: Thres
     repetitive = 100 * found["n_repeat_words"] > limits.max_repeat_percent * found["n_words"]
     failed = repetitive | (found["n_words"] < limits.min_words)
     likely_good = found[f"{QUALITY}_probability"] >= limits.min_probability
+    for name in model.keys() - {QUALITY}:
+        found[f"is_{name}"] = found[f"{name}_probability"] >= limits.flag_probability
     return found | {"base_failed": failed, "kept": likely_good & ~failed}

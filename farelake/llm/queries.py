@@ -38,8 +38,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of each document, whether it is kept, and how likely it is good or toxic."""
-    docs = read_documents(spark, data_dir)
-    model = quality_rules.train_quality_model(docs, read_labels(spark, data_dir), also=["toxic"])
+    docs, labels = read_documents(spark, data_dir), read_labels(spark, data_dir)
+    model = quality_rules.train_quality_model(docs, labels, quality_rules.labelled_harms(labels))
     return quality_rules.judge_quality(docs, model)
 
 

@@ -37,6 +37,11 @@ def junk(seed: int, words: int) -> str:
     return " ".join(f"{word.upper()}$$$" for word in prose(seed, words).split())
 
 
+def rude(seed: int, words: int) -> str:
+    """Prose with a made-up insult, whose ending differs from text to text."""
+    return f"{prose(seed, words)} Grumbax{seed}!"
+
+
 def with_changes(text: str, every: int, seed: int = 0) -> str:
     """The text with one word in `every` replaced."""
     words = text.split()

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from farelake.llm.arrays import owners_of
 from farelake.llm.classifier import labelled_sample
 from farelake.llm.cotraining import Schedule, co_train, score_documents
-from farelake.llm.features import Ngrams
+from farelake.llm.features import Keywords, Ngrams
 from farelake.llm.quality_rules import drop_rejected, judge_quality, train_quality_model
 from farelake.llm.queries import co_trained_quality, quality_verdicts
 from farelake.llm.tables import read_documents, read_labels
 from farelake.llm.text_measures import measure_texts
 from farelake.runtime.frames import small_frame
 from tests.llm import corpora
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose, read_column, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose, read_column, rude, words_of
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 TEXTS = st.lists(st.none() | st.text("a#é  \n\r", max_size=120), min_size=1, max_size=4)
@@ -55,10 +55,10 @@ def test_measures_equal_brute_force(texts):
     assert list(zip(*(found[name] for name in MEASURES), strict=True)) == [*map(brute_force, texts)]
 
 
-@given(TEXTS)
-def test_features_do_not_depend_on_neighbouring_rows(texts):
+@given(TEXTS, st.sampled_from([Ngrams(), Keywords()]))
+def test_features_do_not_depend_on_neighbouring_rows(texts, view):
     def first_row(some):
-        bags = Ngrams().bags(pa.record_batch({"text": pa.array(some, pa.string())}))
+        bags = view.bags(pa.record_batch({"text": pa.array(some, pa.string())}))
         return [bag.buckets[: bag.bounds[1]].tolist() for bag in bags]
 
     assert first_row(texts) == first_row(texts[:1])
@@ -83,6 +83,7 @@ def test_the_report_measures_every_document(spark, small_data):
     }
     for row in found.values():
         assert row.kept == (not row.base_failed and row.quality_probability >= 0.5)
+        assert row.is_toxic == (row.toxic_probability >= 0.8)
 
 
 def test_the_classifier_is_accurate_and_calibrated_on_held_out_labels(spark, usual_data):
@@ -117,6 +118,26 @@ def test_filtering_reads_whole_texts_and_keeps_rows_as_they_are(spark):
     assert Counter(row.doc_id for row in kept.collect()) == dict.fromkeys(range(0, 81, 2), 2)
 
 
+def test_toxic_texts_go_also_with_endings_that_no_label_covers(spark):
+    texts = [(prose if seed % 4 else rude)(seed, 60) for seed in range(400)]
+    docs = documents(spark, [*texts, *ODD_TEXTS])
+    rows = [(key, 1, int(key % 4 == 0)) for key in range(300)]
+    given_labels = small_frame(spark, rows, "doc_id long, quality int, toxic int")
+    model = train_quality_model(docs, given_labels, also=["toxic"])
+    found = by_id(judge_quality(docs, model))
+    assert {key for key, row in found.items() if row.is_toxic} == set(range(0, 400, 4))
+    assert all(found[key].kept for key in range(400))
+    assert set(by_id(drop_rejected(docs, model))) == {key for key in range(400) if key % 4}
+
+
+@pytest.mark.parametrize("toxic", [None, 0])
+def test_without_toxic_examples_nothing_is_flagged(spark, toxic):
+    docs = documents(spark, [rude(seed, 60) for seed in range(20)])
+    rows = [(key, 1, toxic) for key in range(10)]
+    given_labels = small_frame(spark, rows, "doc_id long, quality int, toxic int")
+    assert drop_rejected(docs, train_quality_model(docs, given_labels, ["toxic"])).count() == 20
+
+
 def test_the_sample_is_bounded_and_has_only_clear_labels(spark):
     rows = [(0, 1), (0, 0), (1, 1), (1, 1), (2, 7), (3, None), (4, 0), (5, 0), (77, 1)]
     docs = documents(spark, ["text"] * 6)
