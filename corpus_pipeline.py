@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farelake.llm.decontamination import remove_contaminated
 from farelake.llm.near_dedup import drop_near_duplicates
 from farelake.llm.packing import assemble_sequences, pack_documents
-from farelake.llm.quality_rules import drop_rejected, train_quality_model
+from farelake.llm.quality_rules import drop_rejected, labelled_harms, train_quality_model
 from farelake.llm.substring_dedup import drop_repeated_passages
 from farelake.llm.tables import read_benchmark, read_documents, read_labels
 from farelake.runtime.scratch import materialize
@@ -21,8 +21,12 @@ from farelake.runtime.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules or the classifier reject, which includes null and empty texts."""
-    model = train_quality_model(read_documents(spark, sf_dir), read_labels(spark, sf_dir))
+    """Drop what the base rules or the classifier reject: null, empty, poor and toxic texts.
+
+    Where the labels say nothing about toxicity, no text goes for that reason.
+    """
+    labels = read_labels(spark, sf_dir)
+    model = train_quality_model(read_documents(spark, sf_dir), labels, labelled_harms(labels))
     return drop_rejected(docs, model)
 
 
