@@ -8,7 +8,7 @@ import corpus_pipeline
 from farelake.runtime.frames import small_frame
 from farelake.runtime.scratch import materialize
 from tests.llm import corpora
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, junk, prose, rude
 from tests.llm.test_packing import ids_of
 
 PASSAGE, ITEM = prose(1000, 70), prose(1001, 25)
@@ -20,7 +20,7 @@ def as_corpus(docs):
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    """Good documents at even ids and junk at odd ones, then one case for each stage."""
+    """Good documents at even ids and junk at odd ones, one case for each stage, then toxic ones."""
     texts = {key: (junk if key % 2 else prose)(key, 80) for key in range(60)}
     texts |= {
         60: f"{prose(0, 80)} again",
@@ -30,10 +30,11 @@ def folder(spark, tmp_path_factory):
         64: None,
         65: "too short",
     }
-    labels = [(key, 1 - key % 2) for key in range(40)]
+    texts |= {key: rude(key, 80) for key in range(200, 240)}
+    labels = [(key, 1 - key % 2, 0) for key in range(40)] + [(key, 1, 1) for key in range(200, 230)]
     tables = {
         "documents": as_corpus(documents(spark, texts)),
-        "labels": small_frame(spark, labels, "doc_id long, quality int"),
+        "labels": small_frame(spark, labels, "doc_id long, quality int, toxic int"),
         "benchmark": small_frame(spark, [(1, ITEM)], "item_id long, text string"),
     }
     root = tmp_path_factory.mktemp("corpus")
