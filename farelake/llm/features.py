@@ -20,6 +20,8 @@ LENGTH_DAMPING = 20
 PRESENCE = 0.01
 # The character n-grams of a very long text come as several bags.
 CHARACTERS_AT_ONCE = 1 << 20
+# Its stems are found in several steps.
+WORDS_AT_ONCE = 1 << 18
 
 
 class Bag(NamedTuple):
@@ -103,9 +105,13 @@ class Keywords:
 
     def bags(self, rows: pa.RecordBatch) -> Iterator[Bag]:
         words = Words(TextBlock(rows["text"], lower_case=True), ALPHANUMERIC)
-        ends = (np.minimum(words.stops, words.starts + size) for size in self.stem_bytes)
-        forms = np.stack([words.hashes, *(words.block.hash_spans(words.starts, e) for e in ends)])
-        cells = np.sort(words.owners << BUCKET_BITS | buckets_of(forms), axis=None)
-        cells = cells[run_heads(cells)]
+        cells = np.empty(0, np.int64)
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            some = slice(first, first + WORDS_AT_ONCE)
+            starts, stops = words.starts[some], words.stops[some]
+            ends = [stops, *(np.minimum(stops, starts + size) for size in self.stem_bytes)]
+            forms = np.stack([words.block.hash_spans(starts, end) for end in ends])
+            cells = np.sort(np.append(cells, words.owners[some] << BUCKET_BITS | buckets_of(forms)))
+            cells = cells[run_heads(cells)]
         bounds = np.searchsorted(cells, np.arange(rows.num_rows + 1) << BUCKET_BITS)
         yield Bag(cells % BUCKETS, bounds, np.full(rows.num_rows, PRESENCE))

@@ -75,6 +75,17 @@ def test_a_text_has_the_same_features_in_any_number_of_bags(texts, at_once):
         assert features() == whole
 
 
+@given(TEXTS, st.integers(1, 9))
+def test_a_text_has_the_same_stems_in_any_number_of_steps(texts, at_once):
+    def features():
+        (bag,) = Keywords().bags(pa.record_batch({"text": pa.array(texts, pa.string())}))
+        return bag.buckets.tolist(), bag.bounds.tolist()
+
+    whole = features()
+    with patch("farelake.llm.features.WORDS_AT_ONCE", at_once):
+        assert features() == whole
+
+
 def test_the_report_measures_every_document(spark, small_data):
     found = by_id(quality_verdicts(spark, small_data))
     texts = read_column(small_data, "documents", "text")
