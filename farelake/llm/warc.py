@@ -14,7 +14,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -89,11 +89,19 @@ def read_records(index: DataFrame) -> DataFrame:
 
 @contextmanager
 def new_file(url: str) -> Iterator[BinaryIO]:
-    """A file that gets its name only once the `with` block has written all of it."""
+    """A file that gets its name only once the `with` block has written all of it.
+
+    If the block fails, the unfinished file is removed and an earlier one of that name stays.
+    """
     system, path = resolve(url)
     unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
-    with system.open_output_stream(unfinished, buffer_size=CHUNK_BYTES) as stream:
-        yield stream
+    try:
+        with system.open_output_stream(unfinished, buffer_size=CHUNK_BYTES) as stream:
+            yield stream
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(unfinished)
+        raise
     system.move(unfinished, path)
 
 

@@ -112,3 +112,13 @@ def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, least, empty_ref
 
 def test_no_pages_give_no_records(spark, tmp_path):
     assert round_trip(spark, tmp_path, []) == {}
+
+
+def test_a_failed_write_leaves_only_the_earlier_file(tmp_path):
+    target = tmp_path / "crawl.warc"
+    with warc.new_file(target.as_uri()) as file:
+        file.write(RECORDS[0])
+    with pytest.raises(OSError, match="disk full"), warc.new_file(target.as_uri()) as file:
+        file.write(RECORDS[3])
+        raise OSError("disk full")
+    assert list(tmp_path.iterdir()) == [target] and target.read_bytes() == RECORDS[0]
