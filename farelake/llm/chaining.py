@@ -6,7 +6,7 @@ of runs that advance in both documents.
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import islice, pairwise, product
 from operator import ne
 from typing import NamedTuple
 
@@ -40,6 +40,10 @@ class Alignment(NamedTuple):
     source_length: int
     edits: int
 
+    @property
+    def similarity(self) -> float:
+        return 1 - self.edits / max(self.length, self.source_length)
+
 
 class PrefixMaximum:
     """A Fenwick tree: raise the value of a slot, or ask for the greatest among the first slots."""
@@ -141,6 +145,26 @@ def align_chain(chain: Sequence[Run], words: list[int], source: list[int]) -> It
     yield finish(first, chain[-1], edits, before, Run(len(words), len(source), 0))
 
 
+def alignments_through(
+    run: Run, words: list[int], source: list[int], limit: int
+) -> Iterator[Alignment]:
+    """The longest alignment through a run for each number of edits, up to `limit`, on either side.
+
+    Each side ends at the run or in a matching word.
+    """
+    within = sum(map(ne, words[run.start : run.stop], source[run.source_start : run.source_stop]))
+    before = _reaches(words[: run.start][::-1], source[: run.source_start][::-1], limit)
+    after = _reaches(words[run.stop :], source[run.source_stop :], limit)
+    for (back, source_back, edits_before), (on, source_on, edits_after) in product(before, after):
+        yield Alignment(
+            run.start - back,
+            back + run.length + on,
+            run.source_start - source_back,
+            source_back + run.length + source_on,
+            edits_before + within + edits_after,
+        )
+
+
 def edit_distance(words: list[int], source: list[int], limit: int = MAX_GAP_EDITS) -> int | None:
     """The fewest insertions, deletions and substitutions between two lists; None above `limit`."""
     for edits, front in enumerate(islice(_wavefronts(words, source), limit + 1)):
@@ -163,6 +187,19 @@ def extend(words: list[int], source: list[int]) -> tuple[int, int, int]:
     return best
 
 
+def _reaches(words: list[int], source: list[int], limit: int) -> Iterator[tuple[int, int, int]]:
+    """The furthest matching word that each number of edits gets to: both lengths, and the edits."""
+    yield 0, 0, 0
+    for edits, front in enumerate(islice(_wavefronts(words, source), limit + 1)):
+        ends = [
+            (reach, reach + shift, edits)
+            for shift, reach in front.items()
+            if reach and reach + shift > 0 and words[reach - 1] == source[reach + shift - 1]
+        ]
+        if ends:
+            yield max(ends)
+
+
 def _wavefronts(words: list[int], source: list[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits, how far into `words` an alignment gets on each diagonal."""
     size, source_size = len(words), len(source)

@@ -7,6 +7,9 @@
 4. Matching only first occurrences can miss a passage whose every seed was first seen somewhere
    else. So an exact check follows, of the full-length windows that still have a word left, in the
    stretches that are dense with shared seeds. No word of an exact repeat escapes both steps.
+5. Changes can leave a passage without any minimizer. So the words that are still uncut are matched
+   again, by all of their k-mers and with a k so small that every passage has some unchanged
+   (`dense_seeds`). Each match is followed up, also a lone one.
 
 "Earlier" means a smaller id. Words are separated by ASCII white space, with A-Z in lower case.
 Repeats within one document stay. For document ids see `identity.one_row_per_id`.
@@ -24,23 +27,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm import arrays
-from farelake.llm.chaining import Alignment, Run, align_chain, find_chains
+from farelake.llm.chaining import Alignment, Run, align_chain, alignments_through, find_chains
+from farelake.llm.dense_seeds import match_uncut_seeds
 from farelake.llm.identity import one_row_per_id, quoted_names, with_ids, without_ids
 from farelake.llm.tasks import Columns, binary_column, columns_of, map_blocks, map_groups
 from farelake.llm.text import TextBlock, Words
 from farelake.runtime.scratch import materialize, stored
 
 WORD_TYPE = np.dtype("<u4")
+# One byte of each word's hash is enough to rule out most matches.
+TAG_TYPE = np.dtype("u1")
 # Stands for the edits of a span that is not a passage but a stretch to be searched.
 UNALIGNED = -1
 # Chains are cut to this length, so that each needs just one page of a very long document.
 PAGE_WORDS = 4096
 
 SEED = "seed long, doc_id long, start int, first_in_doc boolean"
+RUN = "doc_id long, source_id long, start int, source_start int, length int"
+RUN_FIELDS = ("doc_id", "source_id", "start", "source_start", "length")
 CHAIN = (
     "doc_id long, start int, stop int, source_id long, source_start int, source_stop int, "
     "runs binary"
 )
+CHAIN_FIELDS = ("doc_id", "start", "stop", "source_id", "source_start", "source_stop", "runs")
 PASSAGE = (
     "doc_id long, source_id long, start int, length int, source_start int, source_length int, "
     "edits int"
@@ -52,7 +61,8 @@ PASSAGE_FIELDS = ("start", "length", "source_id", "source_start", "source_length
 class PassageRule:
     """A passage has `min_words` or more, of which at least the share `similarity` needs no edit.
 
-    A seed has `seed_words`, and one is chosen among every `seed_spacing` consecutive k-mers.
+    In the first search a seed has `seed_words`, and one is chosen among every `seed_spacing`
+    consecutive k-mers. What that leaves is searched with all k-mers of `dense_seed_words`.
     """
 
     min_words: int = 50
@@ -64,6 +74,22 @@ class PassageRule:
         if not 0 < self.seed_words <= self.min_words - self.seed_spacing + 1 <= self.min_words:
             raise ValueError("the shortest passage must be sure to contain a seed")
 
+    @property
+    def dense_seed_words(self) -> int:
+        """The longest k-mer of which every passage has one unchanged."""
+        return max(filter(self.unchanged_kmers, range(1, self.seed_words + 1)), default=1)
+
+    def unchanged_kmers(self, width: int) -> int:
+        """The fewest that a passage has. One of twice the least length holds a shorter one."""
+        lengths = range(self.min_words, 2 * self.min_words + 1)
+        return max(min(length + 1 - width * (self.max_edits(length) + 1) for length in lengths), 0)
+
+    def max_edits(self, length: int) -> int:
+        return int(round((1 - self.similarity) * length, 9))
+
+    def accepts(self, found: Alignment) -> bool:
+        return found.length >= self.min_words and found.similarity >= self.similarity
+
 
 def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """One row for each passage that repeats an earlier document; they may overlap.
@@ -106,6 +132,13 @@ def _find_passages(corpus: DataFrame, rule: PassageRule) -> DataFrame:
     with stored(map_blocks(corpus, partial(_seeds, rule), SEED), "seeds") as seeds:
         matches = _match_to_first(seeds, seeds)
         chains = materialize(map_groups(matches, "doc_id", partial(_chains, rule), CHAIN), "chains")
+        corpus_words = seeds.count() * (rule.seed_spacing + 1) // 2
+    found = _sparse_passages(corpus, chains, rule)
+    return found.unionByName(_dense_passages(corpus, found, corpus_words, rule))
+
+
+def _sparse_passages(corpus: DataFrame, chains: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages along chains of minimizers, and all exact repeats."""
     # Rows without a source are the stretches that are dense with shared seeds.
     stretches, chains = chains.where("source_id IS NULL"), chains.where("source_id IS NOT NULL")
     involved = stretches.select("doc_id").union(chains.select("source_id")).distinct()
@@ -117,6 +150,23 @@ def _find_passages(corpus: DataFrame, rule: PassageRule) -> DataFrame:
         return aligned.unionByName(_missed_passages(words, stretches, aligned, rule.min_words))
 
 
+def _dense_passages(
+    corpus: DataFrame, cut: DataFrame, corpus_words: int, rule: PassageRule
+) -> DataFrame:
+    """The passages through any short seed that lies outside those already `cut`."""
+    shortest_source = rule.min_words - rule.max_edits(rule.min_words)
+    matches = match_uncut_seeds(corpus, cut, rule.dense_seed_words, shortest_source, corpus_words)
+    with stored(map_groups(matches, "doc_id", partial(_dense_runs, rule), RUN), "runs") as runs:
+        promising = _promising_runs(corpus, runs, rule)
+        chains = materialize(map_groups(promising, "doc_id", _dense_chains, CHAIN), "chains")
+    both = chains
+    for key, side in (("doc_id", ""), ("source_id", "source_")):
+        involved = materialize(chains.select(F.col(key).alias("doc_id")).distinct(), "involved")
+        words = map_blocks(with_ids(corpus, involved), _hash_words, "doc_id long, words binary")
+        both = _with_words(both, words, key, side, 2 * rule.min_words)
+    return materialize(map_blocks(both, partial(_align, rule, thorough=True), PASSAGE), "aligned")
+
+
 def _seeds(rule: PassageRule, block: pa.RecordBatch) -> Columns:
     """The k-mers whose hash is the smallest among some `seed_spacing` consecutive ones."""
     words = Words(TextBlock(block["text"], lower_case=True))
@@ -181,18 +231,58 @@ def _chains(rule: PassageRule, block: pa.RecordBatch) -> Columns:
 
     usable = np.repeat(roomy, np.diff(bounds)) & (docs != sources)
     runs = _diagonal_runs(matches[:, usable], rule.seed_words, rule.seed_spacing)
-    # In text like "ha ha ha" every position matches the same seed. A few of them say it all.
-    runs = runs[:, arrays.run_heads(runs[0], runs[1], runs[2] // rule.seed_spacing, *runs[3:])]
+    return columns_of([*rows, *_chain_rows(_without_stutter(runs, rule))], CHAIN_FIELDS)
+
+
+def _without_stutter(runs: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """In text like "ha ha ha" every position matches the same seed. A few of them say it all."""
+    return runs[:, arrays.run_heads(runs[0], runs[1], runs[2] // rule.seed_spacing, *runs[3:])]
+
+
+def _chain_rows(runs: np.ndarray) -> Iterator[tuple]:
     listed = runs.T.tolist()
     for low, high in pairwise(arrays.run_bounds(arrays.run_heads(runs[0], runs[1])).tolist()):
         doc, source = listed[low][:2]
         for chain in _cut_to_pages(find_chains([Run(*run[2:]) for run in listed[low:high]])):
             first, last, packed = chain[0], chain[-1], np.array(chain, np.int32).tobytes()
-            rows.append(
-                (doc, first.start, last.stop, source, first.source_start, last.source_stop, packed)
-            )
-    names = ("doc_id", "start", "stop", "source_id", "source_start", "source_stop", "runs")
-    return columns_of(rows, names)
+            yield doc, first.start, last.stop, source, first.source_start, last.source_stop, packed
+
+
+def _dense_runs(rule: PassageRule, block: pa.RecordBatch) -> Columns:
+    matches = np.stack([column.to_numpy() for column in block.columns])
+    runs = _without_stutter(_diagonal_runs(matches, rule.dense_seed_words, spacing=1), rule)
+    return dict(zip(RUN_FIELDS, runs, strict=True))
+
+
+def _dense_chains(block: pa.RecordBatch) -> Columns:
+    runs = np.stack([block[name].to_numpy() for name in RUN_FIELDS])
+    return columns_of(_chain_rows(runs[:, np.lexsort(runs[::-1])]), CHAIN_FIELDS)
+
+
+def _promising_runs(corpus: DataFrame, runs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The runs around which both texts share as many word pairs as a passage must."""
+    tagged = map_blocks(corpus, partial(_hash_words, kind=TAG_TYPE), "doc_id long, words binary")
+    with stored(tagged, "tags") as tags:
+        for key, side in (("doc_id", ""), ("source_id", "source_")):
+            start, near = F.col(f"{side}start"), f"near_{side}"
+            runs = runs.withColumns({f"{near}start": start, f"{near}stop": start + F.col("length")})
+            runs = _with_words(runs, tags, key, near, rule.min_words, TAG_TYPE)
+        both = runs.select(*RUN_FIELDS, "near_words", "near_source_words")
+        sifted = map_blocks(both, partial(_sift, rule.unchanged_kmers(2)), RUN)
+        return materialize(sifted, "promising")
+
+
+def _sift(needed: int, block: pa.RecordBatch) -> Columns:
+    def pairs(column: pa.Array) -> np.ndarray:
+        """Each two neighbouring tags as one number, with the row above them, sorted."""
+        tags = np.frombuffer(b"".join(column.to_pylist()), TAG_TYPE).astype(np.int64)
+        rows = arrays.owners_of(arrays.bounds_of(pc.binary_length(column).to_numpy()))
+        return np.sort((rows[1:] << 16 | tags[1:] << 8 | tags[:-1])[rows[1:] == rows[:-1]])
+
+    own, other = pairs(block["near_words"]), pairs(block["near_source_words"])
+    shared = own[np.append(other, -1)[np.searchsorted(other, own)] == own]
+    enough = np.bincount(shared >> 16, minlength=block.num_rows) >= needed
+    return {name: block[name].filter(enough) for name in RUN_FIELDS}
 
 
 def _cut_to_pages(chains: list[list[Run]]) -> Iterator[list[Run]]:
@@ -222,47 +312,67 @@ def _diagonal_runs(matches: np.ndarray, width: int, spacing: int) -> np.ndarray:
     return runs[:, np.lexsort(runs[::-1])]
 
 
-def _hash_words(block: pa.RecordBatch) -> Columns:
+def _hash_words(block: pa.RecordBatch, kind: np.dtype = WORD_TYPE) -> Columns:
     words = Words(TextBlock(block["text"], lower_case=True))
-    hashes = binary_column(words.hashes.astype(WORD_TYPE), words.bounds)
+    hashes = binary_column(words.hashes.astype(kind), words.bounds)
     return {"doc_id": block["doc_id"], "words": hashes}
 
 
-def _with_words(chains: DataFrame, words: DataFrame, key: str, side: str, margin: int) -> DataFrame:
+def _with_words(
+    chains: DataFrame,
+    words: DataFrame,
+    key: str,
+    side: str,
+    margin: int,
+    kind: np.dtype = WORD_TYPE,
+) -> DataFrame:
     """Add one side's words around each chain; its `start` becomes that of those words."""
-    last_page = F.floor(F.length("words") / (WORD_TYPE.itemsize * PAGE_WORDS))
+    last_page = F.floor(F.length("words") / (kind.itemsize * PAGE_WORDS))
+    paged = _slice("words", F.col("page") * PAGE_WORDS, 2 * (PAGE_WORDS + margin), kind)
     pages = words.withColumn("page", F.explode(F.sequence(F.lit(0), last_page))).select(
-        F.col("doc_id").alias(key),
-        "page",
-        _slice("words", F.col("page") * PAGE_WORDS, 2 * (PAGE_WORDS + margin)).alias("paged"),
+        F.col("doc_id").alias(key), "page", paged.alias("paged")
     )
     start = F.greatest(F.col(f"{side}start") - margin, F.lit(0))
-    near = _slice("paged", start % PAGE_WORDS, F.col(f"{side}stop") + margin - start)
+    near = _slice("paged", start % PAGE_WORDS, F.col(f"{side}stop") + margin - start, kind)
     joined = chains.withColumn("page", F.floor(start / PAGE_WORDS)).join(pages, [key, "page"])
     return joined.withColumns({f"{side}words": near, f"{side}start": start}).drop("page", "paged")
 
 
-def _slice(words: str, first: Column, count: Column | int) -> Column:
-    return F.substring(words, WORD_TYPE.itemsize * first + 1, WORD_TYPE.itemsize * count)
+def _slice(words: str, first: Column, count: Column | int, kind: np.dtype) -> Column:
+    return F.substring(words, kind.itemsize * first + 1, kind.itemsize * count)
 
 
-def _align(rule: PassageRule, block: pa.RecordBatch) -> Columns:
+def _align(rule: PassageRule, block: pa.RecordBatch, thorough: bool = False) -> Columns:
     passages = []
     for row in block.to_pylist():
         origin, source_origin = row["start"], row["source_start"]
         runs = np.frombuffer(row["runs"], np.int32).reshape(-1, 3) - (origin, source_origin, 0)
         words = np.frombuffer(row["words"], WORD_TYPE).tolist()
         source = np.frombuffer(row["source_words"], WORD_TYPE).tolist()
-        for found in align_chain([Run(*run) for run in runs.tolist()], words, source):
-            similarity = 1 - found.edits / max(found.length, found.source_length)
-            if found.length >= rule.min_words and similarity >= rule.similarity:
-                placed = found._replace(
-                    start=origin + found.start, source_start=source_origin + found.source_start
-                )
-                passages.append((row["doc_id"], row["source_id"], *placed))
+        chain = [Run(*run) for run in runs.tolist()]
+        accepted = list(filter(rule.accepts, align_chain(chain, words, source)))
+        for run in chain if thorough else ():
+            if not any(0 <= run.start - own.start <= own.length - run.length for own in accepted):
+                accepted += _best_through(run, words, source, rule)
+        for found in accepted:
+            placed = found._replace(
+                start=origin + found.start, source_start=source_origin + found.source_start
+            )
+            passages.append((row["doc_id"], row["source_id"], *placed))
     return columns_of(passages, ("doc_id", "source_id", *Alignment._fields))
 
 
+def _best_through(
+    run: Run, words: list[int], source: list[int], rule: PassageRule
+) -> list[Alignment]:
+    """The passage through a run, if any, whose matching words most outnumber its edits.
+
+    Following a chain gives up at a cluster of edits that a passage as a whole can afford.
+    """
+    found = alignments_through(run, words, source, rule.max_edits(2 * rule.min_words))
+    return sorted(filter(rule.accepts, found), key=lambda own: 2 * own.edits - own.length)[:1]
+
+
 def _missed_passages(
     words: DataFrame, stretches: DataFrame, aligned: DataFrame, width: int
 ) -> DataFrame:

@@ -47,6 +47,15 @@ def assert_sound_and_complete(texts, found):
                 assert removed.issuperset(range(at, at + 50))
 
 
+def with_random_edits(text, edits, random):
+    """The text with made-up words put in or in place of others, and some left out. Ends stay."""
+    words, spare = text.split(), len(text.split()) - 50
+    for at in sorted(random.sample(range(1, len(words) - 1), edits), reverse=True):
+        new = random.choice([[f"new{at}"], [f"new{at}", words[at]], []][: 3 if spare else 2])
+        words[at : at + 1], spare = new, spare + len(new) - 1
+    return " ".join(words)
+
+
 @given(RUNS)
 def test_the_fenwick_sweep_equals_the_quadratic_recurrence(runs):
     runs.sort()
@@ -102,6 +111,27 @@ def test_exact_and_fuzzy_passages_are_cut_from_later_documents(spark):
     assert [tuple(own) for own in found[1].passages] == [(1, 121, 0, 30, 120, 8)]
 
 
+def test_copies_with_a_change_every_few_words_are_cut(spark):
+    cases = [(size, every) for size in (50, 60, 100, 1000) for every in (5, 6, 8, 15)]
+    texts = [prose(seed, size) for seed, (size, _) in enumerate(cases)]
+    texts += [with_changes(texts[seed], every) for seed, (_, every) in enumerate(cases)]
+    found = by_id(cut_repeated_passages(documents(spark, texts)))
+    assert_sound_and_complete(dict(enumerate(texts)), found)
+    for key, (size, every) in enumerate(cases, len(cases)):
+        assert found[key].n_removed_words >= max(50, size - 2 * every)
+
+
+def test_short_passages_are_found_down_to_the_least_similarity(spark):
+    random, texts = Random(1), []
+    cases = [(size, size * share // 100) for size in (50, 60, 100) for share in (5, 10, 15, 20)]
+    for seed, (size, edits) in enumerate(cases * 10):
+        for passage in (prose(seed, size), with_random_edits(prose(seed, size), edits, random)):
+            texts.append(f"{prose(1000 + len(texts), 30)} {passage} {prose(2000 + len(texts), 30)}")
+    found = by_id(cut_repeated_passages(documents(spark, texts)))
+    assert_sound_and_complete(dict(enumerate(texts)), found)
+    assert [bool(found[key].passages) for key in range(len(texts))] == [False, True] * 120
+
+
 def test_a_passage_whose_every_seed_was_first_seen_elsewhere_is_found(spark):
     words = prose(1, 70).split()
     pieces = [" ".join(words[start : start + 30]) for start in range(0, 45, 5)]
