@@ -10,6 +10,8 @@
 5. Changes can leave a passage without any minimizer. So the words that are still uncut are matched
    again, by all of their k-mers and with a k so small that every passage has some unchanged
    (`dense_seeds`). Each match is followed up, also a lone one.
+6. The parts of a passage may each have been seen first in a different document. So matches that lie
+   near each other are combined into keys, which lead to the first document that has them together.
 
 "Earlier" means a smaller id. Words are separated by ASCII white space, with A-Z in lower case.
 Repeats within one document stay. For document ids see `identity.one_row_per_id`.
@@ -41,6 +43,8 @@ TAG_TYPE = np.dtype("u1")
 UNALIGNED = -1
 # Chains are cut to this length, so that each needs just one page of a very long document.
 PAGE_WORDS = 4096
+# Seeds first seen in one cell of this length share its name, so any one of them can stand for it.
+CELL_WORDS = 8
 
 SEED = "seed long, doc_id long, start int, first_in_doc boolean"
 RUN = "doc_id long, source_id long, start int, source_start int, length int"
@@ -157,14 +161,15 @@ def _dense_passages(
     shortest_source = rule.min_words - rule.max_edits(rule.min_words)
     matches = match_uncut_seeds(corpus, cut, rule.dense_seed_words, shortest_source, corpus_words)
     with stored(map_groups(matches, "doc_id", partial(_dense_runs, rule), RUN), "runs") as runs:
-        promising = _promising_runs(corpus, runs, rule)
+        promising = _promising_runs(corpus, runs.unionByName(_joint_runs(runs, rule)), rule)
         chains = materialize(map_groups(promising, "doc_id", _dense_chains, CHAIN), "chains")
     both = chains
     for key, side in (("doc_id", ""), ("source_id", "source_")):
         involved = materialize(chains.select(F.col(key).alias("doc_id")).distinct(), "involved")
         words = map_blocks(with_ids(corpus, involved), _hash_words, "doc_id long, words binary")
         both = _with_words(both, words, key, side, 2 * rule.min_words)
-    return materialize(map_blocks(both, partial(_align, rule, thorough=True), PASSAGE), "aligned")
+    aligned = map_blocks(both, partial(_align, rule, thorough=True), PASSAGE)
+    return materialize(aligned.distinct(), "aligned")
 
 
 def _seeds(rule: PassageRule, block: pa.RecordBatch) -> Columns:
@@ -198,7 +203,7 @@ def _seed_columns(
     }
 
 
-def _match_to_first(asked: DataFrame, seeds: DataFrame) -> DataFrame:
+def _match_to_first(asked: DataFrame, seeds: DataFrame, *carried: str) -> DataFrame:
     """Those `asked` among `seeds` that several documents have, each with its first occurrence.
 
     The first occurrences are stored before the join, which lets Spark split a frequent seed.
@@ -213,7 +218,8 @@ def _match_to_first(asked: DataFrame, seeds: DataFrame) -> DataFrame:
         )
     )
     shared = materialize(firsts.where("documents > 1").drop("documents"), "shared-seeds")
-    return asked.join(shared, "seed").select("doc_id", "start", "source_id", "source_start")
+    matches = asked.join(shared, "seed")
+    return matches.select("doc_id", "start", "source_id", "source_start", *carried)
 
 
 def _chains(rule: PassageRule, block: pa.RecordBatch) -> Columns:
@@ -254,6 +260,65 @@ def _dense_runs(rule: PassageRule, block: pa.RecordBatch) -> Columns:
     return dict(zip(RUN_FIELDS, runs, strict=True))
 
 
+def _joint_runs(runs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Seeds placed in the first document that has them together with their neighbours."""
+    keyed = map_groups(runs, "doc_id", partial(_joint_keys, rule), f"{SEED}, offset int")
+    with stored(keyed, "joint-keys") as keys:
+        matches = _match_to_first(keys, keys, "offset").where("doc_id != source_id")
+        moved = {name: F.col(name) + F.col("offset") for name in ("start", "source_start")}
+        placed = matches.withColumns({**moved, "length": F.lit(rule.dense_seed_words)})
+        return materialize(
+            placed.where("source_start >= 0").select(*RUN_FIELDS).distinct(), "joint-runs"
+        )
+
+
+def _joint_keys(rule: PassageRule, block: pa.RecordBatch) -> Columns:
+    """For any two cells within `min_words`, a key of those two and one of the whole series.
+
+    The pair outlasts changes between them; the series tells apart texts made of common pairs.
+    Cells that follow each other in one source need no key, as that source has them together.
+    """
+    docs, names, origins, places, sources, diagonals = _cells(block, rule.dense_seed_words)
+    breaks = np.cumsum(arrays.run_heads(sources, diagonals))
+    lefts, series, step = np.arange(len(docs)), names, 0
+    found = []
+    while len(lefts):
+        step += 1
+        rights = np.minimum(lefts + step, len(docs) - 1)
+        near = (rights == lefts + step) & (docs[rights] == docs[lefts])
+        near &= places[rights] - places[lefts] < rule.min_words
+        lefts, rights = lefts[near], rights[near]
+        series = arrays.mix(series[near]) + names[rights]
+        scattered = breaks[lefts] != breaks[rights]
+        found.append((lefts[scattered], series[scattered]))
+        if step > 1:
+            found.append((lefts[scattered], (arrays.mix(names[lefts]) + names[rights])[scattered]))
+    cells, keys = map(np.concatenate, zip(*found, strict=True))
+    ids, owners = np.unique(docs[cells], return_inverse=True)
+    columns = _seed_columns(pa.array(ids), owners, origins[cells], keys)
+    return {**columns, "offset": (places - origins)[cells]}
+
+
+def _cells(block: pa.RecordBatch, width: int) -> list[np.ndarray]:
+    """The cells of their sources that runs touch, in the order of the text.
+
+    Returns the document, the cell's name, where in the document the cell would start, where its
+    first seed does, the source and the diagonal.
+    """
+    runs = np.stack([block[name].to_numpy() for name in RUN_FIELDS])
+    firsts = runs[3] // CELL_WORDS
+    counts = (runs[3] + runs[4] - width) // CELL_WORDS - firsts + 1
+    docs, sources, starts, source_starts, _ = np.repeat(runs, counts, axis=1)
+    numbers, diagonals = arrays.ranges(firsts, counts), source_starts - starts
+    names = arrays.mix(arrays.mix(sources) + numbers.astype(np.uint64))
+    origins = numbers * CELL_WORDS - diagonals
+    places = np.maximum(origins, starts)
+    order = np.lexsort((places, origins, names, docs))
+    order = order[arrays.run_heads(docs[order], names[order], origins[order])]
+    order = order[np.lexsort((places[order], docs[order]))]
+    return [column[order] for column in (docs, names, origins, places, sources, diagonals)]
+
+
 def _dense_chains(block: pa.RecordBatch) -> Columns:
     runs = np.stack([block[name].to_numpy() for name in RUN_FIELDS])
     return columns_of(_chain_rows(runs[:, np.lexsort(runs[::-1])]), CHAIN_FIELDS)
@@ -350,7 +415,9 @@ def _align(rule: PassageRule, block: pa.RecordBatch, thorough: bool = False) ->
         words = np.frombuffer(row["words"], WORD_TYPE).tolist()
         source = np.frombuffer(row["source_words"], WORD_TYPE).tolist()
         chain = [Run(*run) for run in runs.tolist()]
-        accepted = list(filter(rule.accepts, align_chain(chain, words, source)))
+        # A seed that was placed by its cell may fall beyond the end of the source.
+        chain = [run for run in chain if run.source_stop <= len(source)]
+        accepted = list(filter(rule.accepts, align_chain(chain, words, source))) if chain else []
         for run in chain if thorough else ():
             if not any(0 <= run.start - own.start <= own.length - run.length for own in accepted):
                 accepted += _best_through(run, words, source, rule)
@@ -369,7 +436,11 @@ def _best_through(
 
     Following a chain gives up at a cluster of edits that a passage as a whole can afford.
     """
-    found = alignments_through(run, words, source, rule.max_edits(2 * rule.min_words))
+    # An edit spoils two word pairs at most, so those that are shared bound the passage's length.
+    shared = sum(map(set(pairwise(source)).__contains__, pairwise(words)))
+    lengths = range(2 * rule.min_words, 0, -1)
+    longest = next(size for size in lengths if size - 1 - 2 * rule.max_edits(size) <= shared)
+    found = alignments_through(run, words, source, rule.max_edits(longest))
     return sorted(filter(rule.accepts, found), key=lambda own: 2 * own.edits - own.length)[:1]
 
 

@@ -139,6 +139,20 @@ def test_a_passage_whose_every_seed_was_first_seen_elsewhere_is_found(spark):
     assert [found[key].n_removed_words for key in range(11)] == [0] * 10 + [70]
 
 
+def test_a_changed_passage_whose_every_seed_was_first_seen_elsewhere_is_found(spark):
+    texts = []
+    for seed, (padding, every) in enumerate([(0, 70), (40, 70), (40, 8)]):
+        whole = prose(seed, 70)
+        for start in range(0, 45, 5):
+            piece = " ".join(whole.split()[start : start + 30])
+            texts.append(f"{piece} {prose(100 + len(texts), padding)}")
+        texts += [whole, with_changes(whole, every)]
+    found = by_id(cut_repeated_passages(documents(spark, texts)))
+    assert_sound_and_complete(dict(enumerate(texts)), found)
+    removed = {key: row.n_removed_words for key, row in found.items() if row.passages}
+    assert removed.pop(32, 0) >= 68 and removed == {10: 70, 21: 70}
+
+
 def test_collages_periodic_and_odd_texts(spark):
     random = Random(3)
     lines = [prose(seed, random.randint(5, 30)) for seed in range(7)] + ["ha " * 35, "a b " * 20]
