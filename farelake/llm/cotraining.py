@@ -74,7 +74,8 @@ class Schedule:
 
     Training uses at most `max_labelled_rows` given labels. In each of the `rounds`, each view adds
     up to `labels_per_round` more, in the proportions of the given ones, all at least `confidence`
-    sure. Ties are broken by a hash of the id.
+    sure. Each is of a different text that is not yet among the examples. Ties are broken by a hash
+    of the id.
     """
 
     rounds: int = 2
@@ -111,15 +112,20 @@ def co_train(
     examples = given.withColumns(dict.fromkeys(VIEWS, F.col("quality"))).drop("quality")
     judged = labels.where(F.col("quality").isNotNull()).select("doc_id")
     classifiers, received = train_classifiers(examples, VIEWS), []
+    digest = F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
     for _ in range(schedule.rounds):
-        unlabelled = _log_odds(corpus, classifiers).join(judged, "doc_id", "left_anti")
+        unlabelled = (
+            _log_odds(corpus.select("*", digest), classifiers, ("doc_id", "digest"))
+            .join(judged, "doc_id", "left_anti")
+            .join(F.broadcast(examples.select(digest)), "digest", "left_anti")
+        )
         lessons = _lessons(materialize(unlabelled, "opinions"), good_share, schedule)
         taught = corpus.join(F.broadcast(lessons), "doc_id").withColumn("held_out", F.lit(False))
         taught = materialize(taught, "pseudo-labels")
         received.append(taught.agg(*(F.count(name).alias(name) for name in VIEWS)).first().asDict())
         if not any(received[-1].values()):
             break
-        examples, judged = examples.unionByName(taught), judged.union(taught.select("doc_id"))
+        examples = examples.unionByName(taught)
         classifiers = train_classifiers(examples, VIEWS)
     return CoTrained(classifiers, metadata_columns, _logit(good_share), received)
 
@@ -144,25 +150,28 @@ def _inputs(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
     return docs.select("doc_id", "text", categories.alias("categories"))
 
 
-def _log_odds(corpus: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:
+def _log_odds(
+    corpus: DataFrame, classifiers: Mapping[str, Classifier], keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     return map_blocks(
         corpus,
-        lambda block: {"doc_id": block["doc_id"], **log_odds(classifiers, block)},
-        "doc_id long, content double, metadata double",
+        lambda block: {key: block[key] for key in keys} | log_odds(classifiers, block),
+        "".join(f"{key} long, " for key in keys) + "content double, metadata double",
     )
 
 
 def _lessons(opinions: DataFrame, good_share: float, schedule: Schedule) -> DataFrame:
-    """The surest verdicts of each view, as labels in the column of the other view."""
+    """The surest verdicts of each view on distinct texts, as labels in the other view's column."""
     sure, lessons = _logit(schedule.confidence), []
     for teacher, pupil in PUPIL_OF.items():
         for label, sign, share in ((1, 1, good_share), (0, -1, 1 - good_share)):
             conviction = sign * F.col(teacher)
             undisputed = opinions.where((conviction >= sure) & (sign * F.col(pupil) > -sure))
-            surest = undisputed.orderBy(conviction.desc(), F.xxhash64("doc_id"))
+            rank = F.struct(-conviction, F.xxhash64("doc_id"), "doc_id")
+            surest = undisputed.groupBy("digest").agg(F.min(rank).alias("rank")).orderBy("rank")
             chosen = surest.limit(math.ceil(share * schedule.labels_per_round))
             unknown = F.lit(None).cast("int").alias(teacher)
-            lessons.append(chosen.select("doc_id", unknown, F.lit(label).alias(pupil)))
+            lessons.append(chosen.select("rank.doc_id", unknown, F.lit(label).alias(pupil)))
     return union_all(lessons).groupBy("doc_id").agg(*(F.max(name).alias(name) for name in VIEWS))
 
 

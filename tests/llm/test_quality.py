@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import owners_of
-from farelake.llm.classifier import labelled_sample
+from farelake.llm.classifier import labelled_sample, train_classifiers
 from farelake.llm.cotraining import Schedule, co_train, score_documents
 from farelake.llm.features import Keywords, Ngrams
 from farelake.llm.quality_rules import drop_rejected, judge_quality, train_quality_model
@@ -182,6 +182,18 @@ def test_the_metadata_view_teaches_the_content_view_a_new_kind_of_junk(spark):
     assert content_opinion(1) < 0.2 < content_opinion(0)
 
 
+def test_copies_of_a_text_are_taught_only_once(spark):
+    texts = [(junk if seed % 2 else prose)(seed, 50) for seed in range(140)]
+    docs = documents(spark, texts + texts[120:] * 30)
+    docs = docs.withColumn("source", F.when(F.col("doc_id") % 2 == 1, "spam.example"))
+    given_labels = labels(spark, [(key, 1 - key % 2) for key in range(120)])
+    with patch("farelake.llm.cotraining.train_classifiers", wraps=train_classifiers) as train:
+        co_train(docs, given_labels, ["source"], Schedule(labels_per_round=4))
+    for view in ("content", "metadata"):
+        taught = train.call_args.args[0].where(f"doc_id >= 120 AND {view} IS NOT NULL").collect()
+        assert len({row.text for row in taught}) == len(taught) == 8
+
+
 def test_co_training_without_labels_scores_every_odd_row_as_one_half(spark):
     docs = corpora.with_clashing_columns(documents(spark, [*ODD_TEXTS, prose(1, 200_000)]))
     docs = docs.union(docs).withColumns({"source": F.lit(None).cast("string"), "lang": F.lit("en")})
