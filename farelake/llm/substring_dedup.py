@@ -34,6 +34,7 @@ from farelake.llm.dense_seeds import match_uncut_seeds
 from farelake.llm.identity import one_row_per_id, quoted_names, with_ids, without_ids
 from farelake.llm.tasks import Columns, binary_column, columns_of, map_blocks, map_groups
 from farelake.llm.text import TextBlock, Words
+from farelake.runtime.frames import broadcast_if_small
 from farelake.runtime.scratch import materialize, stored
 
 WORD_TYPE = np.dtype("<u4")
@@ -45,8 +46,13 @@ UNALIGNED = -1
 PAGE_WORDS = 4096
 # Seeds first seen in one cell of this length share its name, so any one of them can stand for it.
 CELL_WORDS = 8
+CELL_TYPE = np.dtype("<u8")
+# One task compares up to so many neighbourhoods of a cell. More are spread out by their keys.
+MAX_NEIGHBOURHOODS = 2_000
 
 SEED = "seed long, doc_id long, start int, first_in_doc boolean"
+NEIGHBOURHOOD = "cell long, doc_id long, start int, offset int, adjoining int, neighbours binary"
+PLACED_MATCH = "doc_id long, start int, source_id long, source_start int, offset int"
 RUN = "doc_id long, source_id long, start int, source_start int, length int"
 RUN_FIELDS = ("doc_id", "source_id", "start", "source_start", "length")
 CHAIN = (
@@ -261,42 +267,94 @@ def _dense_runs(rule: PassageRule, block: pa.RecordBatch) -> Columns:
 
 
 def _joint_runs(runs: DataFrame, rule: PassageRule) -> DataFrame:
-    """Seeds placed in the first document that has them together with their neighbours."""
-    keyed = map_groups(runs, "doc_id", partial(_joint_keys, rule), f"{SEED}, offset int")
-    with stored(keyed, "joint-keys") as keys:
-        matches = _match_to_first(keys, keys, "offset").where("doc_id != source_id")
-        moved = {name: F.col(name) + F.col("offset") for name in ("start", "source_start")}
-        placed = matches.withColumns({**moved, "length": F.lit(rule.dense_seed_words)})
-        return materialize(
-            placed.where("source_start >= 0").select(*RUN_FIELDS).distinct(), "joint-runs"
-        )
+    """Seeds placed in the first document that has them together with their neighbours.
 
+    A stretch of n cells has about n * n keys, and most of them occur nowhere else. So a cell
+    travels as one row with its neighbours, and the task that compares its keys also forms them.
+    """
+    listed = map_groups(runs, "doc_id", partial(_neighbourhoods, rule), NEIGHBOURHOOD)
+    with stored(listed, "neighbourhoods") as cells:
+        counts = cells.groupBy("cell").count().where(F.col("count") > MAX_NEIGHBOURHOODS)
+        crowded = broadcast_if_small(materialize(counts.select("cell"), "crowded-cells"))
+        usual = cells.join(crowded, "cell", "left_anti")
+        found = _placed_runs(map_groups(usual, "cell", _match_in_cells, PLACED_MATCH), rule)
+        if crowded.isEmpty():
+            return found
+        rest = cells.join(crowded, "cell", "left_semi")
+        with stored(map_groups(rest, "doc_id", _joint_keys, f"{SEED}, offset int"), "keys") as keys:
+            return found.union(_placed_runs(_match_to_first(keys, keys, "offset"), rule))
+
+
+def _placed_runs(matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """For each match of two cells, the first seed in it."""
+    moved = {name: F.col(name) + F.col("offset") for name in ("start", "source_start")}
+    placed = matches.withColumns({**moved, "length": F.lit(rule.dense_seed_words)})
+    later = placed.where("doc_id != source_id AND source_start >= 0")
+    return materialize(later.select(*RUN_FIELDS).distinct(), "joint-runs")
+
+
+def _neighbourhoods(rule: PassageRule, block: pa.RecordBatch) -> Columns:
+    """Each cell with the names of those that follow it within `min_words`.
+
+    The first `adjoining` of them follow it in its source too. They need no key, as that source has
+    them together, and a cell without other neighbours needs no row.
+    """
+    docs, names, origins, places, sources, diagonals = _cells(block, rule.dense_seed_words)
+    nexts = np.arange(len(docs)) + 1
+    in_block = np.cumsum(arrays.run_heads(docs)) << 32 | places
+    counts = np.searchsorted(in_block, in_block + rule.min_words) - nexts
+    breaks = np.cumsum(arrays.run_heads(sources, diagonals))
+    adjoining = np.searchsorted(breaks, breaks, side="right") - nexts
+    needed = counts > adjoining
+    neighbours = names[arrays.ranges(nexts[needed], counts[needed])].astype(CELL_TYPE)
+    return {
+        "cell": names[needed].view(np.int64),
+        "doc_id": docs[needed],
+        "start": origins[needed],
+        "offset": (places - origins)[needed],
+        "adjoining": adjoining[needed],
+        "neighbours": binary_column(neighbours, arrays.bounds_of(counts[needed])),
+    }
 
-def _joint_keys(rule: PassageRule, block: pa.RecordBatch) -> Columns:
-    """For any two cells within `min_words`, a key of those two and one of the whole series.
+
+def _joint_keys(block: pa.RecordBatch) -> Columns:
+    """For a cell and each of its neighbours, a key of those two and one of the whole series.
 
     The pair outlasts changes between them; the series tells apart texts made of common pairs.
-    Cells that follow each other in one source need no key, as that source has them together.
     """
-    docs, names, origins, places, sources, diagonals = _cells(block, rule.dense_seed_words)
-    breaks = np.cumsum(arrays.run_heads(sources, diagonals))
-    lefts, series, step = np.arange(len(docs)), names, 0
-    found = []
-    while len(lefts):
-        step += 1
-        rights = np.minimum(lefts + step, len(docs) - 1)
-        near = (rights == lefts + step) & (docs[rights] == docs[lefts])
-        near &= places[rights] - places[lefts] < rule.min_words
-        lefts, rights = lefts[near], rights[near]
-        series = arrays.mix(series[near]) + names[rights]
-        scattered = breaks[lefts] != breaks[rights]
-        found.append((lefts[scattered], series[scattered]))
-        if step > 1:
-            found.append((lefts[scattered], (arrays.mix(names[lefts]) + names[rights])[scattered]))
-    cells, keys = map(np.concatenate, zip(*found, strict=True))
-    ids, owners = np.unique(docs[cells], return_inverse=True)
-    columns = _seed_columns(pa.array(ids), owners, origins[cells], keys)
-    return {**columns, "offset": (places - origins)[cells]}
+    names, docs, origins, offsets, adjoining = (
+        block[name].to_numpy() for name in ("cell", "doc_id", "start", "offset", "adjoining")
+    )
+    neighbours = np.frombuffer(b"".join(block["neighbours"].to_pylist()), CELL_TYPE)
+    counts = pc.binary_length(block["neighbours"]).to_numpy() // CELL_TYPE.itemsize
+    bounds, rows = arrays.bounds_of(counts), np.lexsort((origins, origins + offsets))
+    series, found = names[rows], []
+    for step in range(counts.max()):
+        near = counts[rows] > step
+        rows = rows[near]
+        last = neighbours[bounds[rows] + step]
+        series = arrays.mix(series[near]) + last
+        scattered = adjoining[rows] <= step
+        found.append((rows[scattered], series[scattered]))
+        if step:
+            found.append((rows[scattered], (arrays.mix(names[rows]) + last)[scattered]))
+    rows, keys = map(np.concatenate, zip(*found, strict=True))
+    ids, owners = np.unique(docs[rows], return_inverse=True)
+    return {**_seed_columns(pa.array(ids), owners, origins[rows], keys), "offset": offsets[rows]}
+
+
+def _match_in_cells(block: pa.RecordBatch) -> Columns:
+    """Given all neighbourhoods of some cells, match their keys to the first occurrences."""
+    keys = {name: np.asarray(column) for name, column in _joint_keys(block).items()}
+    order = np.lexsort((~keys["first_in_doc"], keys["doc_id"], keys["seed"]))
+    bounds = arrays.run_bounds(arrays.run_heads(keys["seed"][order]))
+    firsts = np.repeat(order[bounds[:-1]], np.diff(bounds))
+    is_later = keys["doc_id"][order] != keys["doc_id"][firsts]
+    return {
+        **{name: keys[name][order[is_later]] for name in ("doc_id", "start", "offset")},
+        "source_id": keys["doc_id"][firsts[is_later]],
+        "source_start": keys["start"][firsts[is_later]],
+    }
 
 
 def _cells(block: pa.RecordBatch, width: int) -> list[np.ndarray]:

@@ -5,11 +5,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from farelake.llm import substring_dedup
 from farelake.llm.chaining import GAP_COST, Run, chain_scores, edit_distance, extend
 from farelake.llm.queries import texts_without_repeats
 from farelake.llm.substring_dedup import cut_repeated_passages, drop_repeated_passages
+from farelake.runtime.frames import small_frame
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, lower_words, prose, with_changes
+from tests.measuring import measured
 
 RUNS = st.lists(
     st.builds(Run, st.integers(0, 150), st.integers(0, 150), st.integers(1, 20)), min_size=1
@@ -153,6 +156,31 @@ def test_a_changed_passage_whose_every_seed_was_first_seen_elsewhere_is_found(sp
     assert removed.pop(32, 0) >= 68 and removed == {10: 70, 21: 70}
 
 
+def joint_runs(spark, runs):
+    frame = small_frame(spark, runs, substring_dedup.RUN)
+    found = substring_dedup._joint_runs(frame, substring_dedup.PassageRule())
+    return sorted(map(tuple, found.collect()))
+
+
+def test_matches_that_lie_close_together_are_not_stored_pair_by_pair(spark):
+    runs = [(doc, at, at, 0, 4) for doc in (100, 101) for at in range(50)]
+    with measured(spark) as work:
+        assert joint_runs(spark, runs) == [(101, 100, at, at, 4) for at in range(49)]
+    assert work.written_rows < 2 * len(runs)
+
+
+def test_a_crowded_cell_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MAX_NEIGHBOURHOODS", 2)
+    sources = {100: (1, 2, 3), 101: (1, 2, 3), 102: (1, 4, 3), 103: (1, 4)}
+    runs = [(doc, key, 10 * at, 0, 4) for doc in sources for at, key in enumerate(sources[doc])]
+    assert joint_runs(spark, runs) == [
+        (101, 100, 0, 0, 4),
+        (101, 100, 10, 10, 4),
+        (102, 100, 0, 0, 4),
+        (103, 102, 0, 0, 4),
+    ]
+
+
 def test_collages_periodic_and_odd_texts(spark):
     random = Random(3)
     lines = [prose(seed, random.randint(5, 30)) for seed in range(7)] + ["ha " * 35, "a b " * 20]
