@@ -117,3 +117,10 @@ def test_a_very_common_row_is_written_by_several_tasks(spark):
     )
     sizes = ranges_by_task(cluster_trips(copies, 80_000))
     assert max(sizes) == (10_000,)
+
+
+def test_each_million_trips_are_sorted_by_a_task_of_their_own(spark):
+    trips = spark.range(10_000_000).selectExpr(
+        "2025 AS data_year", "1 AS data_month", "timestamp_millis(id) AS tpep_pickup_datetime"
+    )
+    assert len(ranges_by_task(cluster_trips(trips))) == 10
