@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.months import MAX_MONTHS, Month, stored_in
 from farelake.operators.conform import conform_trips
-from farelake.operators.layout import Layout, cluster_trips, gather_partitions
+from farelake.operators.layout import Layout, cluster_trips, gather_partitions, tasks_for
 from farelake.operators.staging import STAGED_COLUMNS
 from farelake.plans.load import Status, write_months
 from farelake.runtime.frames import collect_bounded, small_frame
@@ -24,6 +24,9 @@ def changed_rows(stored: DataFrame, issued: DataFrame) -> DataFrame:
 
     Trips have no key, so the sides are compared as bags: a correction is one removal and one
     addition. Counting stored rows down and issued rows up finds both in a single shuffle.
+
+    Nearly all rows of one side differ, so counting before the shuffle would only hold the whole
+    input split in memory. They are dealt out first, to as many tasks as their number calls for.
     """
     signed = (
         conform_trips(stored, FACT)
@@ -31,7 +34,9 @@ def changed_rows(stored: DataFrame, issued: DataFrame) -> DataFrame:
         .unionByName(issued.withColumn("surplus", F.lit(1)))
     )
     return (
-        signed.groupBy(*FACT.names)
+        signed.withColumn("row_hash", F.hash(*FACT.names))
+        .repartition(tasks_for(signed.count()), "row_hash")
+        .groupBy("row_hash", *FACT.names)
         .agg(F.sum("surplus").alias("surplus"))
         .where("surplus != 0")
         .selectExpr(

@@ -13,6 +13,8 @@ class Work:
     read_rows: int = 0
     shuffled_rows: int = 0
     written_rows: int = 0
+    # What the tasks that read the input held for sorting and grouping.
+    scan_memory_bytes: int = 0
     plans: list[str] = field(default_factory=list)
 
 
@@ -34,6 +36,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.read_rows += stage.inputRecords()
         work.shuffled_rows += stage.shuffleWriteRecords()
         work.written_rows += stage.outputRecords()
+        if stage.inputRecords():
+            work.scan_memory_bytes += stage.peakExecutionMemory()
     executions = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
     while executions.hasNext() and (execution := executions.next()).description() == group:
         work.plans.append(execution.physicalPlanDescription())
