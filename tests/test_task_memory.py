@@ -6,6 +6,7 @@ import pytest
 
 from farelake.plans.reissue import changed_rows
 from farelake.sources.tables import read_fact
+from farelake.warehouse import fact
 from tests.builders import fact_frame, trip, tuples, write_tables
 from tests.measuring import measured
 
@@ -32,3 +33,16 @@ def test_rows_are_compared_only_after_they_are_dealt_out(spark, data_dir):
 def test_the_sign_of_a_zero_is_no_change(spark):
     stored, issued = (fact_frame(spark, [trip(extra=zero)]) for zero in (0.0, -0.0))
     assert changed_rows(stored, issued).isEmpty()
+
+
+def test_mixed_months_are_stored_without_a_sort(spark, data_dir):
+    with measured(spark) as work:
+        listed = fact.month_partition_catalog(spark, data_dir)
+    assert sorted(tuples(listed, "data_month", "row_count")) == [(1, 100), (2, 100), (3, 100)]
+    assert work.written_rows == 300 and work.scan_memory_bytes == 0
+
+
+def test_a_task_with_more_months_than_open_files_stores_them_all(spark, warehouse):
+    rows = [trip(datetime(year, month, 1)) for year in (2023, 2024) for month in range(1, 13)]
+    fact.adopt_months(warehouse, fact_frame(spark, rows * 2).coalesce(1))
+    assert tuples(fact.list_partitions(warehouse), "row_count") == [(2,)] * 24
