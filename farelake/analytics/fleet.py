@@ -1,8 +1,8 @@
 """How cabs are used: where they pile up, how many run at once, how long they wait, what they share.
 
-These reports relate trips that are close in time. Each first counts equal instants, then works
-within short time slots, and passes only a little across the slots' edges. A busy location, route or
-day is thereby spread over many tasks, and no pairs of trips are ever formed.
+These reports relate trips that are close in time. Each works within short time slots, and passes
+only what is needed across the slots' edges. A busy location, route or day is thereby spread over
+many tasks, and no pairs of trips are ever formed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -105,40 +105,36 @@ def measure_waits(trips: DataFrame, max_wait_minutes: int = 60) -> DataFrame:
     """By location and hour: how soon after a dropoff the next pickup there follows.
 
     A slot is as long as the longest wait that counts. The next pickup that matters therefore lies
-    in the dropoff's own slot or is the first of the following one, which is copied back: each
-    pickup is offered to the slot before its own, and the grouping keeps the earliest offer.
+    in the dropoff's own slot or in the following one, so each pickup is also offered to the slot
+    before its own. Few events share both location and instant: counting equal ones first would
+    save little, and hold those of a whole input split in memory.
     """
     limit = max_wait_minutes * MINUTE
     slots_back = F.explode(F.expr("sequence(0L, departures)"))
     events = (
         _trip_ends(trips.where(_is_traceable()))
         .withColumn("back", slots_back)
-        .groupBy(
-            "location_id",
-            (floor_to("instant", limit) - F.col("back") * limit).alias("slot"),
-            F.expr("if(back = 0, instant, NULL) AS own_instant"),
-        )
-        .agg(F.min("instant").alias("instant"), *_event_counts())
+        .withColumn("slot", floor_to("instant", limit) - F.col("back") * limit)
     )
+    # At one instant the dropoffs come first, so that only strictly later pickups precede them.
     later = (
         Window.partitionBy("location_id", "slot")
-        .orderBy(F.desc("instant"))
+        .orderBy(F.desc("instant"), "departures")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     next_pickup = F.min(F.expr("if(departures > 0, instant, NULL)")).over(later)
     minutes = F.when(F.col("wait") <= limit, F.col("wait") / MINUTE)
-    matched = F.sum(F.when(minutes.isNotNull(), F.col("arrivals")).otherwise(0))
     return (
         events.withColumn("wait", next_pickup - F.col("instant"))
-        .where("arrivals > 0")
+        .where("departures = 0")
         .groupBy(
             F.col("location_id").alias("dropoff_location_id"),
             F.hour(from_micros("instant")).alias("dropoff_hour"),
         )
         .agg(
-            F.sum("arrivals").alias("dropoffs"),
-            matched.alias("matched_dropoffs"),
-            F.try_divide(F.sum(minutes * F.col("arrivals")), matched).alias("avg_wait_minutes"),
+            F.count("*").alias("dropoffs"),
+            F.count(minutes).alias("matched_dropoffs"),
+            F.avg(minutes).alias("avg_wait_minutes"),
             F.max(minutes).alias("max_wait_minutes"),
         )
     )

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from farelake.analytics.fleet import next_pickup_wait
 from farelake.plans.reissue import changed_rows
 from farelake.sources.tables import read_fact
 from farelake.warehouse import fact
@@ -46,3 +47,11 @@ def test_a_task_with_more_months_than_open_files_stores_them_all(spark, warehous
     rows = [trip(datetime(year, month, 1)) for year in (2023, 2024) for month in range(1, 13)]
     fact.adopt_months(warehouse, fact_frame(spark, rows * 2).coalesce(1))
     assert tuples(fact.list_partitions(warehouse), "row_count") == [(2,)] * 24
+
+
+def test_waits_hold_no_events_while_reading(spark, data_dir):
+    with measured(spark) as work:
+        waits = next_pickup_wait(spark, data_dir).collect()
+    assert sum(row.matched_dropoffs for row in waits) == 297
+    assert {row.avg_wait_minutes for row in waits} == {5}
+    assert work.scan_memory_bytes == 0
