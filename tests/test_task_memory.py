@@ -5,10 +5,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from farelake.analytics.fleet import next_pickup_wait
-from farelake.plans.reissue import changed_rows
+from farelake.plans.reissue import changed_rows, explain_reissued_months
 from farelake.sources.tables import read_fact
 from farelake.warehouse import fact
-from tests.builders import fact_frame, trip, tuples, write_tables
+from tests.builders import JANUARY, fact_frame, publish, trip, tuples, write_tables
 from tests.measuring import measured
 
 
@@ -55,3 +55,11 @@ def test_waits_hold_no_events_while_reading(spark, data_dir):
     assert sum(row.matched_dropoffs for row in waits) == 297
     assert {row.avg_wait_minutes for row in waits} == {5}
     assert work.scan_memory_bytes == 0
+
+
+def test_a_reissue_is_explained_without_holding_the_stored_rows(spark, warehouse, source, data_dir):
+    publish(source, JANUARY, [trip("2025-01-01", dolocationid=10, tip_amount=3.0)])
+    with measured(spark) as work:
+        explained = explain_reissued_months(warehouse, source, read_fact(spark, data_dir))
+    assert sorted(tuples(explained, "kind", "rides")) == [("corrected", 1), ("withdrawn", 99)]
+    assert work.scan_memory_bytes == 0
