@@ -8,7 +8,7 @@ from farelake.operators.conform import conform_trips
 from farelake.operators.layout import Layout, cluster_trips, gather_partitions, tasks_for
 from farelake.operators.staging import STAGED_COLUMNS
 from farelake.plans.load import Status, write_months
-from farelake.runtime.frames import collect_bounded, small_frame
+from farelake.runtime.frames import collect_bounded, small_frame, union_all
 from farelake.schemas import FACT, RIDE, STORED_MONTH, TRIP_COLUMNS
 from farelake.sources.monthly_files import MonthlyFiles, as_fact_rows
 from farelake.warehouse.catalog import Warehouse
@@ -66,7 +66,21 @@ def explain_changes(changes: DataFrame) -> DataFrame:
     """For each month: the rides that were added, withdrawn or corrected, and in which columns.
 
     A ride that has both removed and added rows counts as corrected.
+
+    Rides are found by sorting, so the rows are first dealt out to as many tasks as their number
+    calls for. Rows without a pickup time may all look like one ride, and are spread over all tasks.
     """
+    tasks, is_timed = tasks_for(changes.count()), F.col("tpep_pickup_datetime").isNotNull()
+    timed = changes.where(is_timed).repartition(tasks, *STORED_MONTH, *_RIDE)
+    untimed = changes.where(~is_timed).repartition(tasks, *FACT.names)
+    return (
+        union_all(map(_changed_rides, (timed, untimed)))
+        .groupBy(*STORED_MONTH, "kind", "changed_columns")
+        .agg(F.expr("count(*) AS rides"), F.expr("coalesce(sum(amount), 0) AS amount_change"))
+    )
+
+
+def _changed_rides(changes: DataFrame) -> DataFrame:
     differing = ", ".join(
         f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
         for name in TRIP_COLUMNS
@@ -81,8 +95,6 @@ def explain_changes(changes: DataFrame) -> DataFrame:
             F.expr(f"nvl2({kind}, NULL, concat_ws(',', {differing})) AS changed_columns"),
             F.expr("sum(copies * total_amount) AS amount"),
         )
-        .groupBy(*STORED_MONTH, "kind", "changed_columns")
-        .agg(F.expr("count(*) AS rides"), F.expr("coalesce(sum(amount), 0) AS amount_change"))
     )
 
 

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from farelake.analytics.fleet import next_pickup_wait
-from farelake.plans.reissue import changed_rows, explain_reissued_months
+from farelake.plans.reissue import changed_rows, explain_changes, explain_reissued_months
 from farelake.sources.tables import read_fact
 from farelake.warehouse import fact
 from tests.builders import JANUARY, fact_frame, publish, trip, tuples, write_tables
@@ -63,3 +63,21 @@ def test_a_reissue_is_explained_without_holding_the_stored_rows(spark, warehouse
         explained = explain_reissued_months(warehouse, source, read_fact(spark, data_dir))
     assert sorted(tuples(explained, "kind", "rides")) == [("corrected", 1), ("withdrawn", 99)]
     assert work.scan_memory_bytes == 0
+
+
+def test_changes_are_sorted_into_rides_only_after_they_are_dealt_out(spark, data_dir):
+    changes = read_fact(spark, data_dir).selectExpr("*", "'added' AS change", "2L AS copies")
+    with measured(spark) as work:
+        explained = tuples(explain_changes(changes), "kind", "rides", "amount_change")
+    assert explained == [("added", 100, 2400.0)] * 3
+    assert work.scan_memory_bytes == 0
+
+
+def test_a_ride_without_times_counts_once_although_its_rows_are_spread(spark):
+    stored = fact_frame(spark, [trip(None, tip_amount=float(tip)) for tip in range(50)])
+    issued = fact_frame(spark, [trip(None, tip_amount=50.0), trip()])
+    explained = explain_changes(changed_rows(stored, issued))
+    assert sorted(tuples(explained, "kind", "changed_columns", "rides", "amount_change")) == [
+        ("added", None, 1, 12.0),
+        ("corrected", "tip_amount", 1, -49 * 12.0),
+    ]
