@@ -1,14 +1,17 @@
 """No task holds its whole input split in memory, however large the splits are."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
 from farelake.analytics.fleet import next_pickup_wait
 from farelake.plans.reissue import changed_rows, explain_changes, explain_reissued_months
+from farelake.runtime.session import setting
+from farelake.schemas import FACT_TABLE
 from farelake.sources.tables import read_fact
 from farelake.warehouse import fact
-from tests.builders import JANUARY, fact_frame, publish, trip, tuples, write_tables
+from tests.builders import JANUARY, data_files, fact_frame, publish, trip, tuples, write_tables
 from tests.measuring import measured
 
 
@@ -81,3 +84,24 @@ def test_a_ride_without_times_counts_once_although_its_rows_are_spread(spark):
         ("added", None, 1, 12.0),
         ("corrected", "tip_amount", 1, -49 * 12.0),
     ]
+
+
+@pytest.mark.parametrize("months", [fact.MAX_OPEN_FILES, 30])
+def test_a_split_with_too_many_months_is_shared_between_tasks(spark, warehouse, months):
+    rows = [trip(datetime(2020 + step // 12, step % 12 + 1, 1)) for step in range(months)]
+    # Spark would otherwise give so few rows to one task.
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        fact.adopt_months(warehouse, fact_frame(spark, rows * 2).coalesce(1))
+    files_by_task = Counter(f.name.split("-")[1] for f in data_files(warehouse.path(FACT_TABLE)))
+    assert max(files_by_task.values()) < fact.MAX_OPEN_FILES
+    assert tuples(fact.list_partitions(warehouse), "row_count") == [(2,)] * months
+
+
+def test_a_long_history_with_few_months_in_each_split_is_not_shuffled(spark, warehouse):
+    first, second = (
+        fact_frame(spark, [trip(datetime(year, month, 1)) for month in range(1, 13)] * 20)
+        for year in (2023, 2024)
+    )
+    with measured(spark) as work:
+        fact.adopt_months(warehouse, first.coalesce(2).unionAll(second.coalesce(2)))
+    assert work.written_rows == 480 and work.shuffled_rows < 100
